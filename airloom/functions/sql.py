@@ -11,16 +11,23 @@ from collections.abc import Iterable
 
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces, accents or line breaks."""
+    if "${" in name:
+        raise ValueError(f"Spark would read part of the column name {name!r} as a variable.")
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_columns(names: Iterable[str]) -> dict[str, str]:
+    """Named expressions that are just the columns of those names."""
+    return {name: quoted(name) for name in names}
+
+
 def double(value: float | None) -> str:
     """A literal that reads back as exactly the same double."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
 
 
 def text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def array_of(expressions: Iterable[str]) -> str:

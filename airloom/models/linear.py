@@ -1,4 +1,4 @@
-"""Linear models: least squares from one distributed pass, scoring as a SQL expression."""
+"""Linear models: least squares from one distributed pass, and scoring."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airloom.functions.sql import array_of, double, quoted, text
-from airloom.operators.columns import names_except
+from airloom.functions.sql import as_columns, double, quoted, vector_of
+from airloom.operators.columns import column_name, names_except
+from airloom.operators.matrices import to_matrix, to_vectors
 from airloom.operators.moments import Moments, grouped_moments, pooled
-from airloom.operators.nulls import fill_nulls, flag_name, with_null_flags
+from airloom.operators.nulls import flag_name
 from airloom.sources.files import Location
 
 # Directions with less than this share of the greatest variance are rounding noise of exact dependencies.
@@ -44,9 +46,9 @@ class LinearModel:
         return cls(target, [], [], None, 0)
 
     def prediction(self) -> str:
-        """SQL for the prediction. Features are found by name, and those without weight are not read."""
-        terms = [f"{double(w)} * {quoted(name)}" for name, w in zip(self.features, self.weights, strict=True) if w]
-        return _balanced_sum([double(self.intercept), *terms])
+        """SQL for the prediction of a model with few features; ``predict`` suits wide ones."""
+        terms = (f"{double(w)} * {quoted(name)}" for name, w in zip(self.features, self.weights, strict=True))
+        return " + ".join([double(self.intercept), *terms])
 
     def ranked_terms(self) -> list[tuple[int, str, float]]:
         """Place, name and weight: the intercept at place 0, then the features by falling magnitude."""
@@ -62,27 +64,40 @@ class LinearModel:
         return cls(**(folder / "model.json").read_json())
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Nested in halves, since a chain of hundreds of additions makes the planner recurse as deep."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
-
-
 def load_models(folder: Location) -> list[LinearModel]:
     """All models that were saved in the subfolders of a folder."""
     return [LinearModel.load(folder / name) for name in folder.complete_children()]
 
 
-def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and model: ``model_no``, ``target``, the kept columns, ``actual`` and ``predicted``."""
-    for model in models:
-        require_features(frame, model.features)
-    scores = array_of(f"struct({text(m.target)} AS t, {quoted(m.target)} AS a, {m.prediction()} AS p)" for m in models)
-    typed = f"CAST({scores} AS array<struct<t: string, a: double, p: double>>)"
-    return frame.selectExpr(*keep, f"{typed} AS scores").selectExpr(*keep, "posexplode(scores) AS (model_no, score)").selectExpr(
-        "model_no", "score.t AS target", *keep, "score.a AS actual", "score.p AS predicted"
+def predict(
+    frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], derived: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per input row and model: ``model_no``, ``target``, the kept columns, ``actual`` and ``predicted``.
+
+    A feature is the column of its name, unless ``derived`` has SQL for it. All models score one vector per
+    row, so the plan does not grow with the number of models times the number of features.
+    """
+    derived = derived or {}
+    names = list(dict.fromkeys(name for model in models for name in model.features))
+    require_features(frame, names_except(names, derived))
+    slots = [[0, *(1 + names.index(name) for name in model.features)] for model in models]
+    weights = [np.array([model.intercept, *model.weights], dtype=float) for model in models]
+
+    def score(vectors):
+        matrix = to_matrix(vectors)
+        scores = [np.einsum("ij,j->i", matrix.take(at, axis=1), w) for at, w in zip(slots, weights, strict=True)]
+        return to_vectors(np.reshape(scores, (len(weights), len(matrix))).T)
+
+    vector = F.expr(vector_of(["1", *(derived.get(name, quoted(name)) for name in names)]))
+    targets = [model.target for model in models]
+    return (
+        frame.select(
+            *keep,
+            F.expr(vector_of(map(quoted, targets))).alias("actuals"),
+            F.arrow_udf(score, "array<double>")(vector).alias("scores"),
+        )
+        .selectExpr(*keep, "actuals", "posexplode(slice(scores, 1, size(actuals))) AS (model_no, predicted)")
+        .select("model_no", column_name(targets, "model_no").alias("target"), *keep, F.expr("actuals[model_no] AS actual"), "predicted")
     )
 
 
@@ -94,23 +109,24 @@ class MedianDesign:
 
     @property
     def features(self) -> list[str]:
-        """The features that had training values, then the flags of all."""
-        return [*(name for name, median in self.medians.items() if median is not None), *map(flag_name, self.medians)]
+        return list(self.expressions(as_columns(self.medians)))
 
-    def apply(self, frame: DataFrame) -> DataFrame:
-        return fill_nulls(with_null_flags(frame, self.medians), self.medians)
+    def expressions(self, raw: Mapping[str, str]) -> dict[str, str]:
+        """SQL for the filled features that had training values, then for the flags of all, given SQL for the raw ones."""
+        filled = {name: f"coalesce({raw[name]}, {double(m)})" for name, m in self.medians.items() if m is not None}
+        return filled | {flag_name(name): f"IF({raw[name]} IS NULL, 1D, 0D)" for name in self.medians}
 
 
 class TrainingMoments:
-    """Moments of features and several targets from one pass, although each target has its own nulls.
+    """Moments of features, given as SQL, and of several targets from one pass, although each target has its own nulls.
 
     Rows are grouped by fold and by which targets they have; a target's moments pool its groups.
     """
 
-    def __init__(self, frame: DataFrame, features: Sequence[str], targets: Sequence[str], fold: str = "0"):
+    def __init__(self, frame: DataFrame, features: Mapping[str, str], targets: Sequence[str], fold: str = "0"):
         self.targets = list(targets)
         labelled = " + ".join(f"IF({quoted(target)} IS NULL, 0, {1 << i})" for i, target in enumerate(targets))
-        self._groups = grouped_moments(frame, [*features, *targets], f"({fold}) * {1 << len(targets)} + {labelled}")
+        self._groups = grouped_moments(frame, {**features, **as_columns(targets)}, f"({fold}) * {1 << len(targets)} + {labelled}")
 
     def of_all_rows(self) -> Moments | None:
         return pooled(self._groups.values())

@@ -8,7 +8,7 @@ large offsets cost no precision.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,17 +67,17 @@ def _merge_keyed(left: dict, right: dict) -> dict:
     return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
 
 
-def grouped_moments(frame: DataFrame, names: Sequence[str], group: str) -> dict[int, Moments]:
-    """Moments for each value of ``group``, a SQL expression with few whole-numbered values, such as a fold.
+def grouped_moments(frame: DataFrame, columns: Mapping[str, str], group: str) -> dict[int, Moments]:
+    """Moments of named SQL expressions for each value of ``group``, which has few whole values, such as a fold.
 
     A null spoils the moments of its own column within its group, and no others.
     """
 
     def of_matrix(matrix: np.ndarray) -> dict[int, Moments]:
         groups = matrix[:, 0]
-        return {int(g): Moments.of(names, matrix[groups == g, 1:]) for g in np.unique(groups)}
+        return {int(g): Moments.of(list(columns), matrix[groups == g, 1:]) for g in np.unique(groups)}
 
-    return summarise(frame, [group, *map(quoted, names)], of_matrix, _merge_keyed) or {}
+    return summarise(frame, [group, *columns.values()], of_matrix, _merge_keyed) or {}
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.domain import DAILY_MEASURES, LAND_SENTINEL, OUTCOMES, PANEL_KEY, UNDOCUMENTED_COMMUNES, WEATHER_MEASURES
-from airloom.functions.dates import CALENDAR_INDICATORS, calendar_indicators
+from airloom.functions.dates import calendar_indicators
 from airloom.functions.rowwise import not_among
+from airloom.functions.sql import as_columns
 from airloom.operators.columns import band_columns, names_except, pick, rewrite
 from airloom.operators.neighbours import impute_from_neighbours
 from airloom.operators.nulls import NullProfile, fill_nulls, mask, row_null_profile, sentinel_to_null
@@ -73,7 +74,10 @@ NEIGHBOUR_FILLED = ("building_height_m", *_ELECTRICITY, "median_income", "gas_te
 
 OUTCOME_HISTORY = tuple(smoothed_names(OUTCOMES))
 DAILY_FEATURES = (*WEATHER_MEASURES, *smoothed_names(DAILY_MEASURES))
-FEATURES = DAILY_FEATURES + CALENDAR_INDICATORS + STATIC_FEATURES
+
+# How models read each feature from ``FeatureTable.joined``. To them, the land sentinel is a null.
+STATIC_INPUTS = as_columns(STATIC_FEATURES) | {name: f"IF({name} = {LAND_SENTINEL}, NULL, {name})" for name in LAND_COLUMNS}
+MODEL_INPUTS = as_columns(DAILY_FEATURES) | calendar_indicators("obs_date") | STATIC_INPUTS
 
 # A day is modelled once this measure has its deepest lag.
 _PACING_MEASURE = "temperature_2m_max"
@@ -137,9 +141,9 @@ class FeatureTable:
         ]
         return cls(*side_by_side(spark, grains))
 
-    def wide(self) -> DataFrame:
-        """Keys, outcomes and ``FEATURES``. Undocumented communes keep their days, with null statics."""
-        return rewrite(self.daily, calendar_indicators("obs_date")).join(self.statics, "ninsee", "left")
+    def joined(self) -> DataFrame:
+        """Each day with its commune's statics. Undocumented communes keep their days, with null statics."""
+        return self.daily.join(self.statics, "ninsee", "left")
 
 
 def load_statics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, PowerFit]]:
@@ -181,7 +185,8 @@ def smoothing_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table that the forecasts learn from: per commune and day, the outcomes and all 119 features."""
-    return Outputs.of(spark, out_dir, "feature_table").table("features", FeatureTable.load(spark, data_dir).wide())
+    features = rewrite(FeatureTable.load(spark, data_dir).joined(), calendar_indicators("obs_date"))
+    return Outputs.of(spark, out_dir, "feature_table").table("features", pick(features, [*PANEL_KEY, *OUTCOMES, *MODEL_INPUTS]))
 
 
 def refresh_features(store: ReplacingTable, deliveries: DataFrame, weather: DataFrame, since: datetime) -> None:

@@ -9,20 +9,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.domain import LAND_SENTINEL, OUTCOMES, PANEL_KEY
+from airloom.domain import OUTCOMES, PANEL_KEY
 from airloom.functions.dates import CALENDAR_INDICATORS, calendar_indicators
 from airloom.functions.seeded import draw_fold
-from airloom.functions.sql import double
+from airloom.functions.sql import as_columns, double
 from airloom.models.elastic_net import ElasticNet, Problem, cross_validate
 from airloom.models.linear import LinearModel, MedianDesign, TrainingMoments, least_squares, load_models, predict
 from airloom.models.metrics import error_metrics, with_errors
 from airloom.operators.columns import names_except, rewrite
 from airloom.operators.encoding import NO_FOLD, TargetEncoder, encoded_name
 from airloom.operators.moments import Moments
-from airloom.operators.nulls import flag_name, sentinel_to_null
+from airloom.operators.nulls import flag_name
 from airloom.operators.quantiles import column_medians
 from airloom.operators.rare_values import CommonValues
-from airloom.plans.features import DAILY_FEATURES, OUTCOME_HISTORY, STATIC_FEATURES, FeatureTable
+from airloom.plans.features import DAILY_FEATURES, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_FEATURES, STATIC_INPUTS, FeatureTable
 from airloom.plans.panel import LAND_COLUMNS
 from airloom.plans.preprocessing import RARE_BELOW, encoding_fold
 from airloom.plans.readings import days_per_commune
@@ -48,15 +48,14 @@ CATEGORICAL = ("ninsee", *CALENDAR_INDICATORS)
 
 @dataclass(frozen=True)
 class SidedFeatures:
-    """The feature table of the training and of the test communes, with the land sentinel back to null."""
+    """The feature table of the training and of the test communes."""
 
     train: FeatureTable
     test: FeatureTable
 
     @classmethod
     def of(cls, features: FeatureTable, sides: DataFrame) -> SidedFeatures:
-        statics = sentinel_to_null(features.statics, LAND_COLUMNS, LAND_SENTINEL)
-        return cls(*(FeatureTable(on_side(features.daily, sides, side), statics) for side in ("train", "test")))
+        return cls(*(FeatureTable(on_side(features.daily, sides, side), features.statics) for side in ("train", "test")))
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> SidedFeatures:
@@ -66,7 +65,7 @@ class SidedFeatures:
 def fit_design(training: FeatureTable) -> MedianDesign:
     """Medians over all training days. Those of dates and communes are found at their own grain, weighted by days."""
     dates = rewrite(training.daily.groupBy("obs_date").count(), calendar_indicators("obs_date"))
-    communes = days_per_commune(training.daily).join(training.statics, "ninsee")
+    communes = rewrite(days_per_commune(training.daily).join(training.statics, "ninsee"), STATIC_INPUTS)
     daily, calendar, static = side_by_side(
         training.daily.sparkSession,
         [
@@ -93,13 +92,14 @@ class LeastSquaresForecaster:
     @classmethod
     def fit(cls, training: FeatureTable) -> LeastSquaresForecaster:
         design = fit_design(training)
-        moments = TrainingMoments(design.apply(training.wide()), design.features, OUTCOMES).by_target()
+        moments = TrainingMoments(training.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).by_target()
         models = [least_squares(own, design.features, target) for target, own in moments.items()]
         return cls(design, models, {target: _sample_deviation(own, target) for target, own in moments.items()})
 
     def forecast(self, features: FeatureTable) -> DataFrame:
         """One row per pollutant and day on which it was measured."""
-        return predict(self.design.apply(features.wide()), self.models, PANEL_KEY).filter("actual IS NOT NULL")
+        scored = predict(features.joined(), self.models, PANEL_KEY, self.design.expressions(MODEL_INPUTS))
+        return scored.filter("actual IS NOT NULL")
 
     def save(self, outputs: Outputs) -> None:
         outputs.json("design", {"features": self.design.features, "medians": self.design.medians, "train_sd": self.train_sd})
@@ -144,7 +144,7 @@ def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mean of every column of the linear design, which shows how unlike their scales are."""
     training = SidedFeatures.load(spark, data_dir).train
     design = fit_design(training)
-    moments = TrainingMoments(design.apply(training.wide()), design.features, OUTCOMES).of_all_rows()
+    moments = TrainingMoments(training.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).of_all_rows()
     means = moments.select(design.features).mean.tolist() if moments else [None] * len(design.features)
     return small_table(spark, zip(design.features, means, strict=True), "feature string, mean double")
 
@@ -156,7 +156,7 @@ def ols_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = SidedFeatures.load(spark, data_dir)
     design = fit_design(features.train)
-    moments = TrainingMoments(design.apply(features.train.wide()), design.features, OUTCOMES).by_target()
+    moments = TrainingMoments(features.train.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).by_target()
     fits, models = [], []
     for target in OUTCOMES:
         for variant, left_out in ABLATIONS.items():
@@ -164,7 +164,7 @@ def ols_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             fits.append((len(models), target, variant, own.n if own else 0, own and _sample_deviation(own, target)))
             kept = names_except(design.features, left_out)
             models.append(least_squares(own, kept, target) if own else LinearModel.unfitted(target))
-    scored = predict(design.apply(features.test.wide()), models, [])
+    scored = predict(features.test.joined(), models, [], design.expressions(MODEL_INPUTS))
     return (
         small_table(spark, fits, "model_no int, target string, variant string, n_train bigint, train_sd double")
         .join(error_metrics(scored, ["model_no"], ["n_actual", "rmse", "mae", "r2"]), "model_no", "left")
@@ -182,11 +182,11 @@ def _tame_labels(daily: DataFrame) -> DataFrame:
     return rewrite(common.without_rare(daily, suffix="_if_common"), tamed).select(*daily.columns)
 
 
-def _fit_elastic_nets(rows: DataFrame, numeric: Sequence[str]) -> list[ElasticNet]:
+def _fit_elastic_nets(rows: DataFrame, numeric: Mapping[str, str], encoded: Mapping[str, str]) -> list[ElasticNet]:
     """Per target, the net whose penalty does best on folds of whole communes. Codes are not rescaled."""
     codes = {target: [encoded_name(feature, target) for feature in CATEGORICAL] for target in OUTCOMES}
     folded = rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee"))
-    moments = TrainingMoments(folded, [*numeric, *(name for own in codes.values() for name in own)], OUTCOMES, "cv_fold")
+    moments = TrainingMoments(folded, {**numeric, **encoded}, OUTCOMES, "cv_fold")
     problems = {}
     for target in moments.by_target():
         scale = moments.of_all_rows().select([*numeric, *codes[target]]).deviation
@@ -206,25 +206,20 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs.of(spark, out_dir, "elastic_net_forecast") / "elastic_net"
     features = SidedFeatures.load(spark, data_dir)
 
-    def learn_codes() -> tuple[DataFrame, TargetEncoder]:
+    def learn_codes() -> tuple[DataFrame, TargetEncoder, dict[str, str]]:
         days = _tame_labels(features.train.daily).withColumn("fold", encoding_fold())
-        dated = rewrite(days, calendar_indicators("obs_date"))
-        return days, TargetEncoder(dated, OUTCOMES, [["ninsee"], CALENDAR_INDICATORS], "fold")
+        dated = rewrite(days.select(*PANEL_KEY, *OUTCOMES, "fold"), calendar_indicators("obs_date"))
+        encoder = TargetEncoder(dated, OUTCOMES, [["ninsee"], CALENDAR_INDICATORS], "fold")
+        commune_codes = as_columns(encoded_name("ninsee", target) for target in OUTCOMES)
+        return days, encoder, commune_codes | encoder.indicator_lookups(calendar_indicators("obs_date"), FOLDS)
 
-    design, (training_days, encoder) = side_by_side(spark, [lambda: fit_design(features.train), learn_codes])
+    design, (training_days, encoder, encoded) = side_by_side(spark, [lambda: fit_design(features.train), learn_codes])
 
-    def prepared(days: DataFrame) -> DataFrame:
-        rows = design.apply(FeatureTable(encoder.encode(days, "ninsee"), features.train.statics).wide())
-        return encoder.encode_indicators(rows, CALENDAR_INDICATORS, FOLDS)
+    def joined(days: DataFrame) -> DataFrame:
+        return FeatureTable(encoder.encode(days, "ninsee"), features.train.statics).joined()
 
-    numeric = names_except(design.features, CATEGORICAL)
-    nets, test_rows = side_by_side(
-        spark,
-        [
-            lambda: _fit_elastic_nets(prepared(training_days), numeric),
-            lambda: prepared(features.test.daily.withColumn("fold", F.lit(NO_FOLD))),
-        ],
-    )
+    numeric = {name: sql for name, sql in design.expressions(MODEL_INPUTS).items() if name not in CATEGORICAL}
+    nets = _fit_elastic_nets(joined(training_days), numeric, encoded)
 
     choices = {net.model.target: {"alpha": net.alpha, "l1_ratio": net.l1_ratio, "iterations": net.iterations} for net in nets}
     outputs.json("chosen_penalties", choices)
@@ -232,7 +227,8 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     weights = coefficient_table(spark, [net.on_scaled([*numeric, *CATEGORICAL]) for net in nets])
     outputs.report("coefficients", weights, TAB, ["target", "place"])
 
-    forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY).filter("actual IS NOT NULL")
+    test_rows = joined(features.test.daily.withColumn("fold", F.lit(NO_FOLD)))
+    forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY, numeric | encoded).filter("actual IS NOT NULL")
     penalties = small_table(
         spark, ((net.model.target, net.alpha, net.l1_ratio) for net in nets), "target string, alpha double, l1_ratio double"
     )

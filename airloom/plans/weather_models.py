@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.domain import OUTCOMES, PANEL_KEY, WEATHER_MEASURES
-from airloom.functions.dates import CALENDAR_INDICATORS, calendar_indicators
-from airloom.functions.sql import double
+from airloom.functions.dates import calendar_indicators
+from airloom.functions.sql import as_columns, double
 from airloom.models.elastic_net import Problem, cross_validate
 from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
 from airloom.models.metrics import error_metrics, with_errors
-from airloom.operators.columns import column_name, melt, rewrite
+from airloom.operators.columns import column_name, melt
 from airloom.operators.moments import Moments, grouped_moments, pooled
 from airloom.operators.splits import deal_folds
 from airloom.plans.panel import weather_panel
@@ -23,7 +23,7 @@ from airloom.sources.files import Location
 from airloom.sources.outputs import Outputs
 from airloom.workspace import materialize, small_table
 
-WEATHER_AND_CALENDAR = WEATHER_MEASURES + CALENDAR_INDICATORS
+WEATHER_AND_CALENDAR = as_columns(WEATHER_MEASURES) | calendar_indicators("obs_date")
 
 # The penalty of each pollutant's sparse model, and the share of it that is L1.
 SPARSE_ALPHAS = {"no2": 0.0434, "o3": 0.0128, "pm10": 0.0218}
@@ -36,7 +36,7 @@ def _complete_days(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 def fit_weather_models(training: DataFrame) -> list[LinearModel]:
     """Least squares of each pollutant on the weather, from days with complete weather."""
-    moments = TrainingMoments(training, WEATHER_MEASURES, OUTCOMES).by_target()
+    moments = TrainingMoments(training, as_columns(WEATHER_MEASURES), OUTCOMES).by_target()
     return [least_squares(own, WEATHER_MEASURES, target) for target, own in moments.items()]
 
 
@@ -84,15 +84,13 @@ class _FoldedDays:
         days = materialize(_complete_days(spark, data_dir, "train"))
         labelled = melt(days, OUTCOMES, keep=[*PANEL_KEY, *WEATHER_MEASURES]).filter("value IS NOT NULL")
         folds = deal_folds(labelled.select("column_no", "ninsee").distinct(), "ninsee", FOLDS, by=["column_no"])
-        self.rows = rewrite(
-            labelled.join(materialize(folds), ["column_no", "ninsee"]),
-            {**calendar_indicators("obs_date"), "part": f"column_no * {FOLDS} + fold"},
-        )
+        parts = materialize(folds.withColumn("part", F.expr(f"column_no * {FOLDS} + fold")))
+        self.rows = labelled.join(parts, ["column_no", "ninsee"])
 
-    def moments(self, features: Sequence[str]) -> dict[str, dict[int, Moments]]:
+    def moments(self, features: Mapping[str, str]) -> dict[str, dict[int, Moments]]:
         """By target and ``part``, which numbers the folds of all targets."""
         found: dict[str, dict[int, Moments]] = {}
-        for part, moments in sorted(grouped_moments(self.rows, [*features, "value"], "part").items()):
+        for part, moments in sorted(grouped_moments(self.rows, {**features, "value": "value"}, "part").items()):
             found.setdefault(OUTCOMES[part // FOLDS], {})[part] = moments
         return found
 
@@ -101,7 +99,7 @@ def ols_commune_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the weather models on each of five folds of communes, when fitted on the other four."""
     folded = _FoldedDays(spark, data_dir)
     predicted = F.expr(double(None))
-    for parts in folded.moments(WEATHER_MEASURES).values():
+    for parts in folded.moments(as_columns(WEATHER_MEASURES)).values():
         for part in parts:
             others = pooled(moments for other, moments in parts.items() if other != part)
             if others:
@@ -114,7 +112,7 @@ def ols_commune_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse weights of z-scored weather and calendar features for each pollutant, at its ``SPARSE_ALPHAS``."""
-    days = rewrite(_complete_days(spark, data_dir, "train"), calendar_indicators("obs_date"))
+    days = _complete_days(spark, data_dir, "train")
     models = []
     for target, moments in TrainingMoments(days, WEATHER_AND_CALENDAR, OUTCOMES).by_target().items():
         own = moments.select([*WEATHER_AND_CALENDAR, target])
