@@ -20,7 +20,9 @@ def parse_day_first_date(cell: Column) -> Column:
     """A real date written day/month/year, with or without leading zeros; the year has four digits."""
     trimmed = F.trim(cell)
     well_formed = trimmed.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z")
-    return F.when(well_formed, F.concat_ws("-", F.reverse(F.split(trimmed, "/"))).try_cast("date"))
+    day, year = F.substring_index(trimmed, "/", 1), F.substring_index(trimmed, "/", -1)
+    month = F.substring_index(F.substring_index(trimmed, "/", 2), "/", -1)
+    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_iso_date(cell: Column) -> Column:

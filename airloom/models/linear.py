@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from airloom.functions.sql import as_columns, double, quoted, vector_of
 from airloom.operators.columns import column_name, names_except
+from airloom.operators.design import Design
 from airloom.operators.matrices import to_matrix, to_vectors
 from airloom.operators.moments import Moments, grouped_moments, pooled
-from airloom.operators.nulls import flag_name
 from airloom.sources.files import Location
 
 # Directions with less than this share of the greatest variance are rounding noise of exact dependencies.
@@ -69,26 +69,25 @@ def load_models(folder: Location) -> list[LinearModel]:
     return [LinearModel.load(folder / name) for name in folder.complete_children()]
 
 
-def predict(
-    frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], derived: Mapping[str, str] | None = None
-) -> DataFrame:
+def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], design: Design | None = None) -> DataFrame:
     """One row per input row and model: ``model_no``, ``target``, the kept columns, ``actual`` and ``predicted``.
 
-    A feature is the column of its name, unless ``derived`` has SQL for it. All models score one vector per
-    row, so the plan does not grow with the number of models times the number of features.
+    Without a ``design``, a feature is the column of its name. All models score one vector per row, so the
+    plan does not grow with the number of models times the number of features.
     """
-    derived = derived or {}
-    names = list(dict.fromkeys(name for model in models for name in model.features))
-    require_features(frame, names_except(names, derived))
-    slots = [[0, *(1 + names.index(name) for name in model.features)] for model in models]
+    if design is None:
+        design = Design(as_columns(name for model in models for name in model.features))
+        require_features(frame, design.features)
+    position = {name: i for i, name in enumerate(design.features)}
+    slots = [[position[name] for name in model.features] for model in models]
     weights = [np.array([model.intercept, *model.weights], dtype=float) for model in models]
 
     def score(vectors):
-        matrix = to_matrix(vectors)
-        scores = [np.einsum("ij,j->i", matrix.take(at, axis=1), w) for at, w in zip(slots, weights, strict=True)]
+        matrix = design.matrix(to_matrix(vectors))
+        scores = [w[0] + np.einsum("ij,j->i", matrix.take(at, axis=1), w[1:]) for at, w in zip(slots, weights, strict=True)]
         return to_vectors(np.reshape(scores, (len(weights), len(matrix))).T)
 
-    vector = F.expr(vector_of(["1", *(derived.get(name, quoted(name)) for name in names)]))
+    vector = F.expr(vector_of(design.inputs.values()))
     targets = [model.target for model in models]
     return (
         frame.select(
@@ -96,37 +95,22 @@ def predict(
             F.expr(vector_of(map(quoted, targets))).alias("actuals"),
             F.arrow_udf(score, "array<double>")(vector).alias("scores"),
         )
-        .selectExpr(*keep, "actuals", "posexplode(slice(scores, 1, size(actuals))) AS (model_no, predicted)")
+        .selectExpr(*keep, "actuals", "posexplode(scores) AS (model_no, predicted)")
         .select("model_no", column_name(targets, "model_no").alias("target"), *keep, F.expr("actuals[model_no] AS actual"), "predicted")
     )
 
 
-@dataclass(frozen=True)
-class MedianDesign:
-    """Makes features with nulls fit for a linear model: a 0/1 flag for each, then its training median."""
-
-    medians: Mapping[str, float | None]
-
-    @property
-    def features(self) -> list[str]:
-        return list(self.expressions(as_columns(self.medians)))
-
-    def expressions(self, raw: Mapping[str, str]) -> dict[str, str]:
-        """SQL for the filled features that had training values, then for the flags of all, given SQL for the raw ones."""
-        filled = {name: f"coalesce({raw[name]}, {double(m)})" for name, m in self.medians.items() if m is not None}
-        return filled | {flag_name(name): f"IF({raw[name]} IS NULL, 1D, 0D)" for name in self.medians}
-
-
 class TrainingMoments:
-    """Moments of features, given as SQL, and of several targets from one pass, although each target has its own nulls.
+    """Moments of a design and of several targets from one pass, although each target has its own nulls.
 
     Rows are grouped by fold and by which targets they have; a target's moments pool its groups.
     """
 
-    def __init__(self, frame: DataFrame, features: Mapping[str, str], targets: Sequence[str], fold: str = "0"):
+    def __init__(self, frame: DataFrame, design: Design, targets: Sequence[str], fold: str = "0"):
         self.targets = list(targets)
         labelled = " + ".join(f"IF({quoted(target)} IS NULL, 0, {1 << i})" for i, target in enumerate(targets))
-        self._groups = grouped_moments(frame, {**features, **as_columns(targets)}, f"({fold}) * {1 << len(targets)} + {labelled}")
+        with_targets = replace(design, inputs={**design.inputs, **as_columns(targets)})
+        self._groups = grouped_moments(frame, with_targets, f"({fold}) * {1 << len(targets)} + {labelled}")
 
     def of_all_rows(self) -> Moments | None:
         return pooled(self._groups.values())

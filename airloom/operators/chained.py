@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.rowwise import any_null
 from airloom.functions.seeded import draw_share
-from airloom.functions.sql import quoted, vector_of
+from airloom.functions.sql import as_columns, quoted, vector_of
 from airloom.operators.columns import column_name, pick, rewrite
 from airloom.operators.matrices import summarise, to_matrix, to_vectors
 from airloom.operators.quantiles import column_medians
@@ -59,7 +59,7 @@ class ChainedImputer:
         if not names:
             return cls(Scaler({}, {}), [1.0], [])
         stats, medians = side_by_side(
-            frame.sparkSession, [lambda: column_stats(frame, names), lambda: column_medians(frame, names)]
+            frame.sparkSession, [lambda: column_stats(frame, names), lambda: column_medians(frame, as_columns(names))]
         )
         scaler = Scaler.of({name: stats[name] for name in names if stats[name].n})
         columns = list(scaler.means)

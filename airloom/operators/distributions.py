@@ -1,7 +1,8 @@
 """The tables behind distribution charts: summaries, histograms, density curves and binned scatters.
 
-Each takes a column named ``value`` in groups ``by``. Statistics per group are computed and stored
-first, so Spark knows their size when it joins them back; rows are then reduced before any shuffle.
+Most take a column named ``value`` in groups ``by``, join each group's statistics to its rows, and reduce
+the rows before any shuffle. Statistics should be stored or small tables, so that Spark knows their size
+when it plans that join.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.bins import equal_bin, hex_col, hex_row
-from airloom.functions.sql import array_of, double, quoted, vector_of
-from airloom.operators.columns import column_name
+from airloom.functions.sql import array_of, as_columns, double, quoted, vector_of
+from airloom.operators.columns import column_name, melt
 from airloom.operators.moments import complete_case_moments
-from airloom.operators.quantiles import QUARTILES, exact_quantiles
-from airloom.workspace import materialize
+from airloom.operators.quantiles import column_quantiles
+from airloom.session import side_by_side
+from airloom.workspace import materialize, small_table
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 # Values are pooled in slices of this share of the bandwidth, which moves a density by well under 1%.
 _SLICES_PER_BANDWIDTH = 32
@@ -38,10 +42,22 @@ def basic_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``basic_stats`` with the exact quartiles ``q1``, ``median`` and ``q3``."""
-    described = basic_stats(values, by).join(exact_quantiles(values, by, "value", QUARTILES), list(by), "left")
-    return described.select(*by, "n_values", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
+def describe(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per ``column_no``, as ``melt`` numbers them: ``basic_stats`` and the exact ``q1``, ``median`` and ``q3``."""
+    stats, quartiles = side_by_side(
+        frame.sparkSession,
+        [
+            lambda: {row.column_no: row[1:] for row in basic_stats(melt(frame, names), ["column_no"]).collect()},
+            lambda: column_quantiles(frame, as_columns(names), QUARTILES),
+        ],
+    )
+    described = small_table(
+        frame.sparkSession,
+        ((no, *stats.get(no, (0, 0, None, None, None, None)), *quartiles[name]) for no, name in enumerate(names)),
+        "column_no int, n_values bigint, n_missing bigint, minimum double, mean double, maximum double, sd double, "
+        "q1 double, median double, q3 double",
+    )
+    return described.select("column_no", "n_values", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
 
 
 def equal_histogram(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
@@ -61,8 +77,8 @@ def equal_histogram(values: DataFrame, by: Sequence[str], bins: int) -> DataFram
     )
 
 
-def density_histogram(values: DataFrame, by: Sequence[str], width: float | None = None) -> DataFrame:
-    """The non-empty bins from each group's minimum, with counts and densities.
+def density_histogram(values: DataFrame, by: Sequence[str], stats: DataFrame, width: float | None = None) -> DataFrame:
+    """The non-empty bins from each group's minimum, with counts and densities. ``stats`` is from ``describe``.
 
     Unless a ``width`` is given, it follows Freedman and Diaconis (1981). Where the quartiles coincide
     that rule fails, and the range is cut into 30 bins instead.
@@ -73,8 +89,7 @@ def density_histogram(values: DataFrame, by: Sequence[str], width: float | None
         "IF(q3 > q1, NULL, 29L) AS last_bin",
     )
     as_given = (f"{double(width)} AS bin_width", "CAST(NULL AS BIGINT) AS last_bin")
-    stats, sizing = (describe(values, by), by_rule) if width is None else (basic_stats(values, by), as_given)
-    layout = materialize(stats.selectExpr(*by, "n_values", "minimum", *sizing))
+    layout = stats.selectExpr(*by, "n_values", "minimum", *(by_rule if width is None else as_given))
     return (
         values.filter("value IS NOT NULL")
         .join(layout, list(by))
@@ -108,16 +123,8 @@ def density_curve(values: DataFrame, by: Sequence[str], stats: DataFrame, bandwi
     Values are first pooled into narrow slices, and a slice adds only to the points within the kernel's
     reach, so the work after one scan does not grow with the rows. Constant groups have no curve.
     """
-    grid = materialize(
-        stats.filter("maximum > minimum").select(
-            *by,
-            "n_values",
-            "minimum",
-            "maximum",
-            bandwidth.alias("bandwidth"),
-            F.expr(f"(maximum - minimum) / {points - 1}").alias("spacing"),
-        )
-    )
+    spacing = F.expr(f"(maximum - minimum) / {points - 1}")
+    grid = stats.filter("maximum > minimum").withColumns({"bandwidth": bandwidth, "spacing": spacing})
     slices = (
         values.filter("value IS NOT NULL")
         .join(grid, list(by))

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.operators.columns import across, names_except, pick
+from airloom.functions.sql import quoted
+from airloom.operators.columns import names_except, pick, rewrite
 
 CLASH_SUFFIXES = (".x", ".y")
 
@@ -38,12 +39,9 @@ def inherit_from_parent(
     Rates and the like are ``copied``. Totals are ``divided`` equally among a parent's heirs, so that
     the heirs add up to the parent.
     """
-    heirs = entities.filter(parent.isNotNull()).withColumn("_parent", parent)
-    estates = (
-        pick(parents, [key, *copied, *divided])
-        .withColumnRenamed(key, "_parent")
-        .join(heirs.groupBy("_parent").agg(F.count("*").alias("_heirs")), "_parent")
-    )
-    shares = across(estates, divided, lambda total: f"{total} / _heirs")
-    endowed = heirs.drop(*copied, *divided).join(shares, "_parent", "left")
-    return entities.filter(parent.isNull()).unionByName(pick(endowed, entities.columns))
+    related = entities.withColumn("_parent", parent)
+    heirs = related.filter("_parent IS NOT NULL").groupBy(F.col("_parent").alias(key)).agg(F.count("*").alias("_heirs"))
+    shares = [*map(quoted, copied), *(f"{quoted(name)} / _heirs AS {quoted(name)}" for name in divided)]
+    estates = parents.join(heirs, key).selectExpr(f"{quoted(key)} AS _parent", f"struct({', '.join(shares)}) AS _estate")
+    inherited = {name: f"IF(_parent IS NULL, {quoted(name)}, _estate.{quoted(name)})" for name in (*copied, *divided)}
+    return pick(rewrite(related.join(estates, "_parent", "left"), inherited), entities.columns)

@@ -17,14 +17,14 @@ from airloom.functions.sql import vector_of
 Summary = TypeVar("Summary")
 
 # Most partial summaries that leave the cluster, however many partitions the table has.
-MERGE_TASKS = 64
+MERGE_TASKS = 32
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as one row per array, with NaN for null."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(vectors[0]))
 
 
 def to_doubles(values: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ large offsets cost no precision.
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from airloom.functions.sql import quoted
+from airloom.operators.design import Design
 from airloom.operators.matrices import summarise
 
 
@@ -57,6 +58,9 @@ class Moments:
         """Population deviations; exactly 0 for a constant column, whatever rounding left in the scatter."""
         return np.where(self.high > self.low, np.sqrt(np.diag(self.scatter) / self.n), 0.0)
 
+    def sample_deviation(self, name: str) -> float | None:
+        return float(self.select([name]).deviation[0] * np.sqrt(self.n / (self.n - 1))) if self.n > 1 else None
+
 
 def pooled(parts: Iterable[Moments]) -> Moments | None:
     parts = list(parts)
@@ -67,17 +71,17 @@ def _merge_keyed(left: dict, right: dict) -> dict:
     return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
 
 
-def grouped_moments(frame: DataFrame, columns: Mapping[str, str], group: str) -> dict[int, Moments]:
-    """Moments of named SQL expressions for each value of ``group``, which has few whole values, such as a fold.
+def grouped_moments(frame: DataFrame, design: Design, group: str) -> dict[int, Moments]:
+    """Moments of a design's features for each value of ``group``: SQL with few whole values, such as a fold.
 
     A null spoils the moments of its own column within its group, and no others.
     """
 
     def of_matrix(matrix: np.ndarray) -> dict[int, Moments]:
-        groups = matrix[:, 0]
-        return {int(g): Moments.of(list(columns), matrix[groups == g, 1:]) for g in np.unique(groups)}
+        groups, inputs = matrix[:, 0], matrix[:, 1:]
+        return {int(g): Moments.of(design.features, design.matrix(inputs[groups == g])) for g in np.unique(groups)}
 
-    return summarise(frame, [group, *columns.values()], of_matrix, _merge_keyed) or {}
+    return summarise(frame, [group, *design.inputs.values()], of_matrix, _merge_keyed) or {}
 
 
 @dataclass(frozen=True)

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airloom.functions.rowwise import any_null, count_nulls
 from airloom.functions.seeded import draw_share
 from airloom.functions.sql import array_of, quoted, vector_of
-from airloom.operators.columns import pick, rewrite
+from airloom.operators.columns import names_except, numeric_names, pick, rewrite
 from airloom.operators.matrices import to_matrix
 from airloom.operators.nulls import NullProfile
 from airloom.operators.ordering import top_per_group
@@ -52,6 +52,36 @@ def nearest_donors(
     times as far as the true one at its place.
     """
     nulls = NullProfile.of(frame, list(dict.fromkeys([*coordinates, *columns])))
+    return _nearest_donors(frame, nulls, key, coordinates, columns, k, slack)
+
+
+def inverse_distance_mean() -> Column:
+    """Aggregates donors into their mean weighted by 1 / distance; donors at distance 0 outweigh all others."""
+    weighted = "sum(try_divide(value, distance)) / sum(try_divide(1, distance))"
+    return F.expr(f"coalesce(avg(value) FILTER (WHERE distance = 0), {weighted})")
+
+
+def impute_from_neighbours(frame: DataFrame, key: str, columns: Sequence[str], k: int = 10) -> DataFrame:
+    """Fill the nulls in ``columns`` from the donors that are nearest in those and in all complete numeric columns.
+
+    Nothing is rescaled, and a null without any donor stays.
+    """
+    nulls = NullProfile.of(frame, names_except(numeric_names(frame), [key]))
+    coordinates = [*columns, *names_except(nulls.complete(), columns)]
+    fills = (
+        _nearest_donors(frame, nulls, key, coordinates, columns, k, slack=1.0)
+        .groupBy(key, "column_no")
+        .agg(inverse_distance_mean().alias("fill"))
+        .groupBy(key)
+        .agg(_by_column("fill", len(columns)).alias("_fills"))
+    )
+    filled = {name: f"coalesce({quoted(name)}, _fills[{no}])" for no, name in enumerate(columns)}
+    return pick(rewrite(frame.join(fills, key, "left"), filled), frame.columns)
+
+
+def _nearest_donors(
+    frame: DataFrame, nulls: NullProfile, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int, slack: float
+) -> DataFrame:
     fillable = [name for name in columns if 0 < nulls.n_null[name] < nulls.n_rows]
     located = [f"{quoted(key)} AS id", f"{vector_of(map(quoted, coordinates))} AS point"]
     reach = (f"IF({quoted(name)} IS NULL, {_UNBOUNDED}, NULL)" if name in fillable else "NULL" for name in columns)
@@ -62,39 +92,26 @@ def nearest_donors(
 
     n_donors = max((nulls.n_rows - nulls.n_null[name] for name in fillable), default=0)
     always_known = [i for i, name in enumerate(coordinates) if nulls.n_null[name] == 0]
-    if n_donors <= TILE_ROWS or not always_known:
-        one_cell = {"cell": F.lit(0)}
-        found = _compare(seekers.withColumns(one_cell), _without_surplus_twins(donors, k).withColumns(one_cell), k)
-    else:
+    if n_donors > TILE_ROWS and always_known:
         cells = _Cells.fit(donors, n_donors, always_known)
         found = _search_cells(seekers, _without_surplus_twins(donors, k), cells, len(columns), k, slack)
+    else:
+        one_cell = {"cell": "0", "seeker_tiles": _tiles(str(nulls.n_rows)), "donor_tiles": _tiles(str(n_donors))}
+        found = _compare_tiles(rewrite(seekers, one_cell), rewrite(donors, one_cell), k)
     return _nearest(found, k).withColumnRenamed("id", key)
 
 
-def inverse_distance_mean() -> Column:
-    """Aggregates donors into their mean weighted by 1 / distance; donors at distance 0 outweigh all others."""
-    return F.expr(
-        "coalesce(avg(value) FILTER (WHERE distance = 0), sum(try_divide(value, distance)) / sum(try_divide(1, distance)))"
-    )
+def _nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """Leaves the rows partitioned by seeker, which is all that the aggregates after it need."""
+    return top_per_group(candidates.repartition("id"), ["id", "column_no"], ["distance", "donor"], k)
 
 
-def impute_from_neighbours(
-    frame: DataFrame, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int = 10
-) -> DataFrame:
-    """Fill the nulls in ``columns`` from the nearest donors. A null without any donor stays."""
-    fills = (
-        nearest_donors(frame, key, coordinates, columns, k)
-        .groupBy(key, "column_no")
-        .agg(inverse_distance_mean().alias("fill"))
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(column_no, fill)))").alias("_fills"))
-    )
-    filled = {name: f"coalesce({quoted(name)}, _fills[{no}])" for no, name in enumerate(columns)}
-    return pick(rewrite(frame.join(fills, key, "left"), filled), frame.columns)
+def _by_column(value: str, width: int) -> Column:
+    return F.expr(array_of(f"max(IF(column_no = {no}, {value}, NULL))" for no in range(width)))
 
 
-def _nearest(candidates: DataFrame, k: int) -> DataFrame:
-    return top_per_group(candidates, ["id", "column_no"], ["distance", "donor"], k)
+def _tiles(count: str) -> str:
+    return f"greatest(ceil({count} / {TILE_ROWS}), 1)"
 
 
 def _without_surplus_twins(donors: DataFrame, k: int) -> DataFrame:
@@ -108,11 +125,7 @@ def _search_cells(seekers: DataFrame, donors: DataFrame, cells: _Cells, width: i
         donors.sparkSession, [lambda: materialize(cells.housed(donors)), lambda: materialize(cells.housed(seekers))]
     )
     at_home = materialize(_nearest(_compare(seekers, donors, k), k))
-    bounds = (
-        at_home.filter(F.col("place") == k)
-        .groupBy("id")
-        .agg(F.expr("map_from_entries(collect_list(struct(column_no, distance)))").alias("bound"))
-    )
+    bounds = at_home.filter(F.col("place") == k).groupBy("id").agg(_by_column("distance", width).alias("bound"))
     bounded = seekers.join(bounds, "id", "left").selectExpr(
         "id", "point", f"{array_of(f'coalesce(bound[{no}], reach[{no}])' for no in range(width))} AS reach", "cell"
     )
@@ -120,24 +133,25 @@ def _search_cells(seekers: DataFrame, donors: DataFrame, cells: _Cells, width: i
 
 
 def _compare(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
-    """Each seeker's best donors in the cell that it is sent to, tile by tile."""
+    """Each seeker's best donors in the cell that it is sent to."""
 
     def tiles(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_tiles"))
+        return rows.groupBy("cell").agg(F.expr(_tiles("count(*)")).alias(f"{side}_tiles"))
 
     # One row per cell, so at most 2 ** MAX_DEPTH rows.
     layout = F.broadcast(tiles(seekers, "seeker").join(tiles(donors, "donor"), "cell"))
+    return _compare_tiles(seekers.join(layout, "cell"), donors.join(layout, "cell"), k)
 
-    def dealt(rows: DataFrame, side: str, other: str):
-        return (
-            rows.join(layout, "cell")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64(id), {side}_tiles) AS {side}_tile",
-                f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-            )
-            .groupBy(F.col("cell"), F.col("seeker_tile"), F.col("donor_tile"))
-        )
+
+def _compare_tiles(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
+    """Salts each cell on both sides: a row is dealt to one share of its own side, and meets every share of the other."""
+
+    def dealt(rows: DataFrame, side: str, other: str) -> GroupedData:
+        return rows.selectExpr(
+            "*",
+            f"pmod(xxhash64(id), {side}_tiles) AS {side}_tile",
+            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        ).groupBy(F.col("cell"), F.col("seeker_tile"), F.col("donor_tile"))
 
     key_type = donors.schema["id"].dataType.simpleString()
     return (

@@ -1,94 +1,139 @@
-"""Quantiles of groups of any size.
+"""Quantiles of any number of values.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here exact quantiles are
-found by zooming in: count the values in coarse bins, keep the bins that hold a wanted rank, and
-split only those again. Each pass is a scan that shuffles nothing but bin counts. Two passes serve
-groups of some ten million values, and each further pass tens of thousands of times more.
+Spark's ``percentile`` gathers all distinct values of a column in one task. Here each task keeps a tally
+of bounded size instead, which ignores as many trailing bits of the values as it must. Where a wanted
+rank falls into such a blurred bin, the next pass tallies that bin alone. A column with few distinct
+values takes one pass, and each further pass narrows a search about a thousandfold. No row is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.sql import double
-from airloom.operators.columns import melt
-from airloom.workspace import materialize
+from airloom.operators.matrices import summarise
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+MAX_BINS = 2048
 
-# Parts into which a pass splits a bin. A bin with no more values than this is split by value.
-SPLIT_PARTS = 1 << 16
 
-# First-pass bins are about 0.8% wide. Being logarithmic, they need no knowledge of the range.
-_COARSE_BIN = "floor(signum(value) * log1p(abs(value)) * 128)"
+class _Range(NamedTuple):
+    """Some of a column's values, by the least and greatest of their keys."""
 
+    column: int
+    low: int = -(1 << 63)
+    high: int = (1 << 63) - 1
 
-def exact_quantiles(
-    frame: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float], weight: str = "1"
-) -> DataFrame:
-    """One row per group with values, and one column per named probability.
 
-    Quantile p interpolates linearly at the zero-based place p * (n - 1) of the sorted non-null values.
-    With a whole-numbered ``weight`` column, each row stands for that many. ``by`` must hold no nulls.
-    """
-    rows = frame.selectExpr(*by, f"{value} AS value", f"{weight} AS weight").filter("value IS NOT NULL")
-    places = {name: f"{double(p)} * (n_values - 1)" for name, p in probabilities.items()}
-    wanted = " OR ".join(_holds(f"{side}({place})") for place in places.values() for side in ("floor", "ceil"))
+class _Tally(NamedTuple):
+    """Ascending keys without their last ``blur`` bits, and how many values each stands for."""
 
-    coarse = _count_bins(rows, by, _COARSE_BIN, start="0")
-    bins = coarse.withColumn("n_values", F.sum("n").over(Window.partitionBy(*by))).filter(wanted)
-    while True:
-        bins = materialize(bins)
-        fullest = bins.filter("low < high").agg(F.max("n")).first()[0]
-        if fullest is not None:
-            bins = bins.filter("low = high").unionByName(_split(bins.filter("low < high"), rows, by).filter(wanted))
-        if fullest is None or fullest <= SPLIT_PARTS:
-            break
+    blur: int
+    bins: np.ndarray
+    counts: np.ndarray
 
-    def interpolated(place: str) -> str:
-        lower, upper = (f"max(IF({_holds(f'{side}({place})')}, low, NULL))" for side in ("floor", "ceil"))
-        return f"{lower} + max({place} - floor({place})) * ({upper} - {lower})"
 
-    return bins.groupBy(*by).agg(*(F.expr(interpolated(place)).alias(name) for name, place in places.items()))
+def _flip_negatives(bits: np.ndarray) -> np.ndarray:
+    """Turns the bits of doubles into keys that sort as the doubles do, and back."""
+    return bits ^ ((bits >> 63) & ((1 << 63) - 1))
 
 
-def _holds(rank: str) -> str:
-    return f"({rank} >= below AND {rank} < below + n)"
+def _tally(keys: np.ndarray, counts: np.ndarray | None, blur: int = 0) -> _Tally:
+    if counts is None:
+        keys, counts = np.sort(keys), np.ones_like(keys)
+    else:
+        order = keys.argsort(kind="stable")
+        keys, counts = keys[order], counts[order]
+    if len(keys) > MAX_BINS:
+        # Two neighbours stay apart only if they differ in a bit that is kept.
+        extra = int(np.partition((keys[1:] ^ keys[:-1]).view(np.uint64), -MAX_BINS)[-MAX_BINS]).bit_length()
+        keys, blur = keys >> extra, blur + extra
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return _Tally(blur, keys[starts], np.add.reduceat(counts, starts))
 
 
-def _count_bins(rows: DataFrame, parent: Sequence[str], bin_sql: str, start: str) -> DataFrame:
-    """Per bin of each parent: its extremes, its count ``n``, and how many values lie ``below`` it."""
-    counted = rows.groupBy(*parent, F.expr(bin_sql).alias("_bin")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("n")
-    )
-    so_far = F.sum("n").over(Window.partitionBy(*parent).orderBy("_bin"))
-    return counted.withColumn("below", F.expr(start) + so_far - F.col("n")).drop("_bin")
+def _merge(left: _Tally, right: _Tally) -> _Tally:
+    blur = max(left.blur, right.blur)
+    bins = np.concatenate([side.bins >> (blur - side.blur) for side in (left, right)])
+    return _tally(bins, np.concatenate([left.counts, right.counts]), blur)
+
 
+def _tally_ranges(frame: DataFrame, columns: Sequence[str], weight: str | None, ranges: set[_Range]) -> dict[_Range, _Tally]:
+    def of_matrix(matrix: np.ndarray) -> dict[_Range, _Tally]:
+        by_column, tallies = np.ascontiguousarray(matrix.T), {}
+        for part in ranges:
+            values = by_column[part.column]
+            keys = _flip_negatives(values.view(np.int64))
+            inside = ~np.isnan(values) & (keys >= part.low) & (keys <= part.high)
+            tallies[part] = _tally(keys[inside], by_column[-1][inside].astype(np.int64) if weight else None)
+        return tallies
 
-def _split(bins: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    parents = bins.selectExpr(*by, "n_values", "low AS _low", "high AS _high", "n AS _n", "below AS _below")
-    inside = rows.join(parents, list(by)).filter("value >= _low AND value <= _high")
-    part = f"IF(_n <= {SPLIT_PARTS}, value, floor((value - _low) / (_high - _low) * {SPLIT_PARTS}))"
-    return _count_bins(inside, [*by, "n_values", "_below"], part, start="_below").drop("_below")
+    def merge(left: dict[_Range, _Tally], right: dict[_Range, _Tally]) -> dict[_Range, _Tally]:
+        return {part: _merge(left[part], right[part]) for part in ranges}
+
+    return summarise(frame, [*columns, weight or "1"], of_matrix, merge) or {}
 
 
 def column_quantiles(
-    frame: DataFrame, names: Sequence[str], probabilities: Mapping[str, float], weight: str | None = None
-) -> dict[str, dict[str, float | None]]:
-    """Exact quantiles by column and probability name; ``None`` for a column without values."""
-    values = melt(frame, names, keep=[weight] if weight else [])
-    found = {name: dict.fromkeys(probabilities) for name in names}
-    for row in exact_quantiles(values, ["column_no"], "value", probabilities, weight or "1").collect():
-        found[names[row.column_no]] = {label: row[label] for label in probabilities}
-    return found
-
-
-def column_medians(frame: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, float | None]:
-    """Each column's exact median, averaging the middle two values."""
-    return {name: found["median"] for name, found in column_quantiles(frame, names, {"median": 0.5}, weight).items()}
+    frame: DataFrame, columns: Mapping[str, str], probabilities: Sequence[float], weight: str | None = None
+) -> dict[str, list[float | None]]:
+    """Exact quantiles of named SQL expressions; ``None`` for one without values.
+
+    Quantile p interpolates linearly at the zero-based place p * (n - 1) of the sorted non-null values.
+    With a whole-numbered ``weight`` column, each row stands for that many.
+    """
+    expressions = list(columns.values())
+    tallies = _tally_ranges(frame, expressions, weight, set(map(_Range, range(len(columns)))))
+    places = {
+        part.column: [p * (int(tally.counts.sum()) - 1) for p in probabilities]
+        for part, tally in tallies.items()
+        if tally.counts.any()
+    }
+    ranks = {(column, side(place)) for column in places for place in places[column] for side in (math.floor, math.ceil)}
+    searches = {(column, rank): (_Range(column), rank) for column, rank in ranks}
+
+    found: dict[tuple[int, int], float] = {}
+    while searches:
+        narrowed = {}
+        for goal, (part, rank) in searches.items():
+            blur, bins, counts = tallies[part]
+            at = int(np.searchsorted(counts.cumsum(), rank, side="right"))
+            if blur:
+                low = int(bins[at]) << blur
+                narrowed[goal] = _Range(part.column, low, low + (1 << blur) - 1), rank - int(counts[:at].sum())
+            else:
+                found[goal] = float(_flip_negatives(bins[at]).view(np.float64))
+        searches = narrowed
+        if searches:
+            tallies = _tally_ranges(frame, expressions, weight, {part for part, _ in searches.values()})
+
+    def interpolated(column: int, place: float) -> float:
+        lower, upper = found[column, math.floor(place)], found[column, math.ceil(place)]
+        return lower + (place - math.floor(place)) * (upper - lower)
+
+    return {
+        name: [interpolated(column, place) for place in places[column]] if column in places else [None] * len(probabilities)
+        for column, name in enumerate(columns)
+    }
+
+
+def column_medians(frame: DataFrame, columns: Mapping[str, str], weight: str | None = None) -> dict[str, float | None]:
+    """Exact medians, averaging the middle two values."""
+    return {name: median for name, (median,) in column_quantiles(frame, columns, [0.5], weight).items()}
+
+
+def quantiles_of_numbered(numbered: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles for any number of groups, read off rows that ``number_rows`` ordered by ``value``."""
+
+    def interpolated(p: float) -> str:
+        return f"sum({value} * greatest(1 - abs(row_no - 1 - {double(p)} * (n_rows - 1)), 0))"
+
+    return numbered.groupBy(*by).agg(*(F.expr(interpolated(p)).alias(name) for name, p in probabilities.items()))
 
 
 def approximate_percentiles(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import astuple
 from itertools import combinations, product
 
@@ -10,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.domain import DAILY_MEASURES, OUTCOMES, WEATHER_MEASURES
+from airloom.functions.sql import as_columns
 from airloom.operators import distributions
-from airloom.operators.columns import column_name, melt, names_except
+from airloom.operators.columns import across, column_name, melt, names_except
 from airloom.operators.moments import Relation, complete_case_moments
-from airloom.operators.quantiles import QUARTILES, approximate_percentiles, column_quantiles
+from airloom.operators.quantiles import approximate_percentiles, column_quantiles
 from airloom.plans.features import modelled_days
 from airloom.plans.panel import load_panel, weather_panel
 from airloom.plans.weather import load_weather
@@ -34,8 +34,10 @@ REPORTED_STATISTICS = {
 }
 
 
-def _weather_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return melt(materialize(load_weather(spark, data_dir).select(*WEATHER_MEASURES)), WEATHER_MEASURES)
+def _described_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All weather values by ``column_no``, and their statistics."""
+    weather = materialize(load_weather(spark, data_dir).select(*WEATHER_MEASURES))
+    return melt(weather, WEATHER_MEASURES), distributions.describe(weather, WEATHER_MEASURES)
 
 
 def _by_weather_measure(frame: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def _by_weather_measure(frame: DataFrame) -> DataFrame:
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, extremes, mean, deviation and exact quartiles of every weather measure."""
-    return _by_weather_measure(distributions.describe(_weather_values(spark, data_dir), ["column_no"]))
+    return _by_weather_measure(_described_weather(spark, data_dir)[1])
 
 
 def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +59,15 @@ def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density histogram of every weather measure, with bin widths by the Freedman-Diaconis rule."""
-    return _by_weather_measure(distributions.density_histogram(_weather_values(spark, data_dir), ["column_no"]))
+    values, stats = _described_weather(spark, data_dir)
+    return _by_weather_measure(distributions.density_histogram(values, ["column_no"], stats))
 
 
 def kernel_density(spark: SparkSession, data_dir: str, adjust: float = 1.2, points: int = 512) -> DataFrame:
     """A smooth density curve of every weather measure, with Silverman's bandwidth times ``adjust``."""
-    values, by = _weather_values(spark, data_dir), ["column_no"]
+    values, stats = _described_weather(spark, data_dir)
     bandwidth = distributions.silverman_bandwidth(adjust)
-    return _by_weather_measure(distributions.density_curve(values, by, distributions.describe(values, by), bandwidth, points))
+    return _by_weather_measure(distributions.density_curve(values, ["column_no"], stats, bandwidth, points))
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +91,15 @@ def hexbin_counts(spark: SparkSession, data_dir: str, across: int = 60) -> DataF
 
 def outcome_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report's table of the three pollutants over the modelled days, rounded to one decimal."""
-    values = melt(materialize(modelled_days(weather_panel(spark, data_dir)).select(*OUTCOMES)), OUTCOMES)
-    figures = (
-        distributions.describe(values, ["column_no"])
-        .unpivot(column_name(OUTCOMES).alias("outcome"), list(REPORTED_STATISTICS), "name", "figure")
-        .groupBy("name")
-        .pivot("outcome", list(OUTCOMES))
-        .agg(F.max(F.bround("figure", 1)))
-    )
-    lines = small_table(
-        spark, ((line, *names) for line, names in enumerate(REPORTED_STATISTICS.items())), "line int, name string, statistic string"
+    days = materialize(modelled_days(weather_panel(spark, data_dir)).select(*OUTCOMES))
+    rounded = across(distributions.describe(days, OUTCOMES), REPORTED_STATISTICS, lambda figure: f"bround({figure}, 1)")
+    outcomes = sorted(rounded.collect())
+    table = small_table(
+        spark,
+        ((label, *(outcome[name] for outcome in outcomes)) for name, label in REPORTED_STATISTICS.items()),
+        "statistic string, no2 double, o3 double, pm10 double",
     )
-    table = materialize(lines.join(figures, "name", "left").repartition(1).sortWithinPartitions("line").select("statistic", *OUTCOMES))
-    Outputs.of(spark, out_dir, "outcome_summary").text("outcome_summary", table, COMMA)
+    Outputs.of(spark, out_dir, "outcome_summary").text("outcome_summary", table.coalesce(1), COMMA)
     return table
 
 
@@ -115,16 +114,15 @@ def feature_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
         spark,
         [
             lambda: complete_case_moments(panel.wide(), column_sets),
-            lambda: column_quantiles(panel.days, daily, QUARTILES),
-            lambda: column_quantiles(panel.communes, static, QUARTILES, weight="n_days"),
+            lambda: column_quantiles(panel.days, as_columns(daily), distributions.QUARTILES),
+            lambda: column_quantiles(panel.communes, as_columns(static), distributions.QUARTILES, weight="n_days"),
         ],
     )
 
     rows = []
-    for name, quartiles in (daily_quartiles | static_quartiles).items():
+    for name, (q1, median, q3) in (daily_quartiles | static_quartiles).items():
         own = moments[name,]
-        sd = own.deviation[0] * math.sqrt(own.n / (own.n - 1)) if own.n > 1 else None
-        spread = (own.low[0], quartiles["q1"], quartiles["median"], own.mean[0], quartiles["q3"], own.high[0], sd)
+        spread = (own.low[0], q1, median, own.mean[0], q3, own.high[0], own.sample_deviation(name))
         for outcome in OUTCOMES:
             rows.append((name, outcome, own.n, nulls.n_null[name], *spread, *astuple(Relation.of(moments.get((name, outcome))))))
     profile = small_table(

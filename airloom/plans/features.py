@@ -17,8 +17,17 @@ from airloom.operators.neighbours import impute_from_neighbours
 from airloom.operators.nulls import NullProfile, fill_nulls, mask, row_null_profile, sentinel_to_null
 from airloom.operators.power_transform import PowerFit, apply_powers, fit_powers, powers_to_json
 from airloom.operators.smoothing import WARM_UP_ROWS, fit_weights, smoothed_names, with_smoothed_lags
-from airloom.plans.panel import LAND_COLUMNS, LAND_SHARES, LAND_SIZES, Panel, join_weather, load_panel_inputs, weather_panel
-from airloom.plans.readings import clean_readings, valid_readings
+from airloom.plans.panel import (
+    LAND_COLUMNS,
+    LAND_SHARES,
+    LAND_SIZES,
+    join_weather,
+    load_communes,
+    load_panel_inputs,
+    merge_communes,
+    weather_panel,
+)
+from airloom.plans.readings import clean_readings, days_per_commune, valid_readings
 from airloom.plans.weather import load_weather
 from airloom.session import side_by_side
 from airloom.sources.incremental import ReplacingTable
@@ -73,11 +82,11 @@ STATIC_FEATURES = (
 NEIGHBOUR_FILLED = ("building_height_m", *_ELECTRICITY, "median_income", "gas_tertiary")
 
 OUTCOME_HISTORY = tuple(smoothed_names(OUTCOMES))
-DAILY_FEATURES = (*WEATHER_MEASURES, *smoothed_names(DAILY_MEASURES))
 
 # How models read each feature from ``FeatureTable.joined``. To them, the land sentinel is a null.
+DAILY_INPUTS = as_columns([*WEATHER_MEASURES, *smoothed_names(DAILY_MEASURES)]) | calendar_indicators("obs_date")
 STATIC_INPUTS = as_columns(STATIC_FEATURES) | {name: f"IF({name} = {LAND_SENTINEL}, NULL, {name})" for name in LAND_COLUMNS}
-MODEL_INPUTS = as_columns(DAILY_FEATURES) | calendar_indicators("obs_date") | STATIC_INPUTS
+MODEL_INPUTS = DAILY_INPUTS | STATIC_INPUTS
 
 # A day is modelled once this measure has its deepest lag.
 _PACING_MEASURE = "temperature_2m_max"
@@ -98,8 +107,7 @@ def normalise_statics(communes: DataFrame) -> tuple[DataFrame, dict[str, PowerFi
 def fill_statics(statics: DataFrame, neighbours: int = 10) -> DataFrame:
     """Fill ``NEIGHBOUR_FILLED`` from the communes that are nearest in those and in all complete features."""
     documented = statics.filter(not_among(F.col("ninsee"), UNDOCUMENTED_COMMUNES))
-    complete = names_except(NullProfile.of(documented, STATIC_FEATURES).complete(), NEIGHBOUR_FILLED)
-    return impute_from_neighbours(documented, "ninsee", [*NEIGHBOUR_FILLED, *complete], NEIGHBOUR_FILLED, neighbours)
+    return impute_from_neighbours(documented, "ninsee", NEIGHBOUR_FILLED, neighbours)
 
 
 def model_statics(communes: DataFrame) -> DataFrame:
@@ -133,11 +141,12 @@ class FeatureTable:
     statics: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> FeatureTable:
+    def load(cls, spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> FeatureTable:
+        """Build and store both grains. Given a table of ``wanted`` communes, days are joined to it before smoothing."""
         days, attributes = load_panel_inputs(spark, data_dir)
         grains = [
-            lambda: materialize(smooth_days(days)),
-            lambda: materialize(model_statics(Panel.merged(days, attributes).communes)),
+            lambda: materialize(smooth_days(days if wanted is None else days.join(wanted, "ninsee"))),
+            lambda: materialize(model_statics(merge_communes(materialize(days_per_commune(days)), attributes))),
         ]
         return cls(*side_by_side(spark, grains))
 
@@ -147,7 +156,7 @@ class FeatureTable:
 
 
 def load_statics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, PowerFit]]:
-    return normalise_statics(Panel.merged(*load_panel_inputs(spark, data_dir)).communes)
+    return normalise_statics(load_communes(spark, data_dir))
 
 
 def static_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +13,19 @@ from airloom.functions.dates import CALENDAR_INDICATORS, calendar_indicators
 from airloom.functions.seeded import draw_fold
 from airloom.functions.sql import as_columns, double
 from airloom.models.elastic_net import ElasticNet, Problem, cross_validate
-from airloom.models.linear import LinearModel, MedianDesign, TrainingMoments, least_squares, load_models, predict
+from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
 from airloom.models.metrics import error_metrics, with_errors
 from airloom.operators.columns import names_except, rewrite
+from airloom.operators.design import Design, Lookup
 from airloom.operators.encoding import NO_FOLD, TargetEncoder, encoded_name
-from airloom.operators.moments import Moments
 from airloom.operators.nulls import flag_name
 from airloom.operators.quantiles import column_medians
 from airloom.operators.rare_values import CommonValues
-from airloom.plans.features import DAILY_FEATURES, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_FEATURES, STATIC_INPUTS, FeatureTable
+from airloom.plans.features import DAILY_INPUTS, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_INPUTS, FeatureTable
 from airloom.plans.panel import LAND_COLUMNS
 from airloom.plans.preprocessing import RARE_BELOW, encoding_fold
 from airloom.plans.readings import days_per_commune
-from airloom.plans.splits import FOLD_SEED, FOLDS, load_sides, on_side
+from airloom.plans.splits import FOLD_SEED, FOLDS, load_sides
 from airloom.plans.weather_models import coefficient_table
 from airloom.session import side_by_side
 from airloom.sources.delimited import TAB
@@ -54,51 +53,49 @@ class SidedFeatures:
     test: FeatureTable
 
     @classmethod
-    def of(cls, features: FeatureTable, sides: DataFrame) -> SidedFeatures:
-        return cls(*(FeatureTable(on_side(features.daily, sides, side), features.statics) for side in ("train", "test")))
+    def of(cls, features: FeatureTable) -> SidedFeatures:
+        """Divide a feature table whose days carry their ``side``."""
+        return cls(*(replace(features, daily=features.daily.filter(F.col("side") == side)) for side in ("train", "test")))
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> SidedFeatures:
-        return cls.of(FeatureTable.load(spark, data_dir), load_sides(spark, data_dir))
+        return cls.of(FeatureTable.load(spark, data_dir, wanted=load_sides(spark, data_dir)))
 
 
-def fit_design(training: FeatureTable) -> MedianDesign:
-    """Medians over all training days. Those of dates and communes are found at their own grain, weighted by days."""
-    dates = rewrite(training.daily.groupBy("obs_date").count(), calendar_indicators("obs_date"))
-    communes = rewrite(days_per_commune(training.daily).join(training.statics, "ninsee"), STATIC_INPUTS)
-    daily, calendar, static = side_by_side(
+def fit_design(training: FeatureTable) -> Design:
+    """All features, flagged and filled with their medians over the training days.
+
+    The medians of the statics are found from one row per commune, weighted by its days.
+    """
+    communes = days_per_commune(training.daily).join(training.statics, "ninsee")
+    daily, static = side_by_side(
         training.daily.sparkSession,
         [
-            lambda: column_medians(training.daily, DAILY_FEATURES),
-            lambda: column_medians(dates, CALENDAR_INDICATORS, weight="count"),
-            lambda: column_medians(communes, STATIC_FEATURES, weight="n_days"),
+            lambda: column_medians(training.daily, DAILY_INPUTS),
+            lambda: column_medians(communes, STATIC_INPUTS, weight="n_days"),
         ],
     )
-    return MedianDesign(daily | calendar | static)
-
-
-def _sample_deviation(moments: Moments, name: str) -> float | None:
-    return float(moments.select([name]).deviation[0]) * math.sqrt(moments.n / (moments.n - 1)) if moments.n > 1 else None
+    return Design(MODEL_INPUTS, daily | static)
 
 
 @dataclass(frozen=True)
 class LeastSquaresForecaster:
     """A design, one least-squares model per pollutant on it, and each pollutant's deviation in training."""
 
-    design: MedianDesign
+    design: Design
     models: Sequence[LinearModel]
     train_sd: Mapping[str, float | None]
 
     @classmethod
     def fit(cls, training: FeatureTable) -> LeastSquaresForecaster:
         design = fit_design(training)
-        moments = TrainingMoments(training.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).by_target()
+        moments = TrainingMoments(training.joined(), design, OUTCOMES).by_target()
         models = [least_squares(own, design.features, target) for target, own in moments.items()]
-        return cls(design, models, {target: _sample_deviation(own, target) for target, own in moments.items()})
+        return cls(design, models, {target: own.sample_deviation(target) for target, own in moments.items()})
 
     def forecast(self, features: FeatureTable) -> DataFrame:
         """One row per pollutant and day on which it was measured."""
-        scored = predict(features.joined(), self.models, PANEL_KEY, self.design.expressions(MODEL_INPUTS))
+        scored = predict(features.joined(), self.models, PANEL_KEY, self.design)
         return scored.filter("actual IS NOT NULL")
 
     def save(self, outputs: Outputs) -> None:
@@ -110,7 +107,7 @@ class LeastSquaresForecaster:
     @classmethod
     def load(cls, folder: Location) -> LeastSquaresForecaster:
         saved = (folder / "design.json").read_json()
-        return cls(MedianDesign(saved["medians"]), load_models(folder), saved["train_sd"])
+        return cls(Design(MODEL_INPUTS, saved["medians"]), load_models(folder), saved["train_sd"])
 
 
 def publish_forecast(outputs: Outputs, forecast: DataFrame, notes: Mapping[str, Mapping]) -> DataFrame:
@@ -144,7 +141,7 @@ def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mean of every column of the linear design, which shows how unlike their scales are."""
     training = SidedFeatures.load(spark, data_dir).train
     design = fit_design(training)
-    moments = TrainingMoments(training.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).of_all_rows()
+    moments = TrainingMoments(training.joined(), design, OUTCOMES).of_all_rows()
     means = moments.select(design.features).mean.tolist() if moments else [None] * len(design.features)
     return small_table(spark, zip(design.features, means, strict=True), "feature string, mean double")
 
@@ -156,15 +153,15 @@ def ols_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = SidedFeatures.load(spark, data_dir)
     design = fit_design(features.train)
-    moments = TrainingMoments(features.train.joined(), design.expressions(MODEL_INPUTS), OUTCOMES).by_target()
+    moments = TrainingMoments(features.train.joined(), design, OUTCOMES).by_target()
     fits, models = [], []
     for target in OUTCOMES:
         for variant, left_out in ABLATIONS.items():
             own = moments.get(target)
-            fits.append((len(models), target, variant, own.n if own else 0, own and _sample_deviation(own, target)))
+            fits.append((len(models), target, variant, own.n if own else 0, own and own.sample_deviation(target)))
             kept = names_except(design.features, left_out)
             models.append(least_squares(own, kept, target) if own else LinearModel.unfitted(target))
-    scored = predict(features.test.joined(), models, [], design.expressions(MODEL_INPUTS))
+    scored = predict(features.test.joined(), models, [], design)
     return (
         small_table(spark, fits, "model_no int, target string, variant string, n_train bigint, train_sd double")
         .join(error_metrics(scored, ["model_no"], ["n_actual", "rmse", "mae", "r2"]), "model_no", "left")
@@ -182,11 +179,10 @@ def _tame_labels(daily: DataFrame) -> DataFrame:
     return rewrite(common.without_rare(daily, suffix="_if_common"), tamed).select(*daily.columns)
 
 
-def _fit_elastic_nets(rows: DataFrame, numeric: Mapping[str, str], encoded: Mapping[str, str]) -> list[ElasticNet]:
+def _fit_elastic_nets(rows: DataFrame, design: Design, numeric: Sequence[str]) -> list[ElasticNet]:
     """Per target, the net whose penalty does best on folds of whole communes. Codes are not rescaled."""
     codes = {target: [encoded_name(feature, target) for feature in CATEGORICAL] for target in OUTCOMES}
-    folded = rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee"))
-    moments = TrainingMoments(folded, {**numeric, **encoded}, OUTCOMES, "cv_fold")
+    moments = TrainingMoments(rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee")), design, OUTCOMES, "cv_fold")
     problems = {}
     for target in moments.by_target():
         scale = moments.of_all_rows().select([*numeric, *codes[target]]).deviation
@@ -206,20 +202,21 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs.of(spark, out_dir, "elastic_net_forecast") / "elastic_net"
     features = SidedFeatures.load(spark, data_dir)
 
-    def learn_codes() -> tuple[DataFrame, TargetEncoder, dict[str, str]]:
+    def learn_codes() -> tuple[DataFrame, TargetEncoder, dict[str, Lookup]]:
         days = _tame_labels(features.train.daily).withColumn("fold", encoding_fold())
         dated = rewrite(days.select(*PANEL_KEY, *OUTCOMES, "fold"), calendar_indicators("obs_date"))
         encoder = TargetEncoder(dated, OUTCOMES, [["ninsee"], CALENDAR_INDICATORS], "fold")
-        commune_codes = as_columns(encoded_name("ninsee", target) for target in OUTCOMES)
-        return days, encoder, commune_codes | encoder.indicator_lookups(calendar_indicators("obs_date"), FOLDS)
+        return days, encoder, encoder.indicator_lookups(CALENDAR_INDICATORS, FOLDS)
 
-    design, (training_days, encoder, encoded) = side_by_side(spark, [lambda: fit_design(features.train), learn_codes])
+    plain, (training_days, encoder, lookups) = side_by_side(spark, [lambda: fit_design(features.train), learn_codes])
+    joined_in = as_columns(["fold", *(encoded_name("ninsee", target) for target in OUTCOMES)])
+    design = Design(MODEL_INPUTS | joined_in, plain.medians, lookups)
 
     def joined(days: DataFrame) -> DataFrame:
         return FeatureTable(encoder.encode(days, "ninsee"), features.train.statics).joined()
 
-    numeric = {name: sql for name, sql in design.expressions(MODEL_INPUTS).items() if name not in CATEGORICAL}
-    nets = _fit_elastic_nets(joined(training_days), numeric, encoded)
+    numeric = names_except(plain.features, CATEGORICAL)
+    nets = _fit_elastic_nets(joined(training_days), design, numeric)
 
     choices = {net.model.target: {"alpha": net.alpha, "l1_ratio": net.l1_ratio, "iterations": net.iterations} for net in nets}
     outputs.json("chosen_penalties", choices)
@@ -228,7 +225,7 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs.report("coefficients", weights, TAB, ["target", "place"])
 
     test_rows = joined(features.test.daily.withColumn("fold", F.lit(NO_FOLD)))
-    forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY, numeric | encoded).filter("actual IS NOT NULL")
+    forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY, design).filter("actual IS NOT NULL")
     penalties = small_table(
         spark, ((net.model.target, net.alpha, net.l1_ratio) for net in nets), "target string, alpha double, l1_ratio double"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.domain import CITY, DAILY_MEASURES, LAND_SENTINEL, OUTCOMES, PANEL_KEY
-from airloom.operators.columns import move_to_front, names_except, pick
+from airloom.operators.columns import names_except, pick
 from airloom.operators.grain import count_varying_entities, split_by_grain
 from airloom.operators.joins import inherit_from_parent, merge_tables
 from airloom.operators.nulls import NullProfile, fill_nulls, mask
@@ -36,7 +36,8 @@ _ELECTRICITY_PREFIXES = ("conso_totale_", "nb_sites_")
 
 def join_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Clean readings with the same day's weather. Days without weather drop out."""
-    return readings.join(usable_weather(weather), list(PANEL_KEY)).select(*PANEL_KEY, *DAILY_MEASURES)
+    # Removing repeats has already partitioned both sides by this key, so merging them needs no further shuffle.
+    return readings.join(usable_weather(weather).hint("merge"), list(PANEL_KEY)).select(*PANEL_KEY, *DAILY_MEASURES)
 
 
 def weather_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,31 @@ def commune_attributes(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return merge_tables(list(tables.values()), ["ninsee"], "full")
 
 
+def merge_communes(day_counts: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The panel's communes, with their ``n_days`` and their attributes after three steps.
+
+    1. ``land_missing`` flags communes without land data, and land nulls become ``LAND_SENTINEL``.
+    2. Columns that are null on over 20% of the days are pruned. They stay as wholly null, so that the
+       schema never follows the data.
+    3. Districts of the city that have no population figure take over its electricity, socio-economic
+       and energy figures. Counts, gas and emissions are divided equally among those districts.
+    """
+    joined = day_counts.join(attributes, "ninsee", "left")
+    others = names_except(attributes.columns, ["ninsee", *LAND_COLUMNS])
+    pruned = NullProfile.of(joined, others, weight="n_days").sparse()
+
+    electricity = [name for name in others if name.startswith(_ELECTRICITY_PREFIXES)]
+    inherited = [*electricity, *SOCIO_ECONOMIC.columns, *ENERGY.columns]
+    divided = [name for name in inherited if name.startswith(DIVIDED_PREFIXES)]
+    is_district = F.col("ninsee").startswith(CITY[:2]) & (F.col("ninsee") != CITY)
+    parent = F.when(is_district & F.isnull("n_population"), CITY)
+    communes = inherit_from_parent(joined, attributes, "ninsee", parent, names_except(inherited, divided), divided)
+
+    flagged = mask(communes, pruned).withColumn("land_missing", F.isnull("commune_area").cast("int"))
+    filled = fill_nulls(flagged, dict.fromkeys(LAND_COLUMNS, LAND_SENTINEL))
+    return pick(filled, ["ninsee", "n_days", *LAND_COLUMNS, "land_missing", *others])
+
+
 @dataclass(frozen=True)
 class Panel:
     """The panel at its two grains, so that a commune's attributes are not repeated for each of its days.
@@ -72,36 +98,6 @@ class Panel:
     days: DataFrame
     communes: DataFrame
 
-    @classmethod
-    def raw(cls, days: DataFrame, attributes: DataFrame) -> Panel:
-        """The plain join, before any gap is dealt with."""
-        return cls(days, materialize(days_per_commune(days).join(attributes, "ninsee", "left")))
-
-    @classmethod
-    def merged(cls, days: DataFrame, attributes: DataFrame) -> Panel:
-        """The join after three steps.
-
-        1. ``land_missing`` flags communes without land data, and land nulls become ``LAND_SENTINEL``.
-        2. Columns over 20% null are pruned. They stay as wholly null, so the schema never follows the data.
-        3. Districts of the city that have no population figure take over its electricity, socio-economic
-           and energy figures. Counts, gas and emissions are divided equally among those districts.
-        """
-        raw = cls.raw(days, attributes)
-        pruned = names_except(raw.nulls().sparse(), LAND_COLUMNS)
-
-        flagged = raw.communes.withColumn("land_missing", F.isnull("commune_area").cast("int"))
-        filled = fill_nulls(flagged, dict.fromkeys(LAND_COLUMNS, LAND_SENTINEL))
-
-        electricity = [name for name in attributes.columns if name.startswith(_ELECTRICITY_PREFIXES)]
-        inherited = [*electricity, *SOCIO_ECONOMIC.columns, *ENERGY.columns]
-        divided = [name for name in inherited if name.startswith(DIVIDED_PREFIXES)]
-        is_district = F.col("ninsee").startswith(CITY[:2]) & (F.col("ninsee") != CITY)
-        parent = F.when(is_district & F.isnull("n_population"), CITY)
-        communes = inherit_from_parent(filled, attributes, "ninsee", parent, names_except(inherited, divided), divided)
-
-        communes = move_to_front(communes, ["ninsee", "n_days", *LAND_COLUMNS, "land_missing"])
-        return cls(*(mask(grain, set(pruned) & set(grain.columns)) for grain in (days, communes)))
-
     @property
     def attribute_names(self) -> list[str]:
         return names_except(self.communes.columns, ["ninsee", "n_days"])
@@ -121,30 +117,41 @@ class Panel:
         return self.days.join(self.communes.drop("n_days"), "ninsee")
 
 
-def load_panel_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored weather panel and commune attributes, built side by side."""
+def load_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    builders = dimension_builders(spark, data_dir)
+    return materialize(commune_attributes(dict(zip(builders, side_by_side(spark, builders.values()), strict=True))))
+
+
+def load_panel_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The stored weather panel and commune attributes."""
+    return side_by_side(spark, [lambda: materialize(weather_panel(spark, data_dir)), lambda: load_attributes(spark, data_dir)])
 
-    def attributes() -> DataFrame:
-        builders = dimension_builders(spark, data_dir)
-        return materialize(commune_attributes(dict(zip(builders, side_by_side(spark, builders.values()), strict=True))))
 
-    return tuple(side_by_side(spark, [lambda: materialize(weather_panel(spark, data_dir)), attributes]))
+def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``merge_communes``, for which only the keys of the days are read."""
+    inputs = [lambda: materialize(days_per_commune(weather_panel(spark, data_dir))), lambda: load_attributes(spark, data_dir)]
+    return merge_communes(*side_by_side(spark, inputs))
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> Panel:
-    """The merged panel with both grains stored, for jobs that read it several times."""
-    panel = Panel.merged(*load_panel_inputs(spark, data_dir))
-    return Panel(panel.days, materialize(panel.communes))
+    """The merged panel with both grains stored. Sparse daily measures are pruned like sparse attributes."""
+    days, attributes = load_panel_inputs(spark, data_dir)
+    grains = [
+        lambda: mask(days, NullProfile.of(days, DAILY_MEASURES).sparse()),
+        lambda: materialize(merge_communes(materialize(days_per_commune(days)), attributes)),
+    ]
+    return Panel(*side_by_side(spark, grains))
 
 
 def merged_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the panel as one wide table, with a row per commune and day. ``Panel.merged`` has the rules."""
+    """Store the panel as one wide table, with a row per commune and day. ``merge_communes`` has the rules."""
     return Outputs.of(spark, out_dir, "merged_panel").table("panel", load_panel(spark, data_dir).wide())
 
 
 def panel_null_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns of the plain join by their nulls, and say which get pruned and which can be filled."""
-    nulls = Panel.raw(*load_panel_inputs(spark, data_dir)).nulls()
+    days, attributes = load_panel_inputs(spark, data_dir)
+    nulls = Panel(days, days_per_commune(days).join(attributes, "ninsee", "left")).nulls()
     sparse = nulls.sparse()
     return small_table(
         spark,

@@ -28,7 +28,9 @@ def department(code: str = "ninsee") -> Column:
 
 def judged(deliveries: DataFrame) -> DataFrame:
     """Add the trimmed ``code``, the ``obs_date``, and the ``reason`` why a delivery is unusable, if it is."""
-    parsed = deliveries.withColumns({"code": F.trim("ninsee"), "obs_date": parse_day_first_date(F.col("date_text"))})
+    # Behind a generator the date is parsed once. As a plain column, every later filter would get its own copy.
+    obs_date = F.explode(F.array(parse_day_first_date(F.col("date_text"))))
+    parsed = deliveries.select("*", F.trim("ninsee").alias("code"), obs_date.alias("obs_date"))
     reason = (
         F.when(F.col("code").isNull() | (F.col("code") == ""), "no_code")
         .when(F.col("code").isin(*AREA_TOTAL_CODES), "area_total")

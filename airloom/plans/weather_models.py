@@ -14,6 +14,7 @@ from airloom.models.elastic_net import Problem, cross_validate
 from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
 from airloom.models.metrics import error_metrics, with_errors
 from airloom.operators.columns import column_name, melt
+from airloom.operators.design import Design
 from airloom.operators.moments import Moments, grouped_moments, pooled
 from airloom.operators.splits import deal_folds
 from airloom.plans.panel import weather_panel
@@ -36,7 +37,7 @@ def _complete_days(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 def fit_weather_models(training: DataFrame) -> list[LinearModel]:
     """Least squares of each pollutant on the weather, from days with complete weather."""
-    moments = TrainingMoments(training, as_columns(WEATHER_MEASURES), OUTCOMES).by_target()
+    moments = TrainingMoments(training, Design(as_columns(WEATHER_MEASURES)), OUTCOMES).by_target()
     return [least_squares(own, WEATHER_MEASURES, target) for target, own in moments.items()]
 
 
@@ -90,7 +91,7 @@ class _FoldedDays:
     def moments(self, features: Mapping[str, str]) -> dict[str, dict[int, Moments]]:
         """By target and ``part``, which numbers the folds of all targets."""
         found: dict[str, dict[int, Moments]] = {}
-        for part, moments in sorted(grouped_moments(self.rows, {**features, "value": "value"}, "part").items()):
+        for part, moments in sorted(grouped_moments(self.rows, Design({**features, "value": "value"}), "part").items()):
             found.setdefault(OUTCOMES[part // FOLDS], {})[part] = moments
         return found
 
@@ -114,7 +115,7 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse weights of z-scored weather and calendar features for each pollutant, at its ``SPARSE_ALPHAS``."""
     days = _complete_days(spark, data_dir, "train")
     models = []
-    for target, moments in TrainingMoments(days, WEATHER_AND_CALENDAR, OUTCOMES).by_target().items():
+    for target, moments in TrainingMoments(days, Design(WEATHER_AND_CALENDAR), OUTCOMES).by_target().items():
         own = moments.select([*WEATHER_AND_CALENDAR, target])
         net = Problem([own], own.deviation[:-1]).fit(target, SPARSE_ALPHAS[target], SPARSE_L1_RATIO)
         models.append(net.on_scaled(WEATHER_AND_CALENDAR))

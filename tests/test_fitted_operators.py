@@ -104,13 +104,10 @@ def test_a_power_applies_to_values_of_either_sign(spark, power, anchor):
 
 
 def test_neighbours_weigh_by_inverse_distance(spark):
-    table = small_table(
-        spark,
-        [(i, x, y, None) for i, (x, y) in enumerate([(1.0, 10.0), (3.0, 40.0), (9.0, 99.0), (0.0, None), (3.0, None), (None, None)])],
-        "id int, x double, y double, void double",
-    )
-    filled = neighbours.impute_from_neighbours(table, "id", ["x", "y"], ["y", "void"], k=2)
-    assert rows(filled.select("id", "y", "void"))[3:] == [(3, pytest.approx(17.5), None), (4, 40.0, None), (5, None, None)]
+    points = [(1.0, 10.0), (3.0, 40.0), (9.0, 99.0), (0.0, None), (3.0, None), (None, None)]
+    table = small_table(spark, [(i, *point, None) for i, point in enumerate(points)], "id int, x double, y double, z double")
+    filled = neighbours.impute_from_neighbours(table, "id", ["x", "y", "z"], k=2)
+    assert rows(filled)[3:] == [(3, 0.0, pytest.approx(17.5), None), (4, 3.0, 40.0, None), (5, None, None, None)]
 
 
 @pytest.fixture
@@ -125,8 +122,8 @@ def test_the_cell_search_is_exact_even_among_copies(spark, small_cells):
     table.loc[:499, ["a", "b", "c", "d"]] = 0.5
     table.loc[500:559, "a"] = 777.0
     table = table.mask(rng.random(table.shape) < [0, 0, 0, 0.2, 0.6]).assign(id=[f"k{i}" for i in rng.permutation(1500)])
-    search = ("id", list("abcd"), list("de"), 10)
-    assert_same_rows(neighbours.impute_from_neighbours(to_spark(spark, table), *search), by_hand.neighbour_fill(table, *search))
+    expected = by_hand.neighbour_fill(table, "id", list("abcde"), list("de"), k=10)
+    assert_same_rows(neighbours.impute_from_neighbours(to_spark(spark, table), "id", list("de"), k=10), expected)
 
 
 def test_slack_bounds_the_distance_of_every_donor(spark, small_cells):
@@ -170,8 +167,8 @@ def test_a_row_is_encoded_without_its_own_fold(spark):
         "k string, flag int, fold int, y double",
     )
     encoder = TargetEncoder(table.filter("fold >= 0"), ["y"], [["k"], ["flag"]], "fold")
-    lookup = encoder.indicator_lookups({"flag": "flag"}, folds=2)["flag_by_y"]
-    codes = {(k, fold): codes for k, fold, *codes in encoder.encode(table, "k").selectExpr("k", "fold", "k_by_y", lookup).collect()}
+    flag_codes = encoder.indicator_lookups(["flag"], folds=2)["flag_by_y"].table
+    codes = {(row.k, row.fold): row.k_by_y for row in encoder.encode(table, "k").collect()}
     trust = 2 * (26 / 3) / (2 * (26 / 3) + 1)
-    assert codes["a", 0] == pytest.approx([trust * 3 + (1 - trust) * 5] * 2)
-    assert (codes["c", 0][0], codes["b", 1][0], codes["new", NO_FOLD][0]) == (5, 1000, 1015 / 4)
+    assert [codes["a", 0], flag_codes[0, 1]] == pytest.approx([trust * 3 + (1 - trust) * 5] * 2)
+    assert (codes["c", 0], codes["b", 1], codes["new", NO_FOLD], flag_codes[NO_FOLD, 0]) == (5, 1000, 1015 / 4, 9)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom.operators import distributions, ordering, quantiles, splits
+from airloom.operators.columns import melt
 from airloom.workspace import small_table
 from tests import by_hand
 from tests.support import assert_same_rows, fetch, rows
@@ -53,44 +54,54 @@ def test_centred_means_carry_over_stretches(skewed, many_partitions, monkeypatch
     assert_same_rows(means.select("id", "mean"), pd.DataFrame({"id": table.id, "mean": expected}))
 
 
-@pytest.mark.parametrize("parts", [8, quantiles.SPLIT_PARTS])
-def test_quantiles_are_exact_however_often_bins_are_split(skewed, monkeypatch, parts):
-    monkeypatch.setattr(quantiles, "SPLIT_PARTS", parts)
+PROBABILITIES = {"least": 0.0, "low": 0.123, "median": 0.5, "high": 0.95, "most": 1.0}
+
+
+@pytest.mark.parametrize("max_bins", [8, quantiles.MAX_BINS])
+def test_column_quantiles_are_exact_however_many_passes_they_take(skewed, monkeypatch, max_bins):
+    monkeypatch.setattr(quantiles, "MAX_BINS", max_bins)
     table, frame = skewed
-    wanted = {"least": 0.0, "low": 0.123, "median": 0.5, "high": 0.95, "most": 1.0}
-    found = quantiles.exact_quantiles(frame.withColumn("shifted", F.col("value") + 1e6), ["g"], "shifted", wanted)
-    expected = pd.DataFrame({name: (table.value + 1e6).groupby(table.g).quantile(p) for name, p in wanted.items()})
-    assert_same_rows(found, expected.reset_index(), tolerance=1e-14)
+    columns = {"plain": "value", "crowded": "value + 1e6", "tiny": "value * 1e-300"}
+    for name, found in quantiles.column_quantiles(frame, columns, list(PROBABILITIES.values())).items():
+        expected = table.eval(columns[name]).quantile(list(PROBABILITIES.values()))
+        assert found == pytest.approx(expected.tolist(), rel=1e-14, abs=0)
 
 
-def test_quantiles_interpolate_follow_weights_and_skip_nulls(spark):
-    table = small_table(spark, [(x, None, n) for x, n in ((1.0, 1), (2.0, 1), (3.0, 1), (10.0, 3), (None, 9))], "x double, void double, n bigint")
-    assert quantiles.column_quantiles(table, ["x"], quantiles.QUARTILES) == {"x": {"q1": 1.75, "median": 2.5, "q3": 4.75}}
-    assert quantiles.column_medians(table, ["x", "void"], weight="n") == {"x": 6.5, "void": None}
+def test_quantiles_by_group_are_exact(skewed, many_partitions):
+    table, frame = skewed
+    found = quantiles.quantiles_of_numbered(ordering.number_rows(frame, ["value", "id"], ["g"]), ["g"], "value", PROBABILITIES)
+    expected = pd.DataFrame({name: table.groupby("g").value.quantile(p) for name, p in PROBABILITIES.items()})
+    assert_same_rows(found, expected.reset_index(), tolerance=1e-14)
 
 
-def test_histograms_cope_with_flat_and_constant_groups(spark):
-    values = small_table(spark, [("flat", 0.0)] * 9 + [("flat", 30.0), ("one", 4.0), ("none", None)], "g string, value double")
-    assert rows(distributions.density_histogram(values, ["g"])) == [
-        ("flat", 0, 0.0, 1.0, 9, 0.9),
-        ("flat", 29, 29.0, 1.0, 1, 0.1),
-        ("one", 0, 4.0, 1.0, 1, 1.0),
-    ]
-    assert [row[1] for row in rows(distributions.density_histogram(values, ["g"], width=0.5))] == [0, 60, 0]
-    assert rows(distributions.equal_histogram(values, ["g"], 2).select("g", "bin_no", "n_rows")) == [
-        ("flat", 0, 9),
-        ("flat", 1, 1),
-        ("one", 0, 1),
-        ("one", 1, 0),
+def test_quantiles_interpolate_follow_weights_and_skip_nulls(spark):
+    table = small_table(spark, [(1.0, 1), (2.0, 1), (3.0, 1), (10.0, 3), (None, 9)], "x double, n bigint")
+    assert quantiles.column_quantiles(table, {"x": "x"}, distributions.QUARTILES) == {"x": [1.75, 2.5, 4.75]}
+    assert quantiles.column_medians(table, {"x": "x", "void": "NULL"}, weight="n") == {"x": 6.5, "void": None}
+    assert quantiles.column_medians(table.limit(0), {"x": "x"}) == {"x": None}
+
+
+def test_histograms_cope_with_flat_constant_and_empty_columns(spark):
+    table = small_table(spark, [(0.0, None, None)] * 9 + [(30.0, 4.0, None)], "flat double, one double, void double")
+    values, by, stats = melt(table, table.columns), ["column_no"], distributions.describe(table, table.columns)
+    assert rows(distributions.density_histogram(values, by, stats)) == [
+        (0, 0, 0.0, 1.0, 9, 0.9),
+        (0, 29, 29.0, 1.0, 1, 0.1),
+        (1, 0, 4.0, 1.0, 1, 1.0),
     ]
+    assert [row[1] for row in rows(distributions.density_histogram(values, by, stats, width=0.5))] == [0, 60, 0]
+    halves = distributions.equal_histogram(values, by, 2).select(*by, "bin_no", "n_rows")
+    assert rows(halves) == [(0, 0, 9), (0, 1, 1), (1, 0, 1), (1, 1, 0)]
 
 
 def test_density_stays_within_a_percent_on_heavy_tails(skewed):
     table, frame = skewed
-    stats = distributions.describe(frame, ["g"])
-    curves = fetch(distributions.density_curve(frame, ["g"], stats, distributions.silverman_bandwidth(), 64))
-    for group, curve in curves.groupby("g"):
-        true = by_hand.kernel_density(table.value[table.g == group].to_numpy(), curve.x, curve.bandwidth.iloc[0])
+    groups = ["hot", "warm", "cold"]
+    wide = frame.selectExpr(*(f"IF(g = '{group}', value, NULL) AS {group}" for group in groups))
+    stats, bandwidth = distributions.describe(wide, groups), distributions.silverman_bandwidth()
+    curves = fetch(distributions.density_curve(melt(wide, groups), ["column_no"], stats, bandwidth, 64))
+    for no, curve in curves.groupby("column_no"):
+        true = by_hand.kernel_density(table.value[table.g == groups[no]].to_numpy(), curve.x, curve.bandwidth.iloc[0])
         assert len(curve) == 64 and np.abs(curve.density - true).max() <= 0.01 * true.max()
 
 
