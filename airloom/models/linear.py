@@ -89,13 +89,15 @@ def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]
 
     vector = F.expr(vector_of(design.inputs.values()))
     targets = [model.target for model in models]
+    # A plain posexplode would make the optimizer test for empty arrays first, and so score every row twice.
     return (
-        frame.select(
+        (frame if models else frame.limit(0))
+        .select(
             *keep,
             F.expr(vector_of(map(quoted, targets))).alias("actuals"),
             F.arrow_udf(score, "array<double>")(vector).alias("scores"),
         )
-        .selectExpr(*keep, "actuals", "posexplode(scores) AS (model_no, predicted)")
+        .selectExpr(*keep, "actuals", "posexplode_outer(scores) AS (model_no, predicted)")
         .select("model_no", column_name(targets, "model_no").alias("target"), *keep, F.expr("actuals[model_no] AS actual"), "predicted")
     )
 

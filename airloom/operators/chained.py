@@ -8,9 +8,9 @@ on those. The result is that of a fit on all rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.rowwise import any_null
 from airloom.functions.seeded import draw_share
-from airloom.functions.sql import as_columns, quoted, vector_of
+from airloom.functions.sql import as_columns, double, quoted, vector_of
 from airloom.operators.columns import column_name, pick, rewrite
 from airloom.operators.matrices import summarise, to_matrix, to_vectors
 from airloom.operators.quantiles import column_medians
@@ -72,17 +72,17 @@ class ChainedImputer:
             return unfitted
 
         order = [1 + columns.index(name) for name in sorted(columns, key=lambda name: (-stats[name].n, name))]
-        cross_products = _cross_products(frame.selectExpr(f"{vector_of(unfitted._row)} AS row"), unfitted.start)
+        cross_products = _cross_products(_condense(frame.select(unfitted._vector), unfitted._rows), unfitted.start)
         steps: list[Step] = []
         for column in order * max_rounds:
             steps.append((column, _bayesian_ridge(cross_products(steps, column), column).tolist()))
         rounds = [steps[i : i + len(order)] for i in range(0, len(steps), len(order))]
 
         largest = max(abs(z(name, end)) for name in columns for end in (stats[name].low, stats[name].high))
-        moved = partial(_largest_moves, start=unfitted.start, rounds=rounds)
-        moves = summarise(frame.filter(any_null(columns)), unfitted._row, moved, np.maximum)
+        unstopped = replace(unfitted, rounds=rounds)
+        moves = summarise(frame.filter(any_null(columns)), map(quoted, columns), unstopped._largest_moves, np.maximum)
         settled = [0] if moves is None else np.flatnonzero(moves < tolerance * largest)
-        return cls(scaler, unfitted.start, rounds[: min(settled, default=max_rounds) + 1])
+        return replace(unfitted, rounds=rounds[: min(settled, default=max_rounds) + 1])
 
     def to_json(self) -> dict:
         return asdict(self)
@@ -95,23 +95,16 @@ class ChainedImputer:
     def fill(self, frame: DataFrame) -> DataFrame:
         """Fill the nulls of any rows with the fitted columns. Complete rows never leave the JVM."""
         incomplete = any_null(self.columns)
-        gaps = frame.filter(incomplete).withColumn("_row", self._replayed(F.expr(vector_of(self._row))))
-        filled = {
-            name: f"coalesce({quoted(name)}, {self.scaler.restored(name, f'_row[{position}]')})"
-            for position, name in enumerate(self.columns, start=1)
-        }
+        gaps = frame.filter(incomplete).withColumn("_fills", self._fills(self._vector))
+        filled = {name: f"coalesce({quoted(name)}, get(_fills, {no}))" for no, name in enumerate(self.columns)}
         return frame.filter(~incomplete).unionByName(pick(rewrite(gaps, filled), frame.columns))
 
     def filled_cells(self, frame: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per null cell: the key, the column as ``measure``, and the ``filled_value``."""
-        restored = (
-            f"IF({quoted(name)} IS NULL, {self.scaler.restored(name, f'_row[{position}]')}, NULL)"
-            for position, name in enumerate(self.columns, start=1)
-        )
         return (
             frame.filter(any_null(self.columns))
-            .withColumn("_row", self._replayed(F.expr(vector_of(self._row))))
-            .selectExpr(*key, f"posexplode({vector_of(restored)}) AS (column_no, filled_value)")
+            .select(*key, self._fills(self._vector).alias("_fills"))
+            .selectExpr(*key, "posexplode_outer(_fills) AS (column_no, filled_value)")
             .filter("filled_value IS NOT NULL")
             .select(*key, column_name(self.columns).alias("measure"), "filled_value")
         )
@@ -119,28 +112,52 @@ class ChainedImputer:
     def recover_hidden(self, frame: DataFrame, key: Sequence[str], share: float, seed: int) -> DataFrame:
         """Hide a share of the observed cells, one column at a time, and fill them again.
 
-        Returns each hidden cell's ``measure`` with its ``actual`` and ``predicted`` z-score.
+        Returns each hidden cell's ``measure`` with its ``actual`` and ``predicted`` value, in deviations.
         """
         hidden = (
-            frame.selectExpr(*key, f"{vector_of(self._row)} AS row")
-            .selectExpr("*", f"posexplode(slice(row, 2, {len(self.columns)})) AS (column_no, actual)")
-            .filter(F.col("actual").isNotNull() & (draw_share(seed, *key, "column_no") < share))
+            frame.select(*key, self._vector.alias("row"))
+            .selectExpr("*", "posexplode_outer(row) AS (column_no, value)")
+            .filter(F.col("value").isNotNull() & (draw_share(seed, *key, "column_no") < share))
+        )
+        masked = F.expr("transform(row, (cell, no) -> IF(no = column_no, NULL, cell))")
+        deviation = F.expr(f"{vector_of(map(double, self.scaler.deviations.values()))}[column_no]")
+        return hidden.select(
+            column_name(self.columns).alias("measure"),
+            (F.col("value") / deviation).alias("actual"),
+            (self._fills(masked)[F.col("column_no")] / deviation).alias("predicted"),
         )
-        masked = F.expr("transform(row, (z, position) -> IF(position = column_no + 1, NULL, z))")
-        recovered = self._replayed(masked)[F.col("column_no") + 1]
-        return hidden.select(column_name(self.columns).alias("measure"), "actual", recovered.alias("predicted"))
 
     @property
-    def _row(self) -> list[str]:
-        return ["1", *map(self.scaler.z_score, self.columns)]
+    def _vector(self) -> Column:
+        return F.expr(vector_of(map(quoted, self.columns)))
+
+    def _rows(self, values: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(values)), (values - self._means) / self._deviations])
+
+    @property
+    def _means(self) -> np.ndarray:
+        return np.fromiter(self.scaler.means.values(), float)
 
-    def _replayed(self, row: Column) -> Column:
-        start, steps = self.start, [step for steps in self.rounds for step in steps]
+    @property
+    def _deviations(self) -> np.ndarray:
+        return np.fromiter(self.scaler.deviations.values(), float)
+
+    def _fills(self, vector: Column) -> Column:
+        """An array with the filled value where the vector is null, and null elsewhere."""
+
+        def replay(vectors):
+            filling = _Filling(self._rows(to_matrix(vectors)), self.start).run(chain.from_iterable(self.rounds))
+            return to_vectors(np.where(filling.missing, filling.values, np.nan)[:, 1:] * self._deviations + self._means)
 
-        def replay(rows):
-            return to_vectors(_Filling(to_matrix(rows), start).run(steps).values)
+        return F.arrow_udf(replay, "array<double>")(vector)
 
-        return F.arrow_udf(replay, "array<double>")(row)
+    def _largest_moves(self, values: np.ndarray) -> np.ndarray:
+        """How far each round moves any filled z-score of some incomplete rows."""
+        filling, moves = _Filling(self._rows(values), self.start), []
+        for steps in self.rounds:
+            before = filling.values[filling.missing]
+            moves.append(np.abs(filling.run(steps).values[filling.missing] - before).max())
+        return np.array(moves)
 
 
 class _Filling:
@@ -151,21 +168,13 @@ class _Filling:
         self.gaps = [np.flatnonzero(column) for column in self.missing.T]
         self.values = np.where(self.missing, rows[:, :1] * start, rows)
 
-    def run(self, steps: Sequence[Step]) -> _Filling:
+    def run(self, steps: Iterable[Step]) -> _Filling:
         for column, weights in steps:
             self.values[self.gaps[column], column] = self.values[self.gaps[column]] @ weights
         return self
 
 
-def _largest_moves(rows: np.ndarray, start: Sequence[float], rounds: Sequence[Sequence[Step]]) -> np.ndarray:
-    filling, moves = _Filling(rows, start), []
-    for steps in rounds:
-        before = filling.values[filling.missing]
-        moves.append(np.abs(filling.run(steps).values[filling.missing] - before).max())
-    return np.array(moves)
-
-
-def _condense(rows: DataFrame) -> DataFrame:
+def _condense(rows: DataFrame, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
     """Within each partition, replace the rows of each pattern of nulls by their stand-ins."""
 
     def condensed(matrix: np.ndarray) -> np.ndarray:
@@ -185,7 +194,7 @@ def _condense(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            held.append(condensed(to_matrix(batch["row"])))
+            held.append(condensed(prepare(to_matrix(batch.column(0)))))
             if sum(part.size for part in held) > _TASK_CELLS:
                 yield pa.record_batch({"row": to_vectors(condensed(np.concatenate(held)))})
                 held = []
@@ -200,7 +209,7 @@ def _cross_products(rows: DataFrame, start: Sequence[float]) -> Callable[[Sequen
     pattern = F.transform("row", F.isnull)
     # The commonest pattern comes from every task, so it is merged in two stages.
     for regrouping in ([], [pattern, F.spark_partition_id() % 256], [pattern]):
-        rows = materialize(_condense(rows.repartition(*regrouping) if regrouping else rows))
+        rows = materialize(_condense(rows.repartition(*regrouping)) if regrouping else rows)
         if rows.count() * len(start) <= MAX_GATHERED_CELLS:
             return _GatheredCrossProducts(to_matrix(rows.toArrow()["row"]), start)
 

@@ -67,7 +67,8 @@ def pooled(parts: Iterable[Moments]) -> Moments | None:
     return reduce(operator.add, parts) if parts else None
 
 
-def _merge_keyed(left: dict, right: dict) -> dict:
+def merge_keyed(left: dict, right: dict) -> dict:
+    """Pool two dictionaries of moments, key by key."""
     return left | right | {key: left[key] + right[key] for key in left.keys() & right.keys()}
 
 
@@ -81,7 +82,7 @@ def grouped_moments(frame: DataFrame, design: Design, group: str) -> dict[int, M
         groups, inputs = matrix[:, 0], matrix[:, 1:]
         return {int(g): Moments.of(design.features, design.matrix(inputs[groups == g])) for g in np.unique(groups)}
 
-    return summarise(frame, [group, *design.inputs.values()], of_matrix, _merge_keyed) or {}
+    return summarise(frame, [group, *design.inputs.values()], of_matrix, merge_keyed) or {}
 
 
 @dataclass(frozen=True)
@@ -119,4 +120,4 @@ def complete_case_moments(frame: DataFrame, column_sets: Sequence[tuple[str, ...
         cases = {columns: by_column[at].compress(present[at].all(axis=0), axis=1) for columns, at in positions.items()}
         return {columns: Moments.of(columns, rows.T) for columns, rows in cases.items() if rows.size}
 
-    return summarise(frame, map(quoted, names), of_matrix, _merge_keyed) or {}
+    return summarise(frame, map(quoted, names), of_matrix, merge_keyed) or {}

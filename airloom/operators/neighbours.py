@@ -148,7 +148,7 @@ def _compare_tiles(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
 
     def dealt(rows: DataFrame, side: str, other: str) -> GroupedData:
         return rows.selectExpr(
-            "*",
+            *names_except(rows.columns, ["seeker_tiles", "donor_tiles"]),
             f"pmod(xxhash64(id), {side}_tiles) AS {side}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         ).groupBy(F.col("cell"), F.col("seeker_tile"), F.col("donor_tile"))
@@ -228,6 +228,9 @@ class _Cells:
         size = max(_MIN_SAMPLE, _SAMPLE_PER_CELL << depth)
         drawn = donors.withColumn("draw", draw_share(0, "id")).filter(F.col("draw") < size / n_donors)
         sample = to_matrix(drawn.orderBy("draw").limit(size).select("point").toArrow()["point"])[:, coordinates]
+        # Copies of one point would draw many cuts through it, and then every search near it through many cells.
+        sample = np.unique(sample, axis=0)
+        depth = min(depth, len(sample).bit_length() - 1)
         axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][:_MAX_AXES].T
 
         high = np.full((2 << depth, axes.shape[1]), np.inf)
@@ -239,8 +242,8 @@ class _Cells:
             points = points[points[:, axis].argsort()]
             middle = len(points) // 2
             low[halves], high[halves] = low[part], high[part]
-            high[halves[0], axis] = low[halves[1], axis] = points[middle, axis]
-            members.update(zip(halves, (points[: max(middle, 1)], points[middle:]), strict=True))
+            high[halves[0], axis] = low[halves[1], axis] = points[middle - 1 : middle + 1, axis].mean()
+            members.update(zip(halves, (points[:middle], points[middle:]), strict=True))
         return cls(coordinates, axes, depth, low, high)
 
     def _project(self, batch: pa.RecordBatch) -> np.ndarray:

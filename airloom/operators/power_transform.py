@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from airloom.functions.sql import double, quoted
-from airloom.operators.columns import across, rewrite
+from airloom.operators.columns import rewrite
 from airloom.operators.matrices import summarise
 from airloom.operators.scaling import column_stats
 
@@ -63,17 +63,16 @@ class PowerFit:
         """SQL for the transformed and standardised column."""
         if self.power is None:
             return double(None)
-        u = _signed_log(column)
-        positive, negative = self.power, self.power - 2
-        own, other = (positive, negative) if self.anchor >= 0 else (negative, positive)
-        near = _curve_sql(f"({u} - {double(self.anchor)})", own)
-        far = f"({_curve_sql(u, other)} - {double(self._at_anchor)}) / {double(self._stretch)}"
+        positive, negative = (f"log1p({column})", self.power), (f"-log1p(-{column})", self.power - 2)
+        (u, rate), opposite = (positive, negative) if self.anchor >= 0 else (negative, positive)
+        near = _curve_sql(f"({u} - {double(self.anchor)})", rate)
+        far = f"({_curve_sql(*opposite)} - {double(self._at_anchor)}) / {double(self._stretch)}"
         on_anchor_side = f"{column} >= 0" if self.anchor >= 0 else f"{column} < 0"
         return f"(IF({on_anchor_side}, {near}, {far}) - {double(self.centre)}) / {double(self.spread)}"
 
 
-def _signed_log(column: str) -> str:
-    return f"(signum({column}) * log1p(abs({column})))"
+def _signed_log(values: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.log1p(np.abs(values))
 
 
 def _curve_sql(u: str, rate: float) -> str:
@@ -97,9 +96,9 @@ class _Spreads(NamedTuple):
     squares: np.ndarray
 
 
-def _spreads(logs: np.ndarray, anchors: np.ndarray, powers: np.ndarray) -> _Spreads:
+def _spreads(matrix: np.ndarray, anchors: np.ndarray, powers: np.ndarray) -> _Spreads:
     found = _Spreads(np.zeros_like(anchors), np.zeros_like(powers), np.zeros_like(powers))
-    for i, column in enumerate(logs.T):
+    for i, column in enumerate(_signed_log(matrix).T):
         values, counts = np.unique(column[~np.isnan(column)] - anchors[i], return_counts=True)
         found.n[i] = counts.sum()
         for j, power in enumerate(powers[i] if len(values) else ()):
@@ -121,8 +120,7 @@ def fit_powers(frame: DataFrame, names: Sequence[str]) -> dict[str, PowerFit]:
 
     The frame is scanned four times, whatever the number of columns, and never shuffled.
     """
-    logs = across(frame, names, _signed_log)
-    stats = column_stats(logs, names)
+    stats = column_stats(frame, names, _signed_log)
     fits = {name: PowerFit(stats[name].n) for name in names}
     varying = [name for name in names if stats[name].varies]
     if not varying:
@@ -134,7 +132,7 @@ def fit_powers(frame: DataFrame, names: Sequence[str]) -> dict[str, PowerFit]:
     for step in _STEPS:
         candidates = np.clip(best + step * np.arange(-(reach // step), reach // step + 1), -_LIMIT, _LIMIT)
         powers = candidates / 1000
-        spreads = summarise(logs, map(quoted, varying), partial(_spreads, anchors=anchors, powers=powers), _merge)
+        spreads = summarise(frame, map(quoted, varying), partial(_spreads, anchors=anchors, powers=powers), _merge)
         with np.errstate(divide="ignore", invalid="ignore"):
             log_deviation = np.log(spreads.squares / spreads.n) / 2 + _rate(anchors, powers) * anchors
         likelihood = np.where(np.isfinite(log_deviation), (powers - 1) * mean_log - log_deviation, -np.inf)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.sql import double
+from airloom.functions.sql import array_of, double, quoted, text
 from airloom.operators.matrices import summarise
 
 MAX_BINS = 2048
@@ -137,18 +137,23 @@ def quantiles_of_numbered(numbered: DataFrame, by: Sequence[str], value: str, pr
 
 
 def approximate_percentiles(
-    frame: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], rank_error: float = 0.001
+    frame: DataFrame, by: Sequence[str], names: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Rows of ``pct``, the exact ``n_values`` and an ``estimate``, from mergeable sketches in one pass.
+    """Per group, ``measure`` with values and ``pct``: the exact ``n_values`` and an ``estimate``, from one pass.
 
     An estimate is one of the group's values, at most ``rank_error * n_values`` places from the true one.
     """
     # Merging the sketches of many tasks can use up twice the nominal error.
-    sketch = F.percentile_approx(value, [pct / 100 for pct in percents], round(2 / rank_error))
+    arguments = f"{array_of(double(pct / 100) for pct in percents)}, {round(2 / rank_error)}"
+    # One sketch per column, rather than rows per value, keeps the groups few enough to aggregate without a sort.
+    sketches = array_of(
+        f"struct({text(name)} AS measure, count({quoted(name)}) AS n_values, "
+        f"percentile_approx(double({quoted(name)}), {arguments}) AS estimate)"
+        for name in names
+    )
     return (
-        frame.filter(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(F.count("*").alias("n_values"), sketch.alias("estimate"))
-        .withColumn("pct", F.lit(list(percents)))
-        .select(*by, "n_values", F.inline(F.arrays_zip("pct", "estimate")))
+        frame.groupBy(*by)
+        .agg(F.expr(sketches).alias("sketches"))
+        .select(*by, F.inline("sketches"), F.lit(list(percents)).alias("pct"))
+        .select(*by, "measure", "n_values", F.inline(F.arrays_zip("pct", "estimate")))
     )

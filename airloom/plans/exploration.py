@@ -52,9 +52,8 @@ def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly percentiles of every weather measure from one pass, right to a thousandth of the ranks."""
     monthly = load_weather(spark, data_dir).withColumn("month_start", F.trunc("obs_date", "month"))
-    values = melt(monthly, WEATHER_MEASURES, keep=["month_start"])
-    estimates = approximate_percentiles(values, ["column_no", "month_start"], "value", (5, 25, 50, 75, 95))
-    return _by_weather_measure(estimates).select("measure", "month_start", "pct", "n_values", "estimate")
+    estimates = approximate_percentiles(monthly, ["month_start"], WEATHER_MEASURES, (5, 25, 50, 75, 95))
+    return estimates.select("measure", "month_start", "pct", "n_values", "estimate")
 
 
 def fd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _update_commune(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSt
         shares = (1 - weight) ** np.arange(len(series))[::-1]
         shares[1:] *= weight
         forecasts.append((*key, outcome, len(series), series["day"][-1] if len(series) else 0, shares @ series[outcome]))
-    yield pd.DataFrame(forecasts, columns=["ninsee", "outcome", "n_days", "day", "forecast"])
+    yield pd.DataFrame(np.array(forecasts, dtype=object), columns=["ninsee", "outcome", "n_days", "day", "forecast"])
 
 
 class LiveForecasts:
