@@ -65,6 +65,7 @@ JOBS = {
         imputation.chained_impute_weather,
         imputation.imputation_validation,
         imputation.imputation_histograms,
+        imputation.weather_imputation_histograms,
         imputation.zone_height_knn_approx,
         preprocessing.yeo_johnson_fit,
         preprocessing.standardize_weather,
@@ -85,12 +86,16 @@ JOBS = {
         exploration.hexbin_counts,
         exploration.outcome_summary,
         exploration.feature_profile_report,
+        exploration.commune_feature_histograms,
+        exploration.commune_feature_densities,
+        exploration.commune_feature_hexbins,
         weather_models.ols_coefficients,
         weather_models.saved_model_scoring,
         weather_models.ols_commune_cv,
         weather_models.elastic_net_coefficients,
         weather_models.elastic_net_cv_path,
         linear_forecasts.ols_forecast,
+        linear_forecasts.ols_diagnostics,
         linear_forecasts.top_linear_features,
         linear_forecasts.feature_means,
         linear_forecasts.ols_feature_ablation,

@@ -42,6 +42,8 @@ def inherit_from_parent(
     related = entities.withColumn("_parent", parent)
     heirs = related.filter("_parent IS NOT NULL").groupBy(F.col("_parent").alias(key)).agg(F.count("*").alias("_heirs"))
     shares = [*map(quoted, copied), *(f"{quoted(name)} / _heirs AS {quoted(name)}" for name in divided)]
-    estates = parents.join(heirs, key).selectExpr(f"{quoted(key)} AS _parent", f"struct({', '.join(shares)}) AS _estate")
+    estates = parents.join(heirs, key).selectExpr(f"{quoted(key)} AS _owner", f"struct({', '.join(shares)}) AS _estate")
     inherited = {name: f"IF(_parent IS NULL, {quoted(name)}, _estate.{quoted(name)})" for name in (*copied, *divided)}
-    return pick(rewrite(related.join(estates, "_parent", "left"), inherited), entities.columns)
+    # Other entities join under their own key, since under null they would all land in one partition.
+    joined = related.join(estates, F.coalesce("_parent", key) == F.col("_owner"), "left")
+    return pick(rewrite(joined, inherited), entities.columns)

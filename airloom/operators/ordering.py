@@ -58,7 +58,7 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], by: Sequence[st
     # Range bounds are sampled anew on each evaluation, so the rows and their offsets must read one copy.
     placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     group = Window.partitionBy(*by)
-    offsets = (
+    offsets = materialize(
         placed.groupBy(*by, "_range")
         .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
         .select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from itertools import combinations, product
 
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from airloom.domain import DAILY_MEASURES, OUTCOMES, WEATHER_MEASURES
 from airloom.functions.sql import as_columns
 from airloom.operators import distributions
-from airloom.operators.columns import across, column_name, melt, names_except
+from airloom.operators.columns import across, column_name, melt, names_except, pick
 from airloom.operators.moments import Relation, complete_case_moments
+from airloom.operators.nulls import NullProfile
 from airloom.operators.quantiles import approximate_percentiles, column_quantiles
 from airloom.plans.features import modelled_days
 from airloom.plans.panel import load_panel, weather_panel
@@ -22,6 +24,10 @@ from airloom.sources.delimited import COMMA
 from airloom.sources.outputs import Outputs
 from airloom.workspace import materialize, small_table
 
+BANDWIDTH_ADJUST = 1.2
+DENSITY_POINTS = 512
+HEXAGONS_ACROSS = 60
+
 # Rows of the report table, in its order.
 REPORTED_STATISTICS = {
     "minimum": "Minimum",
@@ -34,19 +40,33 @@ REPORTED_STATISTICS = {
 }
 
 
-def _described_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All weather values by ``column_no``, and their statistics."""
-    weather = materialize(load_weather(spark, data_dir).select(*WEATHER_MEASURES))
-    return melt(weather, WEATHER_MEASURES), distributions.describe(weather, WEATHER_MEASURES)
+def _weather_measures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[str]]:
+    return materialize(load_weather(spark, data_dir).select(*WEATHER_MEASURES)), WEATHER_MEASURES
+
+
+def _by_measure(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    return frame.select(column_name(names).alias("measure"), *names_except(frame.columns, ["column_no"]))
+
+
+def _histograms(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    stats = distributions.describe(table, names)
+    return _by_measure(distributions.density_histogram(melt(table, names), ["column_no"], stats), names)
 
 
-def _by_weather_measure(frame: DataFrame) -> DataFrame:
-    return frame.select(column_name(WEATHER_MEASURES).alias("measure"), *names_except(frame.columns, ["column_no"]))
+def _densities(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    stats, bandwidth = distributions.describe(table, names), distributions.silverman_bandwidth(BANDWIDTH_ADJUST)
+    curves = distributions.density_curve(melt(table, names), ["column_no"], stats, bandwidth, DENSITY_POINTS)
+    return _by_measure(curves, names)
+
+
+def _hexagons(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    counts = distributions.hexagon_counts(table, list(product(names, OUTCOMES)), HEXAGONS_ACROSS)
+    return counts.withColumnsRenamed({"x_name": "feature", "y_name": "outcome"})
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, extremes, mean, deviation and exact quartiles of every weather measure."""
-    return _by_weather_measure(_described_weather(spark, data_dir)[1])
+    return _by_measure(distributions.describe(*_weather_measures(spark, data_dir)), WEATHER_MEASURES)
 
 
 def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +78,12 @@ def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density histogram of every weather measure, with bin widths by the Freedman-Diaconis rule."""
-    values, stats = _described_weather(spark, data_dir)
-    return _by_weather_measure(distributions.density_histogram(values, ["column_no"], stats))
+    return _histograms(*_weather_measures(spark, data_dir))
 
 
-def kernel_density(spark: SparkSession, data_dir: str, adjust: float = 1.2, points: int = 512) -> DataFrame:
-    """A smooth density curve of every weather measure, with Silverman's bandwidth times ``adjust``."""
-    values, stats = _described_weather(spark, data_dir)
-    bandwidth = distributions.silverman_bandwidth(adjust)
-    return _by_weather_measure(distributions.density_curve(values, ["column_no"], stats, bandwidth, points))
+def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smooth density curve of every weather measure, with a slightly widened Silverman bandwidth."""
+    return _densities(*_weather_measures(spark, data_dir))
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +98,9 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hexbin_counts(spark: SparkSession, data_dir: str, across: int = 60) -> DataFrame:
-    """Each weather measure against each pollutant as counts in hexagonal cells, where a scatter plot would be solid ink."""
-    panel = materialize(weather_panel(spark, data_dir).select(*DAILY_MEASURES))
-    counts = distributions.hexagon_counts(panel, list(product(WEATHER_MEASURES, OUTCOMES)), across)
-    return counts.withColumnsRenamed({"x_name": "feature", "y_name": "outcome"})
+def hexbin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather measure against each pollutant as counts in hexagonal cells, in place of a scatter plot."""
+    return _hexagons(materialize(weather_panel(spark, data_dir).select(*DAILY_MEASURES)), WEATHER_MEASURES)
 
 
 def outcome_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,12 +117,15 @@ def outcome_summary(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table
 
 
+def _worth_profiling(names: Sequence[str], nulls: NullProfile) -> list[str]:
+    return names_except(names, [*nulls.sparse(), *nulls.empty()])
+
+
 def feature_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, for each panel column that is not sparse, its distribution and its straight-line fit to each pollutant."""
     panel = load_panel(spark, data_dir)
     nulls = panel.nulls()
-    left_out = [*nulls.sparse(), *nulls.empty()]
-    daily, static = names_except(WEATHER_MEASURES, left_out), names_except(panel.attribute_names, left_out)
+    daily, static = _worth_profiling(WEATHER_MEASURES, nulls), _worth_profiling(panel.attribute_names, nulls)
     column_sets = [*((name,) for name in daily + static), *product(daily + static, OUTCOMES)]
     moments, daily_quartiles, static_quartiles = side_by_side(
         spark,
@@ -132,3 +150,24 @@ def feature_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
         "pair_mean_x double, pair_mean_y double, r double, slope double, intercept double",
     )
     return Outputs.of(spark, out_dir, "feature_profile_report").table("feature_profile", profile.coalesce(1))
+
+
+def _commune_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[str]]:
+    panel = load_panel(spark, data_dir)
+    names = _worth_profiling(panel.attribute_names, panel.nulls())
+    return materialize(pick(panel.wide(), [*OUTCOMES, *names])), names
+
+
+def commune_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histograms of ``fd_histogram`` for the panel's commune columns, in which every day counts."""
+    return _histograms(*_commune_features(spark, data_dir))
+
+
+def commune_feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curves of ``kernel_density`` for the panel's commune columns, in which every day counts."""
+    return _densities(*_commune_features(spark, data_dir))
+
+
+def commune_feature_hexbins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of ``hexbin_counts`` for each of the panel's commune columns against each pollutant."""
+    return _hexagons(*_commune_features(spark, data_dir))

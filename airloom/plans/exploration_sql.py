@@ -1,6 +1,6 @@
 """The exact results of ``exploration``, restated in DuckDB's SQL over the source tables."""
 
-from airloom.domain import OUTCOMES
+from airloom.domain import DAILY_MEASURES, OUTCOMES
 from airloom.plans.panel_sql import MERGED_PANEL, WEATHER_PANEL, panel_cells
 from airloom.plans.weather_sql import DISTINCT_WEATHER, WEATHER_LIST
 
@@ -14,20 +14,29 @@ max(value) AS maximum, stddev_samp(value) AS sd
 
 WEATHER_SUMMARY = f"SELECT measure, {_SUMMARY} FROM ({WEATHER_VALUES}) GROUP BY measure"
 
-FD_HISTOGRAM = f"""
-WITH layout AS (
+_HISTOGRAM = f"""
+WITH cell AS MATERIALIZED ({{cells}}), layout AS (
     SELECT *, CASE WHEN maximum = minimum THEN 1 WHEN q3 = q1 THEN (maximum - minimum) / 30
         ELSE 2 * (q3 - q1) / pow(n_values, 1 / 3) END AS bin_width
-    FROM ({WEATHER_SUMMARY})
+    FROM (SELECT measure, {_SUMMARY} FROM cell GROUP BY measure)
 ), binned AS (
     SELECT *, floor((value - minimum) / bin_width)::BIGINT AS free, IF(q3 = q1, least(free, 29), free) AS bin_no
-    FROM ({WEATHER_VALUES}) JOIN layout USING (measure) WHERE value IS NOT NULL
+    FROM cell JOIN layout USING (measure) WHERE value IS NOT NULL
 )
 SELECT measure, bin_no, minimum + bin_no * bin_width AS bin_low, bin_width, count(*) AS n_rows,
     count(*) / (n_values * bin_width) AS density
 FROM binned GROUP BY measure, bin_no, minimum, bin_width, n_values
 """
 
+_COMMUNE_CELLS = f"""
+SELECT * FROM ({panel_cells(MERGED_PANEL)}) WHERE measure NOT IN {DAILY_MEASURES}
+QUALIFY 5 * count(value) OVER (PARTITION BY measure) >= 4 * count(*) OVER (PARTITION BY measure)
+"""
+
+FD_HISTOGRAM = _HISTOGRAM.format(cells=WEATHER_VALUES)
+
+COMMUNE_FEATURE_HISTOGRAMS = _HISTOGRAM.format(cells=_COMMUNE_CELLS)
+
 WEATHER_CORRELATIONS = f"""
 WITH cell AS MATERIALIZED ({panel_cells(WEATHER_PANEL)})
 SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value) AS n_pairs,
@@ -35,12 +44,12 @@ SELECT a.measure AS measure_a, b.measure AS measure_b, count(a.value + b.value)
 FROM cell a JOIN cell b USING (ninsee, obs_date) WHERE a.measure < b.measure GROUP BY 1, 2
 """
 
-HEXBIN_COUNTS = f"""
+_HEXAGONS = """
 WITH point AS (
     SELECT feature, outcome,
         round(60 * (x - min(x) OVER pair) / nullif(max(x) OVER pair - min(x) OVER pair, 0), 9) AS u,
         round(60 * (y - min(y) OVER pair) / nullif(max(y) OVER pair - min(y) OVER pair, 0), 9) AS v
-    FROM (FROM ({WEATHER_PANEL}) UNPIVOT (x FOR feature IN ({WEATHER_LIST}))) UNPIVOT (y FOR outcome IN (no2, o3, pm10))
+    FROM ({features}) UNPIVOT (y FOR outcome IN (no2, o3, pm10))
     WINDOW pair AS (PARTITION BY feature, outcome)
 ), nearby AS (
     SELECT *, (floor(u) + i % 3 - 1)::INT AS hex_col, (floor(v / (sqrt(3) / 2)) + i // 3)::INT AS hex_row
@@ -54,6 +63,15 @@ WITH point AS (
 SELECT feature, outcome, hex_col, hex_row, sum(n)::BIGINT AS n_rows FROM nearest GROUP BY ALL
 """
 
+HEXBIN_COUNTS = _HEXAGONS.format(features=f"FROM ({WEATHER_PANEL}) UNPIVOT (x FOR feature IN ({WEATHER_LIST}))")
+
+COMMUNE_FEATURE_HEXBINS = _HEXAGONS.format(
+    features=f"""
+    SELECT measure AS feature, value AS x, no2, o3, pm10
+    FROM ({_COMMUNE_CELLS}) JOIN ({WEATHER_PANEL}) USING (ninsee, obs_date) WHERE value IS NOT NULL
+    """
+)
+
 MODELLED_DAYS = f"""
 SELECT * FROM ({WEATHER_PANEL})
 QUALIFY row_number() OVER (PARTITION BY ninsee ORDER BY obs_date) > 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
 from airloom.workspace import materialize
 
+HISTOGRAM_BINS = 30
+
 
 def chained_impute_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a panel without nulls, and return the cells that were filled.
@@ -71,19 +75,27 @@ def imputation_validation(spark: SparkSession, data_dir: str, hidden_share: floa
     )
 
 
-def imputation_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Histograms of the neighbour-filled features before and after filling, which should look alike."""
-    before = materialize(load_statics(spark, data_dir)[0])
-    stages = before.withColumn("stage", F.lit("before")).unionByName(
-        materialize(fill_statics(before)).withColumn("stage", F.lit("after"))
-    )
+def _stage_histograms(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    stages = before.withColumn("stage", F.lit("before")).unionByName(materialize(after).withColumn("stage", F.lit("after")))
     return (
-        equal_histogram(melt(stages, NEIGHBOUR_FILLED, keep=["stage"]), ["column_no", "stage"], bins)
+        equal_histogram(melt(stages, names, keep=["stage"]), ["column_no", "stage"], HISTOGRAM_BINS)
         .filter("maximum > minimum")
-        .select(column_name(NEIGHBOUR_FILLED).alias("measure"), "stage", "bin_no", "bin_low", F.col("n_rows").alias("n_communes"))
+        .select(column_name(names).alias("measure"), "stage", "bin_no", "bin_low", "n_rows")
     )
 
 
+def imputation_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the neighbour-filled features before and after filling, which should look alike."""
+    statics = materialize(load_statics(spark, data_dir)[0])
+    return _stage_histograms(statics, fill_statics(statics), NEIGHBOUR_FILLED).withColumnRenamed("n_rows", "n_communes")
+
+
+def weather_imputation_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the weather before and after chained filling. A wider range after shows impossible fills."""
+    weather = materialize(load_weather(spark, data_dir))
+    return _stage_histograms(weather, ChainedImputer.fit(weather, WEATHER_MEASURES).fill(weather), WEATHER_MEASURES)
+
+
 def zone_height_knn_approx(spark: SparkSession, data_dir: str, neighbours: int = 10, slack: float = 1.1) -> DataFrame:
     """Estimate unknown building heights from the zones with the most similar land cover.
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from airloom.domain import REGION_DEPARTMENTS
 from airloom.functions.rowwise import any_null, count_nulls
 from airloom.functions.sql import double
-from airloom.operators.columns import move_to_front, names_containing, names_except, normal_name, pick, rename_all, rewrite
+from airloom.operators.columns import move_to_front, names_containing, names_except, pick, rename_all, rewrite
 from airloom.sources import sheets
 from airloom.sources.delimited import SEMICOLON
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
-from airloom.workspace import materialize, small_table
+from airloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class IndicatorSet:
     def merged(self, sheet_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         """One row per commune of the region: the declared columns, then any other measure found."""
         wide = sheets.merge_sheets(sheet_rows, self.sheets, REGION_DEPARTMENTS, key="ninsee")
-        named = rename_all(wide, sheets.Crosswalk(crosswalk).column_name)
+        named = rename_all(wide, sheets.column_namer(crosswalk))
         absent = dict.fromkeys(names_except(self.columns, named.columns), double(None))
         return move_to_front(rewrite(named, absent), ["ninsee", *self.columns])
 
@@ -122,20 +122,12 @@ def crosswalk_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Headers of one sheet that normalise to the same name are reported in a file of their own.
     """
-    crosswalk = sheets.Crosswalk(load(spark, data_dir, "name_crosswalk"))
-    headers = sheets.header_lines(load(spark, data_dir, "sheet_rows"))
-    uses = headers.selectExpr("sheet", "explode(array_compact(array_distinct(headers))) AS header").groupBy("sheet", "header")
-    coverage = small_table(
-        spark,
-        (
-            (sheet, header, n_files, normal_name(header), crosswalk.lookup(header), crosswalk.verdict(header))
-            for sheet, header, n_files in sheets.collect_headers(uses.count())
-        ),
-        "sheet string, header_text string, n_files bigint, normal_name string, clean_name string, verdict string",
-    )
+    outputs = Outputs.of(spark, out_dir, "crosswalk_coverage")
+    audit = sheets.audit_headers(load(spark, data_dir, "sheet_rows"), load(spark, data_dir, "name_crosswalk"))
+    coverage = outputs.table("crosswalk_coverage", audit)
     sharing = F.count("*").over(Window.partitionBy("sheet", "normal_name"))
     collisions = coverage.select("sheet", "normal_name", "header_text", sharing.alias("n_headers")).filter("n_headers > 1")
-    Outputs.of(spark, out_dir, "crosswalk_coverage").report("name_collisions", collisions, SEMICOLON, collisions.columns)
+    outputs.report("name_collisions", collisions, SEMICOLON, collisions.columns)
     return coverage
 
 

@@ -21,6 +21,7 @@ from airloom.operators.encoding import NO_FOLD, TargetEncoder, encoded_name
 from airloom.operators.nulls import flag_name
 from airloom.operators.quantiles import column_medians
 from airloom.operators.rare_values import CommonValues
+from airloom.plans.diagnostics import report_runs
 from airloom.plans.features import DAILY_INPUTS, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_INPUTS, FeatureTable
 from airloom.plans.panel import LAND_COLUMNS
 from airloom.plans.preprocessing import RARE_BELOW, encoding_fold
@@ -130,6 +131,13 @@ def ols_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish_forecast(outputs, forecaster.forecast(features.test), notes)
 
 
+def ols_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run ``ols_forecast``, then score it and write its chart tables as the runs ``linear_<target>``."""
+    outputs = Outputs.of(spark, out_dir, "ols_diagnostics")
+    forecast = ols_forecast(spark, data_dir, outputs.root.uri)
+    return report_runs(forecast.withColumn("run_name", F.concat(F.lit("linear_"), "target")), outputs / "least_squares")
+
+
 def top_linear_features(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The heaviest weights of each least-squares forecast, in the features' own units."""
     models = LeastSquaresForecaster.fit(SidedFeatures.load(spark, data_dir).train).models

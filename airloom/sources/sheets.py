@@ -6,7 +6,7 @@ data lines that start with a code and a label. The order of the measures differs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str], prefixes: Sequenc
     It equals a chain of left joins, suffixes of shared headers included, but takes a single aggregate.
     """
     rows = sheet_rows.filter(F.col("sheet").isin(*sheets))
-    found = collect_headers(measure_headers(rows))
+    found = _collect_headers(measure_headers(rows))
     headers = [sorted(row.header_text for row in found if row.sheet == sheet) for sheet in sheets]
     sources = [(sheet, header) for sheet, own in zip(sheets, headers, strict=True) for header in own]
     measures = (
@@ -79,7 +79,7 @@ def merge_sheets(sheet_rows: DataFrame, sheets: Sequence[str], prefixes: Sequenc
     )
 
 
-def collect_headers(frame: DataFrame) -> list[Row]:
+def _collect_headers(frame: DataFrame) -> list[Row]:
     """Fetch a table with one row per header, after checking that it is as small as a schema."""
     rows = frame.limit(MAX_HEADERS + 1).collect()
     if len(rows) > MAX_HEADERS:
@@ -87,23 +87,34 @@ def collect_headers(frame: DataFrame) -> list[Row]:
     return rows
 
 
-class Crosswalk:
-    """The hand-kept map from raw headers to column names."""
+def column_namer(crosswalk: DataFrame) -> Callable[[str], str]:
+    """Names a header by its crosswalk entry, or else by that of the header without export residue, or else by itself."""
+    names = dict(_collect_headers(crosswalk.select("raw_name", "clean_name")))
+    return lambda header: names.get(header, names.get(header.replace(CARRIAGE_RETURN_RESIDUE, ""), header))
 
-    def __init__(self, table: DataFrame):
-        self.names: dict[str, str] = dict(collect_headers(table.select("raw_name", "clean_name")))
 
-    def lookup(self, header: str) -> str | None:
-        """The entry for a header as it stands, or else for the header without export residue."""
-        return self.names.get(header, self.names.get(header.replace(CARRIAGE_RETURN_RESIDUE, "")))
+def audit_headers(sheet_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per sheet and header: the files that have it, its normal name, its clean name, and a ``verdict``.
 
-    def column_name(self, header: str) -> str:
-        """The clean name; an unmapped header keeps its own."""
-        return self.lookup(header) or header
-
-    def verdict(self, header: str) -> str:
-        """``renamed``, ``dropped``, ``clash`` for a header that is mapped only with a suffix, or ``unmapped``."""
-        clean_name = self.lookup(header)
-        if clean_name is None:
-            return "clash" if header + CLASH_SUFFIXES[0] in self.names else "unmapped"
-        return "dropped" if clean_name == DROP else "renamed"
+    The verdict is ``renamed``, ``dropped``, ``unmapped``, or ``clash`` if it is mapped only with a suffix.
+    """
+    header = F.col("header_text")
+    bare = F.replace(header, F.lit(CARRIAGE_RETURN_RESIDUE))
+    audit = (
+        header_lines(sheet_rows)
+        .selectExpr("sheet", "explode(array_distinct(headers)) AS header_text")
+        .groupBy("sheet", "header_text")
+        .agg(F.count("*").alias("n_files"))
+    )
+    for match, spelling in {"exact": header, "bare": bare, "suffixed": F.concat(header, F.lit(CLASH_SUFFIXES[0]))}.items():
+        entries = crosswalk.selectExpr(f"raw_name AS {match}_raw", f"clean_name AS {match}")
+        audit = audit.join(entries, spelling == F.col(f"{match}_raw"), "left")
+    clean_name = F.coalesce("exact", "bare")
+    verdict = (
+        F.when(clean_name == DROP, "dropped")
+        .when(clean_name.isNotNull(), "renamed")
+        .when(F.col("suffixed").isNotNull(), "clash")
+        .otherwise("unmapped")
+    )
+    normal_name = F.translate(F.lower(bare), " \n", "__").alias("normal_name")
+    return audit.select("sheet", header, "n_files", normal_name, clean_name.alias("clean_name"), verdict.alias("verdict"))

@@ -7,6 +7,7 @@ import pytest
 from airloom.plans import diagnostics, exploration, readings, splits
 from airloom.plans.diagnostics_sql import SCORED_ROWS
 from airloom.plans.exploration_sql import MODELLED_DAYS, WEATHER_VALUES
+from airloom.plans.panel_sql import MERGED_PANEL
 from airloom.plans.readings_sql import READINGS_CLEAN
 from airloom.plans.splits_sql import SIDED_READINGS
 from tests import by_hand
@@ -64,11 +65,22 @@ def assert_true_density(curve, values, bandwidth, points):
     assert curve.density.min() >= 0 and np.abs(curve.density - true).max() <= 0.001 * true.max()
 
 
+def silverman(values):
+    spread = min(values.std(), (values.quantile(0.75) - values.quantile(0.25)) / 1.34) or values.std()
+    return 1.2 * 0.9 * spread * len(values) ** -0.2
+
+
 def test_kernel_density(spark, rough_dir):
     curves = fetch(exploration.kernel_density(spark, rough_dir)).groupby("measure")
     for measure, values in query(rough_dir, WEATHER_VALUES).dropna().groupby("measure").value:
-        spread = min(values.std(), (values.quantile(0.75) - values.quantile(0.25)) / 1.34) or values.std()
-        assert_true_density(curves.get_group(measure), values, 1.2 * 0.9 * spread * len(values) ** -0.2, 512)
+        assert_true_density(curves.get_group(measure), values, silverman(values), 512)
+
+
+def test_commune_feature_densities(spark, tiny_dir):
+    panel, curves = query(tiny_dir, MERGED_PANEL), fetch(exploration.commune_feature_densities(spark, tiny_dir))
+    assert {"n_population", "perc_tree"} < set(curves.measure)
+    for measure, curve in curves.groupby("measure"):
+        assert_true_density(curve, panel[measure].dropna(), silverman(panel[measure].dropna()), 512)
 
 
 def test_residual_density(spark, rough_dir):

@@ -162,6 +162,15 @@ def test_chained_impute_panel_fills_what_is_not_too_sparse(spark, rough_dir, pan
     assert json.loads((tmp_path / "panel_columns.json").read_text())["dropped"] == list(share[share >= 0.15].index)
 
 
+def test_weather_imputation_histograms_count_every_value(spark, rough_dir):
+    weather = query(rough_dir, DISTINCT_WEATHER)
+    found = fetch(imputation.weather_imputation_histograms(spark, rough_dir)).sort_values("bin_no")
+    for measure in WEATHER_MEASURES:
+        counts = found[found.measure == measure].groupby("stage").n_rows
+        assert counts.size().tolist() == [30, 30]
+        assert counts.sum().to_dict() == {"before": weather[measure].count(), "after": len(weather)}
+
+
 def test_imputation_validation_scores_like_a_regression(spark, data_dir):
     weather = query(data_dir, DISTINCT_WEATHER)[list(WEATHER_MEASURES)]
     scores, complete = fetch(imputation.imputation_validation(spark, data_dir)), weather.dropna()

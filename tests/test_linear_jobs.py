@@ -144,6 +144,14 @@ def test_ols_forecast(spark, data_dir, full_fit, tmp_path):
     assert read_text(folder).splitlines()[1].startswith("no2\tintercept\t")
 
 
+def test_ols_diagnostics_describe_the_stored_predictions(spark, tiny_dir, tmp_path):
+    scores = fetch(linear_forecasts.ols_diagnostics(spark, tiny_dir, tmp_path)).sort_values("run_name")
+    stored = pd.read_parquet(tmp_path / "least_squares" / "predictions").astype({"target": str})
+    assert scores.rmse.tolist() == pytest.approx(by_hand.rmse(stored).tolist())
+    assert scores.p90.tolist() == pytest.approx(stored.groupby("target").abs_error.quantile(0.9).tolist())
+    assert len(pd.read_parquet(tmp_path / "least_squares" / "residual_trend")) == len(stored)
+
+
 def test_feature_means(spark, data_dir, design):
     labels, features = design
     expected = features[labels.side == "train"].mean().rename_axis("feature").reset_index(name="mean")
