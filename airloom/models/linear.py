@@ -69,7 +69,9 @@ def load_models(folder: Location) -> list[LinearModel]:
     return [LinearModel.load(folder / name) for name in folder.complete_children()]
 
 
-def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], design: Design | None = None) -> DataFrame:
+def predict(
+    frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], design: Design | None = None
+) -> DataFrame:
     """One row per input row and model: ``model_no``, ``target``, the kept columns, ``actual`` and ``predicted``.
 
     Without a ``design``, a feature is the column of its name. All models score one vector per row, so the
@@ -84,7 +86,9 @@ def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]
 
     def score(vectors):
         matrix = design.matrix(to_matrix(vectors))
-        scores = [w[0] + np.einsum("ij,j->i", matrix.take(at, axis=1), w[1:]) for at, w in zip(slots, weights, strict=True)]
+        scores = [
+            w[0] + np.einsum("ij,j->i", matrix.take(at, axis=1), w[1:]) for at, w in zip(slots, weights, strict=True)
+        ]
         return to_vectors(np.reshape(scores, (len(weights), len(matrix))).T)
 
     vector = F.expr(vector_of(design.inputs.values()))
@@ -98,7 +102,13 @@ def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]
             F.arrow_udf(score, "array<double>")(vector).alias("scores"),
         )
         .selectExpr(*keep, "actuals", "posexplode_outer(scores) AS (model_no, predicted)")
-        .select("model_no", column_name(targets, "model_no").alias("target"), *keep, F.expr("actuals[model_no] AS actual"), "predicted")
+        .select(
+            "model_no",
+            column_name(targets, "model_no").alias("target"),
+            *keep,
+            F.expr("actuals[model_no] AS actual"),
+            "predicted",
+        )
     )
 
 

@@ -50,7 +50,9 @@ class ChainedImputer:
         return list(self.scaler.means)
 
     @classmethod
-    def fit(cls, frame: DataFrame, names: Sequence[str], max_rounds: int = 10, tolerance: float = 1e-3) -> ChainedImputer:
+    def fit(
+        cls, frame: DataFrame, names: Sequence[str], max_rounds: int = 10, tolerance: float = 1e-3
+    ) -> ChainedImputer:
         """Learn to fill each column from the others; wholly null columns are left out.
 
         Nulls start at the medians. A round visits the columns from fewest to most nulls, and is the last

@@ -57,7 +57,9 @@ def describe(frame: DataFrame, names: Sequence[str]) -> DataFrame:
         "column_no int, n_values bigint, n_missing bigint, minimum double, mean double, maximum double, sd double, "
         "q1 double, median double, q3 double",
     )
-    return described.select("column_no", "n_values", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
+    return described.select(
+        "column_no", "n_values", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum", "sd"
+    )
 
 
 def equal_histogram(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:

@@ -80,7 +80,9 @@ def impute_from_neighbours(frame: DataFrame, key: str, columns: Sequence[str], k
 
 
 def _nearest_donors(
-    frame: DataFrame, nulls: NullProfile, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int, slack: float
+    frame: DataFrame, nulls: NullProfile, key: str, coordinates: Sequence[str], columns: Sequence[
+        str
+    ], k: int, slack: float
 ) -> DataFrame:
     fillable = [name for name in columns if 0 < nulls.n_null[name] < nulls.n_rows]
     located = [f"{quoted(key)} AS id", f"{vector_of(map(quoted, coordinates))} AS point"]
@@ -144,7 +146,7 @@ def _compare(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
 
 
 def _compare_tiles(seekers: DataFrame, donors: DataFrame, k: int) -> DataFrame:
-    """Salts each cell on both sides: a row is dealt to one share of its own side, and meets every share of the other."""
+    """Salts each cell: a row is dealt to one share of its own side, and meets every share of the other."""
 
     def dealt(rows: DataFrame, side: str, other: str) -> GroupedData:
         return rows.selectExpr(
@@ -186,7 +188,9 @@ def _best_in_tile(seekers: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _shortlist(here: np.ndarray, there: np.ndarray, reach: np.ndarray, offer: np.ndarray, k: int) -> Iterator[np.ndarray]:
+def _shortlist(
+    here: np.ndarray, there: np.ndarray, reach: np.ndarray, offer: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
     """Triples of seeker, column and donor that may be among the nearest.
 
     Matrix products give all squared distances quickly but with rounding errors, so the list keeps a
@@ -202,7 +206,9 @@ def _shortlist(here: np.ndarray, there: np.ndarray, reach: np.ndarray, offer: np
         if not len(asking) or not len(able):
             continue
         shared = known_a[asking] @ known_b[able].T
-        squared = np.divide(left[asking] @ right[:, able] * width, shared, np.full_like(shared, np.inf), where=shared > 0)
+        squared = np.divide(
+            left[asking] @ right[:, able] * width, shared, np.full_like(shared, np.inf), where=shared > 0
+        )
         last = min(k, len(able)) - 1
         limit = np.minimum(np.partition(squared, last, axis=1)[:, last], reach[asking, column] ** 2) + margin[asking]
         rows, chosen = np.nonzero((squared <= limit[:, None]) & (shared > 0))

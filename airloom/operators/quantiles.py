@@ -63,7 +63,9 @@ def _merge(left: _Tally, right: _Tally) -> _Tally:
     return _tally(bins, np.concatenate([left.counts, right.counts]), blur)
 
 
-def _tally_ranges(frame: DataFrame, columns: Sequence[str], weight: str | None, ranges: set[_Range]) -> dict[_Range, _Tally]:
+def _tally_ranges(
+    frame: DataFrame, columns: Sequence[str], weight: str | None, ranges: set[_Range]
+) -> dict[_Range, _Tally]:
     def of_matrix(matrix: np.ndarray) -> dict[_Range, _Tally]:
         by_column, tallies = np.ascontiguousarray(matrix.T), {}
         for part in ranges:
@@ -117,7 +119,9 @@ def column_quantiles(
         return lower + (place - math.floor(place)) * (upper - lower)
 
     return {
-        name: [interpolated(column, place) for place in places[column]] if column in places else [None] * len(probabilities)
+        name: [
+            interpolated(column, place) for place in places[column]
+        ] if column in places else [None] * len(probabilities)
         for column, name in enumerate(columns)
     }
 
@@ -127,7 +131,9 @@ def column_medians(frame: DataFrame, columns: Mapping[str, str], weight: str | N
     return {name: median for name, (median,) in column_quantiles(frame, columns, [0.5], weight).items()}
 
 
-def quantiles_of_numbered(numbered: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+def quantiles_of_numbered(
+    numbered: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]
+) -> DataFrame:
     """Exact quantiles for any number of groups, read off rows that ``number_rows`` ordered by ``value``."""
 
     def interpolated(p: float) -> str:

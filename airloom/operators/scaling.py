@@ -35,7 +35,11 @@ def column_stats(frame: DataFrame, names: Sequence[str], transform: Callable = n
 
     def of_matrix(matrix: np.ndarray) -> dict[str, Moments]:
         present = (column[~np.isnan(column)] for column in np.ascontiguousarray(transform(matrix).T))
-        return {name: Moments.of([name], values[:, None]) for name, values in zip(names, present, strict=True) if len(values)}
+        return {
+            name: Moments.of([name], values[:, None])
+            for name, values in zip(names, present, strict=True)
+            if len(values)
+        }
 
     found = {
         name: ColumnStats(m.n, *np.concatenate([m.mean, m.deviation, m.low, m.high]).tolist())

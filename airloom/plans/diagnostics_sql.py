@@ -1,6 +1,8 @@
 """The exact results of ``diagnostics``, restated in DuckDB's SQL over the source tables."""
 
-SCORED_ROWS = "SELECT *, actual - predicted AS residual, abs(residual) AS abs_error FROM forecast_log WHERE residual IS NOT NULL"
+SCORED_ROWS = """
+SELECT *, actual - predicted AS residual, abs(residual) AS abs_error FROM forecast_log WHERE residual IS NOT NULL
+"""
 
 DIAGNOSTICS_REPORT = """
 SELECT run_name, count(residual) AS n_rows, count(*) - count(residual) AS n_skipped,
@@ -37,7 +39,9 @@ FROM (
         greatest(count(*) OVER (PARTITION BY run_name) // 50, 1) AS width
     FROM ({SCORED_ROWS})
 )
-WINDOW around AS (PARTITION BY run_name ORDER BY row_no ROWS BETWEEN width // 2 PRECEDING AND (width - 1) // 2 FOLLOWING)
+WINDOW around AS (
+    PARTITION BY run_name ORDER BY row_no ROWS BETWEEN width // 2 PRECEDING AND (width - 1) // 2 FOLLOWING
+)
 """
 
 

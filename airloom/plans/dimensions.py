@@ -91,7 +91,9 @@ def transport_access(roads: DataFrame, airports: DataFrame) -> DataFrame:
         return F.when(blank, 0.0).otherwise(parse_number(F.col(name), decimal_marks=".")).alias(name)
 
     lengths = roads.select("ninsee", *map(kilometres, names_between(roads.columns, "autoroute", "total_general")))
-    nearest = airports.filter("ninsee IS NOT NULL").groupBy("ninsee").agg(F.min("distance_km").alias("airport_distance"))
+    nearest = airports.filter("ninsee IS NOT NULL").groupBy("ninsee").agg(
+        F.min("distance_km").alias("airport_distance")
+    )
     merged = normalize_names(lengths, prefix="transport_", keep=["ninsee"]).join(nearest, "ninsee", "full")
     return merged.filter(not_among(F.col("ninsee"), [ROAD_FOOTER]))
 
@@ -117,8 +119,12 @@ def transport_dimension(spark: SparkSession, data_dir: str, out_dir: str | None
 def land_share_closure(spark: SparkSession, data_dir: str, allowance: float = 0.025) -> DataFrame:
     """The zones whose cover percentages are ``incomplete``, or add up to ``under`` or ``over`` 100 beyond rounding."""
     total = F.col("pct_sum")
-    problem = F.when(total.isNull(), "incomplete").when(total < 100 - allowance, "under").when(total > 100 + allowance, "over")
-    summed = load(spark, data_dir, "land_zones").select("objectid", "insee", sum_all(COVER_PERCENTAGES).alias("pct_sum"))
+    problem = F.when(total.isNull(), "incomplete").when(total < 100 - allowance, "under").when(
+        total > 100 + allowance, "over"
+    )
+    summed = load(spark, data_dir, "land_zones").select(
+        "objectid", "insee", sum_all(COVER_PERCENTAGES).alias("pct_sum")
+    )
     return summed.withColumn("problem", problem).filter("problem IS NOT NULL")
 
 

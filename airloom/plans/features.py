@@ -42,7 +42,9 @@ AGE_BANDS = {
 }
 
 _ELECTRICITY = tuple(
-    f"{figure}_{sector}" for figure in ("conso_totale", "nb_sites") for sector in ("inconnu", "residentiel", "tertiaire")
+    f"{figure}_{sector}"
+    for figure in ("conso_totale", "nb_sites")
+    for sector in ("inconnu", "residentiel", "tertiaire")
 )
 
 # The panel's commune columns without the sparse ones, and without totals and repeats of other columns.
@@ -85,7 +87,9 @@ OUTCOME_HISTORY = tuple(smoothed_names(OUTCOMES))
 
 # How models read each feature from ``FeatureTable.joined``. To them, the land sentinel is a null.
 DAILY_INPUTS = as_columns([*WEATHER_MEASURES, *smoothed_names(DAILY_MEASURES)]) | calendar_indicators("obs_date")
-STATIC_INPUTS = as_columns(STATIC_FEATURES) | {name: f"IF({name} = {LAND_SENTINEL}, NULL, {name})" for name in LAND_COLUMNS}
+STATIC_INPUTS = as_columns(STATIC_FEATURES) | {
+    name: f"IF({name} = {LAND_SENTINEL}, NULL, {name})" for name in LAND_COLUMNS
+}
 MODEL_INPUTS = DAILY_INPUTS | STATIC_INPUTS
 
 # A day is modelled once this measure has its deepest lag.
@@ -195,7 +199,9 @@ def smoothing_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table that the forecasts learn from: per commune and day, the outcomes and all 119 features."""
     features = rewrite(FeatureTable.load(spark, data_dir).joined(), calendar_indicators("obs_date"))
-    return Outputs.of(spark, out_dir, "feature_table").table("features", pick(features, [*PANEL_KEY, *OUTCOMES, *MODEL_INPUTS]))
+    return Outputs.of(spark, out_dir, "feature_table").table(
+        "features", pick(features, [*PANEL_KEY, *OUTCOMES, *MODEL_INPUTS])
+    )
 
 
 def refresh_features(store: ReplacingTable, deliveries: DataFrame, weather: DataFrame, since: datetime) -> None:
@@ -214,11 +220,16 @@ def refresh_features(store: ReplacingTable, deliveries: DataFrame, weather: Data
 def feature_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = datetime(2017, 12, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Store the daily features as known before ``since``, apply the later readings, and return the store's pollution columns."""
+    """Store the daily features as known before ``since``, then apply the later readings.
+
+    Returns the store's pollution columns, with ``refreshed`` true for the communes that were recomputed.
+    """
     deliveries, weather = load(spark, data_dir, "air_readings"), load_weather(spark, data_dir)
     earlier = clean_readings(deliveries.filter(F.col("received_at") < since))
     first = smooth_days(join_weather(earlier, weather)).withColumn("refreshed", F.lit(False))
-    store = ReplacingTable(Outputs.of(spark, out_dir, "feature_refresh").root / "daily_features", first.schema, ["ninsee"])
+    store = ReplacingTable(
+        Outputs.of(spark, out_dir, "feature_refresh").root / "daily_features", first.schema, ["ninsee"]
+    )
     store.commit(first, 0)
     refresh_features(store, deliveries, weather, since)
     return store.read().filter("obs_date IS NOT NULL").select(*PANEL_KEY, *OUTCOMES, *OUTCOME_HISTORY, "refreshed")

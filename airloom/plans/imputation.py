@@ -49,7 +49,10 @@ def chained_impute_panel(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def chained_impute_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing weather from the same day's other measures. Store the table and the imputer; return the filled cells."""
+    """Fill missing weather from the same day's other measures, and return the filled cells.
+
+    The completed table is stored, and so are the fitted steps, which can fill later rows.
+    """
     outputs = Outputs.of(spark, out_dir, "chained_impute_weather")
     weather = materialize(load_weather(spark, data_dir))
     imputer = ChainedImputer.fit(weather, WEATHER_MEASURES)
@@ -76,7 +79,9 @@ def imputation_validation(spark: SparkSession, data_dir: str, hidden_share: floa
 
 
 def _stage_histograms(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
-    stages = before.withColumn("stage", F.lit("before")).unionByName(materialize(after).withColumn("stage", F.lit("after")))
+    stages = before.withColumn("stage", F.lit("before")).unionByName(
+        materialize(after).withColumn("stage", F.lit("after"))
+    )
     return (
         equal_histogram(melt(stages, names, keep=["stage"]), ["column_no", "stage"], HISTOGRAM_BINS)
         .filter("maximum > minimum")
@@ -101,12 +106,17 @@ def zone_height_knn_approx(spark: SparkSession, data_dir: str, neighbours: int =
 
     Every listed donor is at most ``slack`` times as far as the true one at its place; 1 makes the search exact.
     """
-    covered = load(spark, data_dir, "land_zones").select("objectid", "hre", *COVER_PERCENTAGES).dropna(subset=COVER_PERCENTAGES)
+    covered = load(spark, data_dir, "land_zones").select("objectid", "hre", *COVER_PERCENTAGES).dropna(
+        subset=COVER_PERCENTAGES
+    )
     zones = sentinel_to_null(covered, ["hre"], 0)
     fills = (
         nearest_donors(zones, "objectid", COVER_PERCENTAGES, ["hre"], neighbours, slack)
         .groupBy("objectid")
-        .agg(F.expr("sort_array(collect_list(struct(place, donor))).donor AS donor_ids"), inverse_distance_mean().alias("filled_hre"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, donor))).donor AS donor_ids"),
+            inverse_distance_mean().alias("filled_hre"),
+        )
     )
     unknown = zones.filter("hre IS NULL").join(fills, "objectid", "left")
     return unknown.selectExpr("objectid", "coalesce(donor_ids, array()) AS donor_ids", "filled_hre")

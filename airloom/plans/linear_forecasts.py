@@ -56,7 +56,9 @@ class SidedFeatures:
     @classmethod
     def of(cls, features: FeatureTable) -> SidedFeatures:
         """Divide a feature table whose days carry their ``side``."""
-        return cls(*(replace(features, daily=features.daily.filter(F.col("side") == side)) for side in ("train", "test")))
+        return cls(
+            *(replace(features, daily=features.daily.filter(F.col("side") == side)) for side in ("train", "test"))
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> SidedFeatures:
@@ -100,7 +102,9 @@ class LeastSquaresForecaster:
         return scored.filter("actual IS NOT NULL")
 
     def save(self, outputs: Outputs) -> None:
-        outputs.json("design", {"features": self.design.features, "medians": self.design.medians, "train_sd": self.train_sd})
+        outputs.json(
+            "design", {"features": self.design.features, "medians": self.design.medians, "train_sd": self.train_sd}
+        )
         outputs.report("coefficients", coefficient_table(outputs.root.spark, self.models), TAB, ["target", "place"])
         for model in self.models:
             model.save(outputs.root / model.target)
@@ -190,7 +194,9 @@ def _tame_labels(daily: DataFrame) -> DataFrame:
 def _fit_elastic_nets(rows: DataFrame, design: Design, numeric: Sequence[str]) -> list[ElasticNet]:
     """Per target, the net whose penalty does best on folds of whole communes. Codes are not rescaled."""
     codes = {target: [encoded_name(feature, target) for feature in CATEGORICAL] for target in OUTCOMES}
-    moments = TrainingMoments(rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee")), design, OUTCOMES, "cv_fold")
+    moments = TrainingMoments(
+        rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee")), design, OUTCOMES, "cv_fold"
+    )
     problems = {}
     for target in moments.by_target():
         scale = moments.of_all_rows().select([*numeric, *codes[target]]).deviation
@@ -226,7 +232,9 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     numeric = names_except(plain.features, CATEGORICAL)
     nets = _fit_elastic_nets(joined(training_days), design, numeric)
 
-    choices = {net.model.target: {"alpha": net.alpha, "l1_ratio": net.l1_ratio, "iterations": net.iterations} for net in nets}
+    choices = {
+        net.model.target: {"alpha": net.alpha, "l1_ratio": net.l1_ratio, "iterations": net.iterations} for net in nets
+    }
     outputs.json("chosen_penalties", choices)
     outputs.json("design", {"features": [*numeric, *CATEGORICAL], "medians": design.medians})
     weights = coefficient_table(spark, [net.on_scaled([*numeric, *CATEGORICAL]) for net in nets])
@@ -235,6 +243,8 @@ def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     test_rows = joined(features.test.daily.withColumn("fold", F.lit(NO_FOLD)))
     forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY, design).filter("actual IS NOT NULL")
     penalties = small_table(
-        spark, ((net.model.target, net.alpha, net.l1_ratio) for net in nets), "target string, alpha double, l1_ratio double"
+        spark, (
+            (net.model.target, net.alpha, net.l1_ratio) for net in nets
+        ), "target string, alpha double, l1_ratio double"
     )
     return publish_forecast(outputs, forecast, choices).join(penalties, "target")

@@ -124,12 +124,16 @@ def load_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_panel_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored weather panel and commune attributes."""
-    return side_by_side(spark, [lambda: materialize(weather_panel(spark, data_dir)), lambda: load_attributes(spark, data_dir)])
+    return side_by_side(
+        spark, [lambda: materialize(weather_panel(spark, data_dir)), lambda: load_attributes(spark, data_dir)]
+    )
 
 
 def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of ``merge_communes``, for which only the keys of the days are read."""
-    inputs = [lambda: materialize(days_per_commune(weather_panel(spark, data_dir))), lambda: load_attributes(spark, data_dir)]
+    inputs = [
+        lambda: materialize(days_per_commune(weather_panel(spark, data_dir))), lambda: load_attributes(spark, data_dir)
+    ]
     return merge_communes(*side_by_side(spark, inputs))
 
 
@@ -176,7 +180,9 @@ def static_dynamic_split(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     constant, daily = split_by_grain(panel.days, "ninsee", [name for name, count in daily_counts.items() if not count])
     static = constant.join(panel.communes.drop("n_days"), "ninsee")
-    side_by_side(spark, [lambda: outputs.table("static_columns", static), lambda: outputs.table("daily_columns", daily)])
+    side_by_side(
+        spark, [lambda: outputs.table("static_columns", static), lambda: outputs.table("daily_columns", daily)]
+    )
     return small_table(
         spark,
         ((name, count, count == 0) for name, count in (daily_counts | commune_counts).items()),
@@ -214,8 +220,14 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, communes and mean pollution with and without land data, to see whether the gap is informative."""
-    surveyed = load(spark, data_dir, "land_zones").filter("st_areasha IS NOT NULL").selectExpr("insee AS ninsee").distinct()
-    sums = (F.expr(f"{aggregate}({outcome}) AS {aggregate}_{outcome}") for outcome in OUTCOMES for aggregate in ("sum", "count"))
+    surveyed = load(spark, data_dir, "land_zones").filter(
+        "st_areasha IS NOT NULL"
+    ).selectExpr("insee AS ninsee").distinct()
+    sums = (
+        F.expr(f"{aggregate}({outcome}) AS {aggregate}_{outcome}")
+        for outcome in OUTCOMES
+        for aggregate in ("sum", "count")
+    )
     return (
         weather_panel(spark, data_dir)
         .groupBy("ninsee")
@@ -225,6 +237,9 @@ def land_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("n_days").alias("n_rows"),
             F.count("*").alias("n_communes"),
-            *(F.expr(f"try_divide(sum(sum_{outcome}), sum(count_{outcome})) AS mean_{outcome}") for outcome in OUTCOMES),
+            *(
+                F.expr(f"try_divide(sum(sum_{outcome}), sum(count_{outcome})) AS mean_{outcome}")
+                for outcome in OUTCOMES
+            ),
         )
     )

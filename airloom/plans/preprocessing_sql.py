@@ -45,7 +45,8 @@ WITH labelled AS (
 ), categorised AS (
     SELECT target, y, mean, variance, 'ninsee' AS feature, ninsee AS category FROM labelled
     UNION ALL
-    SELECT target, y, mean, variance, 'is_' || name, IF(name IN (lower(dayname(obs_date)), lower(monthname(obs_date))), '1', '0')
+    SELECT target, y, mean, variance, 'is_' || name,
+        IF(name IN (lower(dayname(obs_date)), lower(monthname(obs_date))), '1', '0')
     FROM (SELECT *, unnest({list(WEEKDAYS + MONTHS)}) AS name FROM labelled)
 ), weighed AS (
     SELECT target, feature, category, count(*) AS n_rows, avg(y) AS own, max(mean) AS overall,

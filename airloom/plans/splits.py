@@ -34,7 +34,9 @@ def commune_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Draw four fifths of the modelled communes for training, write both lists, and check them as written."""
     days = load_monitored_days(spark, data_dir).join(usable_weather(load_weather(spark, data_dir)), list(PANEL_KEY))
     communes = materialize(modelled_days(days).select("ninsee").distinct())
-    path = Outputs.of(spark, out_dir, "commune_split").text("communes", split_entities(communes, "ninsee", seed), COMMA, by=["side"])
+    path = Outputs.of(spark, out_dir, "commune_split").text(
+        "communes", split_entities(communes, "ninsee", seed), COMMA, by=["side"]
+    )
 
     lists = read_delimited(spark, path, "ninsee string, side string", COMMA)
     train, test = (lists.filter(F.col("side") == side).select("ninsee") for side in ("train", "test"))
@@ -47,11 +49,13 @@ def commune_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def split_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the readings by side. A listed commune without readings shows as one row without a date."""
     sided = load_clean_readings(spark, data_dir).join(load_sides(spark, data_dir), "ninsee", "right")
-    return Outputs.of(spark, out_dir, "split_apply").table("readings", sided.select(*PANEL_KEY, "side", *OUTCOMES), by=["side"])
+    return Outputs.of(spark, out_dir, "split_apply").table(
+        "readings", sided.select(*PANEL_KEY, "side", *OUTCOMES), by=["side"]
+    )
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Problems of the hand-edited lists: communes on ``both_sides``, ``repeated``, with ``no_data``, or ``unlisted``."""
+    """Flaws of the hand-edited lists: communes on ``both_sides``, ``repeated``, with ``no_data`` or ``unlisted``."""
     listings = (
         load(spark, data_dir, "split_lists")
         .groupBy(F.col("commune").alias("ninsee"))

@@ -2,7 +2,9 @@
 
 from airloom.plans.readings_sql import READINGS_CLEAN
 
-COMMUNE_SIDES = "SELECT commune AS ninsee, IF(bool_and(side = 'train'), 'train', 'test') AS side FROM split_lists GROUP BY 1"
+COMMUNE_SIDES = """
+SELECT commune AS ninsee, IF(bool_and(side = 'train'), 'train', 'test') AS side FROM split_lists GROUP BY commune
+"""
 
 SIDED_READINGS = f"SELECT * FROM ({READINGS_CLEAN}) JOIN ({COMMUNE_SIDES}) USING (ninsee)"
 

@@ -70,7 +70,11 @@ def weather_request_batches(spark: SparkSession, data_dir: str, out_dir: str | N
     outputs = Outputs.of(spark, out_dir, "weather_request_batches")
     located = commune_centroids(spark, data_dir, outputs.root.uri).filter("lon IS NOT NULL")
     seats = number_rows(located, ["insee"]).selectExpr(
-        "insee", f"(row_no - 1) div {REQUEST_SIZE} AS batch_no", f"int((row_no - 1) % {REQUEST_SIZE}) AS slot", "lon", "lat"
+        "insee",
+        f"(row_no - 1) div {REQUEST_SIZE} AS batch_no",
+        f"int((row_no - 1) % {REQUEST_SIZE}) AS slot",
+        "lon",
+        "lat",
     )
     manifest = (
         seats.groupBy("batch_no")
@@ -92,7 +96,9 @@ def weather_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "weather_responses")
     stored, landed = dated_weather(load(spark, data_dir, "weather_daily")), expand_responses(responses)
     covered = usable_weather(stored).select(*PANEL_KEY).union(usable_weather(landed).select(*PANEL_KEY)).distinct()
-    failures = responses.filter("daily IS NULL").groupBy(F.col("insee").alias("ninsee")).agg(F.count("*").alias("failed_calls"))
+    failures = responses.filter("daily IS NULL").groupBy(F.col("insee").alias("ninsee")).agg(
+        F.count("*").alias("failed_calls")
+    )
     return (
         load_monitored_days(spark, data_dir)
         .join(covered, list(PANEL_KEY), "left_anti")
@@ -127,14 +133,18 @@ def weather_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     outputs = Outputs.of(spark, out_dir, "weather_resume_load")
     store = AppendTable(outputs.root / "weather", f"insee string, obs_date date, {WEATHER_FIELDS}, response_id bigint")
-    ledger = AppendTable(outputs.root / "loaded", "batch_id bigint, response_id bigint, failed boolean, error_text string")
+    ledger = AppendTable(
+        outputs.root / "loaded", "batch_id bigint, response_id bigint, failed boolean, error_text string"
+    )
     history = load_weather(spark, data_dir).withColumn("response_id", F.lit(None).cast("bigint"))
     landing, _ = side_by_side(
         spark, [lambda: land(spark, data_dir, "weather_responses", "json", outputs), lambda: store.commit(history, 0)]
     )
     append_responses(store, ledger, landing.read())
     failures = ledger.read().filter("failed").groupBy("batch_id")
-    outputs.table("failed_batches", failures.agg(F.count("*").alias("failed_calls"), F.min("error_text").alias("error_text")))
+    outputs.table(
+        "failed_batches", failures.agg(F.count("*").alias("failed_calls"), F.min("error_text").alias("error_text"))
+    )
     return store.read()
 
 
@@ -152,7 +162,7 @@ def merge_revisions(store: ReplacingTable, responses: DataFrame) -> None:
 
 
 def weather_revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge refetched weather into the daily store, and return it with each day ``kept``, ``updated`` or ``inserted``."""
+    """Merge refetched weather into the store, and return each day as ``kept``, ``updated`` or ``inserted``."""
     root = Outputs.of(spark, out_dir, "weather_revision_upsert").root / "revised_weather"
     store = ReplacingTable(root, f"insee string, obs_date date, {WEATHER_FIELDS}, change_kind string", WEATHER_KEY)
     store.commit(load_weather(spark, data_dir).withColumn("change_kind", F.lit("kept")), 0)

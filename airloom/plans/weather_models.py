@@ -72,7 +72,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit and save the weather models, then score the test communes from the saved files alone."""
     outputs = Outputs.of(spark, out_dir, "saved_model_scoring")
     save_weather_models(spark, data_dir, outputs.root / "models")
-    return outputs.table("predictions", score_saved_models(_complete_days(spark, data_dir, "test"), outputs.root / "models"))
+    return outputs.table(
+        "predictions", score_saved_models(_complete_days(spark, data_dir, "test"), outputs.root / "models")
+    )
 
 
 class _FoldedDays:

@@ -38,10 +38,22 @@ class Location:
         system, path = (self / pattern)._resolve()
         return len(system.globStatus(path) or ())
 
+    def touch(self) -> None:
+        system, path = self._resolve()
+        system.create(path, True).close()
+
+    def claim(self, name: str) -> Location:
+        """A child that may be replaced: it is either new or was claimed before. Anything else is refused."""
+        child, mark = self / name, self / f".{name}.airloom"
+        if not mark.exists():
+            if child.exists():
+                raise FileExistsError(f"{child.uri} was not written by this library, so it will not be replaced.")
+            mark.touch()
+        return child
+
     def mark_complete(self) -> None:
         """Declare this folder fully written. The mark is an empty file, so it cannot be half there."""
-        system, path = (self / _COMPLETE_MARK)._resolve()
-        system.create(path, True).close()
+        (self / _COMPLETE_MARK).touch()
 
     def is_complete(self) -> bool:
         return (self / _COMPLETE_MARK).exists()

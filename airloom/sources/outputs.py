@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from airloom.operators.columns import pick
 from airloom.sources.delimited import Dialect, delimited_writer
 from airloom.sources.files import Location
 from airloom.workspace import fresh_location
@@ -27,27 +28,23 @@ class Outputs:
     def __truediv__(self, name: str) -> Outputs:
         return Outputs(self.root / name)
 
-    def path(self, name: str) -> str:
-        return (self.root / name).uri
+    def _replace(self, name: str, writer: DataFrameWriter, by: Sequence[str], scope: str = "static") -> str:
+        path = self.root.claim(name).uri
+        writer.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*by).save(path)
+        return path
 
     def table(self, name: str, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table, with one folder per value of ``by``, and return it as stored."""
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(
-            self.path(name)
-        )
-        return frame.sparkSession.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
+        path = self._replace(name, frame.write.format("parquet"), by)
+        return pick(frame.sparkSession.read.schema(frame.schema).parquet(path), frame.columns)
 
     def partitions(self, name: str, frame: DataFrame, by: Sequence[str]) -> None:
         """Replace only those folders of a partitioned table for which the frame has rows."""
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(
-            self.path(name)
-        )
+        self._replace(name, frame.write.format("parquet"), by, scope="dynamic")
 
     def text(self, name: str, frame: DataFrame, dialect: Dialect, by: Sequence[str] = ()) -> str:
         """Store delimited text, one file per task, and return its path."""
-        writer = delimited_writer(frame, dialect).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*by).save(self.path(name))
-        return self.path(name)
+        return self._replace(name, delimited_writer(frame, dialect), by)
 
     def report(self, name: str, frame: DataFrame, dialect: Dialect, order: Sequence[str | Column]) -> None:
         """Store a table whose size does not follow the data as one ordered file, for people to read."""

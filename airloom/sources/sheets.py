@@ -26,7 +26,9 @@ MAX_HEADERS = 10_000
 
 
 def header_lines(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.filter(F.col("line_no") == HEADER_LINE).select("file_id", "sheet", F.col("cells").alias("headers"))
+    return sheet_rows.filter(F.col("line_no") == HEADER_LINE).select(
+        "file_id", "sheet", F.col("cells").alias("headers")
+    )
 
 
 def measure_headers(sheet_rows: DataFrame) -> DataFrame:
@@ -53,7 +55,14 @@ def measure_cells(lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         lines.join(header_lines(sheet_rows).drop("sheet"), "file_id")
         .selectExpr("*", "posexplode(headers) AS (position, header_text)")
         .filter(F.col("position") >= KEY_CELLS)
-        .select("file_id", "line_no", "header_text", "sheet", "code", parse_number(F.get("cells", "position")).alias("amount"))
+        .select(
+            "file_id",
+            "line_no",
+            "header_text",
+            "sheet",
+            "code",
+            parse_number(F.get("cells", "position")).alias("amount"),
+        )
     )
 
 
@@ -88,7 +97,7 @@ def _collect_headers(frame: DataFrame) -> list[Row]:
 
 
 def column_namer(crosswalk: DataFrame) -> Callable[[str], str]:
-    """Names a header by its crosswalk entry, or else by that of the header without export residue, or else by itself."""
+    """Looks a header up as it stands, then without export residue. An unmapped header keeps its name."""
     names = dict(_collect_headers(crosswalk.select("raw_name", "clean_name")))
     return lambda header: names.get(header, names.get(header.replace(CARRIAGE_RETURN_RESIDUE, ""), header))
 
@@ -106,7 +115,9 @@ def audit_headers(sheet_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .groupBy("sheet", "header_text")
         .agg(F.count("*").alias("n_files"))
     )
-    for match, spelling in {"exact": header, "bare": bare, "suffixed": F.concat(header, F.lit(CLASH_SUFFIXES[0]))}.items():
+    for match, spelling in {
+        "exact": header, "bare": bare, "suffixed": F.concat(header, F.lit(CLASH_SUFFIXES[0]))
+    }.items():
         entries = crosswalk.selectExpr(f"raw_name AS {match}_raw", f"clean_name AS {match}")
         audit = audit.join(entries, spelling == F.col(f"{match}_raw"), "left")
     clean_name = F.coalesce("exact", "bare")
@@ -117,4 +128,6 @@ def audit_headers(sheet_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .otherwise("unmapped")
     )
     normal_name = F.translate(F.lower(bare), " \n", "__").alias("normal_name")
-    return audit.select("sheet", header, "n_files", normal_name, clean_name.alias("clean_name"), verdict.alias("verdict"))
+    return audit.select(
+        "sheet", header, "n_files", normal_name, clean_name.alias("clean_name"), verdict.alias("verdict")
+    )

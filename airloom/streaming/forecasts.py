@@ -36,10 +36,14 @@ def _pack_by_commune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         readings = np.rec.fromarrays([batch[name] for name in _READING.names], dtype=_READING).view(np.ndarray)
         rows = batch.groupby("ninsee").indices
-        yield pd.DataFrame({"ninsee": list(rows), "packed": [_last_of_each_day(readings[at]).tobytes() for at in rows.values()]})
+        yield pd.DataFrame(
+            {"ninsee": list(rows), "packed": [_last_of_each_day(readings[at]).tobytes() for at in rows.values()]}
+        )
 
 
-def _update_commune(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, weight: float) -> Iterator[pd.DataFrame]:
+def _update_commune(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, weight: float
+) -> Iterator[pd.DataFrame]:
     history = bytes(state.get[0]) if state.exists else b""
     for chunk in arrivals:
         history = _last_of_each_day(np.frombuffer(b"".join([history, *chunk["packed"]]), _READING)).tobytes()
@@ -50,7 +54,9 @@ def _update_commune(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSt
         series = readings[~np.isnan(readings[outcome])]
         shares = (1 - weight) ** np.arange(len(series))[::-1]
         shares[1:] *= weight
-        forecasts.append((*key, outcome, len(series), series["day"][-1] if len(series) else 0, shares @ series[outcome]))
+        forecasts.append(
+            (*key, outcome, len(series), series["day"][-1] if len(series) else 0, shares @ series[outcome])
+        )
     yield pd.DataFrame(np.array(forecasts, dtype=object), columns=["ninsee", "outcome", "n_days", "day", "forecast"])
 
 
@@ -60,13 +66,17 @@ class LiveForecasts:
     def __init__(self, folder: Location, weight: float = 0.5):
         self.folder, self.weight = folder, weight
         self.forecasts = ReplacingTable(
-            folder / "forecasts", "ninsee string, outcome string, n_days bigint, last_day date, forecast double", ["ninsee"]
+            folder / "forecasts", "ninsee string, outcome string, n_days bigint, last_day date, forecast double", [
+                "ninsee"
+            ]
         )
 
     def follow(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         updates = (
             valid_readings(deliveries)
-            .selectExpr("ninsee", "unix_date(obs_date) AS day", "unix_micros(received_at) AS received", "reading_id", *OUTCOMES)
+            .selectExpr(
+                "ninsee", "unix_date(obs_date) AS day", "unix_micros(received_at) AS received", "reading_id", *OUTCOMES
+            )
             .mapInPandas(_pack_by_commune, "ninsee string, packed binary")
             .groupBy("ninsee")
             .applyInPandasWithState(

@@ -65,7 +65,8 @@ class FeedMonitor:
     def __init__(self, folder: Location):
         self.folder = folder
         self.seen = AppendTable(
-            folder / "seen", "reading_id bigint, received_at timestamp, invalid boolean, late boolean, incomplete boolean"
+            folder / "seen",
+            "reading_id bigint, received_at timestamp, invalid boolean, late boolean, incomplete boolean",
         )
         counts = ", ".join(f"{name} bigint" for name in _FEED_COUNTS)
         self.days = MergingTable(folder / "days", f"arrival_day date, {counts}", _daily_totals)
@@ -82,7 +83,9 @@ class FeedMonitor:
             (valid & (F.datediff(arrival_day, "obs_date") > ON_TIME_DAYS)).alias("late"),
             (valid & any_null(OUTCOMES)).alias("incomplete"),
         )
-        new = self.seen.commit_missing(graded.dropDuplicates(["reading_id"]), batch, ["reading_id"], Span(deliveries, "received_at"))
+        new = self.seen.commit_missing(
+            graded.dropDuplicates(["reading_id"]), batch, ["reading_id"], Span(deliveries, "received_at")
+        )
         first_sightings = new.select(
             arrival_day,
             F.lit(1).alias("n_readings"),

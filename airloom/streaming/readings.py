@@ -28,7 +28,9 @@ _READING_FIELDS = "ninsee string, obs_date date, reading_id bigint, no2 double,
 
 def _last_published(readings: DataFrame) -> DataFrame:
     counted = readings.withColumnRenamed("n_versions", "_versions")
-    return latest_per_key(counted, PANEL_KEY, PUBLICATION_ORDER, F.sum("_versions").alias("n_versions")).drop("_versions")
+    return latest_per_key(
+        counted, PANEL_KEY, PUBLICATION_ORDER, F.sum("_versions").alias("n_versions")
+    ).drop("_versions")
 
 
 class LiveReadings:
@@ -37,7 +39,9 @@ class LiveReadings:
     def __init__(self, folder: Location):
         self.folder = folder
         self.publications = AppendTable(folder / "publications", f"{_READING_FIELDS}, received_at timestamp")
-        self.clean = MergingTable(folder / "clean", f"{_READING_FIELDS}, n_versions bigint, received_at timestamp", _last_published)
+        self.clean = MergingTable(
+            folder / "clean", f"{_READING_FIELDS}, n_versions bigint, received_at timestamp", _last_published
+        )
         self.quarantine = AppendTable(folder / "quarantine", f"{SCHEMAS['air_readings']}, reason string")
 
     def follow(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -48,7 +52,9 @@ class LiveReadings:
         arrivals = Span(deliveries, "received_at")
 
         def upsert() -> None:
-            new = self.publications.commit_missing(valid_readings(deliveries).distinct(), batch, ["reading_id"], arrivals)
+            new = self.publications.commit_missing(
+                valid_readings(deliveries).distinct(), batch, ["reading_id"], arrivals
+            )
             self.clean.commit(_last_published(new.withColumn("n_versions", F.lit(1))), batch)
 
         def set_aside() -> None:
@@ -78,7 +84,9 @@ class LivePanel:
         self.pairs = AppendTable(folder / "pairs", f"{_READING_FIELDS}, {WEATHER_FIELDS}")
 
     def follow(self, deliveries: DataFrame, weather_daily: DataFrame, every: str | None = None) -> StreamingQuery:
-        arrivals = valid_readings(deliveries).unionByName(usable_weather(dated_weather(weather_daily)), allowMissingColumns=True)
+        arrivals = valid_readings(deliveries).unionByName(
+            usable_weather(dated_weather(weather_daily)), allowMissingColumns=True
+        )
         return start(arrivals.writeStream.foreachBatch(self.apply), self.folder, every)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:

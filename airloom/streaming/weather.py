@@ -35,7 +35,8 @@ class LiveWeather:
             partial(latest_per_key, key=WEATHER_KEY, order=FETCH_ORDER),
         )
         self.failed_calls = AppendTable(
-            folder / "failed_calls", "response_id bigint, batch_id bigint, insee string, fetched_at timestamp, error_text string"
+            folder / "failed_calls",
+            "response_id bigint, batch_id bigint, insee string, fetched_at timestamp, error_text string",
         )
 
     def follow(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -65,7 +66,9 @@ def stream_weather_load(spark: SparkSession, data_dir: str, out_dir: str | None
 def predict_from_responses(responses: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Each response's days with a prediction per pollutant; null for a day with incomplete weather."""
     days = expand_responses(responses)
-    by_target = {target: LinearModel.unfitted(target) for target in OUTCOMES} | {model.target: model for model in models}
+    by_target = {target: LinearModel.unfitted(target) for target in OUTCOMES} | {
+        model.target: model for model in models
+    }
     for model in models:
         require_features(days, model.features)
     predictions = (
@@ -82,5 +85,6 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     if not models.is_complete():
         save_weather_models(spark, data_dir, models)
     scored = predict_from_responses(replay(spark, data_dir, "weather_responses", "json", outputs), load_models(models))
-    start(scored.writeStream.format("parquet").option("path", outputs.path("predictions")), outputs.root).awaitTermination()
-    return spark.read.schema(scored.schema).parquet(outputs.path("predictions"))
+    path = (outputs.root / "predictions").uri
+    start(scored.writeStream.format("parquet").option("path", path), outputs.root).awaitTermination()
+    return spark.read.schema(scored.schema).parquet(path)

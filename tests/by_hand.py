@@ -86,12 +86,16 @@ def calendar(days: pd.Series) -> pd.DataFrame:
     dates = pd.to_datetime(days).dt
     weekdays = pd.date_range("2018-01-01", periods=7).day_name()
     months = pd.date_range("2018-01-01", periods=12, freq="MS").month_name()
-    holds = {name: dates.day_name() == name for name in weekdays} | {name: dates.month_name() == name for name in months}
+    holds = {name: dates.day_name() == name for name in weekdays} | {
+        name: dates.month_name() == name for name in months
+    }
     return pd.DataFrame({f"is_{name.lower()}": column.astype(int) for name, column in holds.items()})
 
 
 def kernel_density(values: np.ndarray, points: np.ndarray, bandwidth: float) -> np.ndarray:
-    return np.array([np.exp(-(((x - values) / bandwidth) ** 2) / 2).mean() for x in points]) / bandwidth / np.sqrt(2 * np.pi)
+    return np.array(
+        [np.exp(-(((x - values) / bandwidth) ** 2) / 2).mean() for x in points]
+    ) / bandwidth / np.sqrt(2 * np.pi)
 
 
 def rmse(table: pd.DataFrame) -> pd.Series:

@@ -19,12 +19,16 @@ def test_commune_split(spark, rough_dir, tmp_path):
     assert_same_rows(sides[["ninsee"]], query(rough_dir, f"SELECT DISTINCT ninsee FROM ({MODELLED_DAYS})"))
     assert (sides.side == "train").sum() == 4 * len(sides) // 5
     assert abs(np.corrcoef(sides.side == "test", np.arange(len(sides)))[0, 1]) < 0.2
-    assert set(read_text(tmp_path / "communes" / "side=test").split()) == {"ninsee", *sides.ninsee[sides.side == "test"]}
+    assert set(read_text(tmp_path / "communes" / "side=test").split()) == {
+        "ninsee", *sides.ninsee[sides.side == "test"]
+    }
 
 
 def test_commune_kfold(spark, rough_dir):
     folds = fetch(splits.commune_kfold(spark, rough_dir))
-    expected = query(rough_dir, f"SELECT ninsee, count(*) AS n_days FROM ({SIDED_READINGS}) WHERE side = 'train' GROUP BY 1")
+    expected = query(
+        rough_dir, f"SELECT ninsee, count(*) AS n_days FROM ({SIDED_READINGS}) WHERE side = 'train' GROUP BY 1"
+    )
     assert_same_rows(folds.drop(columns="fold"), expected)
     assert np.bincount(folds.fold).tolist() == [len(part) for part in np.array_split(folds.index, 5)]
 
@@ -33,7 +37,9 @@ def test_readings_sample(spark, rough_dir):
     sample, clean = fetch(readings.readings_sample(spark, rough_dir)), query(rough_dir, READINGS_CLEAN)
     assert len(sample) == len(sample.drop_duplicates().merge(clean)) == 10_000
     for label in (lambda table: pd.to_datetime(table.obs_date).dt.month, lambda table: table.ninsee.str[:2]):
-        assert (label(sample).value_counts(normalize=True) - label(clean).value_counts(normalize=True)).abs().max() < 0.025
+        assert (
+            label(sample).value_counts(normalize=True) - label(clean).value_counts(normalize=True)
+        ).abs().max() < 0.025
 
 
 def assert_within_rank_error(estimates, values, by, value, count):
@@ -46,7 +52,9 @@ def assert_within_rank_error(estimates, values, by, value, count):
 
 
 def test_weather_quantiles_approx(spark, rough_dir):
-    values = query(rough_dir, f"SELECT *, date_trunc('month', obs_date)::DATE AS month_start FROM ({WEATHER_VALUES})").dropna()
+    values = query(
+        rough_dir, f"SELECT *, date_trunc('month', obs_date)::DATE AS month_start FROM ({WEATHER_VALUES})"
+    ).dropna()
     estimates = fetch(exploration.weather_quantiles_approx(spark, rough_dir))
     assert_within_rank_error(estimates, values, ["measure", "month_start"], "value", "n_values")
 

@@ -47,7 +47,9 @@ def smoothed(rough_dir):
 
 def test_static_features_transform_each_commune_once(statics, panel):
     communes = panel.drop_duplicates("ninsee").sort_values("ninsee", ignore_index=True)
-    assert_same_rows(statics[["ninsee", "land_missing", *LAND_SHARES]], communes[["ninsee", "land_missing", *LAND_SHARES]])
+    assert_same_rows(
+        statics[["ninsee", "land_missing", *LAND_SHARES]], communes[["ninsee", "land_missing", *LAND_SHARES]]
+    )
     raw = {
         "commune_area": communes.commune_area.replace(777, np.nan),
         "pop_0_29": communes[["n_age_0_14", "n_age_15_29"]].sum(axis=1),
@@ -76,7 +78,9 @@ def test_knn_imputed_statics_match_all_pairs(spark, rough_dir, filled_statics, t
 
 
 def test_imputation_histograms(spark, rough_dir, statics, filled_statics):
-    found = fetch(imputation.imputation_histograms(spark, rough_dir)).sort_values("bin_no").groupby(["measure", "stage"])
+    found = fetch(
+        imputation.imputation_histograms(spark, rough_dir)
+    ).sort_values("bin_no").groupby(["measure", "stage"])
     assert len(found) == 2 * (statics[list(features.NEIGHBOUR_FILLED)].nunique() > 1).sum()
     for (measure, stage), bins in found:
         counts, edges = np.histogram({"before": statics, "after": filled_statics}[stage][measure].dropna(), 30)
@@ -88,7 +92,9 @@ def test_smoothed_lag_features(spark, rough_dir, smoothed):
 
 
 def test_feature_table_joins_history_calendar_and_statics(spark, rough_dir, smoothed, filled_statics):
-    masked = filled_statics.assign(building_height_m=filled_statics.building_height_m.mask(filled_statics.land_missing == 1))
+    masked = filled_statics.assign(
+        building_height_m=filled_statics.building_height_m.mask(filled_statics.land_missing == 1)
+    )
     expected = pd.concat([smoothed, by_hand.calendar(smoothed.obs_date)], axis=1)
     expected = expected.merge(masked.fillna(dict.fromkeys(LAND_SIZES, 777)), on="ninsee", how="left")
     assert_same_rows(features.feature_table(spark, rough_dir), expected)

@@ -35,7 +35,14 @@ def series():
     """Series of one day up to several Arrow batches, some constant and some with a null."""
     rng = np.random.default_rng(2)
     parts = [
-        pd.DataFrame({"id": f"e{i}", "day": np.arange(n) * 2, "x": rng.normal(size=n).cumsum() + rng.normal(size=n) * i, "y": 7.7})
+        pd.DataFrame(
+            {
+                "id": f"e{i}",
+                "day": np.arange(n) * 2,
+                "x": rng.normal(size=n).cumsum() + rng.normal(size=n) * i,
+                "y": 7.7,
+            }
+        )
         for i, n in enumerate([1, 2, 3, 4, 5, 2500, *rng.integers(3, 60, 40)])
     ]
     parts[4].loc[4, "x"] = parts[7].loc[0, "y"] = np.nan
@@ -43,7 +50,9 @@ def series():
 
 
 def test_smoothing_matches_the_recurrence(spark, series):
-    found = smoothing.with_smoothed_lags(to_spark(spark, series.sample(frac=1, random_state=0)), "id", "day", ["x", "y"])
+    found = smoothing.with_smoothed_lags(
+        to_spark(spark, series.sample(frac=1, random_state=0)), "id", "day", ["x", "y"]
+    )
     for measure in ("x", "y"):
         forecast = series.groupby("id")[measure].transform(lambda values: by_hand.best_forecast(values.to_numpy()))
         for lag, name in enumerate(smoothing.smoothed_names([measure])):
@@ -90,7 +99,9 @@ def test_powers_survive_huge_values_and_blank_constants(spark):
     frame = to_spark(spark, pd.DataFrame({"huge": huge, "flat": 2.0, "void": np.nan}))
     fits = power_transform.fit_powers(frame, frame.columns)
     transformed = fetch(power_transform.apply_powers(frame, fits))
-    assert fits["huge"].power == -3 and (np.diff(transformed.huge) > 0).all() and transformed.huge.std() == pytest.approx(1)
+    assert fits["huge"].power == -3 and (
+        np.diff(transformed.huge) > 0
+    ).all() and transformed.huge.std() == pytest.approx(1)
     assert transformed[["flat", "void"]].isna().all(axis=None)
 
 
@@ -100,12 +111,16 @@ def test_a_power_applies_to_values_of_either_sign(spark, power, anchor):
     values = np.array([-3.0, 0.0, 0.5, 3.0])
     fit = power_transform.PowerFit(9, power, anchor, centre=0.25, spread=2.0)
     found = fetch(power_transform.apply_powers(to_spark(spark, pd.DataFrame({"x": values})), {"x": fit})).x
-    assert (found * fit.deviation + fit.mean).tolist() == pytest.approx(by_hand.yeo_johnson(values, power).astype(float))
+    assert (found * fit.deviation + fit.mean).tolist() == pytest.approx(
+        by_hand.yeo_johnson(values, power).astype(float)
+    )
 
 
 def test_neighbours_weigh_by_inverse_distance(spark):
     points = [(1.0, 10.0), (3.0, 40.0), (9.0, 99.0), (0.0, None), (3.0, None), (None, None)]
-    table = small_table(spark, [(i, *point, None) for i, point in enumerate(points)], "id int, x double, y double, z double")
+    table = small_table(
+        spark, [(i, *point, None) for i, point in enumerate(points)], "id int, x double, y double, z double"
+    )
     filled = neighbours.impute_from_neighbours(table, "id", ["x", "y", "z"], k=2)
     assert rows(filled)[3:] == [(3, 0.0, pytest.approx(17.5), None), (4, 3.0, 40.0, None), (5, None, None, None)]
 
@@ -121,14 +136,18 @@ def test_the_cell_search_is_exact_even_among_copies(spark, small_cells):
     table = pd.DataFrame(rng.normal(size=(1500, 1)) * 3 + rng.normal(size=(1500, 5)), columns=list("abcde"))
     table.loc[:499, ["a", "b", "c", "d"]] = 0.5
     table.loc[500:559, "a"] = 777.0
-    table = table.mask(rng.random(table.shape) < [0, 0, 0, 0.2, 0.6]).assign(id=[f"k{i}" for i in rng.permutation(1500)])
+    table = table.mask(rng.random(table.shape) < [0, 0, 0, 0.2, 0.6]).assign(
+        id=[f"k{i}" for i in rng.permutation(1500)]
+    )
     expected = by_hand.neighbour_fill(table, "id", list("abcde"), list("de"), k=10)
     assert_same_rows(neighbours.impute_from_neighbours(to_spark(spark, table), "id", list("de"), k=10), expected)
 
 
 def test_slack_bounds_the_distance_of_every_donor(spark, small_cells):
     rng = np.random.default_rng(5)
-    table = pd.DataFrame(rng.random((1200, 3)), columns=list("abc")).assign(id=range(1200), h=[np.nan] * 200 + [1.0] * 1000)
+    table = pd.DataFrame(rng.random((1200, 3)), columns=list("abc")).assign(
+        id=range(1200), h=[np.nan] * 200 + [1.0] * 1000
+    )
     found = fetch(neighbours.nearest_donors(to_spark(spark, table), "id", list("abc"), ["h"], k=5, slack=1.5))
     points = table[list("abc")].to_numpy()
     true = np.sort(np.linalg.norm(points[:200, None] - points[200:], axis=2))
@@ -138,7 +157,9 @@ def test_slack_bounds_the_distance_of_every_donor(spark, small_cells):
 @pytest.fixture
 def gappy():
     rng = np.random.default_rng(6)
-    table = pd.DataFrame(rng.normal(size=(4000, 1)) * [3, 2, 50] + rng.normal(size=(4000, 3)) * [1, 1, 30] + 1000, columns=list("abc"))
+    table = pd.DataFrame(
+        rng.normal(size=(4000, 1)) * [3, 2, 50] + rng.normal(size=(4000, 3)) * [1, 1, 30] + 1000, columns=list("abc")
+    )
     return table.mask(rng.random(table.shape) < [0.05, 0.1, 0.2])
 
 
@@ -163,7 +184,14 @@ def test_chained_rounds_end_once_values_settle(spark, gappy):
 def test_a_row_is_encoded_without_its_own_fold(spark):
     table = small_table(
         spark,
-        [("a", 1, 0, 1000.0), ("a", 1, 1, 2.0), ("a", 1, 1, 4.0), ("b", 0, 1, 9.0), ("c", 0, 0, None), ("new", 1, NO_FOLD, 0.0)],
+        [
+            ("a", 1, 0, 1000.0),
+            ("a", 1, 1, 2.0),
+            ("a", 1, 1, 4.0),
+            ("b", 0, 1, 9.0),
+            ("c", 0, 0, None),
+            ("new", 1, NO_FOLD, 0.0),
+        ],
         "k string, flag int, fold int, y double",
     )
     encoder = TargetEncoder(table.filter("fold >= 0"), ["y"], [["k"], ["flag"]], "fold")

@@ -10,7 +10,9 @@ from airloom.workspace import small_table
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0] for row in small_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def test_numbers_are_parsed_strictly(spark):
@@ -23,7 +25,9 @@ def test_numbers_are_parsed_strictly(spark):
 
 def test_only_real_day_first_dates_are_parsed(spark):
     real = {"2/1/2017": date(2017, 1, 2), " 29/02/2016 ": date(2016, 2, 29)}
-    others = ["31/02/2017", "29/02/2017", "2017-01-02", "2/1/17", "0/1/2017", "1/13/2017", "1/1/0000", "2/1/2017\n", "", None]
+    others = [
+        "31/02/2017", "29/02/2017", "2017-01-02", "2/1/17", "0/1/2017", "1/13/2017", "1/1/0000", "2/1/2017\n", "", None
+    ]
     parsed = evaluate(spark, "string", [*real, *others], parsing.parse_day_first_date(F.col("x")))
     assert parsed == [*real.values(), *[None] * len(others)]
 
@@ -47,25 +51,33 @@ def test_calendar_marks_one_weekday_and_one_month(spark):
     indicators = dates.calendar_indicators("x")
     [marks] = evaluate(spark, "date", [date(2017, 12, 31)], F.expr(sql.array_of(indicators.values())))
     assert [name for name, mark in zip(indicators, marks, strict=True) if mark] == ["is_sunday", "is_december"]
-    assert evaluate(spark, "date", [date(2017, 1, 1), date(2017, 1, 2)], dates.week_start("x")) == [date(2016, 12, 26), date(2017, 1, 2)]
+    assert evaluate(spark, "date", [date(2017, 1, 1), date(2017, 1, 2)], dates.week_start("x")) == [
+        date(2016, 12, 26), date(2017, 1, 2)
+    ]
 
 
 def test_row_sums_either_skip_or_pass_on_nulls(spark):
     table = small_table(spark, [(1.0, 2.0), (1.0, None), (None, None)], "`a.x` double, b double")
     names = table.columns
-    figures = table.select(rowwise.sum_present(names), rowwise.sum_all(names), rowwise.count_nulls(names), rowwise.any_null(names))
+    figures = table.select(
+        rowwise.sum_present(names), rowwise.sum_all(names), rowwise.count_nulls(names), rowwise.any_null(names)
+    )
     assert [tuple(row) for row in figures.collect()] == [(3, 3, 0, False), (1, None, 1, True), (0, None, 2, True)]
 
 
 def test_exclusion_keeps_nulls_and_prefixes_do_not(spark):
     codes = ["75", "75056", "01001", None]
     assert evaluate(spark, "string", codes, rowwise.not_among(F.col("x"), ["75"])) == [False, True, True, True]
-    assert evaluate(spark, "string", codes, rowwise.starts_with_any(F.col("x"), ["75", "77"])) == [True, True, False, None]
+    assert evaluate(spark, "string", codes, rowwise.starts_with_any(F.col("x"), ["75", "77"])) == [
+        True, True, False, None
+    ]
 
 
 def test_literals_survive_the_parser(spark):
     awkward = "l'été \\ \"${x}\"\n`"
-    assert tuple(spark.range(1).selectExpr(sql.text(awkward), sql.double(-0.1 - 0.2), sql.double(1e-300)).first()) == (awkward, -0.1 - 0.2, 1e-300)
+    assert tuple(spark.range(1).selectExpr(sql.text(awkward), sql.double(-0.1 - 0.2), sql.double(1e-300)).first()) == (
+        awkward, -0.1 - 0.2, 1e-300
+    )
 
 
 def test_names_survive_the_parser_or_are_refused(spark):

@@ -59,7 +59,9 @@ def test_ols_commune_cv(spark, rough_dir, days):
         held_out = own[own.fold == row.fold]
         errors = held_out[row.target] - weather_prediction(own[own.fold != row.fold], row.target, held_out)
         mse = (errors**2).mean()
-        assert row[2:] == pytest.approx((len(errors), mse**0.5, errors.abs().mean(), 1 - mse / held_out[row.target].var(ddof=0)))
+        assert row[2:] == pytest.approx(
+            (len(errors), mse**0.5, errors.abs().mean(), 1 - mse / held_out[row.target].var(ddof=0))
+        )
 
 
 def test_saved_models_score_by_name_and_refuse_missing_features(spark, rough_dir, days, tmp_path):
@@ -67,7 +69,11 @@ def test_saved_models_score_by_name_and_refuse_missing_features(spark, rough_dir
     for target in OUTCOMES:
         predicted = weather_prediction(training_days(days, target), target, test)
         residual = test[target] - predicted
-        parts.append(test.assign(target=target, actual=test[target], predicted=predicted, residual=residual, abs_error=residual.abs()))
+        parts.append(
+            test.assign(
+                target=target, actual=test[target], predicted=predicted, residual=residual, abs_error=residual.abs()
+            )
+        )
     scored = fetch(weather_models.saved_model_scoring(spark, rough_dir, tmp_path))
     assert_same_rows(scored, pd.concat(parts)[scored.columns], 1e-7)
 
@@ -97,7 +103,9 @@ def test_elastic_net_coefficients(spark, rough_dir, days):
 
 
 def test_elastic_net_cv_path(spark, rough_dir, days, tmp_path):
-    path = fetch(weather_models.elastic_net_cv_path(spark, rough_dir, tmp_path)).sort_values(["target", "l1_ratio", "step_no"])
+    path = fetch(weather_models.elastic_net_cv_path(spark, rough_dir, tmp_path)).sort_values(
+        ["target", "l1_ratio", "step_no"]
+    )
     chosen = path[path.chosen]
     assert len(path) == 450 and chosen.index.tolist() == path.groupby("target").cv_mse.idxmin().tolist()
     saved = json.loads((tmp_path / "chosen_penalties.json").read_text())
@@ -127,7 +135,9 @@ def forecast_by_hand(labels, features):
     for target in OUTCOMES:
         train, test = ((labels.side == side) & labels[target].notna() for side in ("train", "test"))
         intercept, weights[target] = by_hand.least_squares(features[train], labels[target][train])
-        forecasts.append(labels[test].assign(target=target, actual=labels[target], predicted=intercept + features @ weights[target]))
+        forecasts.append(
+            labels[test].assign(target=target, actual=labels[target], predicted=intercept + features @ weights[target])
+        )
     return pd.concat(forecasts, ignore_index=True)[list(linear_forecasts.FORECAST_COLUMNS)], weights
 
 
@@ -139,8 +149,12 @@ def full_fit(design):
 def test_ols_forecast(spark, data_dir, full_fit, tmp_path):
     assert_same_rows(linear_forecasts.ols_forecast(spark, data_dir, tmp_path), full_fit[0], 1e-7)
     folder = tmp_path / "least_squares"
-    assert sorted(path.name for path in folder.glob("predictions/target=*")) == [f"target={target}" for target in OUTCOMES]
-    assert json.loads((folder / "scores.json").read_text())["o3"]["test_rmse"] == pytest.approx(by_hand.rmse(full_fit[0]).o3)
+    assert sorted(path.name for path in folder.glob("predictions/target=*")) == [
+        f"target={target}" for target in OUTCOMES
+    ]
+    assert json.loads((folder / "scores.json").read_text())["o3"]["test_rmse"] == pytest.approx(
+        by_hand.rmse(full_fit[0]).o3
+    )
     assert read_text(folder).splitlines()[1].startswith("no2\tintercept\t")
 
 
@@ -171,7 +185,9 @@ def test_ols_feature_ablation(spark, data_dir, design):
     found = fetch(linear_forecasts.ols_feature_ablation(spark, data_dir)).sort_values("target")
     train = labels.loc[labels.side == "train", list(OUTCOMES)]
     for variant, left_out in linear_forecasts.ABLATIONS.items():
-        own, (forecast, _) = found[found.variant == variant], forecast_by_hand(labels, features.drop(columns=list(left_out)))
+        own, (forecast, _) = found[found.variant == variant], forecast_by_hand(
+            labels, features.drop(columns=list(left_out))
+        )
         assert own.rmse.tolist() == pytest.approx(by_hand.rmse(forecast).tolist())
         assert own.n_test.tolist() == forecast.groupby("target").size().tolist()
         assert own.n_train.tolist() == train.count().tolist() and np.allclose(own.train_sd, train.std())
@@ -182,7 +198,9 @@ def test_elastic_net_forecast_keeps_true_labels_and_stays_near_least_squares(spa
     assert_same_rows(found.iloc[:, :4], baseline.iloc[:, :4])
     assert (by_hand.rmse(found) <= 1.5 * by_hand.rmse(baseline)).all() and np.isfinite(found.predicted).all()
     saved = json.loads((tmp_path / "elastic_net" / "chosen_penalties.json").read_text())
-    assert {target: choice["alpha"] for target, choice in saved.items()} == found.groupby("target").alpha.max().to_dict()
+    assert {
+        target: choice["alpha"] for target, choice in saved.items()
+    } == found.groupby("target").alpha.max().to_dict()
 
 
 def test_the_study_resumes_after_a_failure(spark, data_dir, full_fit, tmp_path, monkeypatch):

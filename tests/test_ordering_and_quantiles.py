@@ -33,7 +33,9 @@ def many_partitions(spark):
 
 
 def test_the_latest_row_comes_whole(spark):
-    table = small_table(spark, [("a", 1, 9, 5.0), ("a", 2, 1, 6.0), ("a", 2, 2, None)], "k string, t int, id int, x double")
+    table = small_table(
+        spark, [("a", 1, 9, 5.0), ("a", 2, 1, 6.0), ("a", 2, 2, None)], "k string, t int, id int, x double"
+    )
     assert rows(ordering.latest_per_key(table, ["k"], ["t", "id"], F.count("*").alias("n"))) == [("a", 2, 2, None, 3)]
     assert rows(ordering.earliest_per_key(table, ["k"], ["t", "id"])) == [("a", 1, 9, 5.0)]
 
@@ -41,7 +43,9 @@ def test_the_latest_row_comes_whole(spark):
 def test_rows_are_numbered_across_partitions(skewed, many_partitions):
     table, frame = skewed
     ordered = table.sort_values(["value", "id"])
-    expected = ordered.assign(row_no=ordered.groupby("g").cumcount() + 1, n_rows=ordered.groupby("g").id.transform("size"))
+    expected = ordered.assign(
+        row_no=ordered.groupby("g").cumcount() + 1, n_rows=ordered.groupby("g").id.transform("size")
+    )
     assert_same_rows(ordering.number_rows(frame, ["value", "id"], ["g"]), expected)
 
 
@@ -69,7 +73,9 @@ def test_column_quantiles_are_exact_however_many_passes_they_take(skewed, monkey
 
 def test_quantiles_by_group_are_exact(skewed, many_partitions):
     table, frame = skewed
-    found = quantiles.quantiles_of_numbered(ordering.number_rows(frame, ["value", "id"], ["g"]), ["g"], "value", PROBABILITIES)
+    found = quantiles.quantiles_of_numbered(
+        ordering.number_rows(frame, ["value", "id"], ["g"]), ["g"], "value", PROBABILITIES
+    )
     expected = pd.DataFrame({name: table.groupby("g").value.quantile(p) for name, p in PROBABILITIES.items()})
     assert_same_rows(found, expected.reset_index(), tolerance=1e-14)
 

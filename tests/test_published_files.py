@@ -1,6 +1,7 @@
 import io
 
 import pandas as pd
+import pytest
 
 from airloom.__main__ import main
 from airloom.catalog import JOBS
@@ -21,6 +22,14 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys)
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, tiny_dir, tmp_path):
+    (tmp_path / "electricity").mkdir()
+    (tmp_path / "electricity" / "bills.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        dimensions.electricity_dimension(spark, tiny_dir, tmp_path)
+    assert (tmp_path / "electricity" / "bills.txt").read_text() == "mine"
+
+
 def test_indicator_files_keep_unmapped_measures(spark, tiny_dir, tmp_path):
     returned = fetch(indicators.socio_indicators(spark, tiny_dir, tmp_path))
     written = pd.read_csv(io.StringIO(read_text(tmp_path)), sep=";", decimal=",", dtype={"ninsee": str})
@@ -29,23 +38,33 @@ def test_indicator_files_keep_unmapped_measures(spark, tiny_dir, tmp_path):
 
 
 def test_headers_with_one_normal_name_are_reported(spark, tiny_dir, tmp_path):
-    headers = "SELECT 1::BIGINT AS file_id, 4::BIGINT AS line_no, 'x' AS sheet, ['Code', 'Libellé', 'É té', 'é_té'] AS cells"
+    headers = """
+        SELECT 1::BIGINT AS file_id, 4::BIGINT AS line_no, 'x' AS sheet, ['Code', 'Libellé', 'É té', 'é_té'] AS cells
+    """
     indicators.crosswalk_coverage(spark, write_variant(tiny_dir, tmp_path / "input", sheet_rows=headers), tmp_path)
     assert read_text(tmp_path / "name_collisions").splitlines()[1:] == ["x;é_té;É té;2", "x;é_té;é_té;2"]
 
 
 def test_exported_series_are_ordered_and_whole(spark, tiny_dir, tmp_path):
     feed = "SELECT * REPLACE (regexp_replace(ninsee, '^77', '01') AS ninsee) FROM air_readings"
-    exported = fetch(readings.readings_sorted_export(spark, write_variant(tiny_dir, tmp_path / "input", air_readings=feed), tmp_path))
+    exported = fetch(
+        readings.readings_sorted_export(spark, write_variant(tiny_dir, tmp_path / "input", air_readings=feed), tmp_path)
+    )
     files = [pd.read_csv(path, sep="\t", dtype=str) for path in tmp_path.glob("series/department=*/*.csv")]
-    assert "01" in set(exported.department) and all(file.set_index(["ninsee", "obs_date"]).index.is_monotonic_increasing for file in files)
+    assert "01" in set(exported.department) and all(
+        file.set_index(["ninsee", "obs_date"]).index.is_monotonic_increasing for file in files
+    )
     assert sum(file.ninsee.nunique() for file in files) == exported.ninsee.nunique()
-    assert [line.split("\t")[0] for line in read_text(tmp_path / "preview").splitlines()] == ["ninsee", *sorted(exported.ninsee)[:5]]
+    assert [line.split("\t")[0] for line in read_text(tmp_path / "preview").splitlines()] == [
+        "ninsee", *sorted(exported.ninsee)[:5]
+    ]
 
 
 def test_the_manifest_lists_each_request_in_slot_order(spark, data_dir, tmp_path):
     seats = fetch(weather.weather_request_batches(spark, data_dir, tmp_path)).sort_values("insee")
-    manifest = pd.read_parquet(tmp_path / "manifest").sort_values("batch_no").explode(["codes", "latitudes", "longitudes"])
+    manifest = pd.read_parquet(tmp_path / "manifest").sort_values("batch_no").explode(
+        ["codes", "latitudes", "longitudes"]
+    )
     assert manifest.to_numpy().tolist() == seats[["batch_no", "insee", "lat", "lon"]].to_numpy().tolist()
 
 
@@ -57,7 +76,9 @@ def test_tables_are_stored_without_their_empty_columns(spark, tiny_dir, tmp_path
 
 
 def test_static_and_daily_tables_rejoin_to_the_panel(spark, tiny_dir, tmp_path):
-    sparse_ozone = write_variant(tiny_dir, tmp_path / "input", air_readings="SELECT * REPLACE (IF(o3 > 30, o3, NULL) AS o3) FROM air_readings")
+    sparse_ozone = write_variant(
+        tiny_dir, tmp_path / "input", air_readings="SELECT * REPLACE (IF(o3 > 30, o3, NULL) AS o3) FROM air_readings"
+    )
     panel.static_dynamic_split(spark, sparse_ozone, tmp_path)
     static, daily = (pd.read_parquet(tmp_path / name) for name in ("static_columns", "daily_columns"))
     expected = query(sparse_ozone, MERGED_PANEL)

@@ -44,7 +44,9 @@ def test_the_weather_load_resumes_and_then_has_nothing_to_add(spark, data_dir, t
     stored = set((tmp_path / "weather").rglob("*"))
     job()
     assert set((tmp_path / "weather").rglob("*")) == stored
-    failed = query(data_dir, "SELECT batch_id, count(*) AS failed_calls FROM weather_responses WHERE daily IS NULL GROUP BY 1")
+    failed = query(
+        data_dir, "SELECT batch_id, count(*) AS failed_calls FROM weather_responses WHERE daily IS NULL GROUP BY 1"
+    )
     assert_same_rows(pd.read_parquet(tmp_path / "failed_batches")[failed.columns], failed)
 
 
@@ -63,4 +65,6 @@ def test_diagnostics_of_one_run_leave_the_others_alone(spark, tiny_dir, tmp_path
     before = set(tmp_path.glob("*/run_name=*/part-*"))
     diagnostics.diagnostics_report(spark, one_run, tmp_path)
     changed = before ^ set(tmp_path.glob("*/run_name=*/part-*"))
-    assert {path.parent for path in changed} == {tmp_path / chart / "run_name=linear_o3" for chart in diagnostics.CHARTS}
+    assert {path.parent for path in changed} == {
+        tmp_path / chart / "run_name=linear_o3" for chart in diagnostics.CHARTS
+    }

@@ -33,7 +33,9 @@ def test_text_and_numbers_survive_every_dialect(spark, tmp_path, dialect):
 def test_only_the_spreadsheet_dialect_trims(spark, tmp_path):
     table = small_table(spark, [(1, " a "), (2, ""), (3, " NA ")], "id int, note string")
     outputs = Outputs.of(spark, tmp_path, "test")
-    trimmed, kept = (rows(read_delimited(spark, outputs.text("t", table, d), "id int, note string", d)) for d in (SEMICOLON, COMMA))
+    trimmed, kept = (
+        rows(read_delimited(spark, outputs.text("t", table, d), "id int, note string", d)) for d in (SEMICOLON, COMMA)
+    )
     assert (trimmed, kept) == ([(1, "a"), (2, None), (3, None)], rows(table))
 
 
@@ -56,7 +58,11 @@ def test_responses_expand_by_their_time_range(spark):
     ranges = [(day, 3 * day + 1, day), (day, day, day), (None, day, day), (0, day, 0)]
     arrays = {"temperature_2m_mean": [1.0, float("nan")], "rain_sum": [1.0, None, 3.0, 4.0]}
     daily = [{"time_start": start, "time_end": end, "interval_s": step, **arrays} for start, end, step in ranges]
-    responses = small_table(spark, [(i, 0, "a", None, 0.0, 0.0, None, d) for i, d in enumerate([*daily, None])], SCHEMAS["weather_responses"])
+    responses = small_table(
+        spark,
+        [(i, 0, "a", None, 0.0, 0.0, None, d) for i, d in enumerate([*daily, None])],
+        SCHEMAS["weather_responses"],
+    )
     assert rows(expand_responses(responses).select("obs_date", *arrays, "snowfall_sum")) == [
         (date(1970, 1, 2), 1.0, 1.0, None),
         (date(1970, 1, 3), None, None, None),
@@ -78,7 +84,9 @@ def test_sheets_merge_by_header_and_take_the_last_line(spark):
         (3, 5, "second", ["77001", "B", "8"]),
         (3, 6, "second", ["77002", "D", "9"]),
     ]
-    merged = sheets.merge_sheets(small_table(spark, lines, SCHEMAS["sheet_rows"]), ["first", "second"], ["75", "77"], "code")
+    merged = sheets.merge_sheets(
+        small_table(spark, lines, SCHEMAS["sheet_rows"]), ["first", "second"], ["75", "77"], "code"
+    )
     assert merged.columns == ["code", "both.x", "l'eau", "both.y"]
     assert rows(merged, "code") == [("75001", 7.0, None, None), ("77001", 4.0, 3.0, 8.0)]
 
@@ -100,7 +108,9 @@ def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path):
 def test_snapshots_change_no_answer(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "SNAPSHOT_AFTER", 2)
     replacing = ReplacingTable(Location(spark, str(tmp_path / "r")), SCHEMA, ["k"])
-    summing = MergingTable(Location(spark, str(tmp_path / "s")), SCHEMA, lambda r: r.groupBy("k").agg(F.sum("v").alias("v")))
+    summing = MergingTable(
+        Location(spark, str(tmp_path / "s")), SCHEMA, lambda r: r.groupBy("k").agg(F.sum("v").alias("v"))
+    )
     for version, increment in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("a", 3), ("c", 3)], [("c", 4)]]):
         for table in (replacing, summing):
             table.commit(small_table(spark, increment, SCHEMA), version)
@@ -112,7 +122,9 @@ def test_snapshots_change_no_answer(spark, tmp_path, monkeypatch):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert workspace.shared_root(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
