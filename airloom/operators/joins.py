@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,18 @@ def merge_tables(tables: Sequence[DataFrame], key: Sequence[str], how: str = "le
     return joined.toDF(*key, *merged_names([names_except(table.columns, key) for table in tables]))
 
 
+def merge_dimensions(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """The full join of tables that have one row per key, in one shuffle where a chain of joins takes one each."""
+    parts = [f"_part_{i}" for i in range(len(tables))]
+    packed = (
+        table.selectExpr(key, f"struct({', '.join(map(quoted, names_except(table.columns, [key])))}) AS {part}")
+        for table, part in zip(tables, parts, strict=True)
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+    merged = stacked.groupBy(key).agg(*(F.any_value(part, True).alias(part) for part in parts))
+    return merged.select(key, *(f"{part}.*" for part in parts))
+
+
 def inherit_from_parent(
     entities: DataFrame, parents: DataFrame, key: str, parent: Column, copied: Sequence[str], divided: Sequence[str]
 ) -> DataFrame:

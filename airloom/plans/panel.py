@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airloom.domain import CITY, DAILY_MEASURES, LAND_SENTINEL, OUTCOMES, PANEL_KEY
 from airloom.operators.columns import names_except, pick
 from airloom.operators.grain import count_varying_entities, split_by_grain
-from airloom.operators.joins import inherit_from_parent, merge_tables
+from airloom.operators.joins import inherit_from_parent, merge_dimensions, merge_tables
 from airloom.operators.nulls import NullProfile, fill_nulls, mask
 from airloom.plans.dimensions import electricity_by_sector, land_cover, transport_access
 from airloom.plans.indicators import ENERGY, SOCIO_ECONOMIC
@@ -60,7 +60,7 @@ def dimension_builders(spark: SparkSession, data_dir: str) -> dict[str, Callable
 def commune_attributes(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The panel's columns of all dimensions, for every commune that any of them knows."""
     tables = {**dimensions, "land_cover": pick(dimensions["land_cover"], ["ninsee", *LAND_COLUMNS])}
-    return merge_tables(list(tables.values()), ["ninsee"], "full")
+    return merge_dimensions(list(tables.values()), "ninsee")
 
 
 def merge_communes(day_counts: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -109,8 +109,9 @@ def ols_commune_cv(spark: SparkSession, data_dir: str) -> DataFrame:
                 model = least_squares(others, WEATHER_MEASURES, "value")
                 predicted = F.when(F.col("part") == part, F.expr(model.prediction())).otherwise(predicted)
     scored = folded.rows.select("column_no", "fold", F.col("value").alias("actual"), predicted.alias("predicted"))
-    errors = error_metrics(scored, ["column_no", "fold"])
-    return errors.select(column_name(OUTCOMES).alias("target"), *errors.columns[1:])
+    errors = error_metrics(scored, ["column_no", "fold"], ["n_actual", "rmse", "mae", "r2"])
+    named = errors.select(column_name(OUTCOMES).alias("target"), *errors.columns[1:])
+    return named.withColumnRenamed("n_actual", "n_rows")
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

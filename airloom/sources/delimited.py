@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from airloom.functions.sql import quoted
+from airloom.functions.sql import quoted, text
 from airloom.operators.columns import across, rewrite, text_names
 
 # Spark's default pattern stops at milliseconds, which would merge distinct instants.
@@ -66,7 +66,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect
     frame = spark.read.schema(spelled).options(multiLine=True, enforceSchema=False, **dialect.options).csv(path)
     if dialect.trim:
         frame = across(
-            frame, text_names(frame), lambda cell: f"nullif(nullif(trim({cell}), ''), '{dialect.null_token}')"
+            frame, text_names(frame), lambda cell: f"nullif(nullif(trim({cell}), ''), {text(dialect.null_token)})"
         )
     return rewrite(
         frame,

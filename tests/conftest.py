@@ -1,8 +1,11 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from airloom.plans import panel
+from airloom.plans.linear_forecasts import SidedFeatures
 from airloom.session import local_session
 from tests.support import write_roughened_copy
 
@@ -18,6 +21,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_stages():
+    """Many jobs start from the same stored stages, which the tests build once per folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(panel, "load_attributes", cache(panel.load_attributes))
+        patch.setattr(SidedFeatures, "load", cache(SidedFeatures.load))
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -39,7 +39,9 @@ def test_only_the_spreadsheet_dialect_trims(spark, tmp_path):
     assert (trimmed, kept) == ([(1, "a"), (2, None), (3, None)], rows(table))
 
 
-@pytest.mark.parametrize(("table", "file_format"), [("air_readings", "csv"), ("weather_responses", "json")])
+@pytest.mark.parametrize(
+    ("table", "file_format"), [("air_readings", "csv"), ("land_zones", "csv"), ("weather_responses", "json")]
+)
 def test_landing_loses_nothing(spark, tiny_dir, tmp_path, table, file_format):
     original = load(spark, tiny_dir, table)
     landed = land(spark, tiny_dir, table, file_format, Outputs.of(spark, tmp_path, "test")).read()
