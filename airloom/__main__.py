@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     request = _parser().parse_args(arguments)
     if request.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
 
     job = JOBS[request.job]

@@ -12,6 +12,7 @@ from airloom.plans import (
     panel,
     preprocessing,
     readings,
+    sparse_forecasts,
     splits,
     study,
     weather,
@@ -99,7 +100,7 @@ JOBS = {
         linear_forecasts.top_linear_features,
         linear_forecasts.feature_means,
         linear_forecasts.ols_feature_ablation,
-        linear_forecasts.elastic_net_forecast,
+        sparse_forecasts.elastic_net_forecast,
         boosted_forecasts.boosted_forecast,
         boosted_forecasts.boosted_forecast_no_lags,
         boosted_forecasts.boosted_tuning_trials,

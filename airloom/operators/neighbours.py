@@ -2,7 +2,8 @@
 
 Space is cut into cells of about equally many donors. A row first meets the donors of its own cell,
 which bounds how far its k-th nearest can be, and then visits just the cells within that reach. The
-cells only decide how much work is saved; the answer is exact however they fall.
+cells only decide how much work is saved; the answer is exact however they fall. They are cut along
+the coordinates without nulls, and save the less the more independent directions those have.
 """
 
 from __future__ import annotations
@@ -80,9 +81,13 @@ def impute_from_neighbours(frame: DataFrame, key: str, columns: Sequence[str], k
 
 
 def _nearest_donors(
-    frame: DataFrame, nulls: NullProfile, key: str, coordinates: Sequence[str], columns: Sequence[
-        str
-    ], k: int, slack: float
+    frame: DataFrame,
+    nulls: NullProfile,
+    key: str,
+    coordinates: Sequence[str],
+    columns: Sequence[str],
+    k: int,
+    slack: float,
 ) -> DataFrame:
     fillable = [name for name in columns if 0 < nulls.n_null[name] < nulls.n_rows]
     located = [f"{quoted(key)} AS id", f"{vector_of(map(quoted, coordinates))} AS point"]

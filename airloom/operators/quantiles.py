@@ -9,7 +9,7 @@ values takes one pass, and each further pass narrows a search about a thousandfo
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -114,16 +114,13 @@ def column_quantiles(
         if searches:
             tallies = _tally_ranges(frame, expressions, weight, {part for part, _ in searches.values()})
 
-    def interpolated(column: int, place: float) -> float:
-        lower, upper = found[column, math.floor(place)], found[column, math.ceil(place)]
-        return lower + (place - math.floor(place)) * (upper - lower)
+    def quantiles(column: int) -> Iterator[float]:
+        for place in places[column]:
+            lower, upper = found[column, math.floor(place)], found[column, math.ceil(place)]
+            yield lower + (place - math.floor(place)) * (upper - lower)
 
-    return {
-        name: [
-            interpolated(column, place) for place in places[column]
-        ] if column in places else [None] * len(probabilities)
-        for column, name in enumerate(columns)
-    }
+    undefined = [None] * len(probabilities)
+    return {name: list(quantiles(column) if column in places else undefined) for column, name in enumerate(columns)}
 
 
 def column_medians(frame: DataFrame, columns: Mapping[str, str], weight: str | None = None) -> dict[str, float | None]:

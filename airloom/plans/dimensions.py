@@ -13,7 +13,7 @@ from airloom.operators.columns import names_between, normalize_names, rewrite, t
 from airloom.operators.nulls import NullProfile
 from airloom.session import side_by_side
 from airloom.sources.delimited import SEMICOLON, read_delimited
-from airloom.sources.landing import land
+from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import SCHEMAS, load
 from airloom.workspace import small_table
@@ -91,27 +91,25 @@ def transport_access(roads: DataFrame, airports: DataFrame) -> DataFrame:
         return F.when(blank, 0.0).otherwise(parse_number(F.col(name), decimal_marks=".")).alias(name)
 
     lengths = roads.select("ninsee", *map(kilometres, names_between(roads.columns, "autoroute", "total_general")))
-    nearest = airports.filter("ninsee IS NOT NULL").groupBy("ninsee").agg(
-        F.min("distance_km").alias("airport_distance")
-    )
+    nearest = airports.dropna(subset="ninsee").groupBy("ninsee").agg(F.min("distance_km").alias("airport_distance"))
     merged = normalize_names(lengths, prefix="transport_", keep=["ninsee"]).join(nearest, "ninsee", "full")
     return merged.filter(not_among(F.col("ninsee"), [ROAD_FOOTER]))
 
 
 def land_cover_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the zones from their delivered text files and store ``land_cover``."""
+    """Read the delivered land zones and store each commune's area and share of every kind of cover."""
     outputs = Outputs.of(spark, out_dir, "land_cover_dimension")
-    return outputs.table("land_cover", land_cover(land(spark, data_dir, "land_zones", "csv", outputs).read()))
+    return outputs.table("land_cover", land_cover(read_delivered(spark, data_dir, "land_zones", "csv", outputs)))
 
 
 def electricity_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``electricity_by_sector``."""
+    """Store each commune's electricity use and metered sites, by sector and in all."""
     dimension = electricity_by_sector(load(spark, data_dir, "electricity_use"))
     return Outputs.of(spark, out_dir, "electricity_dimension").table("electricity", dimension)
 
 
 def transport_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``transport_access``."""
+    """Store each commune's road lengths and its distance to the nearest airport."""
     dimension = transport_access(load(spark, data_dir, "road_lengths"), load(spark, data_dir, "airport_distances"))
     return Outputs.of(spark, out_dir, "transport_dimension").table("transport", dimension)
 
@@ -119,12 +117,13 @@ def transport_dimension(spark: SparkSession, data_dir: str, out_dir: str | None
 def land_share_closure(spark: SparkSession, data_dir: str, allowance: float = 0.025) -> DataFrame:
     """The zones whose cover percentages are ``incomplete``, or add up to ``under`` or ``over`` 100 beyond rounding."""
     total = F.col("pct_sum")
-    problem = F.when(total.isNull(), "incomplete").when(total < 100 - allowance, "under").when(
-        total > 100 + allowance, "over"
-    )
-    summed = load(spark, data_dir, "land_zones").select(
-        "objectid", "insee", sum_all(COVER_PERCENTAGES).alias("pct_sum")
+    problem = (
+        F.when(total.isNull(), "incomplete")
+        .when(total < 100 - allowance, "under")
+        .when(total > 100 + allowance, "over")
     )
+    zones = load(spark, data_dir, "land_zones")
+    summed = zones.select("objectid", "insee", sum_all(COVER_PERCENTAGES).alias("pct_sum"))
     return summed.withColumn("problem", problem).filter("problem IS NOT NULL")
 
 

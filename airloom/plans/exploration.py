@@ -141,9 +141,8 @@ def feature_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
         own = moments[name,]
         spread = (own.low[0], q1, median, own.mean[0], q3, own.high[0], own.sample_deviation(name))
         for outcome in OUTCOMES:
-            rows.append(
-                (name, outcome, own.n, nulls.n_null[name], *spread, *astuple(Relation.of(moments.get((name, outcome)))))
-            )
+            relation = Relation.of(moments.get((name, outcome)))
+            rows.append((name, outcome, own.n, nulls.n_null[name], *spread, *astuple(relation)))
     profile = small_table(
         spark,
         rows,

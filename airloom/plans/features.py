@@ -137,6 +137,12 @@ def modelled_days(days: DataFrame) -> DataFrame:
     return days.withColumn("_modelled", warmed_up & unbroken).filter("_modelled").drop("_modelled")
 
 
+def modelled_communes(days: DataFrame) -> DataFrame:
+    """The communes that have any ``modelled_days``."""
+    counts = days.groupBy("ninsee").agg(F.count("*").alias("n_days"), F.count(_PACING_MEASURE).alias("n_known"))
+    return counts.filter(f"n_days > {WARM_UP_ROWS} AND n_known = n_days").select("ninsee")
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """The features at their two grains: per commune and day, and per commune."""
@@ -164,7 +170,7 @@ def load_statics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[st
 
 
 def static_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the result of ``normalise_statics``, with the fits that would put new communes on the same scale."""
+    """Store each commune's banded, power-transformed and standardised statistics, and the fits behind them."""
     outputs = Outputs.of(spark, out_dir, "static_features")
     statics, fits = load_statics(spark, data_dir)
     outputs.json("static_transforms", powers_to_json(fits))
@@ -177,7 +183,7 @@ def commune_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_imputed_statics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the result of ``fill_statics``, with each column's nulls before and after."""
+    """Fill nine static features from the ten most similar communes, and report the nulls before and after."""
     outputs = Outputs.of(spark, out_dir, "knn_imputed_statics")
     statics = materialize(load_statics(spark, data_dir)[0])
     filled = outputs.table("imputed_statics", fill_statics(statics))
@@ -199,9 +205,8 @@ def smoothing_alpha_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the table that the forecasts learn from: per commune and day, the outcomes and all 119 features."""
     features = rewrite(FeatureTable.load(spark, data_dir).joined(), calendar_indicators("obs_date"))
-    return Outputs.of(spark, out_dir, "feature_table").table(
-        "features", pick(features, [*PANEL_KEY, *OUTCOMES, *MODEL_INPUTS])
-    )
+    ordered = pick(features, [*PANEL_KEY, *OUTCOMES, *MODEL_INPUTS])
+    return Outputs.of(spark, out_dir, "feature_table").table("features", ordered)
 
 
 def refresh_features(store: ReplacingTable, deliveries: DataFrame, weather: DataFrame, since: datetime) -> None:
@@ -227,9 +232,8 @@ def feature_refresh(
     deliveries, weather = load(spark, data_dir, "air_readings"), load_weather(spark, data_dir)
     earlier = clean_readings(deliveries.filter(F.col("received_at") < since))
     first = smooth_days(join_weather(earlier, weather)).withColumn("refreshed", F.lit(False))
-    store = ReplacingTable(
-        Outputs.of(spark, out_dir, "feature_refresh").root / "daily_features", first.schema, ["ninsee"]
-    )
+    outputs = Outputs.of(spark, out_dir, "feature_refresh")
+    store = ReplacingTable(outputs.root / "feature_store", first.schema, ["ninsee"])
     store.commit(first, 0)
     refresh_features(store, deliveries, weather, since)
     return store.read().filter("obs_date IS NOT NULL").select(*PANEL_KEY, *OUTCOMES, *OUTCOME_HISTORY, "refreshed")

@@ -79,9 +79,8 @@ def imputation_validation(spark: SparkSession, data_dir: str, hidden_share: floa
 
 
 def _stage_histograms(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
-    stages = before.withColumn("stage", F.lit("before")).unionByName(
-        materialize(after).withColumn("stage", F.lit("after"))
-    )
+    after = materialize(after).withColumn("stage", F.lit("after"))
+    stages = before.withColumn("stage", F.lit("before")).unionByName(after)
     return (
         equal_histogram(melt(stages, names, keep=["stage"]), ["column_no", "stage"], HISTOGRAM_BINS)
         .filter("maximum > minimum")
@@ -106,10 +105,8 @@ def zone_height_knn_approx(spark: SparkSession, data_dir: str, neighbours: int =
 
     Every listed donor is at most ``slack`` times as far as the true one at its place; 1 makes the search exact.
     """
-    covered = load(spark, data_dir, "land_zones").select("objectid", "hre", *COVER_PERCENTAGES).dropna(
-        subset=COVER_PERCENTAGES
-    )
-    zones = sentinel_to_null(covered, ["hre"], 0)
+    covered = load(spark, data_dir, "land_zones").dropna(subset=COVER_PERCENTAGES)
+    zones = sentinel_to_null(covered.select("objectid", "hre", *COVER_PERCENTAGES), ["hre"], 0)
     fills = (
         nearest_donors(zones, "objectid", COVER_PERCENTAGES, ["hre"], neighbours, slack)
         .groupBy("objectid")

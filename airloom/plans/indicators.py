@@ -126,9 +126,8 @@ def crosswalk_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     audit = sheets.audit_headers(load(spark, data_dir, "sheet_rows"), load(spark, data_dir, "name_crosswalk"))
     coverage = outputs.table("crosswalk_coverage", audit)
     sharing = F.count("*").over(Window.partitionBy("sheet", "normal_name"))
-    collisions = coverage.select(
-        "sheet", "normal_name", "header_text", sharing.alias("n_headers")
-    ).filter("n_headers > 1")
+    counted = coverage.select("sheet", "normal_name", "header_text", sharing.alias("n_headers"))
+    collisions = counted.filter("n_headers > 1")
     outputs.report("name_collisions", collisions, SEMICOLON, collisions.columns)
     return coverage
 

@@ -1,4 +1,4 @@
-"""Least-squares and elastic-net forecasts for unseen communes, from the full feature table."""
+"""Least-squares forecasts for unseen communes, from the full feature table."""
 
 from __future__ import annotations
 
@@ -9,24 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.domain import OUTCOMES, PANEL_KEY
-from airloom.functions.dates import CALENDAR_INDICATORS, calendar_indicators
-from airloom.functions.seeded import draw_fold
-from airloom.functions.sql import as_columns, double
-from airloom.models.elastic_net import ElasticNet, Problem, cross_validate
 from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
 from airloom.models.metrics import error_metrics, with_errors
-from airloom.operators.columns import names_except, rewrite
-from airloom.operators.design import Design, Lookup
-from airloom.operators.encoding import NO_FOLD, TargetEncoder, encoded_name
+from airloom.operators.columns import names_except
+from airloom.operators.design import Design
 from airloom.operators.nulls import flag_name
 from airloom.operators.quantiles import column_medians
-from airloom.operators.rare_values import CommonValues
 from airloom.plans.diagnostics import report_runs
 from airloom.plans.features import DAILY_INPUTS, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_INPUTS, FeatureTable
 from airloom.plans.panel import LAND_COLUMNS
-from airloom.plans.preprocessing import RARE_BELOW, encoding_fold
 from airloom.plans.readings import days_per_commune
-from airloom.plans.splits import FOLD_SEED, FOLDS, load_sides
+from airloom.plans.splits import load_sides
 from airloom.plans.weather_models import coefficient_table
 from airloom.session import side_by_side
 from airloom.sources.delimited import TAB
@@ -43,8 +36,6 @@ ABLATIONS = {
     "no_outcome_lags": (*OUTCOME_HISTORY, *map(flag_name, OUTCOME_HISTORY)),
 }
 
-CATEGORICAL = ("ninsee", *CALENDAR_INDICATORS)
-
 
 @dataclass(frozen=True)
 class SidedFeatures:
@@ -56,9 +47,8 @@ class SidedFeatures:
     @classmethod
     def of(cls, features: FeatureTable) -> SidedFeatures:
         """Divide a feature table whose days carry their ``side``."""
-        return cls(
-            *(replace(features, daily=features.daily.filter(F.col("side") == side)) for side in ("train", "test"))
-        )
+        train, test = (features.daily.filter(F.col("side") == side) for side in ("train", "test"))
+        return cls(replace(features, daily=train), replace(features, daily=test))
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> SidedFeatures:
@@ -179,72 +169,3 @@ def ols_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(error_metrics(scored, ["model_no"], ["n_actual", "rmse", "mae", "r2"]), "model_no", "left")
         .selectExpr("target", "variant", "n_train", "coalesce(n_actual, 0) AS n_test", "train_sd", "rmse", "mae", "r2")
     )
-
-
-def _tame_labels(daily: DataFrame) -> DataFrame:
-    """Rare labels become the median of the common ones. Missing ones stay missing."""
-    common = CommonValues(daily, {target: below for target, below in RARE_BELOW["train"].items() if below > 1})
-    tamed = {
-        target: f"IF({target} IS NULL, NULL, coalesce({target}_if_common, {double(median)}, {target}))"
-        for target, median in common.medians.items()
-    }
-    return rewrite(common.without_rare(daily, suffix="_if_common"), tamed).select(*daily.columns)
-
-
-def _fit_elastic_nets(rows: DataFrame, design: Design, numeric: Sequence[str]) -> list[ElasticNet]:
-    """Per target, the net whose penalty does best on folds of whole communes. Codes are not rescaled."""
-    codes = {target: [encoded_name(feature, target) for feature in CATEGORICAL] for target in OUTCOMES}
-    moments = TrainingMoments(
-        rows.withColumn("cv_fold", draw_fold(FOLD_SEED, FOLDS, "ninsee")), design, OUTCOMES, "cv_fold"
-    )
-    problems = {}
-    for target in moments.by_target():
-        scale = moments.of_all_rows().select([*numeric, *codes[target]]).deviation
-        scale[len(numeric) :] = 1
-        folds = [fold.select([*numeric, *codes[target], target]) for fold in moments.by_fold(target).values()]
-        problems[target] = Problem(folds, scale)
-    chosen = cross_validate(rows.sparkSession, problems).filter("chosen").collect()
-    return [problems[row.target].fit(row.target, row.alpha, row.l1_ratio) for row in chosen]
-
-
-def elastic_net_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Choose and fit an elastic net per pollutant, and predict every day of the test communes.
-
-    Commune and calendar are target-encoded and the rest is z-scored, all learned from training days only.
-    Rare training labels are tamed, but predictions are scored against the true ones.
-    """
-    outputs = Outputs.of(spark, out_dir, "elastic_net_forecast") / "elastic_net"
-    features = SidedFeatures.load(spark, data_dir)
-
-    def learn_codes() -> tuple[DataFrame, TargetEncoder, dict[str, Lookup]]:
-        days = _tame_labels(features.train.daily).withColumn("fold", encoding_fold())
-        dated = rewrite(days.select(*PANEL_KEY, *OUTCOMES, "fold"), calendar_indicators("obs_date"))
-        encoder = TargetEncoder(dated, OUTCOMES, [["ninsee"], CALENDAR_INDICATORS], "fold")
-        return days, encoder, encoder.indicator_lookups(CALENDAR_INDICATORS, FOLDS)
-
-    plain, (training_days, encoder, lookups) = side_by_side(spark, [lambda: fit_design(features.train), learn_codes])
-    joined_in = as_columns(["fold", *(encoded_name("ninsee", target) for target in OUTCOMES)])
-    design = Design(MODEL_INPUTS | joined_in, plain.medians, lookups)
-
-    def joined(days: DataFrame) -> DataFrame:
-        return FeatureTable(encoder.encode(days, "ninsee"), features.train.statics).joined()
-
-    numeric = names_except(plain.features, CATEGORICAL)
-    nets = _fit_elastic_nets(joined(training_days), design, numeric)
-
-    choices = {
-        net.model.target: {"alpha": net.alpha, "l1_ratio": net.l1_ratio, "iterations": net.iterations} for net in nets
-    }
-    outputs.json("chosen_penalties", choices)
-    outputs.json("design", {"features": [*numeric, *CATEGORICAL], "medians": design.medians})
-    weights = coefficient_table(spark, [net.on_scaled([*numeric, *CATEGORICAL]) for net in nets])
-    outputs.report("coefficients", weights, TAB, ["target", "place"])
-
-    test_rows = joined(features.test.daily.withColumn("fold", F.lit(NO_FOLD)))
-    forecast = predict(test_rows, [net.model for net in nets], PANEL_KEY, design).filter("actual IS NOT NULL")
-    penalties = small_table(
-        spark, (
-            (net.model.target, net.alpha, net.l1_ratio) for net in nets
-        ), "target string, alpha double, l1_ratio double"
-    )
-    return publish_forecast(outputs, forecast, choices).join(penalties, "target")

@@ -132,7 +132,8 @@ def load_panel_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of ``merge_communes``, for which only the keys of the days are read."""
     inputs = [
-        lambda: materialize(days_per_commune(weather_panel(spark, data_dir))), lambda: load_attributes(spark, data_dir)
+        lambda: materialize(days_per_commune(weather_panel(spark, data_dir))),
+        lambda: load_attributes(spark, data_dir),
     ]
     return merge_communes(*side_by_side(spark, inputs))
 
@@ -195,7 +196,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = usable_weather(load_weather(spark, data_dir)).select(*PANEL_KEY, "temperature_2m_mean")
     coverage = (
         load_monitored_days(spark, data_dir)
-        .join(weather, list(PANEL_KEY), "left")
+        .join(weather.hint("merge"), list(PANEL_KEY), "left")
         .groupBy("ninsee")
         .agg(
             F.count("*").alias("n_days"),
@@ -220,9 +221,8 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, communes and mean pollution with and without land data, to see whether the gap is informative."""
-    surveyed = load(spark, data_dir, "land_zones").filter(
-        "st_areasha IS NOT NULL"
-    ).selectExpr("insee AS ninsee").distinct()
+    zones = load(spark, data_dir, "land_zones")
+    surveyed = zones.filter("st_areasha IS NOT NULL").selectExpr("insee AS ninsee").distinct()
     sums = (
         F.expr(f"{aggregate}({outcome}) AS {aggregate}_{outcome}")
         for outcome in OUTCOMES

@@ -13,7 +13,7 @@ from airloom.operators.ordering import latest_per_key
 from airloom.operators.splits import sample_rows
 from airloom.session import side_by_side
 from airloom.sources.delimited import TAB, read_delimited
-from airloom.sources.landing import land
+from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
 from airloom.workspace import materialize
@@ -72,11 +72,11 @@ def days_per_commune(days: DataFrame) -> DataFrame:
 def readings_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed's text files, set rows with a bad code or date aside, and store the clean readings."""
     outputs = Outputs.of(spark, out_dir, "readings_clean")
-    deliveries = land(spark, data_dir, "air_readings", "csv", outputs).read()
+    deliveries = read_delivered(spark, data_dir, "air_readings", "csv", outputs)
     clean, _ = side_by_side(
         spark,
         [
-            lambda: outputs.table("readings", clean_readings(deliveries)),
+            lambda: outputs.table("clean_readings", clean_readings(deliveries)),
             lambda: outputs.table("rejected_readings", invalid_readings(deliveries)),
         ],
     )

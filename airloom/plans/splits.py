@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from airloom.domain import OUTCOMES, PANEL_KEY
 from airloom.operators.splits import deal_folds, hold_out_tail, split_entities
-from airloom.plans.features import modelled_days
+from airloom.plans.features import modelled_communes
+from airloom.plans.panel import weather_panel
 from airloom.plans.readings import days_per_commune, load_clean_readings, load_monitored_days
-from airloom.plans.weather import load_weather, usable_weather
 from airloom.sources.delimited import COMMA, read_delimited
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
@@ -32,11 +32,9 @@ def on_side(frame: DataFrame, sides: DataFrame, side: str) -> DataFrame:
 
 def commune_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 123) -> DataFrame:
     """Draw four fifths of the modelled communes for training, write both lists, and check them as written."""
-    days = load_monitored_days(spark, data_dir).join(usable_weather(load_weather(spark, data_dir)), list(PANEL_KEY))
-    communes = materialize(modelled_days(days).select("ninsee").distinct())
-    path = Outputs.of(spark, out_dir, "commune_split").text(
-        "communes", split_entities(communes, "ninsee", seed), COMMA, by=["side"]
-    )
+    outputs = Outputs.of(spark, out_dir, "commune_split")
+    communes = materialize(modelled_communes(weather_panel(spark, data_dir)))
+    path = outputs.text("communes", split_entities(communes, "ninsee", seed), COMMA, by=["side"])
 
     lists = read_delimited(spark, path, "ninsee string, side string", COMMA)
     train, test = (lists.filter(F.col("side") == side).select("ninsee") for side in ("train", "test"))
@@ -49,9 +47,8 @@ def commune_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def split_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the readings by side. A listed commune without readings shows as one row without a date."""
     sided = load_clean_readings(spark, data_dir).join(load_sides(spark, data_dir), "ninsee", "right")
-    return Outputs.of(spark, out_dir, "split_apply").table(
-        "readings", sided.select(*PANEL_KEY, "side", *OUTCOMES), by=["side"]
-    )
+    outputs = Outputs.of(spark, out_dir, "split_apply")
+    return outputs.table("readings_by_side", sided.select(*PANEL_KEY, "side", *OUTCOMES), by=["side"])
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:

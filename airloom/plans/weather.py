@@ -12,7 +12,7 @@ from airloom.operators.ordering import earliest_per_key, latest_per_key, number_
 from airloom.plans.readings import load_monitored_days
 from airloom.session import side_by_side
 from airloom.sources.incremental import AppendTable, ReplacingTable
-from airloom.sources.landing import land
+from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import WEATHER_FIELDS, load
 
@@ -96,12 +96,11 @@ def weather_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load(spark, data_dir, "weather_responses")
     stored, landed = dated_weather(load(spark, data_dir, "weather_daily")), expand_responses(responses)
     covered = usable_weather(stored).select(*PANEL_KEY).union(usable_weather(landed).select(*PANEL_KEY)).distinct()
-    failures = responses.filter("daily IS NULL").groupBy(F.col("insee").alias("ninsee")).agg(
-        F.count("*").alias("failed_calls")
-    )
+    failed = responses.filter("daily IS NULL")
+    failures = failed.groupBy(F.col("insee").alias("ninsee")).agg(F.count("*").alias("failed_calls"))
     return (
         load_monitored_days(spark, data_dir)
-        .join(covered, list(PANEL_KEY), "left_anti")
+        .join(covered.hint("merge"), list(PANEL_KEY), "left_anti")
         .groupBy("ninsee")
         .agg(
             F.count("*").alias("missing_days"),
@@ -137,10 +136,14 @@ def weather_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None
         outputs.root / "loaded", "batch_id bigint, response_id bigint, failed boolean, error_text string"
     )
     history = load_weather(spark, data_dir).withColumn("response_id", F.lit(None).cast("bigint"))
-    landing, _ = side_by_side(
-        spark, [lambda: land(spark, data_dir, "weather_responses", "json", outputs), lambda: store.commit(history, 0)]
+    responses, _ = side_by_side(
+        spark,
+        [
+            lambda: read_delivered(spark, data_dir, "weather_responses", "json", outputs),
+            lambda: store.commit(history, 0),
+        ],
     )
-    append_responses(store, ledger, landing.read())
+    append_responses(store, ledger, responses)
     failures = ledger.read().filter("failed").groupBy("batch_id")
     outputs.table(
         "failed_batches", failures.agg(F.count("*").alias("failed_calls"), F.min("error_text").alias("error_text"))

@@ -18,7 +18,7 @@ from airloom.operators.design import Design
 from airloom.operators.moments import Moments, grouped_moments, pooled
 from airloom.operators.splits import deal_folds
 from airloom.plans.panel import weather_panel
-from airloom.plans.splits import FOLDS, load_sides, on_side
+from airloom.plans.splits import FOLDS, load_sides
 from airloom.sources.delimited import TAB
 from airloom.sources.files import Location
 from airloom.sources.outputs import Outputs
@@ -31,8 +31,13 @@ SPARSE_ALPHAS = {"no2": 0.0434, "o3": 0.0128, "pm10": 0.0218}
 SPARSE_L1_RATIO = 0.9
 
 
-def _complete_days(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    return on_side(weather_panel(spark, data_dir).dropna(subset=WEATHER_MEASURES), load_sides(spark, data_dir), side)
+def _complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_panel(spark, data_dir).dropna(subset=WEATHER_MEASURES).join(load_sides(spark, data_dir), "ninsee")
+
+
+def load_training_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training communes' days on which all weather measures are known."""
+    return _complete_days(spark, data_dir).filter("side = 'train'")
 
 
 def fit_weather_models(training: DataFrame) -> list[LinearModel]:
@@ -41,8 +46,8 @@ def fit_weather_models(training: DataFrame) -> list[LinearModel]:
     return [least_squares(own, WEATHER_MEASURES, target) for target, own in moments.items()]
 
 
-def save_weather_models(spark: SparkSession, data_dir: str, folder: Location) -> None:
-    for model in fit_weather_models(_complete_days(spark, data_dir, "train")):
+def save_weather_models(training: DataFrame, folder: Location) -> None:
+    for model in fit_weather_models(training):
         model.save(folder / model.target)
     folder.mark_complete()
 
@@ -58,7 +63,7 @@ def coefficient_table(spark: SparkSession, models: Sequence[LinearModel]) -> Dat
 
 def ols_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each pollutant moves per unit of each weather measure, also written as tab-separated text."""
-    coefficients = coefficient_table(spark, fit_weather_models(_complete_days(spark, data_dir, "train")))
+    coefficients = coefficient_table(spark, fit_weather_models(load_training_days(spark, data_dir)))
     Outputs.of(spark, out_dir, "ols_coefficients").report("coefficients", coefficients, TAB, ["target", "place"])
     return coefficients
 
@@ -71,10 +76,9 @@ def score_saved_models(days: DataFrame, folder: Location) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the weather models, then score the test communes from the saved files alone."""
     outputs = Outputs.of(spark, out_dir, "saved_model_scoring")
-    save_weather_models(spark, data_dir, outputs.root / "models")
-    return outputs.table(
-        "predictions", score_saved_models(_complete_days(spark, data_dir, "test"), outputs.root / "models")
-    )
+    days, models = materialize(_complete_days(spark, data_dir)), outputs.root / "weather_models"
+    save_weather_models(days.filter("side = 'train'"), models)
+    return outputs.table("weather_predictions", score_saved_models(days.filter("side = 'test'"), models))
 
 
 class _FoldedDays:
@@ -84,7 +88,7 @@ class _FoldedDays:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        days = materialize(_complete_days(spark, data_dir, "train"))
+        days = materialize(load_training_days(spark, data_dir))
         labelled = melt(days, OUTCOMES, keep=[*PANEL_KEY, *WEATHER_MEASURES]).filter("value IS NOT NULL")
         folds = deal_folds(labelled.select("column_no", "ninsee").distinct(), "ninsee", FOLDS, by=["column_no"])
         parts = materialize(folds.withColumn("part", F.expr(f"column_no * {FOLDS} + fold")))
@@ -116,7 +120,7 @@ def ols_commune_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse weights of z-scored weather and calendar features for each pollutant, at its ``SPARSE_ALPHAS``."""
-    days = _complete_days(spark, data_dir, "train")
+    days = load_training_days(spark, data_dir)
     models = []
     for target, moments in TrainingMoments(days, Design(WEATHER_AND_CALENDAR), OUTCOMES).by_target().items():
         own = moments.select([*WEATHER_AND_CALENDAR, target])

@@ -34,9 +34,10 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def count_files(self, pattern: str) -> int:
-        system, path = (self / pattern)._resolve()
-        return len(system.globStatus(path) or ())
+    def count_files(self) -> int:
+        """Entries of this folder other than the hidden ones, which Spark's readers skip too."""
+        system, pattern = (self / "[^_.]*")._resolve()
+        return len(system.globStatus(pattern) or ())
 
     def touch(self) -> None:
         system, path = self._resolve()

@@ -26,9 +26,7 @@ MAX_HEADERS = 10_000
 
 
 def header_lines(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.filter(F.col("line_no") == HEADER_LINE).select(
-        "file_id", "sheet", F.col("cells").alias("headers")
-    )
+    return sheet_rows.filter(F.col("line_no") == HEADER_LINE).selectExpr("file_id", "sheet", "cells AS headers")
 
 
 def measure_headers(sheet_rows: DataFrame) -> DataFrame:
@@ -115,9 +113,8 @@ def audit_headers(sheet_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .groupBy("sheet", "header_text")
         .agg(F.count("*").alias("n_files"))
     )
-    for match, spelling in {
-        "exact": header, "bare": bare, "suffixed": F.concat(header, F.lit(CLASH_SUFFIXES[0]))
-    }.items():
+    spellings = {"exact": header, "bare": bare, "suffixed": F.concat(header, F.lit(CLASH_SUFFIXES[0]))}
+    for match, spelling in spellings.items():
         entries = crosswalk.selectExpr(f"raw_name AS {match}_raw", f"clean_name AS {match}")
         audit = audit.join(entries, spelling == F.col(f"{match}_raw"), "left")
     clean_name = F.coalesce("exact", "bare")

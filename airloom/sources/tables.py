@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airloom.domain import WEATHER_MEASURES
+from airloom.sources.delimited import COMMA, Dialect, read_delimited
 from airloom.sources.files import Location
 
+FORMATS = ("parquet", "csv", "json")
+
 WEATHER_FIELDS = ", ".join(f"{measure} double" for measure in WEATHER_MEASURES)
 _WEATHER_ARRAYS = ", ".join(f"{measure}: array<double>" for measure in WEATHER_MEASURES)
 
@@ -50,24 +55,66 @@ class SourceError(ValueError):
     """A source table is absent or does not have its declared columns."""
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    return Location(spark, str(data_dir)) / f"{name}.parquet"
+@dataclass(frozen=True)
+class SourceFiles:
+    """A file or folder that holds one source table as ``parquet``, ``csv`` or ``json``."""
+
+    location: Location
+    table: str
+    file_format: str
+
+    @classmethod
+    def find(
+        cls, spark: SparkSession, data_dir: str, table: str, formats: Sequence[str] = FORMATS
+    ) -> SourceFiles | None:
+        """``<table>.<format>`` in the data folder, in the first of the formats that is there."""
+        candidates = (cls(Location(spark, str(data_dir)) / f"{table}.{kind}", table, kind) for kind in formats)
+        return next((files for files in candidates if files.location.exists()), None)
+
+    @property
+    def dialect(self) -> Dialect:
+        """The pollution feed spells null as ``NA``. In the other tables that could be a name."""
+        return COMMA if self.table == "air_readings" else replace(COMMA, null_token=r"\N")
+
+    def read(self) -> DataFrame:
+        """Scan by the declared schema, which spares Spark a job to infer one."""
+        spark, schema = self.location.spark, SCHEMAS[self.table]
+        if self.file_format == "csv":
+            return read_delimited(spark, self.location.uri, schema, self.dialect)
+        return spark.read.schema(schema).format(self.file_format).load(self.location.uri)
+
+    def stream(self, batches: int = 3) -> DataFrame:
+        """A folder as a stream that takes about ``batches`` micro-batches to work off the files it has now."""
+        reader = self.location.spark.readStream.schema(SCHEMAS[self.table]).format(self.file_format)
+        if self.file_format == "csv":
+            reader = reader.options(multiLine=True, **self.dialect.options)
+        files_per_batch = max(1, math.ceil(self.location.count_files() / batches))
+        # By default Spark would ignore a file that is a week older than the newest one.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(self.location.uri)
+
+    def column_types(self) -> dict[str, str]:
+        """The columns that the files hold. Text files do not state types, so theirs are taken as declared."""
+        found = self.location.spark.read.options(header=True).format(self.file_format).load(self.location.uri)
+        typed = found if self.file_format == "parquet" else self.read()
+        return {name: kind for name, kind in typed.dtypes if name in found.columns}
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a source by its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).uri)
+    files = SourceFiles.find(spark, data_dir, name)
+    if files is None:
+        raise SourceError(f"{name} is absent from {data_dir}")
+    return files.read()
 
 
 def check_sources(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise one error that lists every absent table, absent column and wrong type."""
     problems = []
     for name in names:
-        location = _location(spark, data_dir, name)
-        if not location.exists():
+        files = SourceFiles.find(spark, data_dir, name)
+        if files is None:
             problems.append(f"{name} is absent")
             continue
-        found = dict(spark.read.parquet(location.uri).dtypes)
+        found = files.column_types()
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected = field.dataType.simpleString()
             if found.get(field.name) != expected:

@@ -2,5 +2,5 @@
 
 None of them sets a watermark: a late row counts like any other, and the result does not depend on how
 the stream is cut or ordered. Each class can ``follow`` any streaming DataFrame and be ``read`` at any
-time; the job beside it replays an archived table through it.
+time; the job beside it feeds it the delivered files of a source table.
 """

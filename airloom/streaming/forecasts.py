@@ -19,7 +19,7 @@ from airloom.domain import OUTCOMES
 from airloom.plans.readings import valid_readings
 from airloom.sources.files import Location
 from airloom.sources.incremental import ReplacingTable
-from airloom.sources.landing import replay
+from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
 from airloom.streaming.runner import start
 
@@ -54,9 +54,7 @@ def _update_commune(
         series = readings[~np.isnan(readings[outcome])]
         shares = (1 - weight) ** np.arange(len(series))[::-1]
         shares[1:] *= weight
-        forecasts.append(
-            (*key, outcome, len(series), series["day"][-1] if len(series) else 0, shares @ series[outcome])
-        )
+        forecasts.append((*key, outcome, len(series), max(series["day"][-1:], default=0), shares @ series[outcome]))
     yield pd.DataFrame(np.array(forecasts, dtype=object), columns=["ninsee", "outcome", "n_days", "day", "forecast"])
 
 
@@ -65,11 +63,8 @@ class LiveForecasts:
 
     def __init__(self, folder: Location, weight: float = 0.5):
         self.folder, self.weight = folder, weight
-        self.forecasts = ReplacingTable(
-            folder / "forecasts", "ninsee string, outcome string, n_days bigint, last_day date, forecast double", [
-                "ninsee"
-            ]
-        )
+        schema = "ninsee string, outcome string, n_days bigint, last_day date, forecast double"
+        self.forecasts = ReplacingTable(folder / "forecasts", schema, ["ninsee"])
 
     def follow(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         updates = (
@@ -99,8 +94,8 @@ class LiveForecasts:
 
 
 def stream_smoothing_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into ``LiveForecasts`` and return the forecasts published last."""
+    """Publish a smoothed next-day forecast per commune and pollutant after every batch of readings."""
     outputs = Outputs.of(spark, out_dir, "stream_smoothing_state") / "live_forecasts"
     live = LiveForecasts(outputs.root)
-    live.follow(replay(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    live.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
     return live.read()

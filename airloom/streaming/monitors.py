@@ -14,7 +14,7 @@ from airloom.plans.diagnostics import scored_rows
 from airloom.plans.readings import judged
 from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable, Span
-from airloom.sources.landing import replay
+from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
 from airloom.streaming.runner import start
 
@@ -48,10 +48,10 @@ class ErrorMonitor:
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the forecast log into ``ErrorMonitor`` and return its table."""
+    """Track each model run's weekly error and bias as scored days come in."""
     outputs = Outputs.of(spark, out_dir, "stream_error_monitor") / "error_monitor"
     monitor = ErrorMonitor(outputs.root)
-    monitor.follow(replay(spark, data_dir, "forecast_log", "parquet", outputs)).awaitTermination()
+    monitor.follow(stream_delivered(spark, data_dir, "forecast_log", "parquet", outputs)).awaitTermination()
     return monitor.read()
 
 
@@ -99,8 +99,8 @@ class FeedMonitor:
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into ``FeedMonitor`` and return its table."""
+    """Count, per day of arrival, the feed's redelivered, invalid, late and incomplete readings."""
     outputs = Outputs.of(spark, out_dir, "stream_feed_quality") / "feed_monitor"
     monitor = FeedMonitor(outputs.root)
-    monitor.follow(replay(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    monitor.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
     return monitor.read()

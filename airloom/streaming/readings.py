@@ -18,7 +18,7 @@ from airloom.plans.weather import dated_weather, usable_weather
 from airloom.session import side_by_side
 from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, Span
-from airloom.sources.landing import replay
+from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import SCHEMAS, WEATHER_FIELDS
 from airloom.streaming.runner import start
@@ -28,9 +28,8 @@ _READING_FIELDS = "ninsee string, obs_date date, reading_id bigint, no2 double,
 
 def _last_published(readings: DataFrame) -> DataFrame:
     counted = readings.withColumnRenamed("n_versions", "_versions")
-    return latest_per_key(
-        counted, PANEL_KEY, PUBLICATION_ORDER, F.sum("_versions").alias("n_versions")
-    ).drop("_versions")
+    versions = F.sum("_versions").alias("n_versions")
+    return latest_per_key(counted, PANEL_KEY, PUBLICATION_ORDER, versions).drop("_versions")
 
 
 class LiveReadings:
@@ -67,10 +66,10 @@ class LiveReadings:
 
 
 def stream_readings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into ``LiveReadings`` and return its table."""
+    """Keep the clean readings current through redeliveries, corrections and late rows."""
     outputs = Outputs.of(spark, out_dir, "stream_readings_upsert") / "live_readings"
     live = LiveReadings(outputs.root)
-    live.follow(replay(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    live.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
     return live.read()
 
 
@@ -84,9 +83,8 @@ class LivePanel:
         self.pairs = AppendTable(folder / "pairs", f"{_READING_FIELDS}, {WEATHER_FIELDS}")
 
     def follow(self, deliveries: DataFrame, weather_daily: DataFrame, every: str | None = None) -> StreamingQuery:
-        arrivals = valid_readings(deliveries).unionByName(
-            usable_weather(dated_weather(weather_daily)), allowMissingColumns=True
-        )
+        weather = usable_weather(dated_weather(weather_daily))
+        arrivals = valid_readings(deliveries).unionByName(weather, allowMissingColumns=True)
         return start(arrivals.writeStream.foreachBatch(self.apply), self.folder, every)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
@@ -110,13 +108,13 @@ class LivePanel:
 
 
 def stream_panel_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream readings and weather into ``LivePanel`` and return its table."""
+    """Pair each streamed reading with its day's streamed weather, whichever of the two comes first."""
     outputs = Outputs.of(spark, out_dir, "stream_panel_join") / "live_panel"
     streams = side_by_side(
         spark,
         [
-            lambda: replay(spark, data_dir, "air_readings", "parquet", outputs),
-            lambda: replay(spark, data_dir, "weather_daily", "parquet", outputs),
+            lambda: stream_delivered(spark, data_dir, "air_readings", "parquet", outputs),
+            lambda: stream_delivered(spark, data_dir, "weather_daily", "parquet", outputs),
         ],
     )
     live = LivePanel(outputs.root)

@@ -14,11 +14,11 @@ from airloom.functions.rowwise import any_null
 from airloom.models.linear import LinearModel, load_models, require_features
 from airloom.operators.ordering import latest_per_key
 from airloom.plans.weather import FETCH_ORDER, WEATHER_KEY, expand_responses
-from airloom.plans.weather_models import save_weather_models
+from airloom.plans.weather_models import load_training_days, save_weather_models
 from airloom.session import side_by_side
 from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable
-from airloom.sources.landing import replay
+from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import WEATHER_FIELDS
 from airloom.streaming.runner import start
@@ -56,19 +56,17 @@ class LiveWeather:
 
 
 def stream_weather_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the landed JSON responses into ``LiveWeather`` and return its table."""
+    """Keep each day's newest weather as JSON responses land, and set failed calls aside."""
     outputs = Outputs.of(spark, out_dir, "stream_weather_load") / "live_weather"
     live = LiveWeather(outputs.root)
-    live.follow(replay(spark, data_dir, "weather_responses", "json", outputs)).awaitTermination()
+    live.follow(stream_delivered(spark, data_dir, "weather_responses", "json", outputs)).awaitTermination()
     return live.read()
 
 
 def predict_from_responses(responses: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Each response's days with a prediction per pollutant; null for a day with incomplete weather."""
     days = expand_responses(responses)
-    by_target = {target: LinearModel.unfitted(target) for target in OUTCOMES} | {
-        model.target: model for model in models
-    }
+    by_target = {model.target: model for model in (*map(LinearModel.unfitted, OUTCOMES), *models)}
     for model in models:
         require_features(days, model.features)
     predictions = (
@@ -83,8 +81,10 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs.of(spark, out_dir, "stream_model_scoring") / "live_predictions"
     models = outputs.root / "models"
     if not models.is_complete():
-        save_weather_models(spark, data_dir, models)
-    scored = predict_from_responses(replay(spark, data_dir, "weather_responses", "json", outputs), load_models(models))
+        save_weather_models(load_training_days(spark, data_dir), models)
+    scored = predict_from_responses(
+        stream_delivered(spark, data_dir, "weather_responses", "json", outputs), load_models(models)
+    )
     path = (outputs.root / "predictions").uri
     start(scored.writeStream.format("parquet").option("path", path), outputs.root).awaitTermination()
     return spark.read.schema(scored.schema).parquet(path)

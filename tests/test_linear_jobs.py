@@ -6,7 +6,7 @@ import pytest
 
 from airloom.domain import OUTCOMES, PANEL_KEY, WEATHER_MEASURES
 from airloom.models.linear import MissingFeatures
-from airloom.plans import linear_forecasts, study, weather_models
+from airloom.plans import linear_forecasts, sparse_forecasts, study, weather_models
 from airloom.plans.features import feature_table
 from airloom.plans.panel import LAND_COLUMNS, weather_panel
 from airloom.plans.panel_sql import WEATHER_PANEL
@@ -77,7 +77,7 @@ def test_saved_models_score_by_name_and_refuse_missing_features(spark, rough_dir
     scored = fetch(weather_models.saved_model_scoring(spark, rough_dir, tmp_path))
     assert_same_rows(scored, pd.concat(parts)[scored.columns], 1e-7)
 
-    panel, models = weather_panel(spark, rough_dir), Location(spark, str(tmp_path / "models"))
+    panel, models = weather_panel(spark, rough_dir), Location(spark, str(tmp_path / "weather_models"))
     again = fetch(weather_models.score_saved_models(panel.select(*panel.columns[::-1]), models))
     assert_same_rows(again.merge(scored[["target", *PANEL_KEY]]), scored, tolerance=0)
     with pytest.raises(MissingFeatures, match="rain_sum"):
@@ -194,7 +194,7 @@ def test_ols_feature_ablation(spark, data_dir, design):
 
 
 def test_elastic_net_forecast_keeps_true_labels_and_stays_near_least_squares(spark, data_dir, full_fit, tmp_path):
-    found, baseline = fetch(linear_forecasts.elastic_net_forecast(spark, data_dir, tmp_path)), full_fit[0]
+    found, baseline = fetch(sparse_forecasts.elastic_net_forecast(spark, data_dir, tmp_path)), full_fit[0]
     assert_same_rows(found.iloc[:, :4], baseline.iloc[:, :4])
     assert (by_hand.rmse(found) <= 1.5 * by_hand.rmse(baseline)).all() and np.isfinite(found.predicted).all()
     saved = json.loads((tmp_path / "elastic_net" / "chosen_penalties.json").read_text())
@@ -207,8 +207,9 @@ def test_the_study_resumes_after_a_failure(spark, data_dir, full_fit, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(study, "smooth_days", lambda days: days.selectExpr("int(raise_error('power cut')) AS x"))
         study.study_end_to_end(spark, data_dir, tmp_path)
-    finished = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/part-*")}
-    assert finished and not (tmp_path / "daily_features" / study.STAGE_RECORD).exists()
+    stages = tmp_path / "study"
+    finished = {path: path.stat().st_mtime_ns for path in stages.glob("*/part-*")}
+    assert finished and not (stages / "daily_features" / study.STAGE_RECORD).exists()
 
     worst = fetch(study.study_end_to_end(spark, data_dir, tmp_path))
     forecast = full_fit[0].assign(error=lambda table: (table.actual - table.predicted).abs())
@@ -216,4 +217,4 @@ def test_the_study_resumes_after_a_failure(spark, data_dir, full_fit, tmp_path,
     expected["place"] = expected.groupby("target").mae.rank(method="first", ascending=False).astype(int)
     assert_same_rows(worst, expected.loc[expected.place <= 20, worst.columns], 1e-7)
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
-    assert json.loads((tmp_path / "predictions" / study.STAGE_RECORD).read_text())["rows"] == len(forecast)
+    assert json.loads((stages / "predictions" / study.STAGE_RECORD).read_text())["rows"] == len(forecast)

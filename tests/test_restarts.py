@@ -1,6 +1,11 @@
 """A job that is stopped at its most delicate moment and started again ends as if it had never stopped."""
 
+import os
+import shutil
+
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from airloom.catalog import JOBS
@@ -35,6 +40,22 @@ def test_streams_resume_without_losing_or_doubling(spark, tiny_dir, tmp_path, mo
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]"))) >= 3
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_readings_upsert", "stream_panel_join", "stream_smoothing_state", "stream_feed_quality"]
+)
+def test_streams_take_in_old_readings_that_arrive_after_a_restart(spark, tiny_dir, tmp_path, name):
+    feed = tmp_path / "data" / "air_readings.parquet"
+    feed.mkdir(parents=True)
+    shutil.copy(f"{tiny_dir}/weather_daily.parquet", feed.parent)
+    newest_first = pq.read_table(f"{tiny_dir}/air_readings.parquet").sort_by([("received_at", "descending")])
+    for number, rows in enumerate(np.array_split(np.arange(newest_first.num_rows), 4)):
+        pq.write_table(newest_first.take(rows), feed / f"{number}.parquet")
+        os.utime(feed / f"{number}.parquet", (1e9, 1e9 - 1e7 * number))
+        if number % 2:
+            table = JOBS[name](spark, str(feed.parent), tmp_path)
+    assert_same_rows(table, query(tiny_dir, getattr(results_sql, name.upper())))
+
+
 def test_the_weather_load_resumes_and_then_has_nothing_to_add(spark, data_dir, tmp_path, monkeypatch):
     def job():
         return weather.weather_resume_load(spark, data_dir, tmp_path)

@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from airloom.catalog import JOBS
-from airloom.plans import boosted_forecasts, imputation, linear_forecasts, preprocessing, weather_models
+from airloom.plans import (
+    boosted_forecasts,
+    imputation,
+    linear_forecasts,
+    preprocessing,
+    sparse_forecasts,
+    weather_models,
+)
 from airloom.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, fetch, query, write_variant
 from tests.test_jobs_against_sql import STATEMENTS
@@ -83,7 +90,7 @@ def test_forecasts_skip_a_target_without_labels_and_reproduce_a_constant_one(spa
     budget = boosted_forecasts.Budget(trials=2, tuning_rounds=1, refit_rounds=2)
     for forecast in (
         linear_forecasts.ols_forecast(spark, scarce_dir),
-        linear_forecasts.elastic_net_forecast(spark, scarce_dir),
+        sparse_forecasts.elastic_net_forecast(spark, scarce_dir),
         boosted_forecasts.boosted_forecast(spark, scarce_dir, budget=budget),
     ):
         table = fetch(forecast)

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from airloom.sources import incremental, sheets
 from airloom.sources.delimited import COMMA, SEMICOLON, TAB, read_delimited
 from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable
-from airloom.sources.landing import land
+from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import SCHEMAS, SourceError, check_sources, load
 from airloom.workspace import small_table
@@ -42,11 +43,16 @@ def test_only_the_spreadsheet_dialect_trims(spark, tmp_path):
 @pytest.mark.parametrize(
     ("table", "file_format"), [("air_readings", "csv"), ("land_zones", "csv"), ("weather_responses", "json")]
 )
-def test_landing_loses_nothing(spark, tiny_dir, tmp_path, table, file_format):
-    original = load(spark, tiny_dir, table)
-    landed = land(spark, tiny_dir, table, file_format, Outputs.of(spark, tmp_path, "test")).read()
+def test_landing_loses_nothing_and_delivered_files_are_read_in_place(spark, tiny_dir, tmp_path, table, file_format):
+    original, outputs = load(spark, tiny_dir, table), Outputs.of(spark, tmp_path, "test")
+    landed = read_delivered(spark, tiny_dir, table, file_format, outputs)
     assert landed.count() == original.count() and landed.exceptAll(original).count() == 0
 
+    delivered = shutil.copytree(tmp_path / "landing" / table, tmp_path / "data" / f"{table}.{file_format}")
+    check_sources(spark, delivered.parent, [table])
+    assert load(spark, delivered.parent, table).count() == original.count()
+    assert "/data/" in read_delivered(spark, delivered.parent, table, file_format, outputs).inputFiles()[0]
+
 
 def test_source_check_names_every_problem(spark, tiny_dir, tmp_path):
     check_sources(spark, tiny_dir, SCHEMAS)
