@@ -65,6 +65,7 @@ JOBS = {
         imputation.chained_impute_panel,
         imputation.chained_impute_weather,
         imputation.imputation_validation,
+        imputation.panel_imputation_validation,
         imputation.imputation_histograms,
         imputation.weather_imputation_histograms,
         imputation.zone_height_knn_approx,

@@ -39,6 +39,8 @@ _SAMPLE_PER_CELL = 8
 _MIN_SAMPLE = 4096
 _MAX_AXES = 12
 
+_PAIRS_AT_ONCE = 50_000
+
 _UNBOUNDED = "CAST('Infinity' AS DOUBLE)"
 
 
@@ -276,18 +278,26 @@ class _Cells:
         """One copy of each seeker for every cell, other than its own, that lies within its reach."""
 
         def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            at_once = max(1, (1 << 20) >> self.depth)
-            for batch in (whole.slice(i, at_once) for whole in batches for i in range(0, whole.num_rows, at_once)):
+            for batch in batches:
                 points = self._project(batch)
                 rounding = 1e-9 * np.abs(points).sum(axis=1)
                 reach = np.nanmax(to_matrix(batch["reach"]), axis=1) * (1 + 1e-9) / slack + rounding
-                rows, parts = np.arange(batch.num_rows), np.ones(batch.num_rows, dtype=np.int32)
-                for _ in range(self.depth):
-                    rows, parts = np.tile(rows, 2), np.concatenate([2 * parts, 2 * parts + 1])
-                    gaps = points[rows] - np.clip(points[rows], self.low[parts], self.high[parts])
-                    within = np.linalg.norm(gaps, axis=1) <= reach[rows]
-                    rows, parts = rows[within], parts[within]
-                away = parts != batch["cell"].to_numpy()[rows]
-                yield batch.drop_columns("cell").take(rows[away]).append_column("cell", pa.array(parts[away]))
+                for rows, cells in self._within(points, reach):
+                    away = cells != batch["cell"].to_numpy()[rows]
+                    yield batch.drop_columns("cell").take(rows[away]).append_column("cell", pa.array(cells[away]))
 
         return seekers.mapInArrow(travel, seekers.schema.toDDL())
+
+    def _within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a point and a cell within its reach, in portions of bounded size."""
+        pending = [(0, np.arange(len(points)), np.ones(len(points), dtype=np.int32))]
+        while pending:
+            level, rows, parts = pending.pop()
+            if level == self.depth:
+                yield rows, parts
+                continue
+            rows, parts = np.tile(rows, 2), np.concatenate([2 * parts, 2 * parts + 1])
+            gaps = points[rows] - np.clip(points[rows], self.low[parts], self.high[parts])
+            near = np.flatnonzero(np.linalg.norm(gaps, axis=1) <= reach[rows])
+            for portion in np.array_split(near, 1 + len(near) // _PAIRS_AT_ONCE):
+                pending.append((level + 1, rows[portion], parts[portion]))

@@ -53,6 +53,9 @@ class NullProfile:
             return "complete"
         return "impute" if self.pct(name) < below_pct else "drop"
 
+    def with_verdict(self, verdict: str) -> list[str]:
+        return [name for name in self.n_null if self.verdict(name) == verdict]
+
 
 def row_null_profile(frame: DataFrame, key: str) -> DataFrame:
     """Nulls per row, and their share of all columns, the key included."""

@@ -11,7 +11,7 @@ from airloom.domain import PANEL_KEY, WEATHER_MEASURES
 from airloom.functions.rowwise import any_null
 from airloom.models.metrics import error_metrics
 from airloom.operators.chained import ChainedImputer
-from airloom.operators.columns import column_name, melt
+from airloom.operators.columns import column_name, melt, pick
 from airloom.operators.distributions import equal_histogram
 from airloom.operators.neighbours import inverse_distance_mean, nearest_donors
 from airloom.operators.nulls import sentinel_to_null
@@ -34,10 +34,8 @@ def chained_impute_panel(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs.of(spark, out_dir, "chained_impute_panel")
     panel = load_panel(spark, data_dir)
     nulls = panel.nulls()
-    columns = {
-        label: [name for name in nulls.n_null if nulls.verdict(name) == verdict]
-        for label, verdict in (("complete", "complete"), ("filled", "impute"), ("dropped", "drop"))
-    }
+    verdicts = {"complete": "complete", "filled": "impute", "dropped": "drop"}
+    columns = {label: nulls.with_verdict(verdict) for label, verdict in verdicts.items()}
     outputs.json("panel_columns", columns)
 
     kept = materialize(panel.wide().drop(*columns["dropped"]))
@@ -61,23 +59,36 @@ def chained_impute_weather(spark: SparkSession, data_dir: str, out_dir: str | No
     return imputer.filled_cells(weather, WEATHER_KEY)
 
 
-def imputation_validation(spark: SparkSession, data_dir: str, hidden_share: float = 0.1, seed: int = 99) -> DataFrame:
-    """Score the weather imputer on observed cells that are hidden from it, in standardised units.
+def recovery_scores(
+    table: DataFrame, key: Sequence[str], names: Sequence[str], hidden_share: float = 0.1, seed: int = 99
+) -> DataFrame:
+    """Fit a chained imputer and score it, in standardised units, on observed cells that are hidden from it.
 
-    A measure needs more than five hidden cells to be scored.
+    A column needs more than five hidden cells to be scored. ``mean_r2`` averages over the columns.
     """
-    weather = materialize(load_weather(spark, data_dir))
-    recovered = ChainedImputer.fit(weather, WEATHER_MEASURES).recover_hidden(weather, WEATHER_KEY, hidden_share, seed)
-    observed = melt(weather, WEATHER_MEASURES).groupBy("column_no").agg(F.count("value").alias("n_observed"))
+    recovered = ChainedImputer.fit(table, names).recover_hidden(table, key, hidden_share, seed)
+    observed = melt(table, names).groupBy("column_no").agg(F.count("value").alias("n_observed"))
     return (
         error_metrics(recovered, ["measure"], ["n_rows", "rmse", "r2"])
         .filter("n_rows > 5")
-        .join(observed.withColumn("measure", column_name(WEATHER_MEASURES)), "measure")
+        .join(observed.withColumn("measure", column_name(names)), "measure")
         .selectExpr("measure", "n_observed", "n_rows AS points", "rmse", "r2")
         .withColumn("mean_r2", F.avg("r2").over(Window.partitionBy()))
     )
 
 
+def imputation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide a tenth of each weather measure in turn, and score how well chained filling recovers it."""
+    return recovery_scores(materialize(load_weather(spark, data_dir)), WEATHER_KEY, WEATHER_MEASURES)
+
+
+def panel_imputation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide a tenth of each fillable panel column in turn, and score how well chained filling recovers it."""
+    panel = load_panel(spark, data_dir)
+    fillable = panel.nulls().with_verdict("impute")
+    return recovery_scores(materialize(pick(panel.wide(), [*PANEL_KEY, *fillable])), PANEL_KEY, fillable)
+
+
 def _stage_histograms(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
     after = materialize(after).withColumn("stage", F.lit("after"))
     stages = before.withColumn("stage", F.lit("before")).unionByName(after)

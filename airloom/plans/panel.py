@@ -222,7 +222,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, communes and mean pollution with and without land data, to see whether the gap is informative."""
     zones = load(spark, data_dir, "land_zones")
-    surveyed = zones.filter("st_areasha IS NOT NULL").selectExpr("insee AS ninsee").distinct()
+    mapped = zones.filter("st_areasha IS NOT NULL").selectExpr("insee AS ninsee").distinct()
     sums = (
         F.expr(f"{aggregate}({outcome}) AS {aggregate}_{outcome}")
         for outcome in OUTCOMES
@@ -232,8 +232,8 @@ def land_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         weather_panel(spark, data_dir)
         .groupBy("ninsee")
         .agg(F.count("*").alias("n_days"), *sums)
-        .join(surveyed.withColumn("surveyed", F.lit(True)), "ninsee", "left")
-        .groupBy(F.isnull("surveyed").cast("int").alias("land_missing"))
+        .join(mapped.withColumn("mapped", F.lit(True)), "ninsee", "left")
+        .groupBy(F.isnull("mapped").cast("int").alias("land_missing"))
         .agg(
             F.sum("n_days").alias("n_rows"),
             F.count("*").alias("n_communes"),

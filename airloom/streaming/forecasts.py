@@ -21,7 +21,7 @@ from airloom.sources.files import Location
 from airloom.sources.incremental import ReplacingTable
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
-from airloom.streaming.runner import start
+from airloom.streaming.runner import start_stateful
 
 _READING = np.dtype([("day", "<i4"), ("received", "<i8"), ("reading_id", "<i8"), *((name, "<f8") for name in OUTCOMES)])
 
@@ -66,7 +66,8 @@ class LiveForecasts:
         schema = "ninsee string, outcome string, n_days bigint, last_day date, forecast double"
         self.forecasts = ReplacingTable(folder / "forecasts", schema, ["ninsee"])
 
-    def follow(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, deliveries: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Unless told otherwise, the state gets one partition per core that the cluster has at the first start."""
         updates = (
             valid_readings(deliveries)
             .selectExpr(
@@ -83,7 +84,8 @@ class LiveForecasts:
             )
             .selectExpr("*", "date_from_unix_date(day) AS last_day")
         )
-        return start(updates.writeStream.outputMode("update").foreachBatch(self.apply), self.folder, every)
+        partitions = partitions or deliveries.sparkSession.sparkContext.defaultParallelism
+        return start_stateful(updates.writeStream.foreachBatch(self.apply), self.folder, every, partitions)
 
     def apply(self, updates: DataFrame, batch: int) -> None:
         self.forecasts.commit_stateful(updates, batch)

@@ -16,11 +16,14 @@ from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable, Span
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
-from airloom.streaming.runner import start
+from airloom.streaming.runner import start, start_stateful
 
 # A reading is late if it arrives more than this many days after the day that it measures.
 ON_TIME_DAYS = 1
 
+# Rows are summed per run and week before the shuffle, so their number does not bear on this.
+_WEEK_PARTITIONS = 4
+
 _FEED_COUNTS = ("n_rows", "n_readings", "n_invalid", "n_late", "n_incomplete")
 
 
@@ -38,7 +41,7 @@ class ErrorMonitor:
     def follow(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         scored = scored_rows(log).withColumn("week_start", week_start("obs_date"))
         updates = error_metrics(scored, self.weeks.key, ["n_rows", "rmse", "mae", "mean_residual"])
-        return start(updates.writeStream.outputMode("update").foreachBatch(self.apply), self.folder, every)
+        return start_stateful(updates.writeStream.foreachBatch(self.apply), self.folder, every, _WEEK_PARTITIONS)
 
     def apply(self, updates: DataFrame, batch: int) -> None:
         self.weeks.commit_stateful(updates, batch)

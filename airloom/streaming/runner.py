@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -10,29 +10,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airloom.sources.files import Location
 
+# State that follows the data lives on disk rather than on the heap, and a batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query about to start, where the session has none of its own.
 
-    State lives on disk rather than on the heap. Its partitions are fixed at the first start and never
-    coalesced, so they follow the cluster's size.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start(writer: DataStreamWriter, folder: Location, every: str | None = None) -> StreamingQuery:
@@ -41,5 +40,13 @@ def start(writer: DataStreamWriter, folder: Location, every: str | None = None)
     It works off what has arrived and ends, unless ``every`` gives an interval such as ``"5 minutes"``.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(folder.spark):
-        return writer.option("checkpointLocation", (folder / "checkpoint").uri).trigger(**trigger).start()
+    return writer.option("checkpointLocation", (folder / "checkpoint").uri).trigger(**trigger).start()
+
+
+def start_stateful(writer: DataStreamWriter, folder: Location, every: str | None, partitions: int) -> StreamingQuery:
+    """Start a query that emits updates from state. The first start fixes the ``partitions`` of that state for good.
+
+    A query copies the session's settings as it starts, so the session itself is left as it was.
+    """
+    with _settings(folder.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+        return start(writer.outputMode("update"), folder, every)

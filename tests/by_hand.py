@@ -93,9 +93,8 @@ def calendar(days: pd.Series) -> pd.DataFrame:
 
 
 def kernel_density(values: np.ndarray, points: np.ndarray, bandwidth: float) -> np.ndarray:
-    return np.array(
-        [np.exp(-(((x - values) / bandwidth) ** 2) / 2).mean() for x in points]
-    ) / bandwidth / np.sqrt(2 * np.pi)
+    heights = np.array([np.exp(-(((x - values) / bandwidth) ** 2) / 2).mean() for x in points])
+    return heights / bandwidth / np.sqrt(2 * np.pi)
 
 
 def rmse(table: pd.DataFrame) -> pd.Series:

@@ -37,9 +37,8 @@ def test_readings_sample(spark, rough_dir):
     sample, clean = fetch(readings.readings_sample(spark, rough_dir)), query(rough_dir, READINGS_CLEAN)
     assert len(sample) == len(sample.drop_duplicates().merge(clean)) == 10_000
     for label in (lambda table: pd.to_datetime(table.obs_date).dt.month, lambda table: table.ninsee.str[:2]):
-        assert (
-            label(sample).value_counts(normalize=True) - label(clean).value_counts(normalize=True)
-        ).abs().max() < 0.025
+        gaps = label(sample).value_counts(normalize=True) - label(clean).value_counts(normalize=True)
+        assert gaps.abs().max() < 0.025
 
 
 def assert_within_rank_error(estimates, values, by, value, count):
@@ -52,9 +51,8 @@ def assert_within_rank_error(estimates, values, by, value, count):
 
 
 def test_weather_quantiles_approx(spark, rough_dir):
-    values = query(
-        rough_dir, f"SELECT *, date_trunc('month', obs_date)::DATE AS month_start FROM ({WEATHER_VALUES})"
-    ).dropna()
+    monthly = f"SELECT *, date_trunc('month', obs_date)::DATE AS month_start FROM ({WEATHER_VALUES})"
+    values = query(rough_dir, monthly).dropna()
     estimates = fetch(exploration.weather_quantiles_approx(spark, rough_dir))
     assert_within_rank_error(estimates, values, ["measure", "month_start"], "value", "n_values")
 

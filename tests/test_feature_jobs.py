@@ -78,9 +78,8 @@ def test_knn_imputed_statics_match_all_pairs(spark, rough_dir, filled_statics, t
 
 
 def test_imputation_histograms(spark, rough_dir, statics, filled_statics):
-    found = fetch(
-        imputation.imputation_histograms(spark, rough_dir)
-    ).sort_values("bin_no").groupby(["measure", "stage"])
+    histograms = fetch(imputation.imputation_histograms(spark, rough_dir))
+    found = histograms.sort_values("bin_no").groupby(["measure", "stage"])
     assert len(found) == 2 * (statics[list(features.NEIGHBOUR_FILLED)].nunique() > 1).sum()
     for (measure, stage), bins in found:
         counts, edges = np.histogram({"before": statics, "after": filled_statics}[stage][measure].dropna(), 30)
@@ -189,6 +188,13 @@ def test_imputation_validation_scores_like_a_regression(spark, data_dir):
         assert score.r2 == pytest.approx(1 - (own - intercept - others @ weights).var() / own.var(), abs=0.1)
 
 
+def test_panel_imputation_validation_recovers_totals_but_not_noise(spark, rough_dir, panel):
+    scores = fetch(imputation.panel_imputation_validation(spark, rough_dir)).set_index("measure")
+    share = panel.isna().mean()
+    assert scores.n_observed.to_dict() == panel.count()[(share > 0) & (share < 0.15)].to_dict()
+    assert scores.r2["n_population"] > 0.99 and scores.r2["wind_direction_10m_dominant"] < 0.5
+
+
 def test_zone_heights_come_from_near_donors(spark, rough_dir):
     zones = query(rough_dir, "FROM land_zones").dropna(subset=COVER_PERCENTAGES).set_index("objectid")
     donors, cover = zones[zones.hre.fillna(0) != 0], list(COVER_PERCENTAGES)

@@ -99,9 +99,8 @@ def test_powers_survive_huge_values_and_blank_constants(spark):
     frame = to_spark(spark, pd.DataFrame({"huge": huge, "flat": 2.0, "void": np.nan}))
     fits = power_transform.fit_powers(frame, frame.columns)
     transformed = fetch(power_transform.apply_powers(frame, fits))
-    assert fits["huge"].power == -3 and (
-        np.diff(transformed.huge) > 0
-    ).all() and transformed.huge.std() == pytest.approx(1)
+    assert fits["huge"].power == -3
+    assert (np.diff(transformed.huge) > 0).all() and transformed.huge.std() == pytest.approx(1)
     assert transformed[["flat", "void"]].isna().all(axis=None)
 
 
@@ -129,6 +128,7 @@ def test_neighbours_weigh_by_inverse_distance(spark):
 def small_cells(monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
     monkeypatch.setattr(neighbours, "TILE_ROWS", 100)
+    monkeypatch.setattr(neighbours, "_PAIRS_AT_ONCE", 500)
 
 
 def test_the_cell_search_is_exact_even_among_copies(spark, small_cells):

@@ -198,9 +198,8 @@ def test_elastic_net_forecast_keeps_true_labels_and_stays_near_least_squares(spa
     assert_same_rows(found.iloc[:, :4], baseline.iloc[:, :4])
     assert (by_hand.rmse(found) <= 1.5 * by_hand.rmse(baseline)).all() and np.isfinite(found.predicted).all()
     saved = json.loads((tmp_path / "elastic_net" / "chosen_penalties.json").read_text())
-    assert {
-        target: choice["alpha"] for target, choice in saved.items()
-    } == found.groupby("target").alpha.max().to_dict()
+    alphas = {target: choice["alpha"] for target, choice in saved.items()}
+    assert alphas == found.groupby("target").alpha.max().to_dict()
 
 
 def test_the_study_resumes_after_a_failure(spark, data_dir, full_fit, tmp_path, monkeypatch):
