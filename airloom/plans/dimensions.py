@@ -31,6 +31,7 @@ COVER_AREAS = {
 # A zone's percentages of built, sealed, bare, water and planted ground, which should add up to 100.
 COVER_PERCENTAGES = ("bur", "ror", "bsr", "war", "ver")
 
+# Sectors of the consumption lines, in lower case.
 SECTORS = ("agriculture", "inconnu", "industrie", "residentiel", "tertiaire")
 
 # The code of the line that sums up the road sheet.

@@ -24,6 +24,7 @@ from airloom.sources.delimited import COMMA
 from airloom.sources.outputs import Outputs
 from airloom.workspace import materialize, small_table
 
+# Widening of the density bandwidth, points per curve, and hexagonal cells per axis.
 BANDWIDTH_ADJUST = 1.2
 DENSITY_POINTS = 512
 HEXAGONS_ACROSS = 60

@@ -35,6 +35,7 @@ from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
 from airloom.workspace import materialize
 
+# The age groups of the census that each band adds up.
 AGE_BANDS = {
     "pop_0_29": ("n_age_0_14", "n_age_15_29"),
     "pop_30_74": ("n_age_30_44", "n_age_45_59", "n_age_60_74"),

@@ -15,6 +15,7 @@ from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
 from airloom.workspace import materialize
 
+# Number of folds and seed of their draw, shared by every cross-validation.
 FOLDS = 5
 FOLD_SEED = 42
 
