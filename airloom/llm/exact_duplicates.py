@@ -36,7 +36,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """
     named = materialize(text_identities(docs, block_bytes))
     groups = named.groupBy("level", "name").agg(F.min("key").alias("keeper"), F.sum("repeats").alias("group_size"))
-    return named.join(groups, ["level", "name"]).selectExpr(
+    # Joined straight to the aggregate, a very large group could not be split among tasks.
+    return named.join(materialize(groups), ["level", "name"]).selectExpr(
         "key", "key.doc_id", "keeper.doc_id AS keep_id", "group_size", "key = keeper AS kept", "text_sha256"
     )
 

@@ -2,6 +2,9 @@
 
 Trust flows along links from trusted hosts (Gyongyi et al. 2004). Distrust flows against them from blocked hosts
 (Krishnan and Raj 2006), since a host answers for where it links to, and not for who links to it.
+
+Tables of one row per host are stored before they are joined, so that Spark can broadcast a small one, and can
+split a very large host among tasks otherwise.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
         *((2 * F.count_if(F.col("verdict") == verdict) > F.count("*")).alias(verdict) for verdict in (ALLOW, BLOCK))
     )
     seeds = tallies.filter(F.col(ALLOW) | F.col(BLOCK)).select("host", F.col(ALLOW).alias("trusted"))
-    ranks = rank_hosts(host_links(pages), seeds, propagation)
+    ranks = materialize(rank_hosts(host_links(pages), seeds, propagation))
     suspect = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
     ranked = ruled.join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
@@ -81,7 +84,7 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     """
     arcs = materialize(links).selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, next)")
     degrees = arcs.groupBy("trusted", "host").agg((propagation.damping / F.count("*")).alias("share"))
-    arcs = materialize(arcs.join(degrees, ["trusted", "host"]))
+    arcs = materialize(arcs.join(materialize(degrees), ["trusted", "host"]))
     waves = [materialize(seeds.select("trusted", "host", F.lit(1.0).alias("rank")))]
     while (waves[-1].agg(F.max("rank")).first()[0] or 0.0) >= propagation.tolerance:
         passed = waves[-1].join(arcs, ["trusted", "host"]).selectExpr("trusted", "next AS host", "rank * share AS rank")
@@ -110,5 +113,5 @@ def _with_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     domains = located.select("host").distinct().selectExpr("host", f"explode({above}) AS domain")
     choices = domains.join(offered, "domain").groupBy("host").agg(F.collect_set("choice").alias("choices"))
     best = "array_max(filter(choices, choice -> startswith(path, choice.prefix))) AS best"
-    matched = located.join(choices, "host", "left").selectExpr(*located.columns, best)
+    matched = located.join(materialize(choices), "host", "left").selectExpr(*located.columns, best)
     return matched.select(*located.columns, "best.rule", "best.verdict")
