@@ -1,7 +1,8 @@
-"""Trees grown by Spark ML as plain values that can be cut, joined, stored as JSON and written out as SQL."""
+"""Trees of Spark ML, taken apart by way of the files that it saves: read as values, cut short, or put as SQL."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -9,17 +10,16 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from airloom.functions.sql import double
-from airloom.workspace import fresh_location
+from airloom.workspace import scratch_location, small_table
 
 # A leaf's value, or a split: the feature's index, the greatest value that goes left, the left and the right tree.
 Tree = float | Sequence
 
 
 def read_trees(spark: SparkSession, model: GBTClassificationModel | GBTRegressionModel) -> list[Tree]:
-    """A model's trees in order, with each tree's weight worked into its leaves, from the files that it saves."""
-    scratch = fresh_location(spark, "scratch")
+    """A model's trees in order, with each tree's weight worked into its leaves."""
+    scratch = scratch_location(spark)
     model.save(scratch.uri)
-    scratch.discard_on_exit()
     stored = spark.read.parquet((scratch / "data").uri).select("treeID", "nodeData.*")
     nodes = {(row.treeID, row.id): row for row in stored.drop("impurityStats").collect()}
 
@@ -33,6 +33,20 @@ def read_trees(spark: SparkSession, model: GBTClassificationModel | GBTRegressio
     return [subtree(tree, 0, weight) for tree, weight in enumerate(model.treeWeights)]
 
 
+def first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The first ``count`` trees as a model of their own."""
+    if count == model.getNumTrees:
+        return model
+    whole, cut = scratch_location(spark), scratch_location(spark)
+    model.save(whole.uri)
+    for table in ("data", "treesMetadata"):
+        stored = spark.read.parquet((whole / table).uri)
+        stored.filter(stored[0] < count).write.parquet((cut / table).uri)
+    metadata = json.loads(spark.read.text((whole / "metadata").uri).first().value) | {"numTrees": count}
+    small_table(spark, [(json.dumps(metadata),)], "value string").write.text((cut / "metadata").uri)
+    return GBTRegressionModel.load(cut.uri)
+
+
 def sum_sql(trees: Sequence[Tree], features: Sequence[str]) -> str:
     """The sum of a few small trees as one SQL expression over the expressions of their features."""
 

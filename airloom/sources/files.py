@@ -34,10 +34,14 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def count_files(self) -> int:
-        """Entries of this folder other than the hidden ones, which Spark's readers skip too."""
-        system, pattern = (self / "[^_.]*")._resolve()
-        return len(system.globStatus(pattern) or ())
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The addresses below this folder that match a glob pattern."""
+        system, path = (self / pattern)._resolve()
+        return [found.getPath().toString() for found in system.globStatus(path) or ()]
 
     def touch(self) -> None:
         system, path = self._resolve()
@@ -80,7 +84,10 @@ class Location:
         finally:
             stream.close()
 
-    def discard_on_exit(self) -> None:
-        """Have a scratch folder that this run just wrote removed when the application ends."""
+    def create_for_this_run(self) -> None:
+        """Make a new folder, and have it removed when the application ends."""
         system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(f"{self.uri} is not new, so it cannot serve as scratch space.")
+        system.mkdirs(path)
         system.deleteOnExit(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -15,15 +14,14 @@ from airloom.sources.files import Location
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. A local session that names none works in its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="airloom-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/_airloom"
 
 
 def fresh_location(spark: SparkSession, label: str) -> Location:
@@ -31,6 +29,13 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
     return Location(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
+def scratch_location(spark: SparkSession) -> Location:
+    """A path that is free to be written, in a new folder that is removed when the application ends."""
+    folder = fresh_location(spark, "scratch")
+    folder.create_for_this_run()
+    return folder / "content"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and continue from there.
 
@@ -38,9 +43,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     optimizer its true size. It is removed when the application ends.
     """
     spark = frame.sparkSession
-    scratch = fresh_location(spark, "scratch")
+    scratch = scratch_location(spark)
     frame.write.parquet(scratch.uri)
-    scratch.discard_on_exit()
     return spark.read.schema(frame.schema).parquet(scratch.uri)
 
 
