@@ -17,6 +17,7 @@ from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import load
 from airloom.workspace import materialize
+from airloom.workspace import materialize
 
 # Of several readings for one commune and day, the greatest in this order is the last published.
 PUBLICATION_ORDER = ("received_at", "reading_id")
@@ -72,7 +73,7 @@ def days_per_commune(days: DataFrame) -> DataFrame:
 def readings_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed's text files, set rows with a bad code or date aside, and store the clean readings."""
     outputs = Outputs.of(spark, out_dir, "readings_clean")
-    deliveries = read_delivered(spark, data_dir, "air_readings", "csv", outputs)
+    deliveries = materialize(read_delivered(spark, data_dir, "air_readings", "csv", outputs))
     clean, _ = side_by_side(
         spark,
         [

@@ -11,7 +11,7 @@ from airloom.functions.geometry import centroid
 from airloom.operators.ordering import earliest_per_key, latest_per_key, number_rows
 from airloom.plans.readings import load_monitored_days
 from airloom.session import side_by_side
-from airloom.sources.incremental import AppendTable, ReplacingTable
+from airloom.sources.incremental import AppendTable, ReplacingTable, Span
 from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import WEATHER_FIELDS, load
@@ -25,6 +25,11 @@ FETCH_ORDER = ("fetched_at", "response_id")
 REQUEST_SIZE = 25
 
 
+def by_department(code: str) -> dict:
+    """The layout of a store of commune-days. A batch is either some neighbouring codes or some days."""
+    return {"part": F.crc32(F.substring(code, 1, 2)), "order": ["obs_date"]}
+
+
 def dated_weather(weather_daily: DataFrame) -> DataFrame:
     """Commune, UTC date and the measures. Series that were appended twice are still there twice."""
     return weather_daily.select("insee", utc_date("date_utc").alias("obs_date"), *WEATHER_MEASURES)
@@ -120,8 +125,9 @@ def append_responses(store: AppendTable, ledger: AppendTable, responses: DataFra
     """
     pending = responses.join(ledger.read(), "response_id", "left_anti")
     if not pending.isEmpty():
-        offered = earliest_per_key(expand_responses(pending), WEATHER_KEY, FETCH_ORDER)
-        store.commit_missing(offered, store.next_version(), WEATHER_KEY)
+        days = expand_responses(pending)
+        offered = earliest_per_key(days, WEATHER_KEY, FETCH_ORDER)
+        store.commit_missing(offered, store.next_version(), WEATHER_KEY, Span(days, "obs_date", store.part))
         ledger.commit(pending.withColumn("failed", F.isnull("daily")), ledger.next_version())
 
 
@@ -131,7 +137,8 @@ def weather_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None
     Run again on the same folder, it picks up where it stopped.
     """
     outputs = Outputs.of(spark, out_dir, "weather_resume_load")
-    store = AppendTable(outputs.root / "weather", f"insee string, obs_date date, {WEATHER_FIELDS}, response_id bigint")
+    schema = f"insee string, obs_date date, {WEATHER_FIELDS}, response_id bigint"
+    store = AppendTable(outputs.root / "weather", schema, **by_department("insee"))
     ledger = AppendTable(
         outputs.root / "loaded", "batch_id bigint, response_id bigint, failed boolean, error_text string"
     )
@@ -153,10 +160,10 @@ def weather_resume_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def merge_revisions(store: ReplacingTable, responses: DataFrame) -> None:
     """Commit each day's newest response where it adds a day or changes a measure, even to null."""
-    measures = F.struct(*WEATHER_MEASURES)
-    stored = store.read().select(*WEATHER_KEY, measures.alias("stored"))
+    measures, days = F.struct(*WEATHER_MEASURES), expand_responses(responses)
+    stored = store.read(span=Span(days, "obs_date", store.part)).select(*WEATHER_KEY, measures.alias("stored"))
     changes = (
-        latest_per_key(expand_responses(responses), WEATHER_KEY, FETCH_ORDER)
+        latest_per_key(days, WEATHER_KEY, FETCH_ORDER)
         .join(stored, list(WEATHER_KEY), "left")
         .filter(~measures.eqNullSafe(F.col("stored")))
         .withColumn("change_kind", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
@@ -167,7 +174,8 @@ def merge_revisions(store: ReplacingTable, responses: DataFrame) -> None:
 def weather_revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge refetched weather into the store, and return each day as ``kept``, ``updated`` or ``inserted``."""
     root = Outputs.of(spark, out_dir, "weather_revision_upsert").root / "revised_weather"
-    store = ReplacingTable(root, f"insee string, obs_date date, {WEATHER_FIELDS}, change_kind string", WEATHER_KEY)
+    schema = f"insee string, obs_date date, {WEATHER_FIELDS}, change_kind string"
+    store = ReplacingTable(root, schema, WEATHER_KEY, **by_department("insee"))
     store.commit(load_weather(spark, data_dir).withColumn("change_kind", F.lit("kept")), 0)
     merge_revisions(store, load(spark, data_dir, "weather_responses"))
     return store.read()

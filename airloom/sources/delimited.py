@@ -18,13 +18,15 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 class Dialect:
     """How a table is spelled as UTF-8 text with a header. Quotes inside a field are doubled.
 
-    With ``trim``, text loses its outer spaces on reading, and is null if nothing is left.
+    With ``trim``, text loses its outer spaces on reading, and is null if nothing is left. Only with
+    ``multi_line`` may a field hold a line break. That has a price: such a file cannot be split among tasks.
     """
 
     separator: str
     null_token: str = "NA"
     decimal_comma: bool = False
     trim: bool = False
+    multi_line: bool = False
 
     @property
     def options(self) -> dict[str, object]:
@@ -33,24 +35,46 @@ class Dialect:
             "sep": self.separator,
             "nullValue": self.null_token,
             "escape": '"',
+            "multiLine": self.multi_line,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
 
 
 COMMA = Dialect(",")
-TAB = Dialect("\t")
-SEMICOLON = Dialect(";", decimal_comma=True, trim=True)
+TAB = Dialect("\t", multi_line=True)
+SEMICOLON = Dialect(";", decimal_comma=True, trim=True, multi_line=True)
 
 
 def _comma_fields(schema: StructType, dialect: Dialect) -> list[StructField]:
     return [field for field in schema if dialect.decimal_comma and isinstance(field.dataType, FractionalType)]
 
 
+def has_line_break(cell: str) -> str:
+    return rf"(contains({cell}, '\n') OR contains({cell}, '\r'))"
+
+
+def _with_decimal_comma(number: str) -> str:
+    """The digits that Spark prints, which read back exactly, with any exponent written out."""
+    printed = f"CAST({number} AS STRING)"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({printed}, 'E', 1), '-.', ''))"
+    whole = f"(int(substring_index({printed}, 'E', -1)) + 1)"
+    padded = f"rpad({digits}, greatest(length({digits}), {whole} + 1), '0')"
+    small = f"concat('0,', repeat('0', -{whole}), {digits})"
+    large = f"overlay({padded} PLACING ',' FROM {whole} + 1 FOR 0)"
+    written_out = f"concat(IF({number} < 0, '-', ''), IF({whole} > 0, {large}, {small}))"
+    return f"IF(contains({printed}, 'E'), {written_out}, translate({printed}, '.', ','))"
+
+
 def delimited_writer(frame: DataFrame, dialect: Dialect) -> DataFrameWriter:
-    """A writer set up for the dialect; the caller picks the mode, the layout and the path."""
-    fractions = [field.name for field in _comma_fields(frame.schema, dialect)]
-    spelled = across(frame, fractions, lambda number: f"translate(CAST({number} AS STRING), '.', ',')")
+    """A writer set up for the dialect; the caller picks the mode, the layout and the path.
+
+    It fails rather than write a line break that the dialect could not read back.
+    """
+    if not dialect.multi_line:
+        refusal = "raise_error('Text with a line break needs a multi_line dialect.')"
+        frame = across(frame, text_names(frame), lambda cell: f"IF({has_line_break(cell)}, {refusal}, {cell})")
+    spelled = across(frame, [field.name for field in _comma_fields(frame.schema, dialect)], _with_decimal_comma)
     return spelled.write.format("csv").options(timestampFormat=TIMESTAMP_PATTERN, **dialect.options)
 
 
@@ -58,12 +82,11 @@ def read_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect
     """Read files by a declared schema, refusing any whose header disagrees with it.
 
     Types are never guessed: a guess strips the leading zero of a code and reads ``12,5`` as 125.
-    Quoted fields may span lines, so a file is read by one task; land large tables as many files.
     """
     declared = StructType.fromDDL(schema)
     fractions = _comma_fields(declared, dialect)
     spelled = StructType([StructField(f.name, StringType()) if f in fractions else f for f in declared])
-    frame = spark.read.schema(spelled).options(multiLine=True, enforceSchema=False, **dialect.options).csv(path)
+    frame = spark.read.schema(spelled).options(enforceSchema=False, **dialect.options).csv(path)
     if dialect.trim:
         frame = across(
             frame, text_names(frame), lambda cell: f"nullif(nullif(trim({cell}), ''), {text(dialect.null_token)})"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +14,12 @@ from airloom.sources.files import Location
 
 FORMATS = ("parquet", "csv", "json")
 
+# The most files that a stream takes into one micro-batch, unless told otherwise.
+FILES_PER_BATCH = 256
+
+# Tables with free text that runs over several lines. Large text files of all others are split among tasks.
+_MULTI_LINE_TABLES = ("electricity_use", "name_crosswalk")
+
 WEATHER_FIELDS = ", ".join(f"{measure} double" for measure in WEATHER_MEASURES)
 _WEATHER_ARRAYS = ", ".join(f"{measure}: array<double>" for measure in WEATHER_MEASURES)
 
@@ -62,19 +67,22 @@ class SourceFiles:
     location: Location
     table: str
     file_format: str
+    multi_line: bool = False
 
     @classmethod
     def find(
         cls, spark: SparkSession, data_dir: str, table: str, formats: Sequence[str] = FORMATS
     ) -> SourceFiles | None:
         """``<table>.<format>`` in the data folder, in the first of the formats that is there."""
-        candidates = (cls(Location(spark, str(data_dir)) / f"{table}.{kind}", table, kind) for kind in formats)
+        folder, multi_line = Location(spark, str(data_dir)), table in _MULTI_LINE_TABLES
+        candidates = (cls(folder / f"{table}.{kind}", table, kind, multi_line) for kind in formats)
         return next((files for files in candidates if files.location.exists()), None)
 
     @property
     def dialect(self) -> Dialect:
         """The pollution feed spells null as ``NA``. In the other tables that could be a name."""
-        return COMMA if self.table == "air_readings" else replace(COMMA, null_token=r"\N")
+        null_token = COMMA.null_token if self.table == "air_readings" else r"\N"
+        return replace(COMMA, null_token=null_token, multi_line=self.multi_line)
 
     def read(self) -> DataFrame:
         """Scan by the declared schema, which spares Spark a job to infer one."""
@@ -83,12 +91,11 @@ class SourceFiles:
             return read_delimited(spark, self.location.uri, schema, self.dialect)
         return spark.read.schema(schema).format(self.file_format).load(self.location.uri)
 
-    def stream(self, batches: int = 3) -> DataFrame:
-        """A folder as a stream that takes about ``batches`` micro-batches to work off the files it has now."""
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """A folder as a stream of the files that it has now and of all that come later."""
         reader = self.location.spark.readStream.schema(SCHEMAS[self.table]).format(self.file_format)
         if self.file_format == "csv":
-            reader = reader.options(multiLine=True, **self.dialect.options)
-        files_per_batch = max(1, math.ceil(self.location.count_files() / batches))
+            reader = reader.options(**self.dialect.options)
         # By default Spark would ignore a file that is a week older than the newest one.
         return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(self.location.uri)
 

@@ -21,6 +21,7 @@ from airloom.sources.files import Location
 from airloom.sources.incremental import ReplacingTable
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
+from airloom.sources.tables import FILES_PER_BATCH
 from airloom.streaming.runner import start_stateful
 
 _READING = np.dtype([("day", "<i4"), ("received", "<i8"), ("reading_id", "<i8"), *((name, "<f8") for name in OUTCOMES)])
@@ -95,9 +96,12 @@ class LiveForecasts:
         return self.forecasts.read().filter("n_days > 0")
 
 
-def stream_smoothing_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_smoothing_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Publish a smoothed next-day forecast per commune and pollutant after every batch of readings."""
     outputs = Outputs.of(spark, out_dir, "stream_smoothing_state") / "live_forecasts"
     live = LiveForecasts(outputs.root)
-    live.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    feed = stream_delivered(spark, data_dir, "air_readings", "parquet", outputs, files_per_batch)
+    live.follow(feed).awaitTermination()
     return live.read()

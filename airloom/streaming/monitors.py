@@ -16,6 +16,7 @@ from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable, Span
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
+from airloom.sources.tables import FILES_PER_BATCH
 from airloom.streaming.runner import start, start_stateful
 
 # A reading is late if it arrives more than this many days after the day that it measures.
@@ -50,11 +51,14 @@ class ErrorMonitor:
         return self.weeks.read()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Track each model run's weekly error and bias as scored days come in."""
     outputs = Outputs.of(spark, out_dir, "stream_error_monitor") / "error_monitor"
     monitor = ErrorMonitor(outputs.root)
-    monitor.follow(stream_delivered(spark, data_dir, "forecast_log", "parquet", outputs)).awaitTermination()
+    feed = stream_delivered(spark, data_dir, "forecast_log", "parquet", outputs, files_per_batch)
+    monitor.follow(feed).awaitTermination()
     return monitor.read()
 
 
@@ -101,9 +105,12 @@ class FeedMonitor:
         return self.days.read()
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Count, per day of arrival, the feed's redelivered, invalid, late and incomplete readings."""
     outputs = Outputs.of(spark, out_dir, "stream_feed_quality") / "feed_monitor"
     monitor = FeedMonitor(outputs.root)
-    monitor.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    feed = stream_delivered(spark, data_dir, "air_readings", "parquet", outputs, files_per_batch)
+    monitor.follow(feed).awaitTermination()
     return monitor.read()

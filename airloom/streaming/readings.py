@@ -1,12 +1,14 @@
 """Streams of pollution readings: the clean table, and readings paired with their weather.
 
 What has been seen is remembered in Parquet tables rather than in streaming state. Since no row is ever
-too late, that memory never expires; as a table it can be pruned to the days that a batch touches, and
+too late, that memory never expires; as a table it can be pruned to what a batch touches, and
 a burst of copies is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from airloom.domain import PANEL_KEY
 from airloom.operators.ordering import latest_per_key
 from airloom.plans.readings import PUBLICATION_ORDER, invalid_readings, valid_readings
-from airloom.plans.weather import dated_weather, usable_weather
+from airloom.plans.weather import by_department, dated_weather, usable_weather
 from airloom.session import side_by_side
 from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable, Span
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
-from airloom.sources.tables import SCHEMAS, WEATHER_FIELDS
+from airloom.sources.tables import FILES_PER_BATCH, SCHEMAS, WEATHER_FIELDS
 from airloom.streaming.runner import start
 
 _READING_FIELDS = "ninsee string, obs_date date, reading_id bigint, no2 double, o3 double, pm10 double"
@@ -65,11 +67,14 @@ class LiveReadings:
         return self.clean.read().drop("received_at")
 
 
-def stream_readings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_readings_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the clean readings current through redeliveries, corrections and late rows."""
     outputs = Outputs.of(spark, out_dir, "stream_readings_upsert") / "live_readings"
     live = LiveReadings(outputs.root)
-    live.follow(stream_delivered(spark, data_dir, "air_readings", "parquet", outputs)).awaitTermination()
+    feed = stream_delivered(spark, data_dir, "air_readings", "parquet", outputs, files_per_batch)
+    live.follow(feed).awaitTermination()
     return live.read()
 
 
@@ -78,8 +83,9 @@ class LivePanel:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.readings = AppendTable(folder / "readings", _READING_FIELDS)
-        self.weather = AppendTable(folder / "weather", f"ninsee string, obs_date date, {WEATHER_FIELDS}")
+        layout = by_department("ninsee")
+        self.readings = AppendTable(folder / "readings", _READING_FIELDS, **layout)
+        self.weather = AppendTable(folder / "weather", f"ninsee string, obs_date date, {WEATHER_FIELDS}", **layout)
         self.pairs = AppendTable(folder / "pairs", f"{_READING_FIELDS}, {WEATHER_FIELDS}")
 
     def follow(self, deliveries: DataFrame, weather_daily: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -88,18 +94,18 @@ class LivePanel:
         return start(arrivals.writeStream.foreachBatch(self.apply), self.folder, every)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
-        days = Span(arrivals, "obs_date")
-        readings = arrivals.filter("reading_id IS NOT NULL").select(*self.readings.schema.names).distinct()
-        weather = arrivals.filter("reading_id IS NULL").dropDuplicates(list(PANEL_KEY))
-        new_readings, new_weather = side_by_side(
+        readings, weather = arrivals.filter("reading_id IS NOT NULL"), arrivals.filter("reading_id IS NULL")
+
+        def admit(store: AppendTable, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Span]:
+            span = Span(rows, "obs_date", store.part)
+            return store.commit_missing(rows.select(*store.schema.names).distinct(), batch, key, span), span
+
+        (new_readings, near_readings), (new_weather, near_weather) = side_by_side(
             arrivals.sparkSession,
-            [
-                lambda: self.readings.commit_missing(readings, batch, ["reading_id"], days),
-                lambda: self.weather.commit_missing(weather, batch, PANEL_KEY, days),
-            ],
+            [lambda: admit(self.readings, readings, ["reading_id"]), lambda: admit(self.weather, weather, PANEL_KEY)],
         )
-        found_weather = new_readings.join(days.clip(self.weather.read(as_of=batch)), list(PANEL_KEY))
-        waited_for_it = days.clip(self.readings.read(as_of=batch - 1)).join(new_weather, list(PANEL_KEY))
+        found_weather = new_readings.join(self.weather.read(batch, near_readings), list(PANEL_KEY))
+        waited_for_it = self.readings.read(batch - 1, near_weather).join(new_weather, list(PANEL_KEY))
         self.pairs.commit(found_weather.unionByName(waited_for_it), batch)
 
     def read(self) -> DataFrame:
@@ -107,14 +113,16 @@ class LivePanel:
         return pairs.select("reading_id", *pairs.drop("reading_id").columns)
 
 
-def stream_panel_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_panel_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Pair each streamed reading with its day's streamed weather, whichever of the two comes first."""
     outputs = Outputs.of(spark, out_dir, "stream_panel_join") / "live_panel"
     streams = side_by_side(
         spark,
         [
-            lambda: stream_delivered(spark, data_dir, "air_readings", "parquet", outputs),
-            lambda: stream_delivered(spark, data_dir, "weather_daily", "parquet", outputs),
+            lambda: stream_delivered(spark, data_dir, "air_readings", "parquet", outputs, files_per_batch),
+            lambda: stream_delivered(spark, data_dir, "weather_daily", "parquet", outputs, files_per_batch),
         ],
     )
     live = LivePanel(outputs.root)

@@ -20,7 +20,7 @@ from airloom.sources.files import Location
 from airloom.sources.incremental import AppendTable, MergingTable
 from airloom.sources.landing import stream_delivered
 from airloom.sources.outputs import Outputs
-from airloom.sources.tables import WEATHER_FIELDS
+from airloom.sources.tables import FILES_PER_BATCH, WEATHER_FIELDS
 from airloom.streaming.runner import start
 
 
@@ -55,11 +55,14 @@ class LiveWeather:
         return self.days.read().drop("fetched_at")
 
 
-def stream_weather_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_weather_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each day's newest weather as JSON responses land, and set failed calls aside."""
     outputs = Outputs.of(spark, out_dir, "stream_weather_load") / "live_weather"
     live = LiveWeather(outputs.root)
-    live.follow(stream_delivered(spark, data_dir, "weather_responses", "json", outputs)).awaitTermination()
+    feed = stream_delivered(spark, data_dir, "weather_responses", "json", outputs, files_per_batch)
+    live.follow(feed).awaitTermination()
     return live.read()
 
 
@@ -76,14 +79,16 @@ def predict_from_responses(responses: DataFrame, models: Sequence[LinearModel])
     return days.select("response_id", *WEATHER_KEY, *predictions)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Predict pollution for every streamed response. The models are fitted once and reloaded on every start."""
     outputs = Outputs.of(spark, out_dir, "stream_model_scoring") / "live_predictions"
     models = outputs.root / "models"
     if not models.is_complete():
         save_weather_models(load_training_days(spark, data_dir), models)
     scored = predict_from_responses(
-        stream_delivered(spark, data_dir, "weather_responses", "json", outputs), load_models(models)
+        stream_delivered(spark, data_dir, "weather_responses", "json", outputs, files_per_batch), load_models(models)
     )
     path = (outputs.root / "predictions").uri
     start(scored.writeStream.format("parquet").option("path", path), outputs.root).awaitTermination()

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -69,6 +70,16 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def setting(spark, key: str, value: str):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_variant(data_dir: str, folder: Path, **replacements: str) -> str:
     """A copy of the source tables in which some are replaced by the result of SQL over the originals."""
     folder.mkdir(exist_ok=True)

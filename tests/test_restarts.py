@@ -11,8 +11,9 @@ import pytest
 from airloom.catalog import JOBS
 from airloom.plans import diagnostics, weather, weather_sql
 from airloom.sources.files import Location
+from airloom.sources.tables import SCHEMAS
 from airloom.streaming import results_sql
-from tests.support import assert_same_rows, query, write_variant
+from tests.support import assert_same_rows, fetch, query, write_variant
 
 
 def run_until_power_cut(monkeypatch, job, folder_ending: str, after_commit: bool) -> None:
@@ -41,19 +42,36 @@ def test_streams_resume_without_losing_or_doubling(spark, tiny_dir, tmp_path, mo
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_readings_upsert", "stream_panel_join", "stream_smoothing_state", "stream_feed_quality"]
+    ("name", "table", "age"),
+    [
+        ("stream_readings_upsert", "air_readings", "received_at"),
+        ("stream_panel_join", "air_readings", "received_at"),
+        ("stream_smoothing_state", "air_readings", "received_at"),
+        ("stream_feed_quality", "air_readings", "received_at"),
+        ("stream_error_monitor", "forecast_log", "obs_date"),
+        ("stream_weather_load", "weather_responses", "fetched_at"),
+        ("stream_model_scoring", "weather_responses", "fetched_at"),
+    ],
 )
-def test_streams_take_in_old_readings_that_arrive_after_a_restart(spark, tiny_dir, tmp_path, name):
-    feed = tmp_path / "data" / "air_readings.parquet"
+def test_streams_started_on_few_files_take_in_all_later_ones_however_old(spark, tiny_dir, tmp_path, name, table, age):
+    feed = tmp_path / "data" / f"{table}.parquet"
     feed.mkdir(parents=True)
-    shutil.copy(f"{tiny_dir}/weather_daily.parquet", feed.parent)
-    newest_first = pq.read_table(f"{tiny_dir}/air_readings.parquet").sort_by([("received_at", "descending")])
-    for number, rows in enumerate(np.array_split(np.arange(newest_first.num_rows), 4)):
+    for other in SCHEMAS.keys() - {table}:
+        shutil.copy(f"{tiny_dir}/{other}.parquet", feed.parent)
+
+    def job():
+        return JOBS[name](spark, str(feed.parent), tmp_path, files_per_batch=2)
+
+    assert job().count() == 0
+    newest_first = pq.read_table(f"{tiny_dir}/{table}.parquet").sort_by([(age, "descending")])
+    for number, rows in enumerate(np.array_split(np.arange(newest_first.num_rows), 5), start=1):
         pq.write_table(newest_first.take(rows), feed / f"{number}.parquet")
         os.utime(feed / f"{number}.parquet", (1e9, 1e9 - 1e7 * number))
-        if number % 2:
-            table = JOBS[name](spark, str(feed.parent), tmp_path)
-    assert_same_rows(table, query(tiny_dir, getattr(results_sql, name.upper())))
+        if number in (1, 2, 5):
+            result = job()
+    statement = getattr(results_sql, name.upper(), None)
+    assert_same_rows(result, query(tiny_dir, statement) if statement else fetch(JOBS[name](spark, tiny_dir)))
+    assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]"))) >= 4
 
 
 def test_the_weather_load_resumes_and_then_has_nothing_to_add(spark, data_dir, tmp_path, monkeypatch):

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -6,22 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom import workspace
-from airloom.plans.weather import expand_responses
+from airloom.functions.parsing import parse_number
+from airloom.plans.weather import by_department, expand_responses
 from airloom.sources import incremental, sheets
 from airloom.sources.delimited import COMMA, SEMICOLON, TAB, read_delimited
 from airloom.sources.files import Location
-from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable
+from airloom.sources.incremental import AppendTable, MergingTable, ReplacingTable, Span
 from airloom.sources.landing import read_delivered
 from airloom.sources.outputs import Outputs
 from airloom.sources.tables import SCHEMAS, SourceError, check_sources, load
 from airloom.workspace import small_table
-from tests.support import read_text, rows, write_variant
+from tests.support import read_text, rows, setting, write_variant
 
 # Deliberately awkward text, made up for the test.
 AWKWARD = ['a;b,"c"\td', "back\\slash\\", "two\nlines", "dos\r\nlines\rtoo", "# été", '"', "007", "x" * 9000, None]
+FREE_TEXT = replace(COMMA, multi_line=True)
 
 
-@pytest.mark.parametrize("dialect", [COMMA, TAB, SEMICOLON])
+@pytest.mark.parametrize("dialect", [FREE_TEXT, TAB, SEMICOLON])
 def test_text_and_numbers_survive_every_dialect(spark, tmp_path, dialect):
     schema = "note string, amount double"
     amounts = [12.5, -0.1, 1e-7, 1.5e22, None, 0.1 + 0.2, 125.0, 0.0, None]
@@ -31,6 +34,30 @@ def test_text_and_numbers_survive_every_dialect(spark, tmp_path, dialect):
     assert ("12,5" if dialect.decimal_comma else "12.5") in read_text(tmp_path)
 
 
+def test_a_large_file_of_single_lines_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "split_lists.csv").write_text("commune,side\n" + "".join(f'{n},"a,""b"""\n' for n in range(100_000)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200k"):
+        lists = load(spark, tmp_path, "split_lists").withColumn("task", F.spark_partition_id())
+        counts = rows(lists.groupBy("side", "task").count())
+    assert len(counts) > 5 and sum(n for side, _, n in counts if side == 'a,"b"') == 100_000
+
+
+def test_a_line_break_is_never_written_where_it_could_not_be_read(spark, tiny_dir, tmp_path):
+    outputs, broken = Outputs.of(spark, tmp_path, "test"), "SELECT 'a' || chr(10) || 'b' AS commune, 'test' AS side"
+    folder = write_variant(tiny_dir, tmp_path / "data", split_lists=broken)
+    assert rows(read_delivered(spark, folder, "split_lists", "csv", outputs)) == [("a\nb", "test")]
+    with pytest.raises(Exception, match="multi_line"):
+        outputs.text("lists", load(spark, folder, "split_lists"), COMMA)
+
+
+def test_decimal_commas_come_without_exponents(spark, tmp_path):
+    spelled = {12345678.5: "12345678,5", 1e-4: "0,0001", -1.25e-7: "-0,000000125", -1.5e10: "-15000000000,0"}
+    table = small_table(spark, [(number,) for number in spelled], "amount double")
+    path = Outputs.of(spark, tmp_path, "test").text("table", table, SEMICOLON)
+    cells = read_delimited(spark, path, "amount string", SEMICOLON)
+    assert dict(cells.select(parse_number(F.col("amount")), "amount").collect()) == spelled
+
+
 def test_only_the_spreadsheet_dialect_trims(spark, tmp_path):
     table = small_table(spark, [(1, " a "), (2, ""), (3, " NA ")], "id int, note string")
     outputs = Outputs.of(spark, tmp_path, "test")
@@ -128,6 +155,25 @@ def test_snapshots_change_no_answer(spark, tmp_path, monkeypatch):
     assert rows(summing.read()) == [("a", 6), ("b", 1), ("c", 7)]
 
 
+@pytest.mark.parametrize("replacing", [False, True])
+def test_a_small_late_batch_reads_only_the_parts_and_days_that_it_touches(spark, tmp_path, replacing):
+    schema, root, layout = "code string, obs_date date, v int", Location(spark, str(tmp_path)), by_department("code")
+    key = ["code", "obs_date"]
+    store = ReplacingTable(root, schema, key, **layout) if replacing else AppendTable(root, schema, **layout)
+    days = [(code, date(2017, month, 1)) for code in ("75001", "77001", "77002", "2A004", "") for month in (1, 6, 12)]
+    for version in range(3):
+        store.commit(small_table(spark, [(*day, version) for day in days], schema), version)
+
+    def near(late):
+        return store.read(span=Span(small_table(spark, late, schema), "obs_date", store.part))
+
+    found = near([("77001", date(2017, 6, 1), 9), ("99001", date(2017, 7, 1), 9)])
+    versions = [2] if replacing else [0, 1, 2]
+    assert rows(found) == [(code, date(2017, 6, 1), version) for code in ("77001", "77002") for version in versions]
+    assert (len(found.inputFiles()), len(store.read().inputFiles()), near([]).inputFiles()) == (3, 12, [])
+    assert store.read().count() == len(days) * len(versions)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
