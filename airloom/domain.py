@@ -30,6 +30,7 @@ AREA_TOTAL_CODES = ("0", *REGION_DEPARTMENTS)
 
 # The city. Its districts are monitored one by one, but statistics exist only for the whole.
 CITY = "75056"
+CITY_DISTRICTS = 20
 
 # Communes that lack too many statistics for imputation to be meaningful.
 UNDOCUMENTED_COMMUNES = ("93059", "95282")

@@ -44,17 +44,22 @@ def merge_dimensions(tables: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def inherit_from_parent(
-    entities: DataFrame, parents: DataFrame, key: str, parent: Column, copied: Sequence[str], divided: Sequence[str]
+    entities: DataFrame,
+    parents: DataFrame,
+    key: str,
+    parent: Column,
+    copied: Sequence[str],
+    divided: Sequence[str],
+    parts: int,
 ) -> DataFrame:
     """Give entities the attributes of their ``parent``, a key of ``parents`` that is null for all others.
 
-    Rates and the like are ``copied``. Totals are ``divided`` equally among a parent's heirs, so that
-    the heirs add up to the parent.
+    Rates and the like are ``copied``. Totals are ``divided`` by the number of ``parts`` that a parent has,
+    so that an heir's share does not depend on which other heirs are present.
     """
     related = entities.withColumn("_parent", parent)
-    heirs = related.filter("_parent IS NOT NULL").groupBy(F.col("_parent").alias(key)).agg(F.count("*").alias("_heirs"))
-    shares = [*map(quoted, copied), *(f"{quoted(name)} / _heirs AS {quoted(name)}" for name in divided)]
-    estates = parents.join(heirs, key).selectExpr(f"{quoted(key)} AS _owner", f"struct({', '.join(shares)}) AS _estate")
+    shares = [*map(quoted, copied), *(f"{quoted(name)} / {parts} AS {quoted(name)}" for name in divided)]
+    estates = parents.selectExpr(f"{quoted(key)} AS _owner", f"struct({', '.join(shares)}) AS _estate")
     inherited = {name: f"IF(_parent IS NULL, {quoted(name)}, _estate.{quoted(name)})" for name in (*copied, *divided)}
     # Other entities join under their own key, since under null they would all land in one partition.
     joined = related.join(estates, F.coalesce("_parent", key) == F.col("_owner"), "left")

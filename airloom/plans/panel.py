@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.domain import CITY, DAILY_MEASURES, LAND_SENTINEL, OUTCOMES, PANEL_KEY
+from airloom.domain import CITY, CITY_DISTRICTS, DAILY_MEASURES, LAND_SENTINEL, OUTCOMES, PANEL_KEY
 from airloom.operators.columns import names_except, pick
 from airloom.operators.grain import count_varying_entities, split_by_grain
 from airloom.operators.joins import inherit_from_parent, merge_dimensions, merge_tables
@@ -63,25 +63,34 @@ def commune_attributes(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return merge_dimensions(list(tables.values()), "ninsee")
 
 
-def merge_communes(day_counts: DataFrame, attributes: DataFrame) -> DataFrame:
+def sparse_attributes(day_counts: DataFrame, attributes: DataFrame) -> list[str]:
+    """The attributes, land aside, that are null on over 20% of the panel's days."""
+    others = names_except(attributes.columns, ["ninsee", *LAND_COLUMNS])
+    return NullProfile.of(day_counts.join(attributes, "ninsee", "left"), others, weight="n_days").sparse()
+
+
+def merge_communes(
+    day_counts: DataFrame, attributes: DataFrame, pruned: Sequence[str] | None = None, districts: int = CITY_DISTRICTS
+) -> DataFrame:
     """The panel's communes, with their ``n_days`` and their attributes after three steps.
 
     1. ``land_missing`` flags communes without land data, and land nulls become ``LAND_SENTINEL``.
-    2. Columns that are null on over 20% of the days are pruned. They stay as wholly null, so that the
-       schema never follows the data.
+    2. The ``pruned`` columns, by default the ``sparse_attributes``, become wholly null. They stay, so that
+       the schema never follows the data.
     3. Districts of the city that have no population figure take over its electricity, socio-economic
-       and energy figures. Counts, gas and emissions are divided equally among those districts.
+       and energy figures. Counts, gas and emissions are divided by the city's number of ``districts``.
     """
     joined = day_counts.join(attributes, "ninsee", "left")
     others = names_except(attributes.columns, ["ninsee", *LAND_COLUMNS])
-    pruned = NullProfile.of(joined, others, weight="n_days").sparse()
+    pruned = sparse_attributes(day_counts, attributes) if pruned is None else pruned
 
     electricity = [name for name in others if name.startswith(_ELECTRICITY_PREFIXES)]
     inherited = [*electricity, *SOCIO_ECONOMIC.columns, *ENERGY.columns]
     divided = [name for name in inherited if name.startswith(DIVIDED_PREFIXES)]
     is_district = F.col("ninsee").startswith(CITY[:2]) & (F.col("ninsee") != CITY)
     parent = F.when(is_district & F.isnull("n_population"), CITY)
-    communes = inherit_from_parent(joined, attributes, "ninsee", parent, names_except(inherited, divided), divided)
+    city = attributes.filter(F.col("ninsee") == CITY)
+    communes = inherit_from_parent(joined, city, "ninsee", parent, names_except(inherited, divided), divided, districts)
 
     flagged = mask(communes, pruned).withColumn("land_missing", F.isnull("commune_area").cast("int"))
     filled = fill_nulls(flagged, dict.fromkeys(LAND_COLUMNS, LAND_SENTINEL))

@@ -39,7 +39,7 @@ _INHERITED = (
 def _unless_pruned(name: str) -> str:
     value = f"raw.{name}"
     if name in _INHERITED:
-        share = " / n_heirs" if name.split("_")[0] in ("n", "gas", "ghg") else ""
+        share = " / 20" if name.split("_")[0] in ("n", "gas", "ghg") else ""
         value = f"IF(raw.is_heir, city.{name}{share}, {value})"
     return f"CASE WHEN 5 * known.{name} >= 4 * known.ninsee THEN {value} END AS {name}"
 
@@ -48,7 +48,7 @@ MERGED_PANEL = f"""
 WITH raw AS MATERIALIZED (
     SELECT *, ninsee LIKE '75%' AND ninsee <> '75056' AND n_population IS NULL AS is_heir FROM ({RAW_PANEL})
 ), known AS (
-    SELECT count(COLUMNS(*)), count(DISTINCT ninsee) FILTER (is_heir) AS n_heirs FROM raw
+    SELECT count(COLUMNS(*)) FROM raw
 )
 SELECT raw.ninsee, raw.obs_date, {", ".join(map(_unless_pruned, DAILY_MEASURES))},
     {", ".join(f"coalesce(raw.{name}, 777) AS {name}" for name in LAND_COLUMNS)},
