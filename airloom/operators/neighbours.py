@@ -1,9 +1,10 @@
 """Nearest-neighbour imputation (Troyanskaya et al. 2001) without comparing all pairs.
 
 Space is cut into cells of about equally many donors. A row first meets the donors of its own cell,
-which bounds how far its k-th nearest can be, and then visits just the cells within that reach. The
-cells only decide how much work is saved; the answer is exact however they fall. They are cut along
-the coordinates without nulls, and save the less the more independent directions those have.
+which bounds how far its k-th nearest can be, and then visits just the cells within that reach. Cells
+are large, so that a row is copied to few of them, and ``leaf_search`` prunes again within each. The
+cuts only decide how much work is saved; the answer is exact however they fall. They run along the
+coordinates without nulls, and save the less the more independent directions those have.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from airloom.functions.rowwise import any_null, count_nulls
 from airloom.functions.seeded import draw_share
 from airloom.functions.sql import array_of, quoted, vector_of
 from airloom.operators.columns import names_except, numeric_names, pick, rewrite
+from airloom.operators.leaf_search import Leaves
 from airloom.operators.matrices import to_matrix
 from airloom.operators.nulls import NullProfile
 from airloom.operators.ordering import top_per_group
@@ -28,21 +30,23 @@ from airloom.session import side_by_side
 from airloom.workspace import materialize
 
 # Donors per cell to aim for. Cells grow beyond this once there are 2 ** MAX_DEPTH of them.
-CELL_ROWS = 1024
+CELL_ROWS = 16_384
 MAX_DEPTH = 16
 
 # A fuller cell is compared in tiles of about this many rows a side, which bounds a task's memory.
-TILE_ROWS = 3072
+TILE_ROWS = 32_768
 
-# Cuts are placed on this many sampled donors per cell, along the leading principal axes.
+# Cuts are placed on this many sampled donors per cell, along their principal axes.
 _SAMPLE_PER_CELL = 8
 _MIN_SAMPLE = 4096
-_MAX_AXES = 12
 
 _PAIRS_AT_ONCE = 50_000
+_SEARCHES_AT_ONCE = 4096
 
 _UNBOUNDED = "CAST('Infinity' AS DOUBLE)"
 
+_Profiled = tuple[DataFrame, NullProfile]
+
 
 def nearest_donors(
     frame: DataFrame, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int = 10, slack: float = 1.0
@@ -55,7 +59,7 @@ def nearest_donors(
     times as far as the true one at its place.
     """
     nulls = NullProfile.of(frame, list(dict.fromkeys([*coordinates, *columns])))
-    return _nearest_donors(frame, nulls, key, coordinates, columns, k, slack)
+    return _nearest_donors((frame, nulls), (frame, nulls), key, coordinates, columns, k, slack)
 
 
 def inverse_distance_mean() -> Column:
@@ -64,48 +68,68 @@ def inverse_distance_mean() -> Column:
     return F.expr(f"coalesce(avg(value) FILTER (WHERE distance = 0), {weighted})")
 
 
+def distance_columns(frame: DataFrame, key: str, columns: Sequence[str], nulls: NullProfile | None = None) -> list[str]:
+    """The ``columns`` to fill, and all other numeric columns that are complete."""
+    nulls = nulls or NullProfile.of(frame, names_except(numeric_names(frame), [key]))
+    return [*columns, *names_except(nulls.complete(), columns)]
+
+
 def impute_from_neighbours(frame: DataFrame, key: str, columns: Sequence[str], k: int = 10) -> DataFrame:
-    """Fill the nulls in ``columns`` from the donors that are nearest in those and in all complete numeric columns.
+    """Fill the nulls in ``columns`` from the frame's own rows that are nearest in the ``distance_columns``.
 
     Nothing is rescaled, and a null without any donor stays.
     """
     nulls = NullProfile.of(frame, names_except(numeric_names(frame), [key]))
-    coordinates = [*columns, *names_except(nulls.complete(), columns)]
+    return _impute((frame, nulls), (frame, nulls), key, distance_columns(frame, key, columns, nulls), columns, k)
+
+
+def impute_from_donors(
+    frame: DataFrame, donors: DataFrame, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int = 10
+) -> DataFrame:
+    """Fill the nulls in ``columns`` from the nearest rows of another table, so that no row affects another."""
+    names = list(dict.fromkeys([*coordinates, *columns]))
+    return _impute(*((side, NullProfile.of(side, names)) for side in (frame, donors)), key, coordinates, columns, k)
+
+
+def _impute(
+    seeking: _Profiled, giving: _Profiled, key: str, coordinates: Sequence[str], columns: Sequence[str], k: int
+) -> DataFrame:
     fills = (
-        _nearest_donors(frame, nulls, key, coordinates, columns, k, slack=1.0)
+        _nearest_donors(seeking, giving, key, coordinates, columns, k, slack=1.0)
         .groupBy(key, "column_no")
         .agg(inverse_distance_mean().alias("fill"))
         .groupBy(key)
         .agg(_by_column("fill", len(columns)).alias("_fills"))
     )
-    filled = {name: f"coalesce({quoted(name)}, _fills[{no}])" for no, name in enumerate(columns)}
+    frame, filled = seeking[0], {name: f"coalesce({quoted(name)}, _fills[{no}])" for no, name in enumerate(columns)}
     return pick(rewrite(frame.join(fills, key, "left"), filled), frame.columns)
 
 
 def _nearest_donors(
-    frame: DataFrame,
-    nulls: NullProfile,
+    seeking: _Profiled,
+    giving: _Profiled,
     key: str,
     coordinates: Sequence[str],
     columns: Sequence[str],
     k: int,
     slack: float,
 ) -> DataFrame:
-    fillable = [name for name in columns if 0 < nulls.n_null[name] < nulls.n_rows]
+    (frame, gaps), (pool, nulls) = seeking, giving
+    fillable = [name for name in columns if gaps.n_null[name] and nulls.n_null[name] < nulls.n_rows]
     located = [f"{quoted(key)} AS id", f"{vector_of(map(quoted, coordinates))} AS point"]
     reach = (f"IF({quoted(name)} IS NULL, {_UNBOUNDED}, NULL)" if name in fillable else "NULL" for name in columns)
     seekers = frame.filter(any_null(fillable)).selectExpr(*located, f"{vector_of(reach)} AS reach")
-    donors = frame.filter(count_nulls(fillable) < len(fillable)).selectExpr(
+    donors = pool.filter(count_nulls(fillable) < len(fillable)).selectExpr(
         *located, f"{vector_of(map(quoted, columns))} AS offer"
     )
 
     n_donors = max((nulls.n_rows - nulls.n_null[name] for name in fillable), default=0)
-    always_known = [i for i, name in enumerate(coordinates) if nulls.n_null[name] == 0]
-    if n_donors > TILE_ROWS and always_known:
+    always_known = [i for i, name in enumerate(coordinates) if gaps.n_null[name] == nulls.n_null[name] == 0]
+    if n_donors > CELL_ROWS and always_known:
         cells = _Cells.fit(donors, n_donors, always_known)
         found = _search_cells(seekers, _without_surplus_twins(donors, k), cells, len(columns), k, slack)
     else:
-        one_cell = {"cell": "0", "seeker_tiles": _tiles(str(nulls.n_rows)), "donor_tiles": _tiles(str(n_donors))}
+        one_cell = {"cell": "0", "seeker_tiles": _tiles(str(gaps.n_rows)), "donor_tiles": _tiles(str(n_donors))}
         found = _compare_tiles(rewrite(seekers, one_cell), rewrite(donors, one_cell), k)
     return _nearest(found, k).withColumnRenamed("id", key)
 
@@ -177,13 +201,17 @@ def _best_in_tile(seekers: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     rows, columns, chosen = np.empty((3, 0), dtype=int)
     distance = value = np.empty(0)
     if seekers.num_rows and donors.num_rows:
+        donors = donors.sort_by("id")
         here, there, offer = to_matrix(seekers["point"]), to_matrix(donors["point"]), to_matrix(donors["offer"])
-        shortlist = list(_shortlist(here, there, to_matrix(seekers["reach"]), offer, k))
-        if shortlist:
-            rows, columns, chosen = np.concatenate(shortlist, axis=1)
-            gaps = here[rows] - there[chosen]
-            distance = np.sqrt(np.nansum(gaps * gaps, axis=1) * (gaps.shape[1] / (~np.isnan(gaps)).sum(axis=1)))
-            value = offer[chosen, columns]
+        leaves = Leaves(there, complete=~(np.isnan(here).any(axis=0) | np.isnan(there).any(axis=0)))
+        reach = to_matrix(seekers["reach"])
+        searches = np.stack(np.nonzero(~np.isnan(reach)))
+        portions = np.array_split(searches, math.ceil(searches.shape[1] / _SEARCHES_AT_ONCE), axis=1)
+        found = [leaves.nearest(here[at], wanted, reach[at, wanted], ~np.isnan(offer).T, k) for at, wanted in portions]
+        distances, numbers = (np.concatenate(side) for side in zip(*found, strict=True))
+        rows, columns = searches[:, np.nonzero(numbers >= 0)[0]]
+        distance, chosen = distances[numbers >= 0], numbers[numbers >= 0]
+        value = offer[chosen, columns]
     return pa.table(
         {
             "id": seekers["id"].take(rows),
@@ -195,33 +223,6 @@ def _best_in_tile(seekers: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _shortlist(
-    here: np.ndarray, there: np.ndarray, reach: np.ndarray, offer: np.ndarray, k: int
-) -> Iterator[np.ndarray]:
-    """Triples of seeker, column and donor that may be among the nearest.
-
-    Matrix products give all squared distances quickly but with rounding errors, so the list keeps a
-    margin and the caller measures what is on it exactly.
-    """
-    a, known_a = np.nan_to_num(here), 1.0 - np.isnan(here)
-    b, known_b = np.nan_to_num(there), 1.0 - np.isnan(there)
-    left, right = np.hstack([a * a, known_a, -2 * a]), np.hstack([known_b, b * b, b]).T
-    width = here.shape[1]
-    margin = 1e-13 * width * ((a * a).sum(axis=1) + (b * b).sum(axis=1).max())
-    for column in range(offer.shape[1]):
-        asking, able = np.flatnonzero(~np.isnan(reach[:, column])), np.flatnonzero(~np.isnan(offer[:, column]))
-        if not len(asking) or not len(able):
-            continue
-        shared = known_a[asking] @ known_b[able].T
-        squared = np.divide(
-            left[asking] @ right[:, able] * width, shared, np.full_like(shared, np.inf), where=shared > 0
-        )
-        last = min(k, len(able)) - 1
-        limit = np.minimum(np.partition(squared, last, axis=1)[:, last], reach[asking, column] ** 2) + margin[asking]
-        rows, chosen = np.nonzero((squared <= limit[:, None]) & (shared > 0))
-        yield np.stack([asking[rows], np.full_like(rows, column), able[chosen]])
-
-
 @dataclass(frozen=True)
 class _Cells:
     """Nested median cuts along principal axes. Part i is cut into parts 2i and 2i + 1, starting from 1.
@@ -244,7 +245,7 @@ class _Cells:
         # Copies of one point would draw many cuts through it, and then every search near it through many cells.
         sample = np.unique(sample, axis=0)
         depth = min(depth, len(sample).bit_length() - 1)
-        axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][:_MAX_AXES].T
+        axes = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2].T
 
         high = np.full((2 << depth, axes.shape[1]), np.inf)
         low = -high

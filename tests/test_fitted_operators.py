@@ -7,6 +7,7 @@ import pytest
 
 from airloom.operators import chained, neighbours, power_transform, smoothing
 from airloom.operators.chained import ChainedImputer
+from airloom.operators.leaf_search import Leaves
 from airloom.operators.encoding import NO_FOLD, TargetEncoder
 from airloom.operators.moments import Relation, complete_case_moments
 from airloom.workspace import small_table
@@ -143,6 +144,31 @@ def test_the_cell_search_is_exact_even_among_copies(spark, small_cells):
     assert_same_rows(neighbours.impute_from_neighbours(to_spark(spark, table), "id", list("de"), k=10), expected)
 
 
+def like_commune_statistics(n_rows: int) -> np.ndarray:
+    """33 coordinates that follow one size and a few other traits. The last nine have gaps."""
+    rng = np.random.default_rng(7)
+    traits = rng.normal(size=(n_rows, 7)) @ np.vstack([np.full(33, 0.9), rng.normal(0, 0.15, (6, 33))])
+    points = traits + rng.normal(0, 0.15, traits.shape)
+    points[:, 24:][rng.random((n_rows, 9)) < 0.05] = np.nan
+    return points
+
+
+def test_the_cell_search_is_exact_in_many_coordinates(spark, small_cells):
+    table = pd.DataFrame(like_commune_statistics(900)).add_prefix("c").assign(id=range(900))
+    names = list(table.columns[:33])
+    expected = by_hand.neighbour_fill(table, "id", names, names[24:], k=10)
+    assert_same_rows(neighbours.impute_from_neighbours(to_spark(spark, table), "id", names[24:]), expected)
+
+
+def test_a_seeker_meets_a_small_share_of_a_tile(monkeypatch):
+    points, met, screen = like_commune_statistics(16_000), [], Leaves._screen
+    monkeypatch.setattr(Leaves, "_screen", lambda *arguments: met.append(found := screen(*arguments)) or found)
+    seekers = points[np.isnan(points[:, 32])]
+    leaves = Leaves(points, complete=np.arange(33) < 24)
+    leaves.nearest(seekers, np.full(len(seekers), 32), np.full(len(seekers), np.inf), ~np.isnan(points).T, k=10)
+    assert sum(pairs.size for pairs in met) < 0.2 * len(seekers) * len(points)
+
+
 def test_slack_bounds_the_distance_of_every_donor(spark, small_cells):
     rng = np.random.default_rng(5)
     table = pd.DataFrame(rng.random((1200, 3)), columns=list("abc")).assign(
