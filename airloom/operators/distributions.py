@@ -2,7 +2,7 @@
 
 Most take a column named ``value`` in groups ``by``, join each group's statistics to its rows, and reduce
 the rows before any shuffle. Statistics should be stored or small tables, so that Spark knows their size
-when it plans that join.
+when it plans that join. Where a whole-numbered ``weight`` is given, each row stands for that many.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from airloom.functions.bins import equal_bin, hex_col, hex_row
 from airloom.functions.sql import array_of, as_columns, double, quoted, vector_of
 from airloom.operators.columns import column_name, melt
-from airloom.operators.moments import complete_case_moments
 from airloom.operators.quantiles import column_quantiles
 from airloom.session import side_by_side
 from airloom.workspace import materialize, small_table
@@ -30,6 +29,10 @@ _SLICES_PER_BANDWIDTH = 32
 _KERNEL_REACH = 9
 
 
+def _count(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
 def basic_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n_values``, ``n_missing``, ``minimum``, ``mean``, ``maximum`` and the sample deviation ``sd``."""
     return values.groupBy(*by).agg(
@@ -42,13 +45,34 @@ def basic_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def _weighted_stats(values: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
+    """``basic_stats`` of weighted rows. Deviations are taken from the mean in a second pass, for precision."""
+    present = f"sum(IF(value IS NULL, 0, {weight}))"
+    means = materialize(values.groupBy(*by).agg(F.expr(f"try_divide(sum({weight} * value), {present}) AS mean")))
+    figures = (
+        f"{present} AS n_values",
+        f"sum({weight}) - {present} AS n_missing",
+        "min(value) AS minimum",
+        "min(mean) AS mean",
+        "max(value) AS maximum",
+        f"sqrt(try_divide(sum({weight} * pow(value - mean, 2)), {present} - 1)) AS sd",
+    )
+    return values.join(means, list(by)).groupBy(*by).agg(*map(F.expr, figures))
+
+
+def describe(frame: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per ``column_no``, as ``melt`` numbers them: ``basic_stats`` and the exact ``q1``, ``median`` and ``q3``."""
+
+    def summary() -> DataFrame:
+        if weight:
+            return _weighted_stats(melt(frame, names, [weight]), ["column_no"], weight)
+        return basic_stats(melt(frame, names), ["column_no"])
+
     stats, quartiles = side_by_side(
         frame.sparkSession,
         [
-            lambda: {row.column_no: row[1:] for row in basic_stats(melt(frame, names), ["column_no"]).collect()},
-            lambda: column_quantiles(frame, as_columns(names), QUARTILES),
+            lambda: {row.column_no: row[1:] for row in summary().collect()},
+            lambda: column_quantiles(frame, as_columns(names), QUARTILES, weight),
         ],
     )
     described = small_table(
@@ -79,7 +103,9 @@ def equal_histogram(values: DataFrame, by: Sequence[str], bins: int) -> DataFram
     )
 
 
-def density_histogram(values: DataFrame, by: Sequence[str], stats: DataFrame, width: float | None = None) -> DataFrame:
+def density_histogram(
+    values: DataFrame, by: Sequence[str], stats: DataFrame, width: float | None = None, weight: str | None = None
+) -> DataFrame:
     """The non-empty bins from each group's minimum, with counts and densities. ``stats`` is from ``describe``.
 
     Unless a ``width`` is given, it follows Freedman and Diaconis (1981). Where the quartiles coincide
@@ -96,7 +122,7 @@ def density_histogram(values: DataFrame, by: Sequence[str], stats: DataFrame, wi
         values.filter("value IS NOT NULL")
         .join(layout, list(by))
         .groupBy(*by, F.expr("least(floor((value - minimum) / bin_width), last_bin)").alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(_count(weight).alias("n_rows"))
         .join(layout, list(by))
         .selectExpr(
             *by,
@@ -119,7 +145,9 @@ def scott_bandwidth() -> Column:
     return F.expr("sd * pow(n_values, -0.2D)")
 
 
-def density_curve(values: DataFrame, by: Sequence[str], stats: DataFrame, bandwidth: Column, points: int) -> DataFrame:
+def density_curve(
+    values: DataFrame, by: Sequence[str], stats: DataFrame, bandwidth: Column, points: int, weight: str | None = None
+) -> DataFrame:
     """A Gaussian kernel density at ``points`` equally spaced places across each group's range.
 
     Values are first pooled into narrow slices, and a slice adds only to the points within the kernel's
@@ -131,7 +159,7 @@ def density_curve(values: DataFrame, by: Sequence[str], stats: DataFrame, bandwi
         values.filter("value IS NOT NULL")
         .join(grid, list(by))
         .groupBy(*by, F.expr(f"floor((value - minimum) / bandwidth * {_SLICES_PER_BANDWIDTH})"))
-        .agg(F.count("*").alias("weight"), F.avg(F.col("value") - F.col("minimum")).alias("offset"))
+        .agg(_count(weight).alias("weight"), F.avg(F.col("value") - F.col("minimum")).alias("offset"))
     )
     first = f"greatest(floor((offset - {_KERNEL_REACH} * bandwidth) / spacing), 0)"
     last = f"least(ceil((offset + {_KERNEL_REACH} * bandwidth) / spacing), {points - 1})"
@@ -169,20 +197,26 @@ def hexagon_counts(frame: DataFrame, pairs: Sequence[tuple[str, str]], across: i
 
     Both axes are scaled to ``across`` cell widths. A pair with a constant column is skipped.
     """
-    extents = complete_case_moments(frame, pairs)
-    pairs = [pair for pair in pairs if pair in extents and extents[pair].deviation.all()]
-
-    def scaled(axis: int, value: str) -> str:
-        low = vector_of(double(extents[pair].low[axis]) for pair in pairs)
-        span = vector_of(double(extents[pair].high[axis] - extents[pair].low[axis]) for pair in pairs)
+    cells = array_of(f"struct(double({quoted(x)}) AS x, double({quoted(y)}) AS y)" for x, y in pairs)
+    points = (
+        frame.selectExpr(f"posexplode(CAST({cells} AS array<struct<x: double, y: double>>)) AS (pair_no, point)")
+        .select("pair_no", "point.*")
+        .filter("x IS NOT NULL AND y IS NOT NULL")
+    )
+    ends = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in "xy")
+    varying = points.groupBy("pair_no").agg(*ends).filter("x.high > x.low AND y.high > y.low")
+    extents = {row.pair_no: row for row in varying.collect()}
+
+    def scaled(axis: str) -> str:
+        own = [extents[no][axis] if no in extents else None for no in range(len(pairs))]
+        low = vector_of(double(extent and extent.low) for extent in own)
+        span = vector_of(double(extent and extent.high - extent.low) for extent in own)
         # Rounding to nine decimals puts a value that lies on a cell's edge exactly there.
-        return f"floor({across} * ({value} - {low}[pair_no]) / {span}[pair_no] * 1e9 + 0.5D) / 1e9"
+        return f"floor({across} * ({axis} - {low}[pair_no]) / {span}[pair_no] * 1e9 + 0.5D) / 1e9"
 
-    cells = array_of(f"struct(double({quoted(x)}) AS x, double({quoted(y)}) AS y)" for x, y in pairs)
     return (
-        frame.selectExpr(f"posexplode(CAST({cells} AS array<struct<x: double, y: double>>)) AS (pair_no, point)")
-        .filter("point.x IS NOT NULL AND point.y IS NOT NULL")
-        .selectExpr("pair_no", f"{scaled(0, 'point.x')} AS u", f"{scaled(1, 'point.y')} AS v")
+        points.filter(F.col("pair_no").isin(list(extents)))
+        .selectExpr("pair_no", f"{scaled('x')} AS u", f"{scaled('y')} AS v")
         .withColumn("hex_row", hex_row("u", "v"))
         .groupBy("pair_no", hex_col("u", "hex_row").alias("hex_col"), "hex_row")
         .agg(F.count("*").alias("n_rows"))

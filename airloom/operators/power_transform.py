@@ -120,7 +120,7 @@ def fit_powers(frame: DataFrame, names: Sequence[str]) -> dict[str, PowerFit]:
 
     The frame is scanned four times, whatever the number of columns, and never shuffled.
     """
-    stats = column_stats(frame, names, _signed_log)
+    stats = column_stats(frame, names, of="signum(value) * log1p(abs(value))")
     fits = {name: PowerFit(stats[name].n) for name in names}
     varying = [name for name in names if stats[name].varies]
     if not varying:

@@ -66,10 +66,12 @@ def _merge(left: _Tally, right: _Tally) -> _Tally:
 def _tally_ranges(
     frame: DataFrame, columns: Sequence[str], weight: str | None, ranges: set[_Range]
 ) -> dict[_Range, _Tally]:
+    needed = sorted({part.column for part in ranges})
+
     def of_matrix(matrix: np.ndarray) -> dict[_Range, _Tally]:
         by_column, tallies = np.ascontiguousarray(matrix.T), {}
         for part in ranges:
-            values = by_column[part.column]
+            values = by_column[needed.index(part.column)]
             keys = _flip_negatives(values.view(np.int64))
             inside = ~np.isnan(values) & (keys >= part.low) & (keys <= part.high)
             tallies[part] = _tally(keys[inside], by_column[-1][inside].astype(np.int64) if weight else None)
@@ -78,7 +80,15 @@ def _tally_ranges(
     def merge(left: dict[_Range, _Tally], right: dict[_Range, _Tally]) -> dict[_Range, _Tally]:
         return {part: _merge(left[part], right[part]) for part in ranges}
 
-    return summarise(frame, [*columns, weight or "1"], of_matrix, merge) or {}
+    return summarise(frame, [*(columns[no] for no in needed), weight or "1"], of_matrix, merge) or {}
+
+
+def column_tallies(frame: DataFrame, columns: Mapping[str, str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """All values of named SQL expressions in at most ``MAX_BINS`` narrow bins each: their lower ends and counts."""
+    names, found = list(columns), dict.fromkeys(columns, (np.empty(0), np.empty(0, int)))
+    for part, tally in _tally_ranges(frame, list(columns.values()), None, set(map(_Range, range(len(names))))).items():
+        found[names[part.column]] = _flip_negatives(tally.bins << tally.blur).view(np.float64), tally.counts
+    return found
 
 
 def column_quantiles(

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airloom.functions.sql import double, quoted
-from airloom.operators.columns import rewrite
-from airloom.operators.matrices import summarise
-from airloom.operators.moments import Moments, merge_keyed
+from airloom.operators.columns import melt, rewrite
 
 
 @dataclass(frozen=True)
@@ -30,22 +28,12 @@ class ColumnStats:
         return self.n > 0 and self.high > self.low
 
 
-def column_stats(frame: DataFrame, names: Sequence[str], transform: Callable = np.positive) -> dict[str, ColumnStats]:
-    """Statistics of many columns in one pass, optionally after a NumPy function of the values."""
-
-    def of_matrix(matrix: np.ndarray) -> dict[str, Moments]:
-        present = (column[~np.isnan(column)] for column in np.ascontiguousarray(transform(matrix).T))
-        return {
-            name: Moments.of([name], values[:, None])
-            for name, values in zip(names, present, strict=True)
-            if len(values)
-        }
-
-    found = {
-        name: ColumnStats(m.n, *np.concatenate([m.mean, m.deviation, m.low, m.high]).tolist())
-        for name, m in (summarise(frame, map(quoted, names), of_matrix, merge_keyed) or {}).items()
-    }
-    return {name: found.get(name, ColumnStats()) for name in names}
+def column_stats(frame: DataFrame, names: Sequence[str], of: str = "value") -> dict[str, ColumnStats]:
+    """Statistics of many columns in one aggregate: of each ``value``, or else ``of`` some SQL over it."""
+    values = melt(frame, names).selectExpr("column_no", f"{of} AS value").filter("value IS NOT NULL")
+    figures = (figure("value") for figure in (F.count, F.avg, F.stddev_pop, F.min, F.max))
+    found = {row.column_no: ColumnStats(*row[1:]) for row in values.groupBy("column_no").agg(*figures).collect()}
+    return {name: found.get(no, ColumnStats()) for no, name in enumerate(names)}
 
 
 @dataclass(frozen=True)

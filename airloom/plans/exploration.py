@@ -9,7 +9,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.domain import DAILY_MEASURES, OUTCOMES, WEATHER_MEASURES
+from airloom.domain import DAILY_MEASURES, OUTCOMES, PANEL_KEY, WEATHER_MEASURES
 from airloom.functions.sql import as_columns
 from airloom.operators import distributions
 from airloom.operators.columns import across, column_name, melt, names_except, pick
@@ -17,6 +17,7 @@ from airloom.operators.moments import Relation, complete_case_moments
 from airloom.operators.nulls import NullProfile
 from airloom.operators.quantiles import approximate_percentiles, column_quantiles
 from airloom.plans.features import modelled_days
+from airloom.plans.imputation import CompletedPanel
 from airloom.plans.panel import load_panel, weather_panel
 from airloom.plans.weather import load_weather
 from airloom.session import side_by_side
@@ -49,19 +50,26 @@ def _by_measure(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.select(column_name(names).alias("measure"), *names_except(frame.columns, ["column_no"]))
 
 
-def _histograms(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    stats = distributions.describe(table, names)
-    return _by_measure(distributions.density_histogram(melt(table, names), ["column_no"], stats), names)
+class _Distributions:
+    """The summaries of some columns, and the histograms and density curves that rest on them."""
 
+    def __init__(self, table: DataFrame, names: Sequence[str], weight: str | None = None):
+        self.names, self.weight = names, weight
+        self.values = melt(table, names, [weight] if weight else [])
+        self.stats = distributions.describe(table, names, weight)
 
-def _densities(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    stats, bandwidth = distributions.describe(table, names), distributions.silverman_bandwidth(BANDWIDTH_ADJUST)
-    curves = distributions.density_curve(melt(table, names), ["column_no"], stats, bandwidth, DENSITY_POINTS)
-    return _by_measure(curves, names)
+    def histograms(self) -> DataFrame:
+        bins = distributions.density_histogram(self.values, ["column_no"], self.stats, weight=self.weight)
+        return _by_measure(bins, self.names)
 
+    def densities(self) -> DataFrame:
+        width = distributions.silverman_bandwidth(BANDWIDTH_ADJUST)
+        curves = distributions.density_curve(self.values, ["column_no"], self.stats, width, DENSITY_POINTS, self.weight)
+        return _by_measure(curves, self.names)
 
-def _hexagons(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    counts = distributions.hexagon_counts(table, list(product(names, OUTCOMES)), HEXAGONS_ACROSS)
+
+def _hexagons(table: DataFrame, names: Sequence[str], outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
+    counts = distributions.hexagon_counts(table, list(product(names, outcomes)), HEXAGONS_ACROSS)
     return counts.withColumnsRenamed({"x_name": "feature", "y_name": "outcome"})
 
 
@@ -79,12 +87,12 @@ def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fd_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density histogram of every weather measure, with bin widths by the Freedman-Diaconis rule."""
-    return _histograms(*_weather_measures(spark, data_dir))
+    return _Distributions(*_weather_measures(spark, data_dir)).histograms()
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of every weather measure, with a slightly widened Silverman bandwidth."""
-    return _densities(*_weather_measures(spark, data_dir))
+    return _Distributions(*_weather_measures(spark, data_dir)).densities()
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,22 +162,63 @@ def feature_profile_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return Outputs.of(spark, out_dir, "feature_profile_report").table("feature_profile", profile.coalesce(1))
 
 
-def _commune_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[str]]:
+def completed_panel_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Explore the panel after chained filling: each feature's summary and its straight-line fit to each pollutant.
+
+    The profile is stored beside every feature's histogram, density curve and hexagon counts. Set against
+    ``feature_profile_report``, it shows whether filling has bent a distribution or a relation.
+    """
+    outputs = Outputs.of(spark, out_dir, "completed_panel_profile")
+    completed = CompletedPanel.store(spark, data_dir, outputs)
+    table = completed.table
+    outcomes = [name for name in OUTCOMES if name in table.columns]
+    features = names_except(table.columns, [*PANEL_KEY, *OUTCOMES])
+    pairs = list(product(features, outcomes))
+    spread, moments, _ = side_by_side(
+        spark,
+        [
+            lambda: _Distributions(table, features),
+            lambda: complete_case_moments(table, pairs),
+            lambda: outputs.table("completed_hexbins", _hexagons(table, features, outcomes)),
+        ],
+    )
+    relations = {pair: Relation.of(own) for pair, own in moments.items()}
+    lines = small_table(
+        spark,
+        (
+            (features.index(name), name, outcome, completed.nulls.n_null[name], fit.r, fit.slope, fit.intercept)
+            for (name, outcome), fit in relations.items()
+        ),
+        "column_no int, feature string, outcome string, n_filled bigint, r double, slope double, intercept double",
+    )
+    profile = lines.join(spread.stats, "column_no").select(
+        "feature", "outcome", "n_values", "n_filled", *REPORTED_STATISTICS, "r", "slope", "intercept"
+    )
+    reports = [
+        lambda: outputs.table("completed_profile", profile.coalesce(1)),
+        lambda: outputs.table("completed_histograms", spread.histograms()),
+        lambda: outputs.table("completed_densities", spread.densities()),
+    ]
+    return side_by_side(spark, reports)[0]
+
+
+def _commune_distributions(spark: SparkSession, data_dir: str) -> _Distributions:
     panel = load_panel(spark, data_dir)
-    names = _worth_profiling(panel.attribute_names, panel.nulls())
-    return materialize(pick(panel.wide(), [*OUTCOMES, *names])), names
+    return _Distributions(panel.communes, _worth_profiling(panel.attribute_names, panel.nulls()), weight="n_days")
 
 
 def commune_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histograms of ``fd_histogram`` for the panel's commune columns, in which every day counts."""
-    return _histograms(*_commune_features(spark, data_dir))
+    return _commune_distributions(spark, data_dir).histograms()
 
 
 def commune_feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves of ``kernel_density`` for the panel's commune columns, in which every day counts."""
-    return _densities(*_commune_features(spark, data_dir))
+    return _commune_distributions(spark, data_dir).densities()
 
 
 def commune_feature_hexbins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of ``hexbin_counts`` for each of the panel's commune columns against each pollutant."""
-    return _hexagons(*_commune_features(spark, data_dir))
+    panel = load_panel(spark, data_dir)
+    names = _worth_profiling(panel.attribute_names, panel.nulls())
+    return _hexagons(materialize(pick(panel.wide(), [*OUTCOMES, *names])), names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airloom.operators.chained import ChainedImputer
 from airloom.operators.columns import column_name, melt, pick
 from airloom.operators.distributions import equal_histogram
 from airloom.operators.neighbours import inverse_distance_mean, nearest_donors
-from airloom.operators.nulls import sentinel_to_null
+from airloom.operators.nulls import NullProfile, sentinel_to_null
 from airloom.plans.dimensions import COVER_PERCENTAGES
 from airloom.plans.features import NEIGHBOUR_FILLED, fill_statics, load_statics
 from airloom.plans.panel import load_panel
@@ -26,24 +27,36 @@ from airloom.workspace import materialize
 HISTOGRAM_BINS = 30
 
 
+@dataclass(frozen=True)
+class CompletedPanel:
+    """The stored panel without nulls, the cells that were filled, and the ``nulls`` that it had before."""
+
+    table: DataFrame
+    filled_cells: DataFrame
+    nulls: NullProfile
+
+    @classmethod
+    def store(cls, spark: SparkSession, data_dir: str, outputs: Outputs) -> CompletedPanel:
+        panel = load_panel(spark, data_dir)
+        nulls = panel.nulls()
+        verdicts = {"complete": "complete", "filled": "impute", "dropped": "drop"}
+        columns = {label: nulls.with_verdict(verdict) for label, verdict in verdicts.items()}
+        outputs.json("panel_columns", columns)
+
+        kept = materialize(panel.wide().drop(*columns["dropped"]))
+        imputer = ChainedImputer.fit(kept, columns["filled"])
+        completed = outputs.table("completed_panel", imputer.fill(kept))
+        if completed.filter(any_null(completed.columns)).count():
+            raise ArithmeticError("The completed panel still has nulls.")
+        return cls(completed, imputer.filled_cells(kept, PANEL_KEY), nulls)
+
+
 def chained_impute_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a panel without nulls, and return the cells that were filled.
 
     Columns from 15% null are dropped. The other incomplete columns predict one another.
     """
-    outputs = Outputs.of(spark, out_dir, "chained_impute_panel")
-    panel = load_panel(spark, data_dir)
-    nulls = panel.nulls()
-    verdicts = {"complete": "complete", "filled": "impute", "dropped": "drop"}
-    columns = {label: nulls.with_verdict(verdict) for label, verdict in verdicts.items()}
-    outputs.json("panel_columns", columns)
-
-    kept = materialize(panel.wide().drop(*columns["dropped"]))
-    imputer = ChainedImputer.fit(kept, columns["filled"])
-    completed = outputs.table("completed_panel", imputer.fill(kept))
-    if completed.filter(any_null(completed.columns)).count():
-        raise ArithmeticError("The completed panel still has nulls.")
-    return imputer.filled_cells(kept, PANEL_KEY)
+    return CompletedPanel.store(spark, data_dir, Outputs.of(spark, out_dir, "chained_impute_panel")).filled_cells
 
 
 def chained_impute_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from airloom.domain import DAILY_MEASURES, PANEL_KEY, UNDOCUMENTED_COMMUNES, WEATHER_MEASURES
 from airloom.operators.chained import ChainedImputer
-from airloom.plans import features, imputation, preprocessing
+from airloom.plans import exploration, features, imputation, preprocessing
 from airloom.plans.dimensions import COVER_PERCENTAGES
 from airloom.plans.panel import LAND_SHARES, LAND_SIZES
 from airloom.plans.panel_sql import MERGED_PANEL, WEATHER_PANEL
@@ -167,6 +167,20 @@ def test_chained_impute_panel_fills_what_is_not_too_sparse(spark, rough_dir, pan
     assert json.loads((tmp_path / "panel_columns.json").read_text())["dropped"] == list(share[share >= 0.15].index)
 
 
+def test_the_profile_describes_the_completed_panel_as_stored(spark, rough_dir, panel, tmp_path):
+    profile = exploration.completed_panel_profile(spark, rough_dir, tmp_path).collect()
+    completed = pd.read_parquet(tmp_path / "completed_panel")
+    assert len(profile) == 3 * (completed.shape[1] - 5)
+    for row in profile:
+        x, y = completed[row.feature], completed[row.outcome]
+        spread = x.describe()[["min", "25%", "50%", "mean", "75%", "max", "std"]]
+        expected = (len(panel), panel[row.feature].isna().sum(), *spread, x.corr(y), *np.polyfit(x, y, 1))
+        assert row[2:] == pytest.approx(expected)
+    for chart, by in (("histograms", "measure"), ("hexbins", ["feature", "outcome"])):
+        assert set(pd.read_parquet(tmp_path / f"completed_{chart}").groupby(by).n_rows.sum()) == {len(panel)}
+    assert len(pd.read_parquet(tmp_path / "completed_densities")) == 512 * len(profile) / 3
+
+
 def test_weather_imputation_histograms_count_every_value(spark, rough_dir):
     weather = query(rough_dir, DISTINCT_WEATHER)
     found = fetch(imputation.weather_imputation_histograms(spark, rough_dir)).sort_values("bin_no")
