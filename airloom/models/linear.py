@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.functions.sql import as_columns, double, quoted, vector_of
@@ -64,22 +64,38 @@ class LinearModel:
         return cls(**(folder / "model.json").read_json())
 
 
+def list_targets(folder: Location, targets: Iterable[str]) -> None:
+    """Declare which subfolders hold this run's models. Others are left over from earlier runs, and never count."""
+    (folder / "targets.json").write_json(sorted(targets))
+
+
+def listed_targets(folder: Location) -> list[str]:
+    return (folder / "targets.json").read_json()
+
+
+def save_models(models: Sequence[LinearModel], folder: Location) -> None:
+    for model in models:
+        model.save(folder / model.target)
+    list_targets(folder, (model.target for model in models))
+
+
 def load_models(folder: Location) -> list[LinearModel]:
-    """All models that were saved in the subfolders of a folder."""
-    return [LinearModel.load(folder / name) for name in folder.complete_children()]
+    """The models that the last run saved in a folder."""
+    return [LinearModel.load(folder / target) for target in listed_targets(folder)]
+
 
+def predict_from_columns(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]) -> DataFrame:
+    """As ``predict``, but in plain SQL, for small models whose features are the columns of those names."""
+    require_features(frame, [name for model in models for name in model.features])
+    return _by_model(frame, models, keep, F.expr(vector_of(model.prediction() for model in models)))
 
-def predict(
-    frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], design: Design | None = None
-) -> DataFrame:
+
+def predict(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], design: Design) -> DataFrame:
     """One row per input row and model: ``model_no``, ``target``, the kept columns, ``actual`` and ``predicted``.
 
-    Without a ``design``, a feature is the column of its name. All models score one vector per row, so the
-    plan does not grow with the number of models times the number of features.
+    All models score one vector per row, so the plan does not grow with the number of models times the number
+    of features.
     """
-    if design is None:
-        design = Design(as_columns(name for model in models for name in model.features))
-        require_features(frame, design.features)
     position = {name: i for i, name in enumerate(design.features)}
     slots = [[position[name] for name in model.features] for model in models]
     weights = [np.array([model.intercept, *model.weights], dtype=float) for model in models]
@@ -92,15 +108,15 @@ def predict(
         return to_vectors(np.reshape(scores, (len(weights), len(matrix))).T)
 
     vector = F.expr(vector_of(design.inputs.values()))
+    return _by_model(frame, models, keep, F.arrow_udf(score, "array<double>")(vector))
+
+
+def _by_model(frame: DataFrame, models: Sequence[LinearModel], keep: Sequence[str], scores: Column) -> DataFrame:
     targets = [model.target for model in models]
     # A plain posexplode would make the optimizer test for empty arrays first, and so score every row twice.
     return (
         (frame if models else frame.limit(0))
-        .select(
-            *keep,
-            F.expr(vector_of(map(quoted, targets))).alias("actuals"),
-            F.arrow_udf(score, "array<double>")(vector).alias("scores"),
-        )
+        .select(*keep, F.expr(vector_of(map(quoted, targets))).alias("actuals"), scores.alias("scores"))
         .selectExpr(*keep, "actuals", "posexplode_outer(scores) AS (model_no, predicted)")
         .select(
             "model_no",

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.domain import OUTCOMES, PANEL_KEY
-from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
+from airloom.functions.sql import vector_of
+from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict, save_models
 from airloom.models.metrics import error_metrics, with_errors
 from airloom.operators.columns import names_except
 from airloom.operators.design import Design
 from airloom.operators.nulls import flag_name
 from airloom.operators.quantiles import column_medians
-from airloom.plans.diagnostics import report_runs
+from airloom.plans.diagnostics import report_models
 from airloom.plans.features import DAILY_INPUTS, MODEL_INPUTS, OUTCOME_HISTORY, STATIC_INPUTS, FeatureTable
 from airloom.plans.panel import LAND_COLUMNS
 from airloom.plans.readings import days_per_commune
@@ -96,8 +97,7 @@ class LeastSquaresForecaster:
             "design", {"features": self.design.features, "medians": self.design.medians, "train_sd": self.train_sd}
         )
         outputs.report("coefficients", coefficient_table(outputs.root.spark, self.models), TAB, ["target", "place"])
-        for model in self.models:
-            model.save(outputs.root / model.target)
+        save_models(self.models, outputs.root)
 
     @classmethod
     def load(cls, folder: Location) -> LeastSquaresForecaster:
@@ -129,23 +129,35 @@ def ols_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run ``ols_forecast``, then score it and write its chart tables as the runs ``linear_<target>``."""
     outputs = Outputs.of(spark, out_dir, "ols_diagnostics")
     forecast = ols_forecast(spark, data_dir, outputs.root.uri)
-    return report_runs(forecast.withColumn("run_name", F.concat(F.lit("linear_"), "target")), outputs / "least_squares")
+    runs = forecast.withColumn("run_name", F.concat(F.lit("linear_"), "target"))
+    return report_models(runs, outputs / "least_squares")
+
+
+def heaviest_weights(coefficients: DataFrame, top: int = 20) -> DataFrame:
+    """The first ``top`` features of each model in a ``coefficient_table``."""
+    heaviest = coefficients.filter(F.col("place").between(1, top))
+    return heaviest.selectExpr("target", "place", "term AS feature", "coefficient", "abs(coefficient) AS magnitude")
 
 
 def top_linear_features(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The heaviest weights of each least-squares forecast, in the features' own units."""
     models = LeastSquaresForecaster.fit(SidedFeatures.load(spark, data_dir).train).models
-    heaviest = coefficient_table(spark, models).filter(F.col("place").between(1, top))
-    return heaviest.selectExpr("target", "place", "term AS feature", "coefficient", "abs(coefficient) AS magnitude")
+    return heaviest_weights(coefficient_table(spark, models), top)
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mean of every column of the linear design, which shows how unlike their scales are."""
     training = SidedFeatures.load(spark, data_dir).train
     design = fit_design(training)
-    moments = TrainingMoments(training.joined(), design, OUTCOMES).of_all_rows()
-    means = moments.select(design.features).mean.tolist() if moments else [None] * len(design.features)
-    return small_table(spark, zip(design.features, means, strict=True), "feature string, mean double")
+    communes = days_per_commune(training.daily).join(training.statics, "ninsee", "left")
+    means = {}
+    for table, inputs, weight in ((training.daily, DAILY_INPUTS, "1"), (communes, STATIC_INPUTS, "n_days")):
+        cells = table.selectExpr(f"{weight} AS weight", f"posexplode({vector_of(inputs.values())}) AS (no, value)")
+        shares = (f"sum(weight * {part}) / sum(weight)" for part in ("coalesce(value, 0)", "int(value IS NULL)"))
+        for no, from_values, missing in cells.groupBy("no").agg(*map(F.expr, shares)).collect():
+            name = list(inputs)[no]
+            means |= {name: from_values + missing * (design.medians[name] or 0), flag_name(name): missing}
+    return small_table(spark, ((name, means.get(name)) for name in design.features), "feature string, mean double")
 
 
 def ols_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

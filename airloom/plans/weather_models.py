@@ -11,7 +11,14 @@ from airloom.domain import OUTCOMES, PANEL_KEY, WEATHER_MEASURES
 from airloom.functions.dates import calendar_indicators
 from airloom.functions.sql import as_columns, double
 from airloom.models.elastic_net import Problem, cross_validate
-from airloom.models.linear import LinearModel, TrainingMoments, least_squares, load_models, predict
+from airloom.models.linear import (
+    LinearModel,
+    TrainingMoments,
+    least_squares,
+    load_models,
+    predict_from_columns,
+    save_models,
+)
 from airloom.models.metrics import error_metrics, with_errors
 from airloom.operators.columns import column_name, melt
 from airloom.operators.design import Design
@@ -47,8 +54,7 @@ def fit_weather_models(training: DataFrame) -> list[LinearModel]:
 
 
 def save_weather_models(training: DataFrame, folder: Location) -> None:
-    for model in fit_weather_models(training):
-        model.save(folder / model.target)
+    save_models(fit_weather_models(training), folder)
     folder.mark_complete()
 
 
@@ -69,8 +75,8 @@ def ols_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def score_saved_models(days: DataFrame, folder: Location) -> DataFrame:
-    """Predictions and errors of all models saved in a folder. A table that lacks a feature is refused."""
-    return with_errors(predict(days, load_models(folder), PANEL_KEY).drop("model_no"))
+    """Predictions and errors of the models last saved in a folder. A table that lacks a feature is refused."""
+    return with_errors(predict_from_columns(days, load_models(folder), PANEL_KEY).drop("model_no"))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -82,6 +82,20 @@ def elastic_net(features: np.ndarray, target: np.ndarray, alpha: float, l1_ratio
     return target.mean() - features.mean(axis=0) @ weights, weights
 
 
+def target_codes(categories: pd.Series, labels: pd.Series, fold: pd.Series) -> pd.Series:
+    """Shrunken means: from the other folds for a labelled row, and from all folds for any other."""
+
+    def learned(seen: pd.Series) -> pd.Series:
+        groups, variance = seen.groupby(categories), seen.var(ddof=0)
+        trust = groups.size() * variance / (groups.size() * variance + groups.var(ddof=0))
+        return categories.map(trust * groups.mean() + (1 - trust) * seen.mean()).fillna(seen.mean())
+
+    codes = learned(labels)
+    for number, own in fold.groupby(fold):
+        codes[own.index] = learned(labels[fold != number])[own.index]
+    return codes
+
+
 def calendar(days: pd.Series) -> pd.DataFrame:
     dates = pd.to_datetime(days).dt
     weekdays = pd.date_range("2018-01-01", periods=7).day_name()

@@ -6,7 +6,7 @@ import pytest
 
 from airloom.domain import OUTCOMES, PANEL_KEY, WEATHER_MEASURES
 from airloom.models.linear import MissingFeatures
-from airloom.plans import linear_forecasts, sparse_forecasts, study, weather_models
+from airloom.plans import linear_forecasts, preprocessing, sparse_forecasts, study, weather_models
 from airloom.plans.features import feature_table
 from airloom.plans.panel import LAND_COLUMNS, weather_panel
 from airloom.plans.panel_sql import WEATHER_PANEL
@@ -15,7 +15,7 @@ from airloom.plans.weather_sql import WEATHER_RESPONSE_EXPAND
 from airloom.sources.files import Location
 from airloom.streaming.weather import stream_model_scoring
 from tests import by_hand
-from tests.support import assert_same_rows, fetch, query, read_text
+from tests.support import assert_same_rows, fetch, query, read_text, write_variant
 
 WEATHER = list(WEATHER_MEASURES)
 
@@ -84,6 +84,15 @@ def test_saved_models_score_by_name_and_refuse_missing_features(spark, rough_dir
         weather_models.score_saved_models(panel.drop("rain_sum"), models)
 
 
+def test_a_rerun_scores_no_model_that_an_earlier_run_left(spark, tiny_dir, tmp_path):
+    no_ozone = "SELECT * REPLACE (NULL::DOUBLE AS o3) FROM air_readings"
+    weather_models.saved_model_scoring(spark, tiny_dir, tmp_path)
+    rerun = weather_models.saved_model_scoring(
+        spark, write_variant(tiny_dir, tmp_path / "data", air_readings=no_ozone), tmp_path
+    )
+    assert set(fetch(rerun).target) == {"no2", "pm10"}
+
+
 def test_stream_model_scoring_appends_each_prediction_once(spark, rough_dir, days, tmp_path):
     expected = query(rough_dir, WEATHER_RESPONSE_EXPAND)
     for target in OUTCOMES:
@@ -193,15 +202,58 @@ def test_ols_feature_ablation(spark, data_dir, design):
         assert own.n_train.tolist() == train.count().tolist() and np.allclose(own.train_sd, train.std())
 
 
-def test_elastic_net_forecast_keeps_true_labels_and_stays_near_least_squares(spark, data_dir, full_fit, tmp_path):
-    found, baseline = fetch(sparse_forecasts.elastic_net_forecast(spark, data_dir, tmp_path)), full_fit[0]
+@pytest.fixture(scope="module")
+def nets(spark, data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("nets")
+    return fetch(sparse_forecasts.elastic_net_forecast(spark, data_dir, folder)), folder / "elastic_net"
+
+
+def test_elastic_net_forecast_keeps_true_labels_and_stays_near_least_squares(nets, full_fit):
+    (found, folder), baseline = nets, full_fit[0]
     assert_same_rows(found.iloc[:, :4], baseline.iloc[:, :4])
     assert (by_hand.rmse(found) <= 1.5 * by_hand.rmse(baseline)).all() and np.isfinite(found.predicted).all()
-    saved = json.loads((tmp_path / "elastic_net" / "chosen_penalties.json").read_text())
+    saved = json.loads((folder / "chosen_penalties.json").read_text())
     alphas = {target: choice["alpha"] for target, choice in saved.items()}
     assert alphas == found.groupby("target").alpha.max().to_dict()
 
 
+@pytest.mark.parametrize("target", OUTCOMES)
+def test_each_net_is_the_optimum_for_its_tamed_scaled_and_encoded_rows(spark, design, nets, target):
+    (labels, plain), (found, folder) = design, nets
+    train, y = labels.side == "train", labels[target]
+    common = y[train].map(y[train].value_counts()) >= preprocessing.RARE_BELOW["train"][target]
+    y = y[train].where(common, y[train][common].median())[y[train].notna()]
+    keys = spark.createDataFrame(labels[list(PANEL_KEY)].reset_index())
+    fold = fetch(keys.select("index", preprocessing.encoding_fold().alias("fold"))).set_index("index").fold[y.index]
+
+    x = ((plain - plain[train].mean()) / plain[train].std(ddof=0)).loc[:, plain[train].nunique() > 1]
+    categories = pd.concat([labels.ninsee, plain], axis=1)
+    x = x.assign(**{name: by_hand.target_codes(categories[name], y, fold) for name in sparse_forecasts.CATEGORICAL})
+
+    terms = pd.read_csv(next(folder.glob("coefficients/part-*")), sep="\t").set_index(["target", "term"]).coefficient
+    weights, own = terms[target][x.columns], found[found.target == target]
+    predicted = y.mean() + (x - x.loc[y.index].mean()) @ weights
+    expected = labels.assign(predicted=predicted)[~train & labels[target].notna()]
+    assert_same_rows(own[[*PANEL_KEY, "predicted"]], expected[[*PANEL_KEY, "predicted"]], 1e-7)
+
+    alpha, l1_ratio = own.alpha.max(), own.l1_ratio.max()
+    pull = x.loc[y.index].T @ (y - predicted[y.index]) / len(y) - alpha * (1 - l1_ratio) * weights
+    assert (pull - alpha * l1_ratio * np.sign(weights))[weights != 0].abs().max() < 1e-5
+    assert (pull.abs() <= alpha * l1_ratio + 1e-5).all()
+
+
+def test_elastic_net_diagnostics_and_top_features_describe_the_same_nets(spark, data_dir, nets, tmp_path):
+    scores = fetch(sparse_forecasts.elastic_net_diagnostics(spark, data_dir, tmp_path)).sort_values("target")
+    assert scores.rmse.tolist() == pytest.approx(by_hand.rmse(nets[0]).tolist())
+    assert scores.alpha.tolist() == pytest.approx(nets[0].groupby("target").alpha.max().tolist())
+    assert (scores.train_sd > scores.rmse).all()
+    top = fetch(sparse_forecasts.elastic_net_top_features(spark, data_dir))
+    stored = pd.read_parquet(tmp_path / "elastic_net_diagnostics" / "heaviest_weights").astype({"target": str})
+    assert_same_rows(top, stored[top.columns], 1e-6)
+    own_history = top[top.feature == "smoothed_" + top.target]
+    assert len(top) == 60 and own_history.eval("place <= 5 and coefficient > 0").tolist() == [True] * 3
+
+
 def test_the_study_resumes_after_a_failure(spark, data_dir, full_fit, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(study, "smooth_days", lambda days: days.selectExpr("int(raise_error('power cut')) AS x"))

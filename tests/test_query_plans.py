@@ -5,9 +5,11 @@ import re
 import pytest
 
 from airloom.catalog import JOBS
-from airloom.models.linear import LinearModel, predict
+from airloom.models.linear import LinearModel, predict, predict_from_columns
+from airloom.operators import distributions, scaling
+from airloom.operators.design import Design
 from airloom.plans import diagnostics, features, panel
-from tests.support import plan_of
+from tests.support import plan_of, setting
 
 
 @pytest.mark.parametrize(
@@ -49,4 +51,22 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir):
 
 def test_rows_are_scored_once_for_all_models(spark, tiny_dir):
     models = [LinearModel(target, ["rain_sum"], [1.0], 0.0, 1) for target in ("no2", "o3")]
-    assert plan_of(predict(panel.weather_panel(spark, tiny_dir), models, ["ninsee"])).count("ArrowEvalPython") == 1
+    days = panel.weather_panel(spark, tiny_dir)
+    assert plan_of(predict(days, models, ["ninsee"], Design({"rain_sum": "rain_sum"}))).count("ArrowEvalPython") == 1
+    assert "Python" not in plan_of(predict_from_columns(days, models, ["ninsee"]))
+
+
+@pytest.mark.parametrize("name", ["residual_density", "residual_histogram", "prediction_grid"])
+def test_a_log_too_large_to_broadcast_is_scanned_once_and_never_shuffled_by_run(spark, data_dir, name):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10k"):
+        plan = plan_of(JOBS[name](spark, data_dir)).splitlines()
+    (scan,) = (number for number, line in enumerate(plan) if "FileScan" in line and "predicted#" in line)
+    shuffle = max(number for number, line in enumerate(plan[:scan]) if "Exchange hashpartitioning" in line)
+    assert "partial_count" in plan[shuffle + 1]
+
+
+def test_plain_statistics_start_no_python_worker(spark, tiny_dir, monkeypatch):
+    days = panel.weather_panel(spark, tiny_dir)
+    monkeypatch.setattr(type(days), "mapInArrow", None)
+    assert scaling.column_stats(days, ["o3"])["o3"].varies
+    assert distributions.hexagon_counts(days, [("o3", "no2")], 10).count() > 10
