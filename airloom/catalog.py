@@ -12,6 +12,7 @@ from airloom.plans import (
     panel,
     preprocessing,
     readings,
+    serving,
     sparse_forecasts,
     splits,
     study,
@@ -88,6 +89,7 @@ JOBS = {
         exploration.hexbin_counts,
         exploration.outcome_summary,
         exploration.feature_profile_report,
+        exploration.completed_panel_profile,
         exploration.commune_feature_histograms,
         exploration.commune_feature_densities,
         exploration.commune_feature_hexbins,
@@ -101,11 +103,15 @@ JOBS = {
         linear_forecasts.top_linear_features,
         linear_forecasts.feature_means,
         linear_forecasts.ols_feature_ablation,
+        serving.new_commune_scoring,
         sparse_forecasts.elastic_net_forecast,
+        sparse_forecasts.elastic_net_diagnostics,
+        sparse_forecasts.elastic_net_top_features,
         boosted_forecasts.boosted_forecast,
         boosted_forecasts.boosted_forecast_no_lags,
         boosted_forecasts.boosted_tuning_trials,
         boosted_forecasts.boosted_split_importance,
+        boosted_forecasts.boosted_diagnostics,
         boosted_forecasts.boosted_early_stopping,
         diagnostics.diagnostics_report,
         diagnostics.run_leaderboard,

@@ -97,30 +97,42 @@ MODEL_INPUTS = DAILY_INPUTS | STATIC_INPUTS
 _PACING_MEASURE = "temperature_2m_max"
 
 
+def raw_statics(communes: DataFrame) -> DataFrame:
+    """The ``STATIC_FEATURES`` of the panel's communes, in their own units."""
+    banded = band_columns(sentinel_to_null(communes, LAND_SIZES, LAND_SENTINEL), AGE_BANDS)
+    return pick(banded, ["ninsee", *STATIC_FEATURES])
+
+
 def normalise_statics(communes: DataFrame) -> tuple[DataFrame, dict[str, PowerFit]]:
     """The ``STATIC_FEATURES`` of the panel's communes, and the fits behind them.
 
     Commune statistics are heavily skewed, so each is power-transformed and standardised, counting every
     commune once. Land shares and the land flag pass as they are.
     """
-    banded = band_columns(sentinel_to_null(communes, LAND_SIZES, LAND_SENTINEL), AGE_BANDS)
-    raw = materialize(pick(banded, ["ninsee", *STATIC_FEATURES]))
+    raw = materialize(raw_statics(communes))
     fits = fit_powers(raw, names_except(STATIC_FEATURES, [*LAND_SHARES, "land_missing"]))
     return apply_powers(raw, fits), fits
 
 
+def documented(statics: DataFrame) -> DataFrame:
+    return statics.filter(not_among(F.col("ninsee"), UNDOCUMENTED_COMMUNES))
+
+
 def fill_statics(statics: DataFrame, neighbours: int = 10) -> DataFrame:
     """Fill ``NEIGHBOUR_FILLED`` from the communes that are nearest in those and in all complete features."""
-    documented = statics.filter(not_among(F.col("ninsee"), UNDOCUMENTED_COMMUNES))
-    return impute_from_neighbours(documented, "ninsee", NEIGHBOUR_FILLED, neighbours)
+    return impute_from_neighbours(documented(statics), "ninsee", NEIGHBOUR_FILLED, neighbours)
 
 
-def model_statics(communes: DataFrame) -> DataFrame:
-    """Normalised and filled statics. Where all land data is missing, the guessed height is taken back."""
-    filled = fill_statics(materialize(normalise_statics(communes)[0]))
+def restore_land_gaps(filled: DataFrame) -> DataFrame:
+    """Where all land data is missing, take back the guessed height and put the sentinel in again."""
     return fill_nulls(mask(filled, ["building_height_m"], "land_missing = 1"), dict.fromkeys(LAND_SIZES, LAND_SENTINEL))
 
 
+def model_statics(communes: DataFrame) -> DataFrame:
+    """Normalised and filled statics, as the models read them."""
+    return restore_land_gaps(fill_statics(materialize(normalise_statics(communes)[0])))
+
+
 def smooth_days(days: DataFrame) -> DataFrame:
     """The modelled days, with every measure's smoothed forecast and two lags of it.
 
