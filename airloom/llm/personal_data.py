@@ -93,7 +93,8 @@ class SpanModel:
             "struct(s.kind, s.start, -s.minus_end AS end, NOT s.unproven AS proven, -s.minus_p AS probability))"
         )
         outermost = _with_reach("filter(spans, (s, i) -> s.proven OR s.end > reach[i])")
-        return with_candidates(docs, "spans").withColumn("spans", F.expr(ordered)).withColumn("spans", F.expr(outermost))
+        proposed = with_candidates(docs, "spans")
+        return proposed.withColumn("spans", F.expr(ordered)).withColumn("spans", F.expr(outermost))
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Add ``spans`` as ``find`` does, and ``redacted``: the text with a tag such as ``[EMAIL]`` for each of them.

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows
 def by_comparison(texts):
     normal = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     return [
-        (at, normal.index(text), normal.count(text), normal.index(text) == at, hashlib.sha256(text.encode()).hexdigest())
+        (at, first := normal.index(text), normal.count(text), first == at, hashlib.sha256(text.encode()).hexdigest())
         for at, text in enumerate(normal)
     ]
 

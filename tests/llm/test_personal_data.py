@@ -108,7 +108,8 @@ def test_long_runs_and_many_spans_take_no_quadratic_time(spark, model):
 
 def test_null_ids_repeats_clashing_columns_and_empty_tables(spark, model):
     docs = with_clashes(documents(spark, [(None, "a@b.org")] * 2)).selectExpr("*", "1 AS s", "2 AS x", "3 AS value")
-    assert rows(model.redact(docs).selectExpr("doc_id", "redacted", "size(spans)", "x")) == [(None, "[EMAIL]", 1, 2)] * 2
+    redacted = model.redact(docs).selectExpr("doc_id", "redacted", "size(spans)", "x")
+    assert rows(redacted) == [(None, "[EMAIL]", 1, 2)] * 2
     assert model.redact(documents(spark, [])).collect() == []
 
 

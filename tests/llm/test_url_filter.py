@@ -21,8 +21,8 @@ def linking_to(*hosts):
 
 
 def test_the_job_applies_the_longest_rule(spark, data_dir):
-    urls, found = dict(read_table(spark, data_dir, "pages").select("page_id", "url").collect()), url_verdicts(spark, data_dir)
-    verdicts = by_id(found, "page_id")
+    urls = dict(read_table(spark, data_dir, "pages").select("page_id", "url").collect())
+    verdicts = by_id(url_verdicts(spark, data_dir), "page_id")
     assert verdicts.keys() == urls.keys()
     for page_id, row in verdicts.items():
         assert f"://{row.host}{row.path}" in urls[page_id].lower()
