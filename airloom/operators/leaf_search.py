@@ -1,7 +1,7 @@
 """The exact nearest donors within one tile of the neighbour search.
 
-The tile's donors are cut into small leaves, each with its true box along all principal axes. A seeker visits leaves
-in waves, nearest box first, and skips those that lie beyond its k-th best so far.
+The tile's donors are cut into small leaves, each with its true box along the principal axes. A seeker visits leaves
+in waves, nearest boxes first, and skips those that lie beyond its k-th best so far.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ import numpy as np
 
 LEAF_ROWS = 32
 
-# A seeker's leaves, counted from its nearest, at which the second and the third wave begin.
-_WAVES = (2, 16)
+# A seeker's leaves, counted from its nearest, at which its waves end.
+_WAVES = (2, 8, 32, 128)
+
+_PAIRS_AT_ONCE = 100_000
 
 
 class Leaves:
@@ -22,22 +24,26 @@ class Leaves:
     def __init__(self, points: np.ndarray, complete: np.ndarray):
         self.points, self.complete = points, complete
         centred = points[:, complete] - points[:, complete].mean(axis=0)
-        self.axes = np.linalg.eigh(centred.T @ centred)[1]
-        projected = points[:, complete] @ self.axes
+        axes = np.linalg.eigh(centred.T @ centred)[1]
+        projected = points[:, complete] @ axes
 
-        self.members, pending = [], [np.arange(len(points))]
+        self.members, pending, was_cut = [], [np.arange(len(points))], np.zeros(len(axes), bool)
         while pending:
             rows = pending.pop()
             if len(rows) <= LEAF_ROWS:
                 self.members.append(rows)
                 continue
-            if complete.any():
-                rows = rows[projected[rows, projected[rows].var(axis=0).argmax()].argsort()]
+            if len(axes):
+                axis = projected[rows].var(axis=0).argmax()
+                rows, was_cut[axis] = rows[projected[rows, axis].argsort()], True
             pending += np.array_split(rows, 2)
+        self.axes, projected = axes[:, was_cut], projected[:, was_cut]
         self.boxes = [(projected[rows].min(axis=0), projected[rows].max(axis=0)) for rows in self.members]
 
-        filled, self.known = np.nan_to_num(points), 1.0 - np.isnan(points)
-        self.terms, self.largest = np.hstack([self.known, filled**2, filled]), (filled**2).sum(axis=1).max()
+        # A squared distance over the shared coordinates is the product of these terms with a seeker's own.
+        filled, known = np.nan_to_num(points), self._pooled(~np.isnan(points), np.any)
+        self.terms = np.hstack([known, self._pooled(filled**2, np.sum), -2 * filled])
+        self.largest = (filled**2).sum(axis=1).max()
 
     def nearest(
         self, seekers: np.ndarray, columns: np.ndarray, reach: np.ndarray, able: np.ndarray, k: int
@@ -47,41 +53,57 @@ class Leaves:
         A seeker asks for one of the ``columns``, and ``able`` says for each column which donors have it.
         """
         distances, donors = np.repeat(reach[:, None], k, axis=1), np.full((len(seekers), k), len(self.points))
+
+        def admit(pairs: list[np.ndarray]) -> None:
+            rows, met = np.concatenate(pairs, axis=1)
+            rows, met = (side[able[columns[rows], met]] for side in (rows, met))
+            lengths = np.concatenate([distances.ravel(), _distance(seekers[rows], self.points[met])])
+            numbers, owners = np.append(donors, met), np.append(np.arange(len(seekers)).repeat(k), rows)
+            order = np.lexsort((numbers, lengths, owners))
+            best = order[np.searchsorted(owners[order], np.arange(len(seekers)))[:, None] + np.arange(k)]
+            distances[:], donors[:] = lengths[best], numbers[best]
+
         floors = self._least_distances(seekers)
-        places = floors.argsort(axis=0).argsort(axis=0)
-        filled, known = np.nan_to_num(seekers), 1.0 - np.isnan(seekers)
-        terms = np.hstack([filled**2, known, -2 * filled]) * seekers.shape[1]
-        margin = 1e-13 * seekers.shape[1] * ((filled**2).sum(axis=1) + self.largest)
-
-        for first, last in pairwise([0, *_WAVES, len(self.members)]):
-            for members, floor, place in zip(self.members, floors, places, strict=True):
-                rows = np.flatnonzero((place >= first) & (place < last) & (floor <= distances[:, -1]))
-                close = self._screen(terms[rows], known[rows], distances[rows, -1] ** 2 + margin[rows], members)
-                close &= able[:, members][columns[rows]]
-                rows, close = rows[close.any(axis=1)], close[close.any(axis=1)]
-                if len(rows):
-                    seeker, member = np.nonzero(close)
-                    exact = np.full(close.shape, np.nan)
-                    exact[close] = _distance(seekers[rows[seeker]], self.points[members[member]])
-                    numbers = np.broadcast_to(members, close.shape)
-                    met = np.hstack([donors[rows], numbers]), np.hstack([distances[rows], exact])
-                    best = np.lexsort(met)[:, :k]
-                    donors[rows], distances[rows] = (np.take_along_axis(side, best, axis=1) for side in met)
+        ends = np.sort(floors.T.copy())[:, [wave - 1 for wave in _WAVES if wave < len(floors)]].T
+        for start, end in pairwise([-np.inf, *ends, np.inf]):
+            terms, due = self._terms(seekers, distances[:, -1]), floors <= np.minimum(end, distances[:, -1])
+            pairs, waiting = [], 0
+            for members, rows in zip(self.members, map(np.flatnonzero, due & (floors > start)), strict=True):
+                if waiting > _PAIRS_AT_ONCE:
+                    admit(pairs)
+                    pairs, waiting = [], 0
+                seeker, member = np.divmod(np.flatnonzero(self._screen(terms[rows], members)), len(members))
+                pairs.append(np.stack([rows[seeker], members[member]]))
+                waiting += len(seeker)
+            admit(pairs)
         return distances, np.where(donors < len(self.points), donors, -1)
 
+    def _pooled(self, values: np.ndarray, pool) -> np.ndarray:
+        """One column for all complete coordinates, and one for each of the others."""
+        return np.column_stack([pool(values[:, self.complete], axis=1), values[:, ~self.complete]]).astype(float)
+
     def _least_distances(self, seekers: np.ndarray) -> np.ndarray:
         """By leaf and seeker. Projecting onto orthogonal axes never lengthens a distance."""
-        projected = seekers[:, self.complete] @ self.axes
-        gaps = np.stack([np.linalg.norm(projected - np.clip(projected, *box), axis=1) for box in self.boxes])
-        stretch = np.sqrt(seekers.shape[1] / np.maximum((~np.isnan(seekers)).sum(axis=1), 1))
-        return gaps * stretch * (1 - 1e-9) - 1e-9 * np.abs(projected).sum(axis=1)
+        projected = np.ascontiguousarray((seekers[:, self.complete] @ self.axes).T)
+        gaps = (projected - np.clip(projected, low[:, None], high[:, None]) for low, high in self.boxes)
+        squared = np.stack([np.einsum("ij,ij->j", gap, gap) for gap in gaps])
+        stretch = seekers.shape[1] / np.maximum((~np.isnan(seekers)).sum(axis=1), 1)
+        return np.sqrt(squared * (stretch - 1e-9)) - 1e-9 * np.nansum(np.abs(seekers), axis=1)
+
+    def _terms(self, seekers: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Terms whose product with a donor's is not positive if it is within reach, with a margin for rounding."""
+        filled, known = np.nan_to_num(seekers), ~np.isnan(seekers)
+        farthest = 2 * ((filled**2).sum(axis=1) + self.largest)
+        allowed = np.minimum(reach**2 / seekers.shape[1], farthest) + 1e-13 * farthest
+        own = self._pooled(filled**2 - allowed[:, None] * known, np.sum)
+        return np.hstack([own, self._pooled(known, np.any), filled])
 
-    def _screen(self, terms: np.ndarray, known: np.ndarray, limit: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """Which pairs may have a squared distance within the limit. Matrix products are quick, but round."""
-        shared = known @ self.known[members].T
-        return (terms @ self.terms[members].T <= limit[:, None] * np.maximum(shared, 1)) & (shared > 0)
+    def _screen(self, terms: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return terms @ self.terms[members].T <= 0
 
 
 def _distance(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """NaN, which sorts last, for points that share no coordinate."""
     gaps = here - there
-    return np.sqrt(np.nansum(gaps * gaps, axis=1) * (gaps.shape[1] / (~np.isnan(gaps)).sum(axis=1)))
+    shared = (~np.isnan(gaps)).sum(axis=1)
+    return np.sqrt(np.nansum(gaps * gaps, axis=1) * (gaps.shape[1] / np.where(shared, shared, np.nan)))
