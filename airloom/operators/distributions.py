@@ -159,7 +159,8 @@ def density_curve(
         values.filter("value IS NOT NULL")
         .join(grid, list(by))
         .groupBy(*by, F.expr(f"floor((value - minimum) / bandwidth * {_SLICES_PER_BANDWIDTH})"))
-        .agg(_count(weight).alias("weight"), F.avg(F.col("value") - F.col("minimum")).alias("offset"))
+        .agg(_count(weight).alias("weight"), F.expr(f"sum({weight or 1} * (value - minimum))").alias("offset"))
+        .withColumn("offset", F.expr("offset / weight"))
     )
     first = f"greatest(floor((offset - {_KERNEL_REACH} * bandwidth) / spacing), 0)"
     last = f"least(ceil((offset + {_KERNEL_REACH} * bandwidth) / spacing), {points - 1})"
