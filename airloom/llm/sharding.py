@@ -21,7 +21,7 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
     Rows are laid end to end in order of id, the total is cut into equal targets, and a row goes to the shard in
     which its middle lies. A shard thus misses its target by no more than the largest row. The prefix sums come
     from a running sum within each range partition and a table of one total per partition. The texts are shuffled
-    once, and a shard may span any number of tasks.
+    once, and a shard may span any number of tasks. What is broadcast has one row per partition or per shard.
 
     A row's size is its text's UTF-8 bytes, none if null, plus ``row_overhead``. A text longer than a target stays
     whole, so a shard can be empty. Null ids come last, ties are ordered by a fingerprint of the text, and repeated
