@@ -55,8 +55,10 @@ def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame
     """
     name, place = spare_name(docs, "key"), spare_name(docs, "place")
     rest = F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))
+    # With keys of exactly one type, the join needs no cast and can use the window's partitioning.
+    key_type = picks.schema["key"].dataType.simpleString()
     once = (
-        docs.withColumn(name, key)
+        docs.withColumn(name, key.cast(key_type))
         .withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(rest)))
         .filter(F.col(place) == 1)
         .drop(place, *picks.drop("key").columns)

@@ -1,9 +1,13 @@
+import re
+
 import pytest
 
 import corpus_pipeline
+from airloom.llm.documents import document_key, fetch_documents
 from airloom.llm.queries import piece_model, read_table
 from airloom.workspace import materialize
 from tests.llm.corpora import documents, edited, prose, with_clashes
+from tests.support import plan_of, setting
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark):
@@ -38,3 +42,11 @@ def test_an_empty_table_stays_empty(spark, stage):
 def test_the_tokens_of_a_whole_run_spell_the_original_texts(spark, tiny_dir):
     decoded = piece_model().decode(corpus_pipeline.run(spark, tiny_dir)).join(read_table(spark, tiny_dir), "doc_id")
     assert decoded.count() > 200 and decoded.filter("NOT decoded <=> text").count() == 0
+
+
+def test_fetching_the_kept_rows_shuffles_the_texts_once(spark, tiny_dir):
+    docs = read_table(spark, tiny_dir)
+    picks = materialize(docs.select(document_key().alias("key")))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(fetch_documents(docs, picks, document_key()))
+    assert plan.count("Exchange") == 2 and re.search("WindowGroupLimit.*Partial", plan), plan
