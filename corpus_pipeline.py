@@ -42,12 +42,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights, and interleave them in that proportion.
+    """Repeat and leave out documents until the sources have their weights, and interleave them within each file.
 
     Null and wordless texts go, null is a source like any other, and each repeat of a row is a document.
     """
     position = spare_name(docs, "position")
-    return training_mix(docs).documents(position).orderBy(position).drop(position)
+    return training_mix(docs).documents(position).sortWithinPartitions(position).drop(position)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
