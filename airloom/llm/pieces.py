@@ -32,6 +32,7 @@ _LONGEST_REMEMBERED_WORD = 64
 _ROWS_DECODED_AT_ONCE = 256
 
 _SPACE_MARK = "▁"
+_START = -1
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,31 @@ class PieceModel:
         return encoded.withColumn("decoded", F.when(F.isnotnull("token_ids"), text))
 
 
+class _Transitions(dict):
+    """Whether a piece may follow another, under the piece's ``row`` plus the other's id. Filled as it is asked."""
+
+    def __init__(self, model: PieceModel):
+        self.model, self.width = model, len(model.spellings) + 1
+
+    def row(self, number: int) -> int:
+        return number * self.width - _START
+
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        number = key // self.width
+        pair = [self.model.spellings[own].decode() for own in (key - self.row(number), number) if own != _START]
+        return self.setdefault(key, not self.model.by_merges or self._merged("".join(pair)) == pair)
+
+    def _merged(self, characters: str) -> list[str]:
+        """The pieces that are left after merging neighbours, the best and leftmost first."""
+        pieces, parts = self.model.pieces, list(characters)
+        while merges := [(-pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
+            at = min(merges)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+
 class _Codec:
     """A model at work in one Python worker, which builds its automaton and its memories on first use."""
 
@@ -129,45 +155,53 @@ class _Codec:
         return Tokens.of(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
     def _packed_ids(self, word: bytes) -> bytes:
-        pieces, ids = self.model.pieces, array("i")
-        for known, characters in groupby(word.decode(errors="surrogateescape"), pieces.__contains__):
+        text, ids = word.decode(errors="surrogateescape"), array("i")
+        if self._alphabet.issuperset(text):
+            return self._best_split(text).tobytes()
+        for known, characters in groupby(text, self._alphabet.__contains__):
             run = "".join(characters)
-            if known:
-                ids.extend(pieces[piece][0] for piece in self._best_split(run))
-            else:
-                ids.extend(self.model.byte_ids[value] for value in run.encode(errors="surrogateescape"))
+            spelled_out = (self.model.byte_ids[value] for value in run.encode(errors="surrogateescape"))
+            ids.extend(self._best_split(run) if known else spelled_out)
         return ids.tobytes()
 
-    def _best_split(self, run: str) -> list[str]:
-        best, last = [0.0] + [-math.inf] * len(run), [""] * (len(run) + 1)
-        free, survive = not self.model.by_merges, self._remembered_survival
-        for final, (piece, length, score) in self._automaton.iter(run):
-            end = final + 1
+    def _best_split(self, run: str) -> array:
+        """``best`` and ``last`` hold the score and the last piece of the best split that ends with each character.
+
+        One more entry, at index -1, stands for the empty start.
+        """
+        best, last, transitions = [-math.inf] * len(run) + [0.0], [_START] * (len(run) + 1), self._transitions
+        for end, (number, length, score, row) in self._automaton.iter(run):
             reached = best[end - length] + score
-            if reached > best[end] and (free or survive(last[end - length], piece)):
-                best[end], last[end] = reached, piece
-        split, end = [], len(run)
-        while end:
+            if reached > best[end] and transitions[row + last[end - length]]:
+                best[end] = reached
+                last[end] = number
+        split, end, lengths = array("i"), len(run) - 1, self._lengths
+        while end >= 0:
             split.append(last[end])
-            end -= len(last[end])
+            end -= lengths[last[end]]
         return split[::-1]
 
-    def _survive_merging(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, ends in those two pieces."""
-        pieces, parts = self.model.pieces, list(before + piece)
-        while merges := [(-pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in pieces]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
-
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for piece, (_, score) in self.model.pieces.items():
-            automaton.add_word(piece, (piece, len(piece), score))
+        for piece, (number, score) in self.model.pieces.items():
+            gain = 0.0 if self.model.by_merges else score
+            automaton.add_word(piece, (number, len(piece), gain, self._transitions.row(number)))
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _transitions(self) -> _Transitions:
+        return _Transitions(self.model)
+
+    @cached_property
+    def _alphabet(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.model.pieces if len(piece) == 1)
+
+    @cached_property
+    def _lengths(self) -> dict[int, int]:
+        return {number: len(piece) for piece, (number, _) in self.model.pieces.items()}
+
     @cached_property
     def _spellings(self) -> pa.Array:
         return pa.array([*self.model.spellings, b""], pa.large_binary())
@@ -179,7 +213,3 @@ class _Codec:
     @cached_property
     def _remembered_ids(self) -> Callable[[bytes], bytes]:
         return lru_cache(_REMEMBERED)(self._packed_ids)
-
-    @cached_property
-    def _remembered_survival(self) -> Callable[[str, str], bool]:
-        return lru_cache(_REMEMBERED)(self._survive_merging)
