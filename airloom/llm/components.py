@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         stars = materialize(edges.mapInArrow(_to_stars, "node long, root long"))
         if _are_disjoint(stars):
             return stars
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min(stars["root"]).alias("above"))
+        above = materialize(stars.groupBy("node").min("root").toDF("root", "above"))
         lifted = stars.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
         edges = lifted.repartition(tasks, "node")
 

@@ -1,4 +1,7 @@
-"""Groups of near copies: an LSH forest proposes links, and whole shingle sets confirm them."""
+"""Groups of near copies: an LSH forest proposes links, and whole shingle sets confirm them.
+
+Aggregates are stored before they are joined back to their rows. Only then can Spark split a large group among tasks.
+"""
 
 from __future__ import annotations
 
@@ -38,10 +41,10 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     grouped = materialize(_with_root(nodes.select("digest", "key", "node"), _link(keyed, nodes, forest)))
-    keepers = grouped.groupBy("root").agg(F.min("key").alias("keeper"))
-    keeper = F.coalesce("keeper", "key")
-    return sketches.join(grouped.join(keepers, "root").select("digest", "keeper"), "digest", "left").select(
-        "key", "key.doc_id", "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == F.col("key")).alias("kept")
+    keepers = materialize(grouped.groupBy("root").agg(F.min("key").alias("keeper")))
+    keeper = "coalesce(keeper, key)"
+    return sketches.join(grouped.join(keepers, "root").select("digest", "keeper"), "digest", "left").selectExpr(
+        "key", "key.doc_id", "n_shingles", f"{keeper}.doc_id AS component_id", f"{keeper} = key AS kept"
     )
 
 
@@ -67,7 +70,7 @@ def _link(keyed: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     roots = connected_components(links.union(roots))
 
     members = _with_root(crowds, roots)
-    divided = members.groupBy("tree", "region").agg((F.min("root") != F.max("root")).alias("divided")).filter("divided")
+    divided = _held_by_several(members, "tree", "region")
     unsettled = materialize(members.join(divided, ["tree", "region"]).select("node", "root").distinct())
     if unsettled.isEmpty():
         return roots
@@ -79,6 +82,12 @@ def _with_root(frame: DataFrame, roots: DataFrame, node: str = "node", root: str
     return frame.join(roots.toDF(node, root), node, "left").withColumn(root, F.coalesce(root, node))
 
 
+def _held_by_several(rows: DataFrame, *by: str) -> DataFrame:
+    """The groups whose rows have more than one root, with their number of ``holders``."""
+    groups = rows.groupBy(*by).agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("several"))
+    return materialize(groups.filter("several").drop("several"))
+
+
 def _ranked_pairs(neighbours: DataFrame) -> DataFrame:
     """Each pair once, with the better ``place`` that its ends give each other by their common prefixes in all trees."""
     nearest_first = Window.partitionBy("one").orderBy(F.desc("depth"), "two")
@@ -109,10 +118,9 @@ def _possible_bridges(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     held = sets.select("node", "root", F.size("shingles").cast("long").alias("size"), "shingles")
     held = held.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("wide"))
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
     prefixes = materialize(
-        held.join(spread.filter("wide"), "shingle")
+        held.join(_held_by_several(held, "shingle"), "shingle")
         .withColumn("left", left)
         .filter(100 * F.col("left") >= min_percent * F.col("size"))
         .selectExpr("shingle", "root", "node", "size", f"left * {100 + min_percent} div {min_percent} - size AS room")
