@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -84,10 +85,16 @@ class Location:
         finally:
             stream.close()
 
-    def create_for_this_run(self) -> None:
-        """Make a new folder, and have it removed when the application ends."""
+    def create_for_this_run(self) -> Callable[[], None]:
+        """Make a new folder. It is removed by the function returned, or else when the application ends."""
         system, path = self._resolve()
         if system.exists(path):
             raise FileExistsError(f"{self.uri} is not new, so it cannot serve as scratch space.")
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+        def remove() -> None:
+            if system.delete(path, True):
+                system.cancelDeleteOnExit(path)
+
+        return remove

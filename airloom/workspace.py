@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from airloom.sources.files import Location
 
+# A local property, so that it is each thread's own and passes to the threads that Spark starts for it.
+_OPEN_SCOPE = "airloom.scratch.scope"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. A local session that names none works in its warehouse."""
@@ -29,23 +33,70 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
     return Location(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut the lineage of long fits, which it does only if the context has a checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def scratch_location(spark: SparkSession) -> Location:
-    """A path that is free to be written, in a new folder that is removed when the application ends."""
+    """A path that is free to be written. It is removed with the open ``scratch_scope``, or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_OPEN_SCOPE):
+        return Location(spark, scope) / uuid.uuid4().hex
     folder = fresh_location(spark, "scratch")
     folder.create_for_this_run()
     return folder / "content"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends, so it must store or fetch its results itself.
+
+    Scopes nest, and cover the actions that the block runs ``side_by_side``. Other threads are not affected.
+    """
+    context, folder = spark.sparkContext, fresh_location(spark, "scratch")
+    outer, remove = context.getLocalProperty(_OPEN_SCOPE), folder.create_for_this_run()
+    context.setLocalProperty(_OPEN_SCOPE, folder.uri)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_OPEN_SCOPE, outer)
+        remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and continue from there.
 
-    Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the
-    optimizer its true size. It is removed when the application ends.
+    Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the optimizer its true size.
     """
-    spark = frame.sparkSession
-    scratch = scratch_location(spark)
-    frame.write.parquet(scratch.uri)
-    return spark.read.schema(frame.schema).parquet(scratch.uri)
+    return _store(frame, scratch_location(frame.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and remove the scratch tables that were made on the way."""
+    place = scratch_location(spark)
+    with scratch_scope(spark):
+        return _store(build(), place)
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], is_final: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Take steps until the state is final. Each new state is stored, and removed once the next one is."""
+    remove_last = None
+    while not is_final(state):
+        folder = scratch_location(state.sparkSession)
+        remove = folder.create_for_this_run()
+        state = _store(step(state), folder / "content")
+        if remove_last:
+            remove_last()
+        remove_last = remove
+    return state
+
+
+def _store(frame: DataFrame, place: Location) -> DataFrame:
+    frame.write.parquet(place.uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(place.uri)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
