@@ -6,6 +6,8 @@ whatever those are named. An empty table stays empty, and long texts are never c
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.llm.documents import spare_name
@@ -13,7 +15,7 @@ from airloom.llm.exact_duplicates import drop_exact_duplicates
 from airloom.llm.language import LanguageModel
 from airloom.llm.near_duplicates import drop_near_duplicates
 from airloom.llm.queries import piece_model, read_table, training_mix
-from airloom.workspace import materialize
+from airloom.workspace import materialize_result
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the session's shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the session's shared folder.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
