@@ -11,31 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.documents import ascii_lower
-from airloom.workspace import materialize
+from airloom.workspace import iterate, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Trust and distrust move on two copies of the graph, held in one table.
+_VERTEX = ["trusted", "host"]
+
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
 @dataclass(frozen=True)
 class Propagation:
-    """How ranks spread, and where they block. A seed starts with 1, so no setting depends on the graph's size."""
+    """How ranks spread, and where they block. A seed starts with 1, so no setting depends on the graph's size.
+
+    A host's links are packed in fans of about ``fan_size``, which spreads a hub over all tasks and changes no rank.
+    """
 
     damping: float = 0.85
     tolerance: float = 1e-3
     min_distrust: float = 0.1
+    fan_size: int = 256
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("damping runs from 0 to below 1, and tolerance must be positive.")
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.fan_size > 0):
+            raise ValueError("damping runs from 0 to below 1, and tolerance and fan_size must be positive.")
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -81,16 +88,47 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
 
     Each step passes on, damped and in equal parts, only the rank that arrived in the step before, until no host
     receives ``tolerance``. Both kinds move in the same join. Ranks are not scaled to sum to 1.
+
+    The links are laid out once and cached, so a step shuffles only ranks. A lost executor's share is rebuilt from
+    the stored links, and each step's ranks are stored in place of the last.
     """
     arcs = materialize(links).selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, next)")
-    degrees = arcs.groupBy("trusted", "host").agg((propagation.damping / F.count("*")).alias("share"))
-    arcs = materialize(arcs.join(materialize(degrees), ["trusted", "host"]))
-    waves = [materialize(seeds.select("trusted", "host", F.lit(1.0).alias("rank")))]
-    while (waves[-1].agg(F.max("rank")).first()[0] or 0.0) >= propagation.tolerance:
-        passed = waves[-1].join(arcs, ["trusted", "host"]).selectExpr("trusted", "next AS host", "rank * share AS rank")
-        waves.append(materialize(passed.groupBy("trusted", "host").agg(F.sum("rank").alias("rank"))))
+    share, n_fans = propagation.damping / F.count("*"), F.ceil(F.count("*") / propagation.fan_size)
+    degrees = materialize(arcs.groupBy(*_VERTEX).agg(share.alias("share"), n_fans.alias("n_fans")))
+    hubs = degrees.filter("n_fans > 1").selectExpr(*_VERTEX, "0D AS rank", "0D AS arrived", "n_fans")
+    start = materialize(_summed(seeds.selectExpr(*_VERTEX, "1D AS rank", "1D AS arrived", "1L AS n_fans"), hubs))
+    fans = _fans(arcs.join(degrees, _VERTEX)).persist()
+    try:
+        moving = F.col("arrived") >= propagation.tolerance
+        ranks = iterate(start, partial(_pass_on, fans), lambda state: state.filter(moving).isEmpty())
+    finally:
+        fans.unpersist()
     sums = F.expr("sum(IF(trusted, rank, 0)) AS trust"), F.expr("sum(IF(trusted, 0, rank)) AS distrust")
-    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*sums)
+    return ranks.filter("rank > 0").groupBy("host").agg(*sums)
+
+
+def _fans(arcs: DataFrame) -> DataFrame:
+    """Each vertex's ``neighbours`` in ``n_fans`` short lists, partitioned and sorted as the steps' join needs them."""
+    key, partitions = [*_VERTEX, "fan"], int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        arcs.withColumn("fan", F.pmod(F.xxhash64("next"), "n_fans"))
+        .repartition(partitions, *key)
+        .groupBy(*key)
+        .agg(F.first("share").alias("share"), F.collect_list("next").alias("neighbours"))
+        .sortWithinPartitions(*key)
+    )
+
+
+def _pass_on(fans: DataFrame, ranks: DataFrame) -> DataFrame:
+    sent = ranks.filter("arrived > 0").selectExpr(*_VERTEX, "arrived", "explode(sequence(0, n_fans - 1)) AS fan")
+    parts = fans.join(sent, [*_VERTEX, "fan"]).selectExpr("trusted", "neighbours", "arrived * share AS rank")
+    received = parts.selectExpr("trusted", "explode(neighbours) AS host", "rank", "rank AS arrived", "1L AS n_fans")
+    return _summed(ranks.withColumn("arrived", F.lit(0.0)), received)
+
+
+def _summed(ranks: DataFrame, more: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("rank", "arrived"))
+    return ranks.unionByName(more).groupBy(*_VERTEX).agg(*sums, F.max("n_fans").alias("n_fans"))
 
 
 def _url_part(group: int) -> Column:

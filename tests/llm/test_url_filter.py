@@ -1,15 +1,17 @@
 """All hosts and pages here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
+from airloom.llm import url_filter
 from airloom.llm.queries import URL_RULES, read_table, url_verdicts
 from airloom.llm.url_filter import ALLOW, BLOCK, Propagation, host_links, judge_pages, rank_hosts, rule_table
-from airloom.workspace import small_table
+from airloom.workspace import iterate, small_table
 from tests.llm.corpora import by_id, with_clashes
-from tests.support import rows
+from tests.support import plan_of, rows, setting
 
 
 def pages(spark, table):
@@ -57,20 +59,40 @@ def test_links_are_read_from_anchors_in_the_whole_page(spark):
     assert rows(found) == [("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "g.test")]
 
 
-def test_ranks_solve_the_pagerank_equations(spark):
+@pytest.mark.parametrize("fan_size", [2, Propagation.fan_size])
+def test_ranks_solve_the_pagerank_equations(spark, fan_size):
     rng, size = random.Random(0), 30
     links = {(a, b) for a in range(size - 3) for b in [0, *rng.sample(range(size), 2)] if a != b}
     adjacent = np.zeros((size, size))
     adjacent[tuple(zip(*links))] = 1
     table = small_table(spark, [(str(a), str(b)) for a, b in links], "host string, target string")
     seeds = small_table(spark, [("1", True), ("2", True), ("0", False)], "host string, trusted boolean")
-    found = by_id(rank_hosts(table, seeds, Propagation(damping=0.5, tolerance=1e-4)), "host")
+    found = by_id(rank_hosts(table, seeds, Propagation(damping=0.5, tolerance=1e-4, fan_size=fan_size)), "host")
     for name, matrix, starts in (("trust", adjacent, [1, 2]), ("distrust", adjacent.T, [0])):
         step = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(size) - 0.5 * step.T, np.isin(range(size), starts))
         assert [found[str(n)][name] if str(n) in found else 0 for n in range(size)] == pytest.approx(exact, abs=3e-4)
 
 
+def test_a_hub_is_spread_over_all_tasks_and_a_step_shuffles_no_links(spark, monkeypatch):
+    seen = {}
+
+    def watched(start, step, is_final):
+        loads = step.args[0].selectExpr("spark_partition_id() AS task", "size(neighbours) AS n").groupBy("task")
+        seen["loads"] = [n for _, n in loads.sum("n").collect()]
+        seen["plan"] = plan_of(step(start))
+        return iterate(start, step, is_final)
+
+    monkeypatch.setattr(url_filter, "iterate", watched)
+    links = spark.range(1, 20_001).selectExpr("string(id) AS host", "'0' AS target")
+    seeds = small_table(spark, [("0", False)], "host string, trusted boolean")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ranks = rank_hosts(links, seeds, Propagation(fan_size=50))
+    assert rows(ranks.groupBy("distrust").count()) == [(0.85 / 20_000, 20_000), (1.0, 1)]
+    assert max(seen["loads"]) < 1.3 * np.mean(seen["loads"]) and len(seen["loads"]) == 8
+    assert len(re.findall(r"Exchange hashpartitioning\(.*fan#.*ENSURE_REQUIREMENTS", seen["plan"])) == 1, seen["plan"]
+
+
 def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):
     graph = {
         "good.test": ["vouched.test"],
