@@ -1,12 +1,13 @@
-"""Sessions, and running independent Spark actions side by side."""
+"""Sessions, sending models to executors, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +28,21 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     return spark
 
 
+class _WithCode:
+    """Unpickles as the value that it holds, and brings along the library's classes of which that is made."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast an object with its code. A plain broadcast only names classes, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = 8) -> list[Any]:
     """Submit independent actions at once, so that none leaves the cluster idle; results keep their order."""
     with ThreadPoolExecutor(limit) as pool:
