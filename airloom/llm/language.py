@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.seeded import draw_share
 from airloom.llm.texts import byte_grams, chunks, gram_mask, with_text_columns
+from airloom.session import broadcast_model
 from airloom.workspace import materialize
 
 UNDETERMINED = "und"
@@ -128,7 +129,7 @@ class LanguageModel:
         Repeated rows get the same result, and an empty table gives no rows. Other columns pass through, nulls
         included, unless they have an added name.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_model(docs.sparkSession, self)
         schema = "lang_pred string, score double, bits_per_byte double"
         return with_text_columns(docs, lambda texts: shared.value._identify(texts), schema)
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.texts import Tokens, byte_class, cut_bytes, flat_bytes, offsets_of, with_text_columns
+from airloom.session import broadcast_model
 
 # Bounds on what a worker remembers of the words and transitions that it has met.
 _REMEMBERED = 1 << 18
@@ -72,7 +73,7 @@ class PieceModel:
         encoded whole. Of splits that tie, the one with the longer last piece wins. Repeated rows get the same ids,
         and an empty table gives no rows. Other columns pass through, nulls included, unless they have an added name.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(_Codec(self))
+        shared = broadcast_model(docs.sparkSession, _Codec(self))
         schema = "token_ids array<int>, n_tokens long, round_trip boolean"
         return with_text_columns(docs, lambda texts: shared.value.encode_and_verify(texts), schema)
 
@@ -81,7 +82,7 @@ class PieceModel:
 
         Ids that are null, special or outside the vocabulary spell nothing. Broken UTF-8 becomes U+FFFD.
         """
-        shared = encoded.sparkSession.sparkContext.broadcast(_Codec(self))
+        shared = broadcast_model(encoded.sparkSession, _Codec(self))
 
         @F.arrow_udf("binary")
         def spell(ids: pa.Array) -> pa.Array:
