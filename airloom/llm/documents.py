@@ -1,4 +1,4 @@
-"""Naming, sampling and selecting the rows of a corpus, with built-in functions only."""
+"""Naming, sampling, spreading and selecting the rows of a corpus, with built-in functions only."""
 
 from __future__ import annotations
 
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from airloom.functions.seeded import draw, draw_share
 from airloom.functions.sql import quoted
+from airloom.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Narrow rows, such as keys, that a join may send to every executor.
 BROADCAST_ROWS = 500_000
 
+# What a row weighs besides its text.
+ROW_OVERHEAD = 16
+
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -29,6 +33,11 @@ def document_key(*also: str) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), fingerprint.alias("fingerprint"))
 
 
+def row_bytes(overhead: int = ROW_OVERHEAD) -> Column:
+    """The UTF-8 bytes of the text, none if it is null, plus ``overhead``."""
+    return F.zeroifnull(F.octet_length("text")).cast("long") + overhead
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken = {column.lower() for column in frame.columns}
@@ -48,6 +57,32 @@ def bounded_sample(frame: DataFrame, max_rows: int, seed: int, *key: str) -> Dat
     return frame.filter(draw_share(seed, *key) < rate).orderBy(draw(seed, *key)).limit(max_rows)
 
 
+def split_by_range(rows: DataFrame, *order: str) -> DataFrame:
+    """Range partitions whose bounds can also fall among equal rows, so that no key fills one task.
+
+    Ties are cut by the partition that a row comes from. Unlike a random salt or a row number, that stays the same
+    when a lost task runs again.
+    """
+    origin = spare_name(rows, "origin")
+    return rows.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin).drop(origin)
+
+
+def deal_blocks(docs: DataFrame, n_blocks: int, max_repeated_bytes: int) -> DataFrame:
+    """Add each row's ``block``, from 0, so that the blocks get about equal bytes.
+
+    A row goes by a hash of its id and text. One whose repeats exceed ``max_repeated_bytes`` is scattered over all
+    blocks instead. That draw is stored, so every later read and every retried task sees the same blocks.
+    """
+    dealt = docs.withColumn("block", F.xxhash64("doc_id", "text"))
+    repeats = dealt.groupBy("block").agg((F.sum(row_bytes()) - F.max(row_bytes())).alias("bytes"))
+    heavy = materialize(repeats.filter(F.col("bytes") > max_repeated_bytes).select("block"))
+    if not heavy.isEmpty():
+        heavy, salt = broadcast_if_small(heavy), F.xxhash64(F.monotonically_increasing_id())
+        scattered = materialize(dealt.join(heavy, "block", "left_semi").withColumn("block", salt))
+        dealt = dealt.join(heavy, "block", "left_anti").union(scattered)
+    return dealt.withColumn("block", F.pmod("block", F.lit(n_blocks)))
+
+
 def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
     """One whole row of ``docs`` for each row of ``picks``, found by its ``key``, with the pick's other columns.
 
