@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.context_weighting import DEPTHS, gram_probabilities
+from airloom.llm.documents import deal_blocks
 from airloom.llm.texts import Tokens, byte_grams, chunks, split_words
 from airloom.workspace import materialize
 
@@ -36,7 +37,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 3, block_bytes:
 
     Both models grow with the corpus, so neither is broadcast. Documents are dealt into blocks of about
     ``block_bytes``, and a join brings each block just the entries that it holds. A frequent word thus costs one
-    row per block.
+    row per block, and a much repeated row is shared among all blocks.
 
     A null text is an empty one, which has only its end. Long texts are read whole. A null ``held_out`` counts as
     true, ids may be null or tie, and each repeat of a row is counted and scored. Without training rows every bit
@@ -57,7 +58,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 3, block_bytes:
     model = words.union(grams.select(F.lit(""), "gram", "log10_p", F.lit(True)))
 
     n_blocks = max(math.ceil(corpus_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    blocks = deal_blocks(rows, n_blocks, max_repeated_bytes=block_bytes // 8).groupBy("block")
 
     def list_entries(block: pa.Table) -> pa.Table:
         entries = _tally(block["text"], depth).select(_ENTRY)

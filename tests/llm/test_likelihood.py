@@ -87,3 +87,11 @@ def test_without_training_every_bit_is_a_coin_toss(spark):
     row = score_texts(documents(spark, ["abc"]), F.lit(True)).first()
     assert (row.base_score, row.bits_per_byte) == (0, pytest.approx(8))
     assert score_texts(documents(spark, []), F.lit(False)).collect() == []
+
+
+def test_a_row_repeated_through_many_blocks_is_counted_and_scored_each_time(spark):
+    table = [(1, "a b c")] * 500 + [(2, "a d")]
+    whole, spread = (
+        rows(score_texts(documents(spark, table), F.col("doc_id") == 2, block_bytes=size)) for size in (1 << 20, 200)
+    )
+    assert len(spread) == 501 and spread == [pytest.approx(row) for row in whole]
