@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.documents import document_key
+from airloom.llm.documents import ROW_OVERHEAD, document_key, row_bytes, split_by_range
 from airloom.workspace import materialize
 
-ROW_OVERHEAD = 16
-
 
 def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD) -> DataFrame:
     """Add each row's ``size``, its ``shard`` from 0, and its ``slot`` from 0 within the shard.
@@ -21,7 +19,8 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
     Rows are laid end to end in order of id, the total is cut into equal targets, and a row goes to the shard in
     which its middle lies. A shard thus misses its target by no more than the largest row. The prefix sums come
     from a running sum within each range partition and a table of one total per partition. The texts are shuffled
-    once, and a shard may span any number of tasks. What is broadcast has one row per partition or per shard.
+    once, and a shard, like the repeats of a row, may span any number of tasks. What is broadcast has one row per
+    partition or per shard.
 
     A row's size is its text's UTF-8 bytes, none if null, plus ``row_overhead``. A text longer than a target stays
     whole, so a shard can be empty. Null ids come last, ties are ordered by a fingerprint of the text, and repeated
@@ -29,11 +28,9 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
     """
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be at least 1.")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_overhead
+    columns = F.struct("*").alias("row"), row_bytes(row_overhead).alias("size"), document_key().alias("key")
     ranged = (
-        docs.drop("size", "shard", "slot")
-        .select(F.struct("*").alias("row"), size.alias("size"), document_key().alias("key"))
-        .repartitionByRange("key")
+        split_by_range(docs.drop("size", "shard", "slot").select(*columns), "key")
         .sortWithinPartitions("key")
         .select("row", "size", F.spark_partition_id().alias("part"))
     )
