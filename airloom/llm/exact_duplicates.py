@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.documents import document_key, fetch_documents
+from airloom.llm.documents import document_key, fetch_documents, split_by_range
 from airloom.workspace import materialize
 
 BLOCK_BYTES = 4096
@@ -91,12 +91,12 @@ def _pairs(names: DataFrame) -> DataFrame:
 def _name(symbols: DataFrame) -> DataFrame:
     """Replace each ``symbol`` by an integer ``name``: the position at which it first stands once all are sorted.
 
-    The order starts with a hash only to keep range bounds short and even. Ranges are also cut by document, so a
-    very common symbol is shared among tasks. Each cut can leave one second name, which a small table corrects.
+    The order starts with a hash only to keep range bounds short and even. Ranges are also cut between documents and
+    between a row's repeats, so a very common symbol is shared among tasks. Each cut can leave one second name, which a
+    small table corrects.
     """
     ordered = (
-        symbols.withColumn("lead", F.xxhash64("symbol"))
-        .repartitionByRange("lead", "key")
+        split_by_range(symbols.withColumn("lead", F.xxhash64("symbol")), "lead", "key")
         .sortWithinPartitions("lead", "symbol")
         .withColumn("name", F.monotonically_increasing_id())
     )

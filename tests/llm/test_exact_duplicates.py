@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airloom.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from airloom.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, setting
 
 
 def by_comparison(texts):
@@ -58,3 +58,10 @@ def test_null_ids_ties_repeats_and_clashing_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_repeats_of_a_row_stay_one_document_across_tasks(spark):
+    docs = documents(spark, [*[(1, "abc")] * 600, (2, "abc"), (3, "abd")])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        verdicts = rows(exact_duplicates(docs, block_bytes=2).select("doc_id", "keep_id", "group_size"))
+    assert verdicts == [(1, 1, 601), (2, 1, 601), (3, 3, 1)]
