@@ -16,6 +16,9 @@ from airloom.workspace import materialize
 # Stretches of a running sum for each shuffle partition. Several even out how they hash to tasks.
 _STRETCHES_PER_PARTITION = 8
 
+# Repeats of one row that are numbered in one window.
+_REPEATS_PER_STRETCH = 1 << 20
+
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle``, again and again, to the sources in code point order, the null source last."""
@@ -46,8 +49,8 @@ class Mix:
 
         Documents are taken whole however long they are, and those without words, or with a null text, never.
         Null is a source like any other, and a source without a weight gets nothing. Ties are broken by id and
-        content, so reruns agree; ids may be null. Each repeat of a row is a document. An empty table gives an empty
-        mixture, and other columns are ignored.
+        content, so reruns agree; ids may be null. Each repeat of a row is a document, and is shuffled on its own.
+        An empty table gives an empty mixture, and other columns are ignored.
         """
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
         columns = {"key": document_key("source"), "size": size, "offer": F.monotonically_increasing_id()}
@@ -62,7 +65,8 @@ class Mix:
         words, rows = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum("source_rows")).first())
         budget = budget_share * words
         offers = sized.join(_with_targets(sources, budget, max_epochs), "queue")
-        return cls(docs, offers, _serve(_finish_times(offers, rows, seed), budget))
+        numbered = offers.join(_repeat_numbers(sized), "offer", "left")
+        return cls(docs, offers, _serve(_finish_times(numbered, rows, seed), budget))
 
     def report(self) -> DataFrame:
         """Every row's ``size`` in words, its source's size and ``target``, and the words ``taken`` from it."""
@@ -90,6 +94,14 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
         rate = raised
 
 
+def _repeat_numbers(sized: DataFrame) -> DataFrame:
+    """Each ``offer`` that repeats an earlier row, with its number from 1. One draw for all would fill one task."""
+    repeated = materialize(sized.groupBy("key").count().filter("count > 1").select("key"))
+    stretched = sized.join(repeated, "key").withColumn("stretch", F.expr(f"offer div {_REPEATS_PER_STRETCH}"))
+    numbered = _with_totals_before(stretched, ["key"], ["offer"]).selectExpr("offer", "rows_before AS repeat_no")
+    return materialize(numbered.filter("repeat_no > 0"))
+
+
 def _finish_times(offers: DataFrame, rows: int, seed: int) -> DataFrame:
     """The queued documents. Draws are uniform, so equal stretches of them split a source of any size evenly."""
     stretches = _STRETCHES_PER_PARTITION * int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -97,7 +109,7 @@ def _finish_times(offers: DataFrame, rows: int, seed: int) -> DataFrame:
     shuffled = (
         offers.filter("size > 0 AND target > 0")
         .withColumn("epoch", F.explode(F.expr("sequence(0, ceil(target / source_size) - 1)")))
-        .withColumn("draw", draw_share(seed, "key", "epoch"))
+        .withColumn("draw", draw_share(seed, "key", "epoch", "repeat_no"))
         .withColumn("stretch", F.floor(F.col("draw") * own_stretches))
     )
     return (
