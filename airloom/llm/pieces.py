@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.texts import Tokens, byte_class, cut_bytes, flat_bytes, offsets_of, with_text_columns
+from airloom.llm.texts import Tokens, cut_bytes, flat_bytes, offsets_of, with_text_columns
 from airloom.session import broadcast_model
 
 # Bounds on what a worker remembers of the words and transitions that it has met.
@@ -33,6 +33,7 @@ _LONGEST_REMEMBERED_WORD = 64
 _ROWS_DECODED_AT_ONCE = 256
 
 _SPACE_MARK = "▁"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _START = -1
 
 
@@ -148,9 +149,8 @@ class _Codec:
         data, offsets = flat_bytes(texts)
         filled = np.diff(offsets) > 0
         data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-        space, foreign = data == ord(" "), self._foreign_ascii[data]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (space[1:] & ~space[:-1]) | foreign[1:] | foreign[:-1]
+        is_cut[1:-1] = self._separable[data[:-1], data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Tokens.of(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
@@ -208,8 +208,13 @@ class _Codec:
         return pa.array([*self.model.spellings, b""], pa.large_binary())
 
     @cached_property
-    def _foreign_ascii(self) -> np.ndarray:
-        return byte_class(bytes(value for value in range(128) if chr(value) not in self.model.pieces))
+    def _separable(self) -> np.ndarray:
+        """For every two bytes, whether the second starts a character and follows the first in no piece."""
+        separable = np.ones((256, 256), bool)
+        separable[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in self.model.pieces for pair in pairwise(piece.encode())}:
+            separable[pair] = False
+        return separable
 
     @cached_property
     def _remembered_ids(self) -> Callable[[bytes], bytes]:
