@@ -124,7 +124,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and read like those labelled good and not toxic."""
+    """Keep the documents that pass the base rules and read like those labelled good and not toxic.
+
+    The verdict rests on a text's mean ratio, so a few toxic words in otherwise good prose do not remove it.
+    """
     docs = read_table(spark, data_dir).select("doc_id", "text")
     trusted = read_table(spark, data_dir, "labels").filter("quality = 1 AND NOT toxic <=> 1")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
