@@ -80,7 +80,7 @@ def deal_blocks(docs: DataFrame, n_blocks: int, max_repeated_bytes: int) -> Data
         heavy, salt = broadcast_if_small(heavy), F.xxhash64(F.monotonically_increasing_id())
         scattered = materialize(dealt.join(heavy, "block", "left_semi").withColumn("block", salt))
         dealt = dealt.join(heavy, "block", "left_anti").union(scattered)
-    return dealt.withColumn("block", F.pmod("block", F.lit(n_blocks)))
+    return dealt.withColumn("block", F.pmod("block", F.lit(n_blocks)).cast("int"))
 
 
 def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:

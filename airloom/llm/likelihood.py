@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airloom.llm.context_weighting import DEPTHS, gram_probabilities
@@ -58,7 +58,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 3, block_bytes:
     model = words.union(grams.select(F.lit(""), "gram", "log10_p", F.lit(True)))
 
     n_blocks = max(math.ceil(corpus_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    blocks = deal_blocks(rows, n_blocks, max_repeated_bytes=block_bytes // 8).groupBy("block")
+    blocks = _by_block(deal_blocks(rows, n_blocks, max_repeated_bytes=block_bytes // 8), n_blocks)
 
     def list_entries(block: pa.Table) -> pa.Table:
         entries = _tally(block["text"], depth).select(_ENTRY)
@@ -67,15 +67,20 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 3, block_bytes:
     def score_block(block: pa.Table, excerpt: pa.Table) -> pa.Table:
         return _score(block, excerpt, depth)
 
-    excerpts = blocks.applyInArrow(list_entries, "word string, gram long, block long").join(model, _ENTRY)
+    excerpts = blocks.applyInArrow(list_entries, "word string, gram long, block int").join(model, _ENTRY)
     schema = (
         f"{rows.drop('text').schema.toNullable().toDDL()}, "
         "n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
-    scored = blocks.cogroup(excerpts.groupBy("block")).applyInArrow(score_block, schema)
+    scored = blocks.cogroup(_by_block(excerpts, n_blocks)).applyInArrow(score_block, schema)
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
+def _by_block(frame: DataFrame, n_blocks: int) -> GroupedData:
+    """One block to a task. A hash of the block would give some tasks several, and others none."""
+    return frame.repartitionById(n_blocks, "block").groupBy("block")
+
+
 def _tokens(texts: pa.Array | pa.ChunkedArray, depth: int) -> Iterator[tuple[Tokens, Tokens]]:
     for chunk in chunks(texts, _CHUNK_BYTES):
         lowered = pc.ascii_lower(chunk).cast(pa.string())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airloom.llm.likelihood import score_texts
 from airloom.llm.queries import read_table, text_likelihoods
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lowered, prose, with_clashes, words_of
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 def decisions(text, depth):
@@ -95,3 +95,10 @@ def test_a_row_repeated_through_many_blocks_is_counted_and_scored_each_time(spar
         rows(score_texts(documents(spark, table), F.col("doc_id") == 2, block_bytes=size)) for size in (1 << 20, 200)
     )
     assert len(spread) == 501 and spread == [pytest.approx(row) for row in whole]
+
+
+def test_the_texts_are_shuffled_once_and_each_block_has_its_own_task(spark, tiny_dir):
+    scored = text_likelihoods(spark, tiny_dir)
+    scored.collect()
+    plan = plan_of(scored).split("== Initial Plan ==")[0]
+    assert "hashpartitioning(block" not in plan and "ReusedExchange [doc_id" in plan, plan
