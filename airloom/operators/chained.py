@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.rowwise import any_null
 from airloom.functions.seeded import draw_share
-from airloom.functions.sql import as_columns, double, quoted, vector_of
+from airloom.functions.sql import as_columns, quoted, vector_of
 from airloom.operators.columns import column_name, pick, rewrite
 from airloom.operators.matrices import summarise, to_matrix, to_vectors
 from airloom.operators.quantiles import column_medians
@@ -33,6 +33,9 @@ MAX_GATHERED_CELLS = 1 << 24
 # A task condenses what it holds whenever that many numbers have piled up.
 _TASK_CELLS = 1 << 22
 
+# Hidden cells that are filled at a time, each in its own copy of its row.
+_HIDDEN_AT_ONCE = 4096
+
 # A step is the position of the column to fill, and its weights on the constant and on every column.
 Step = tuple[int, list[float]]
 
@@ -116,17 +119,31 @@ class ChainedImputer:
 
         Returns each hidden cell's ``measure`` with its ``actual`` and ``predicted`` value, in deviations.
         """
-        hidden = (
-            frame.select(*key, self._vector.alias("row"))
-            .selectExpr("*", "posexplode_outer(row) AS (column_no, value)")
-            .filter(F.col("value").isNotNull() & (draw_share(seed, *key, "column_no") < share))
-        )
-        masked = F.expr("transform(row, (cell, no) -> IF(no = column_no, NULL, cell))")
-        deviation = F.expr(f"{vector_of(map(double, self.scaler.deviations.values()))}[column_no]")
-        return hidden.select(
-            column_name(self.columns).alias("measure"),
-            (F.col("value") / deviation).alias("actual"),
-            (self._fills(masked)[F.col("column_no")] / deviation).alias("predicted"),
+
+        def recover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            means, deviations = self._means, self._deviations
+            for batch in batches:
+                values = to_matrix(batch["row"])
+                rows, columns = np.nonzero(to_matrix(batch["hidden"]) & ~np.isnan(values))
+                scores = self._rows(values)
+                for first in range(0, len(rows), _HIDDEN_AT_ONCE):
+                    row, column = (numbers[first : first + _HIDDEN_AT_ONCE] for numbers in (rows, columns))
+                    masked, cells = scores[row], (np.arange(len(row)), 1 + column)
+                    masked[cells] = np.nan
+                    filled = _Filling(masked, self.start).run(chain.from_iterable(self.rounds)).values[cells]
+                    yield pa.record_batch(
+                        {
+                            "column_no": column.astype(np.int32),
+                            "actual": values[row, column] / deviations[column],
+                            "predicted": filled + means[column] / deviations[column],
+                        }
+                    )
+
+        hidden = F.array(*(draw_share(seed, *key, F.lit(no)) < share for no in range(len(self.columns))))
+        return (
+            frame.select(self._vector.alias("row"), hidden.cast("array<boolean>").alias("hidden"))
+            .mapInArrow(recover, "column_no int, actual double, predicted double")
+            .select(column_name(self.columns).alias("measure"), "actual", "predicted")
         )
 
     @property
