@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airloom.operators import partitioning
-from airloom.plans import panel, weather
+from airloom.plans import panel, readings, weather
 from tests.support import assert_same_rows, fetch, plan_of
 
 
@@ -26,3 +26,13 @@ def test_files_are_measured_whatever_their_path_holds(spark, tmp_path, monkeypat
     size = sum(path.stat().st_size for path in folder.glob("part-*"))
     assert partitioning.tasks_for(spark.read.parquet(str(folder))) == size
     assert partitioning.tasks_for(spark.range(10)) is None
+
+
+def test_a_large_export_is_sorted_in_more_files_that_keep_communes_whole(spark, data_dir, tmp_path, monkeypatch):
+    expected = fetch(readings.readings_sorted_export(spark, data_dir))
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", 20_000)
+    assert_same_rows(readings.readings_sorted_export(spark, data_dir, tmp_path), expected)
+    files = [path.read_text().splitlines()[1:] for path in (tmp_path / "series").rglob("part-*.csv")]
+    keys = [[line.split("\t")[:2] for line in lines] for lines in files]
+    assert len(files) > 16 and all(own == sorted(own) for own in keys)
+    assert sum(len({commune for commune, _ in own}) for own in keys) == expected.ninsee.nunique()
