@@ -99,18 +99,31 @@ class ChainedImputer:
 
     def fill(self, frame: DataFrame) -> DataFrame:
         """Fill the nulls of any rows with the fitted columns. Complete rows never leave the JVM."""
+        schema = rewrite(frame, {name: f"double({quoted(name)})" for name in self.columns}).schema
+
+        def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = self._values(batch)
+                rows, columns, fills = self._fills(values)
+                values[rows, columns] = fills
+                filled = dict(zip(self.columns, values.T, strict=True))
+                yield pa.record_batch({name: filled.get(name, batch[name]) for name in batch.column_names})
+
         incomplete = any_null(self.columns)
-        gaps = frame.filter(incomplete).withColumn("_fills", self._fills(self._vector))
-        filled = {name: f"coalesce({quoted(name)}, get(_fills, {no}))" for no, name in enumerate(self.columns)}
-        return frame.filter(~incomplete).unionByName(pick(rewrite(gaps, filled), frame.columns))
+        return frame.filter(~incomplete).unionByName(frame.filter(incomplete).mapInArrow(complete, schema))
 
     def filled_cells(self, frame: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per null cell: the key, the column as ``measure``, and the ``filled_value``."""
+
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, columns, fills = self._fills(self._values(batch))
+                keys = {name: batch[name].take(rows) for name in key}
+                yield pa.record_batch(keys | {"column_no": columns.astype(np.int32), "filled_value": fills})
+
         return (
-            frame.filter(any_null(self.columns))
-            .select(*key, self._fills(self._vector).alias("_fills"))
-            .selectExpr(*key, "posexplode_outer(_fills) AS (column_no, filled_value)")
-            .filter("filled_value IS NOT NULL")
+            pick(frame.filter(any_null(self.columns)), dict.fromkeys([*key, *self.columns]))
+            .mapInArrow(cells, pick(frame, key).selectExpr("*", "0 AS column_no", "0D AS filled_value").schema)
             .select(*key, column_name(self.columns).alias("measure"), "filled_value")
         )
 
@@ -151,7 +164,10 @@ class ChainedImputer:
         return F.expr(vector_of(map(quoted, self.columns)))
 
     def _rows(self, values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(values)), (values - self._means) / self._deviations])
+        rows = np.ones((len(values), 1 + values.shape[1]))
+        np.subtract(values, self._means, out=rows[:, 1:])
+        rows[:, 1:] /= self._deviations
+        return rows
 
     @property
     def _means(self) -> np.ndarray:
@@ -161,21 +177,22 @@ class ChainedImputer:
     def _deviations(self) -> np.ndarray:
         return np.fromiter(self.scaler.deviations.values(), float)
 
-    def _fills(self, vector: Column) -> Column:
-        """An array with the filled value where the vector is null, and null elsewhere."""
-
-        def replay(vectors):
-            filling = _Filling(self._rows(to_matrix(vectors)), self.start).run(chain.from_iterable(self.rounds))
-            return to_vectors(np.where(filling.missing, filling.values, np.nan)[:, 1:] * self._deviations + self._means)
+    def _values(self, batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([batch[name].to_numpy(zero_copy_only=False) for name in self.columns], dtype=float).T
 
-        return F.arrow_udf(replay, "array<double>")(vector)
+    def _fills(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the column and the filled value of each null."""
+        filling = _Filling(self._rows(values), self.start).run(chain.from_iterable(self.rounds))
+        rows, columns = np.nonzero(filling.missing[:, 1:])
+        return rows, columns, filling.values[rows, 1 + columns] * self._deviations[columns] + self._means[columns]
 
     def _largest_moves(self, values: np.ndarray) -> np.ndarray:
         """How far each round moves any filled z-score of some incomplete rows."""
         filling, moves = _Filling(self._rows(values), self.start), []
+        gaps = np.flatnonzero(filling.missing)
         for steps in self.rounds:
-            before = filling.values[filling.missing]
-            moves.append(np.abs(filling.run(steps).values[filling.missing] - before).max())
+            before = filling.values.take(gaps)
+            moves.append(np.abs(filling.run(steps).values.take(gaps) - before).max())
         return np.array(moves)
 
 
@@ -185,11 +202,14 @@ class _Filling:
     def __init__(self, rows: np.ndarray, start: Sequence[float]):
         self.missing = np.isnan(rows)
         self.gaps = [np.flatnonzero(column) for column in self.missing.T]
-        self.values = np.where(self.missing, rows[:, :1] * start, rows)
+        self.values = rows.copy()
+        for column, gaps in enumerate(self.gaps):
+            self.values[gaps, column] = rows[gaps, 0] * start[column]
 
     def run(self, steps: Iterable[Step]) -> _Filling:
         for column, weights in steps:
-            self.values[self.gaps[column], column] = self.values[self.gaps[column]] @ weights
+            if len(gaps := self.gaps[column]):
+                self.values[gaps, column] = self.values.take(gaps, axis=0) @ weights
         return self
 
 

@@ -26,3 +26,16 @@ def test_hidden_cells_are_recovered_as_nulls_would_be_filled(gappy):
         expected = fetch(filled.orderBy("id").selectExpr("actual", f"{name} AS predicted"))
         found = fetch(recovered.filter(F.col("measure") == name).drop("measure"))
         assert_same_rows(found.reset_index(), (expected / imputer.scaler.deviations[name]).reset_index())
+
+
+def test_the_listed_cells_are_those_that_filling_changes(gappy):
+    frame, imputer = gappy
+    cells = imputer.filled_cells(frame, ["id"])
+    assert "Generate" not in plan_of(cells)
+    before, after = (
+        fetch(table.orderBy("id")).melt("id", var_name="measure", value_name="filled_value")
+        for table in (frame, imputer.fill(frame))
+    )
+    missing = before.filled_value.isna()
+    assert_same_rows(cells, after[missing])
+    assert_same_rows(after[~missing], before[~missing], tolerance=0)
