@@ -34,7 +34,7 @@ GUARANTEES = {
 @cache
 def _connection(data_dir: str):
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in {*SCHEMAS, *(path.stem for path in Path(data_dir).glob("*.parquet"))}:
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 
