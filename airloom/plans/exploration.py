@@ -68,6 +68,15 @@ class _Distributions:
         return _by_measure(curves, self.names)
 
 
+class _PanelDistributions(_Distributions):
+    """For a wide panel, whose commune columns repeat on every day: equal values are counted once for all charts."""
+
+    def __init__(self, table: DataFrame, names: Sequence[str]):
+        self.names, self.weight = names, "n_copies"
+        self.values = materialize(distributions.counted_values(table, names))
+        self.stats = distributions.describe(table, names, counted=self.values)
+
+
 def _hexagons(table: DataFrame, names: Sequence[str], outcomes: Sequence[str] = OUTCOMES) -> DataFrame:
     counts = distributions.hexagon_counts(table, list(product(names, outcomes)), HEXAGONS_ACROSS)
     return counts.withColumnsRenamed({"x_name": "feature", "y_name": "outcome"})
@@ -177,7 +186,7 @@ def completed_panel_profile(spark: SparkSession, data_dir: str, out_dir: str | N
     spread, moments, _ = side_by_side(
         spark,
         [
-            lambda: _Distributions(table, features),
+            lambda: _PanelDistributions(table, features),
             lambda: complete_case_moments(table, pairs),
             lambda: outputs.table("completed_hexbins", _hexagons(table, features, outcomes)),
         ],

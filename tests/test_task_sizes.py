@@ -1,11 +1,12 @@
 """Larger inputs get more tasks, not larger ones."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from airloom.operators import partitioning
-from airloom.plans import panel, readings, weather
+from airloom.plans import diagnostics, panel, readings, weather
 from tests.support import assert_same_rows, fetch, plan_of
 
 
@@ -36,3 +37,12 @@ def test_a_large_export_is_sorted_in_more_files_that_keep_communes_whole(spark,
     keys = [[line.split("\t")[:2] for line in lines] for lines in files]
     assert len(files) > 16 and all(own == sorted(own) for own in keys)
     assert sum(len({commune for commune, _ in own}) for own in keys) == expected.ninsee.nunique()
+
+
+@pytest.mark.parametrize("job", [diagnostics.residual_trend, diagnostics.error_ecdf])
+def test_a_large_log_is_ordered_in_more_ranges(spark, data_dir, monkeypatch, job):
+    expected = fetch(job(spark, data_dir))
+    monkeypatch.setattr(partitioning, "BYTES_PER_TASK", Path(data_dir, "forecast_log.parquet").stat().st_size // 20)
+    chart = job(spark, data_dir)
+    assert len(chart.inputFiles()) > 16
+    assert_same_rows(chart, expected)
