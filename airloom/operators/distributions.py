@@ -58,7 +58,8 @@ def basic_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _weighted_stats(values: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
     """``basic_stats`` of weighted rows. Deviations are taken from the mean in a second pass, for precision."""
     present = f"sum(IF(value IS NULL, 0, {weight}))"
-    means = materialize(values.groupBy(*by).agg(F.expr(f"try_divide(sum({weight} * value), {present}) AS mean")))
+    mean = f"IF(min(value) = max(value), min(value), try_divide(sum({weight} * value), {present})) AS mean"
+    means = materialize(values.groupBy(*by).agg(F.expr(mean)))
     figures = (
         f"{present} AS n_values",
         f"sum({weight}) - {present} AS n_missing",
@@ -101,7 +102,7 @@ def describe(
 ) -> DataFrame:
     """Per ``column_no``, as ``melt`` numbers them: ``basic_stats`` and the exact ``q1``, ``median`` and ``q3``.
 
-    Quartiles take several passes. Given the stored ``counted_values`` of an unweighted frame, they read those.
+    This takes several passes. Given the stored ``counted_values`` of an unweighted frame, all of them read those.
     """
 
     def exact_quartiles() -> dict[str, list[float | None]]:
@@ -110,6 +111,8 @@ def describe(
         return column_quantiles(frame, as_columns(names), QUARTILES, weight)
 
     def summary() -> DataFrame:
+        if counted is not None:
+            return _weighted_stats(counted, ["column_no"], "n_copies")
         if weight:
             return _weighted_stats(melt(frame, names, [weight]), ["column_no"], weight)
         return basic_stats(melt(frame, names), ["column_no"])
@@ -287,8 +290,9 @@ def _pair_extents(frame: DataFrame, names: Sequence[str], positions: Sequence[li
     def of_matrix(matrix: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(matrix.T)
         present, ends = ~np.isnan(columns), np.full((len(positions), 2, 2), np.inf)
+        complete, extremes = present.all(axis=1), np.stack([columns.min(axis=1), columns.max(axis=1)], axis=1)
         for no, at in enumerate(positions):
-            points = columns[at].compress(present[at].all(axis=0), axis=1)
+            points = extremes[at] if complete[at].all() else columns[at].compress(present[at].all(axis=0), axis=1)
             if points.size:
                 ends[no] = points.min(axis=1), -points.max(axis=1)
         return ends

@@ -116,7 +116,12 @@ def complete_case_moments(frame: DataFrame, column_sets: Sequence[tuple[str, ...
     def of_matrix(matrix: np.ndarray) -> dict[tuple[str, ...], Moments]:
         by_column = np.ascontiguousarray(matrix.T)
         present = ~np.isnan(by_column)
-        cases = {columns: by_column[at].compress(present[at].all(axis=0), axis=1) for columns, at in positions.items()}
-        return {columns: Moments.of(columns, rows.T) for columns, rows in cases.items() if rows.size}
+        complete, together, found = present.all(axis=1), Moments.of(names, by_column.T), {}
+        for columns, at in positions.items():
+            if complete[at].all():
+                found[columns] = together.select(columns)
+            elif (rows := by_column[at].compress(present[at].all(axis=0), axis=1)).size:
+                found[columns] = Moments.of(columns, rows.T)
+        return found
 
     return summarise(frame, map(quoted, names), of_matrix, merge_keyed) or {}
