@@ -1,5 +1,7 @@
 """What the neighbour search stores follows its rows, not the cells that they visit."""
 
+import pytest
+
 from airloom.operators import neighbours
 from airloom.workspace import materialize
 from tests.support import assert_same_rows, fetch
@@ -14,3 +16,23 @@ def test_a_seeker_is_not_stored_again_for_each_cell_that_it_visits(spark, monkey
     monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(table := materialize(rows)) or table)
     assert_same_rows(neighbours.nearest_donors(frame, "id", axes, ["y"]), expected)
     assert max(table.count() for table in stored if "point" in table.columns) == 400
+
+
+@pytest.mark.parametrize(("key", "tile_rows"), [("id", neighbours.TILE_ROWS), ("string(id)", 20)])
+def test_seekers_that_reach_many_cells_are_not_shuffled_to_each(spark, monkeypatch, key, tile_rows):
+    axes, gaps = [f"x{no}" for no in range(8)], ["y", "z"]
+    points = (f"hash(id % 250, {no}) / 1e9 AS {name}" for no, name in enumerate(axes))
+    values = "IF(id % 7 = 0, NULL, id / 300D) AS y", "IF(id % 11 = 0, NULL, double(id % 2)) AS z"
+    frame = spark.range(300).selectExpr(f"{key} AS key", *points, *values)
+    expected = fetch(neighbours.nearest_donors(frame, "key", axes + gaps, gaps))
+    shuffled, compare_tiles = [], neighbours._compare_tiles
+
+    def counted(seekers, donors, k):
+        shuffled.append(seekers.count())
+        return compare_tiles(seekers, donors, k)
+
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbours, "_compare_tiles", counted)
+    assert_same_rows(neighbours.nearest_donors(frame, "key", axes + gaps, gaps), expected)
+    assert sum(shuffled) == expected.key.nunique()
